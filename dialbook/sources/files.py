@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,13 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
+
+
+@contextmanager
+def fresh_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A newly named folder in ``parent`` that lasts for one block. Nothing else is ever removed."""
+    folder = Folder(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._root, True)

@@ -66,6 +66,11 @@ class StoredTable:
         """The parts that hold rows."""
         return set(self._state["folders"].values())
 
+    @property
+    def last_parts(self) -> set[str]:
+        """The parts that the latest commit wrote to."""
+        return {self._state["folders"][name] for name in self._state["added"]}
+
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._state["applied"].get(batch.name, -1) >= batch.number
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialbook.sources.files import fresh_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,14 +34,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/dialbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared working space.
 
     Unlike a checkpoint, Parquet leaves later steps column pruning and true size statistics.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for one block: the folder made for the rows is removed afterwards."""
+    with fresh_folder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/dialbook") as path:
+        yield _written(rows, path)
 
 
 @contextmanager
@@ -52,3 +59,8 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for frame in reversed(frames):
             frame.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
