@@ -6,13 +6,12 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.errors import CheckFailed
+from dialbook.functions.columns import named
 from dialbook.functions.numbers import sum_or_zero
 from dialbook.operators.facts import SOLD
-from dialbook.operators.metrics import named
 from dialbook.plans.campaign.leads import worked_lead_rows
 from dialbook.sources.releases import Publication, Release
 from dialbook.sources.spreadsheet import read_csv, write_csv
@@ -28,30 +27,37 @@ def exports(spark: SparkSession, output: str, period: str) -> Publication:
 
 
 def publish_export(rows: DataFrame, publication: Publication) -> Release:
-    """Write worked leads as CSV sorted by phone, in place of the earlier export.
+    """Write worked leads as CSV sorted by phone and, if the files are whole, make them current.
 
-    The release records the ``totals`` counted while writing. Files follow one another in name
-    order; the tie-break on the lead lets even a filler phone spread over several of them.
+    The release records the verified ``totals``. Files follow one another in name order; the
+    tie-break on the lead lets even a filler phone spread over several of them.
     """
     order = [name for name in ("phone", "lead_id", "national_id") if name in rows.columns]
-    totals, folder = Observation(), publication.new_folder()
+    written, folder = Observation(), publication.new_folder()
     # Observing before the sort would also count the rows that it samples.
-    write_csv(rows.orderBy(*order).observe(totals, *named(_control_totals(rows))), folder)
-    log.info("exported %(exported_rows)d leads, %(confirmed_sales)d with a sale", totals.get)
-    return publication.publish(folder, {"totals": totals.get, "schema": rows.schema.jsonValue()})
+    write_csv(rows.orderBy(*order).observe(written, *named(_control_totals(rows))), folder)
+    totals = verify_export(read_csv(rows.sparkSession, folder, rows.schema), written.get)
+    log.info("exported %(exported_rows)d leads, %(confirmed_sales)d with a sale", totals)
+    return publication.publish(folder, {"totals": totals})
 
 
-def verify_export(spark: SparkSession, release: Release) -> DataFrame:
-    """Total an export from its files; raises :class:`CheckFailed` unless they match the record."""
-    rows = read_csv(spark, release.path, StructType.fromJson(release.details["schema"]))
-    measures = list(_control_totals(rows).items())
-    if "lead_id" in rows.columns:
+def verify_export(records: DataFrame, reported: dict[str, int]) -> dict[str, int]:
+    """Total the records read back; raises :class:`CheckFailed` unless they are as reported."""
+    measures = list(_control_totals(records).items())
+    if "lead_id" in records.columns:
         measures.insert(2, ("distinct_leads", F.count_distinct("lead_id")))
-    totals = stage(rows.agg(*named(dict(measures))))
-    found, reported = totals.first().asDict(), release.details["totals"]
+    found = records.agg(*named(dict(measures))).first().asDict()
     if any(found[name] != value for name, value in reported.items()):
         raise CheckFailed(f"the export was written with {reported} but its files hold {found}")
-    return totals
+    return found
+
+
+def export_worked_leads(
+    spark: SparkSession, source: Source, output: str, campaign: Campaign
+) -> Release:
+    """Export the month's worked leads in place of the earlier export, which a failure leaves."""
+    rows = worked_lead_rows(spark, source, campaign)
+    return publish_export(rows, exports(spark, output, campaign.period))
 
 
 def worked_lead_export(
@@ -60,7 +66,10 @@ def worked_lead_export(
     output: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
-    """Export every worked lead with its final call and sale status, and return those rows."""
+    """Export every worked lead with its final call and sale status, and return those rows.
+
+    They are not read from the CSV, which cannot tell empty text from null.
+    """
     rows = stage(worked_lead_rows(spark, source, campaign))
     publish_export(rows, exports(spark, output or new_folder(spark, "export"), campaign.period))
     return rows
@@ -72,10 +81,10 @@ def export_control_totals(
     output: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
-    """Export the worked leads, read the files back and return their verified totals."""
-    publication = exports(spark, output or new_folder(spark, "export"), campaign.period)
-    release = publish_export(worked_lead_rows(spark, source, campaign), publication)
-    return verify_export(spark, release)
+    """Export the worked leads and return one row of totals, as read back from the files."""
+    release = export_worked_leads(spark, source, output or new_folder(spark, "export"), campaign)
+    totals = {name: F.lit(total).cast("long") for name, total in release.details["totals"].items()}
+    return spark.range(1, numPartitions=1).select(*named(totals))
 
 
 def _control_totals(rows: DataFrame) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.errors import CheckFailed
+from dialbook.functions.columns import column
 from dialbook.functions.dates import month_of
 from dialbook.functions.keys import valid_phone
 from dialbook.functions.numbers import holds
@@ -14,7 +15,7 @@ from dialbook.functions.text import matches
 from dialbook.operators.calls import FLAGS
 from dialbook.operators.joins import lookup, mark_present
 from dialbook.operators.rows import stack
-from dialbook.sources.schemas import SCHEMAS, column
+from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.stored import StoredTable
 from dialbook.sources.tables import Source, open_tables
 from dialbook.sources.workspace import cached, new_folder

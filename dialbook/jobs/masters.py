@@ -101,6 +101,16 @@ def merge_orders(orders: StoredTable, sales: DataFrame, batch: Batch | None = No
     orders.replace(merged, corrected, batch)
 
 
+def master_orders(orders: StoredTable) -> DataFrame:
+    """Each order's current version, when it was first loaded and how many versions it has had."""
+    return orders.read().select(
+        "sale_id",
+        *_ORDER_COLUMNS,
+        F.array_min("loads").alias("first_loaded_at"),
+        F.size("loads").cast("long").alias("versions"),
+    )
+
+
 def sales_corrections_merge(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -114,12 +124,7 @@ def sales_corrections_merge(
         merge_orders(orders, sales.where(time_in_month("loaded_at", month)), Batch(month, size))
     if not orders.exists:
         merge_orders(orders, sales)
-    return orders.read().select(
-        "sale_id",
-        *_ORDER_COLUMNS,
-        F.array_min("loads").alias("first_loaded_at"),
-        F.size("loads").cast("long").alias("versions"),
-    )
+    return master_orders(orders)
 
 
 def best_call_table(spark: SparkSession, output: str) -> StoredTable:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.config import Campaign
+from dialbook.functions.columns import column, named
 from dialbook.functions.numbers import is_set, or_zero, percent, ratio, sum_or_zero
 from dialbook.functions.products import plan_family, service_units
 from dialbook.functions.text import fold
@@ -38,10 +39,6 @@ def sales_measures(campaign: Campaign) -> dict[str, Column]:
     return measures | {"sales": F.count_if("sold")}
 
 
-def named(measures: dict[str, Column]) -> list[Column]:
-    return [measure.alias(name) for name, measure in measures.items()]
-
-
 def metric_ids(campaign: Campaign) -> dict[str, int]:
     """The number of each metric: the funnel, then sales, then the reasons for not buying."""
     reasons = [rule.name for rule in campaign.reason_rules]
@@ -61,7 +58,7 @@ def metric_columns(facts: DataFrame, campaign: Campaign, by: Sequence[str] = ())
         .agg(*named(measures), F.count_if(is_set("effective")).alias("spoken_to"))
         .withColumn("folded", fold("disposition"))
     )
-    totals = {name: sum_or_zero(name) for name in measures}
+    totals = {name: sum_or_zero(column(name)) for name in measures}
     for rule in campaign.reason_rules:
         met = names_reason(F.col("folded"), rule)
         totals[rule.name] = sum_or_zero(F.when(met, F.col("spoken_to")))
@@ -74,7 +71,7 @@ def metric_rows(wide: DataFrame, campaign: Campaign, by: Sequence[str] = ()) ->
         F.struct(
             F.lit(number).alias("metric_id"),
             F.lit(name).alias("metric"),
-            or_zero(name).alias("value"),
+            or_zero(column(name)).alias("value"),
         )
         for name, number in metric_ids(campaign).items()
         if name in wide.columns

@@ -9,7 +9,6 @@ from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.functions.numbers import or_zero
 from dialbook.operators.calls import AGENT_MONTH, agent_calls, each_call_once
 from dialbook.operators.claims import confirm_claims, order_days
-from dialbook.operators.joins import lookup
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import stack
 from dialbook.sources.tables import Source, open_tables

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
+from dialbook.functions.columns import named
 from dialbook.operators.attribution import credit_sales
 from dialbook.operators.calls import best_call
 from dialbook.operators.cohort import coded_leads, unique_cohort
 from dialbook.operators.facts import with_best_call
-from dialbook.operators.metrics import (
-    funnel_measures,
-    metric_columns,
-    metric_rows,
-    named,
-    sales_measures,
-)
+from dialbook.operators.metrics import funnel_measures, metric_columns, metric_rows, sales_measures
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import Source
 

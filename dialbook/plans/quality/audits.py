@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
+from dialbook.functions.columns import column
 from dialbook.functions.numbers import holds, is_set, or_zero, sum_or_zero
 from dialbook.operators.checks import broken_keys
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having, stack
 from dialbook.plans.month import CampaignMonth
-from dialbook.sources.schemas import column
 from dialbook.sources.tables import REPORT_SOURCES, Source, open_tables
 
 

@@ -11,6 +11,9 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
+    # Reports are long plans of short stages: these three cut the cost of building and compiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -7,8 +7,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from dialbook.sources.files import Folder
 from dialbook.sources.ledger import Ledger, new_run
 
+# For scripts and people: a text file with the name of the current release's folder.
+CURRENT_FILE = "CURRENT"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -33,6 +37,7 @@ class Publication:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._folder = Folder(spark, self.path)
         self._ledger = Ledger(spark, self.path)
 
     def new_folder(self) -> str:
@@ -44,6 +49,8 @@ class Publication:
         current = version if make_current or version == 1 else self.current().version
         name = folder.removeprefix(f"{self.path}/")
         self._ledger.append({"folder": name, "details": details, "current": current})
+        if current == version:
+            self._folder.update_text(CURRENT_FILE, f"{name}\n")
         return Release(version, folder, details)
 
     def current(self) -> Release | None:

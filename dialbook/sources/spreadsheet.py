@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from dialbook.functions.columns import column
 from dialbook.sources.files import Folder
-from dialbook.sources.schemas import column
 
 SEPARATOR = ";"
 LINE_END = "\r\n"
@@ -27,16 +27,15 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = True) -> None:
     header = F.concat(mark, _record([F.lit(name) for name in rows.columns]))
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     record = _record([_as_text(field) for field in rows.schema])
-    written = Observation()
     lines = rows.select(F.concat_ws(LINE_END, F.when(opens_file, header), record))
-    lines.observe(written, F.count("*").alias("records")).write.text(path, lineSep=LINE_END)
-    if not written.get["records"]:
-        header_only = rows.sparkSession.range(1, numPartitions=1).select(header)
-        header_only.write.mode("append").text(path, lineSep=LINE_END)
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
 
     folder = Folder(rows.sparkSession, path)
     for name in folder.names():
-        if name.endswith(".txt") and folder.size(name):
+        if name.endswith(".txt"):
+            if not folder.size(name):
+                header_only = rows.sparkSession.range(1).select(header).first()[0]
+                folder.update_text(name, header_only + LINE_END)
             folder.rename(name, name.removesuffix(".txt") + ".csv")
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialbook.functions.columns import column
 from dialbook.sources.files import Folder
 from dialbook.sources.ledger import Ledger, new_run
-from dialbook.sources.schemas import column
 from dialbook.sources.workspace import cached
 
 # Spark's folder name for a null partition value.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.functions.columns import named
 from dialbook.functions.dates import month_or_unknown
 from dialbook.jobs.masters import best_call_table, merge_best_calls
 from dialbook.operators.calls import campaign_dials, latest_call
 from dialbook.operators.cohort import coded_leads
 from dialbook.operators.facts import with_best_call
-from dialbook.operators.metrics import funnel_measures, named
+from dialbook.operators.metrics import funnel_measures
 from dialbook.operators.rows import having, stack
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.stored import Batch

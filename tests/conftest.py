@@ -13,12 +13,13 @@ from tests.support import arrow_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = (
         session_builder("dialbook-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -49,6 +50,16 @@ def empty_folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def frames(spark, messy_folder):
+    """The messy tables as DataFrames, for a test to alter."""
+    reader = spark.read
+    return {
+        name: reader.schema(schema.ddl).parquet(f"{messy_folder}/{name}.parquet")
+        for name, schema in SCHEMAS.items()
+    }
+
+
 @pytest.fixture(params=["sf0.01", "messy"])
 def folder(request, data_root, messy_folder):
     """Each folder of source tables on which the results are checked."""

@@ -2,12 +2,16 @@
 
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dialbook.operators.sequences import MIN_SLICE_ROWS
+from dialbook.sources.ledger import Ledger
 from dialbook.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -44,6 +48,27 @@ def source(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name].ddl)
 
 
+def failing(rows):
+    """The same rows, except that reading them fails, as it would if the job were stopped."""
+    return rows.where(F.when(F.rand() < 2, F.raise_error("stopped on purpose")).cast("boolean"))
+
+
+@contextmanager
+def stop_at_commit(number, after=False):
+    """Stop the job in the block just before, or just after, its commit of that number."""
+    append, commits = Ledger.append, count(1)
+
+    def stopping(ledger, entry):
+        stops = next(commits) == number
+        if after or not stops:
+            append(ledger, entry)
+        if stops:
+            raise InterruptedError("stopped on purpose")
+
+    with mock.patch.object(Ledger, "append", stopping):
+        yield
+
+
 @cache
 def database(folder):
     """An in-memory DuckDB with the folder's source tables as views."""
