@@ -121,6 +121,30 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     job.start(*feeds, every=args.every).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge a stored table's small files, and list the folders that it no longer uses."""
+    table = StoredTable(spark, args.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
+def catalogue() -> str:
+    """Every report, job, model and stream with the first line of its description."""
+    sections = {
+        f"{title} ({command} NAME)": {name: getattr(package, name) for name in package.__all__}
+        for title, command, package in (
+            ("Reports", "report", plans),
+            ("Jobs", "run", jobs),
+            ("Models", "run", models),
+        )
+    }
+    lines = []
+    for title, entries in (sections | {"Streams (stream NAME)": STREAMS}).items():
+        lines.append(title)
+        lines += [f"  {name:36}{one.__doc__.splitlines()[0]}" for name, one in entries.items()]
+    return "\n".join(lines)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dialbook", description="Outbound sales campaign analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -179,11 +203,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--landing", required=True, help="folder in which the files arrive")
     sub.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     sub.add_argument("--files-per-batch", type=int)
+
+    command(compact).add_argument("table", help="its folder; no job may be writing to it")
+    commands.add_parser("list", help="Say what each name is for.").set_defaults(action=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.action is None:
+        print(catalogue())
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dialbook").setLevel(logging.INFO)
     args.action(session_builder().getOrCreate(), args)

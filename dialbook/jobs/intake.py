@@ -13,7 +13,7 @@ from dialbook.functions.keys import valid_phone
 from dialbook.functions.numbers import holds
 from dialbook.functions.text import matches
 from dialbook.operators.calls import FLAGS
-from dialbook.operators.joins import lookup, mark_present
+from dialbook.operators.joins import mark_present
 from dialbook.operators.rows import stack
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.stored import StoredTable
@@ -87,7 +87,7 @@ def lead_delivery_load(
         (leads, parsed.where(accepted).select(*_LINE, *DELIVERY_FIELDS)),
         (quarantine, parsed.where(~accepted).select(*_LINE, "raw_line", "reject_reason")),
     ):
-        table.append(lookup(rows, table.read(), _LINE, "anti") if table.exists else rows)
+        table.append(rows.join(table.read(), list(_LINE), "anti") if table.exists else rows)
     verdicts = stack(leads.read(), quarantine.read())
     return verdicts.select("line_id", "reject_reason", *DELIVERY_FIELDS)
 

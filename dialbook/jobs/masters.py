@@ -14,7 +14,6 @@ from dialbook.functions.dates import is_month_code, month_of, month_or_unknown,
 from dialbook.functions.keys import valid_phone
 from dialbook.operators.attribution import PRODUCT_COLUMNS
 from dialbook.operators.calls import best_call
-from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
 from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.tables import Source, open_tables
@@ -89,7 +88,7 @@ def merge_orders(orders: StoredTable, sales: DataFrame, batch: Batch | None = No
     rows = sales.select("sale_id", *_ORDER_COLUMNS, F.array("loaded_at").alias("loads"))
     corrected = set()
     if orders.exists:
-        known = lookup(orders.read(), sales.select("sale_id").distinct(), "sale_id", "semi")
+        known = orders.read().join(sales.select("sale_id").distinct(), "sale_id", "semi")
         corrected = orders.parts_of(known)
         rows = stack(orders.read(corrected), rows)
     merged = (

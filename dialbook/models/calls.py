@@ -30,11 +30,10 @@ def contact_examples(calls: DataFrame, leads: DataFrame, campaign: Campaign) ->
     """
     calls = having(calls, "call_ts").where(F.col("phone") != campaign.filler_phone)
     finished, moment = F.col("finished"), F.col("call_ts")
-    timeline = Sequences(
-        calls.withColumn("finished", F.lit(False)), ["phone"], ["call_ts", "finished", "call_id"]
-    )
-    events = each_call_once(
-        calls, "phone", "call_ts", "campaign", "status", is_set("contacted").alias("label")
+    order = ["call_ts", "finished", "call_id"]
+    timeline = Sequences(calls.withColumn("finished", F.lit(False)), ["phone"], order, copies=True)
+    events = calls.select(
+        "phone", *CALL_ORDER, "campaign", "status", is_set("contacted").alias("label")
     ).withColumn("finished", F.explode(F.lit([False, True])))
     planned = timeline.before(
         events,
@@ -54,7 +53,8 @@ def contact_examples(calls: DataFrame, leads: DataFrame, campaign: Campaign) ->
         rest=magnitude(seconds_between(F.col("last.call_ts"), moment), 0.25),
     )
     segments = last_per_key(leads, ["phone"], "lead_id", ["segment"])
-    return lookup(planned, segments, "phone").select(*CALL_ORDER, known.alias("traits"), "label")
+    described = lookup(planned, segments, "phone", like=calls)
+    return described.select(*CALL_ORDER, known.alias("traits"), "label")
 
 
 def contact_probability_model(

@@ -24,7 +24,7 @@ _TOLERANCE = 1e-5
 
 
 def traits(**values: Column | str | Sequence[Column | str]) -> Column:
-    """An array of ``name=value`` texts. A tuple of columns gives one trait for their combination."""
+    """An array of ``name=value`` texts. A tuple of columns gives one trait for them together."""
 
     def trait(name: str, value: Column | str | Sequence[Column | str]) -> Column:
         parts = value if isinstance(value, tuple) else (value,)

@@ -88,7 +88,7 @@ def plan_family_recommendation(
     orders = current_orders(tables.sales(), "phone", "sale_date", "plan")
     known = tables.leads().where(F.col("phone") != campaign.filler_phone)
     buyers = last_per_key(known, ["phone"], "lead_id", ATTRIBUTES)
-    examples = lookup(orders, buyers, "phone", "inner").withColumns(
+    examples = lookup(orders, buyers, "phone", "inner", like=tables.sales()).withColumns(
         {"traits": lead_traits(), "label": plan_family(campaign)}
     )
     past = examples.where(F.col("sale_date") < campaign.first_day)

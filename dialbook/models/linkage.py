@@ -50,7 +50,8 @@ def sale_lead_record_linkage(
     tables = open_tables(spark, source)
     orders = current_orders(tables.sales(), "phone", "national_id", "customer_name")
     contact = repaired_phone("contact_phone", campaign).alias("contact_phone")
-    leads = stage(_cleaned(tables.leads(), campaign, "lead_id", contact))
+    leads = _cleaned(tables.leads(), campaign, "lead_id", contact)
+    leads = stage(leads.groupBy(leads.columns[1:]).agg(F.max("lead_id").alias("lead_id")))
     orders = _cleaned(orders, campaign, "sale_id")
     for field in ("phone", "national_id"):
         newest = F.max_by(F.struct(*LEVELS, "contact_phone"), "lead_id").alias(f"by_{field}")

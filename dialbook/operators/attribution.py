@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dialbook.config import Campaign
 from dialbook.functions.dates import day_in_month
 from dialbook.functions.products import SERVICES
-from dialbook.operators.cohort import cohort_rows
+from dialbook.operators.cohort import cohort_rows, unique_cohort
 from dialbook.operators.joins import lookup, mark_present
 from dialbook.operators.rows import having, last_per_key
 
@@ -27,10 +27,9 @@ def current_orders(sales: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(sales, ["sale_id"], "loaded_at", columns)
 
 
-def unlisted_sales(sales: DataFrame, listed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def unlisted_sales(sales: DataFrame, listed: DataFrame) -> DataFrame:
     """The sales whose phone is missing or is the phone of no row of ``listed``."""
-    keys = [*by, "phone"]
-    return lookup(sales, listed.select(*keys).distinct(), keys, "anti")
+    return lookup(sales, listed.select("phone").distinct(), "phone", "anti")
 
 
 def credit_measures(sale_date: str = "sale_date") -> list[Column]:
@@ -40,26 +39,28 @@ def credit_measures(sale_date: str = "sale_date") -> list[Column]:
 
 
 def credit_sales(
-    cohort: DataFrame, sales: DataFrame, by: Sequence[str] = (), listed: DataFrame | None = None
+    cohort: DataFrame, rows: DataFrame, sales: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The dashboard's rule: add to each cohort row what the given sales credit to it.
 
     A sale credits the cohort phone equal to its own or, failing that, every cohort phone with its
     national ID. The new columns are ``sold``, ``by_phone``, ``first_sale_date`` and the product
     columns. If ``by`` names columns that tell several cohorts apart, each is credited on its own.
-    If the rows are only part of a cohort, ``listed`` must be the whole of it.
+
+    ``rows`` are all the lead rows of the cohort; ``cohort`` may be just some of its phones.
     """
-    listed = cohort if listed is None else listed
     fallback = having(sales, "national_id")
     if by:
-        owners = listed.select(*by, "national_id").distinct()
+        owners = rows.select(*by, "national_id").distinct()
         fallback = lookup(fallback, owners, "national_id", "inner")
-    fallback = unlisted_sales(fallback, listed, by)
+    listed = rows.select(*by, "phone").distinct()
+    fallback = lookup(fallback, listed, listed.columns, "anti", like=sales)
 
     credit = F.struct(*credit_measures())
     per_phone = having(sales, "phone").groupBy("phone").agg(credit.alias("_direct"))
     per_owner = fallback.groupBy(*by, "national_id").agg(credit.alias("_indirect"))
-    credited = lookup(cohort.join(per_phone, "phone", "left"), per_owner, [*by, "national_id"])
+    credited = cohort.join(per_phone, "phone", "left")
+    credited = lookup(credited, per_owner, [*by, "national_id"], like=rows)
 
     direct, indirect = F.col("_direct"), F.col("_indirect")
     return credited.select(
@@ -71,9 +72,9 @@ def credit_sales(
     )
 
 
-def sales_per_lead(cohort: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per cohort phone that :func:`credit_sales` finds sold."""
-    credited = credit_sales(cohort, sales).where("sold")
+def sales_per_lead(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per phone of a cohort's lead rows that :func:`credit_sales` finds sold."""
+    credited = credit_sales(unique_cohort(rows), rows, sales).where("sold")
     return credited.select("phone", *PRODUCT_COLUMNS, "first_sale_date", "by_phone")
 
 
@@ -85,10 +86,10 @@ def converted_contacts(leads: DataFrame, sales: DataFrame, campaign: Campaign) -
     """
     sales = sales.where(day_in_month("sale_date", campaign.period))
     fallback = unlisted_sales(sales, leads.where(F.col("period") == campaign.period))
-    targets = having(cohort_rows(leads, campaign), "contact_phone")
-    targets = targets.select("phone", "contact_phone", "national_id")
-    targets = mark_present(targets, sales, "phone", "by_phone")
-    targets = mark_present(targets, fallback, "national_id", "by_id")
+    rows = having(cohort_rows(leads, campaign), "contact_phone")
+    rows = rows.select("phone", "contact_phone", "national_id")
+    targets = mark_present(rows, sales, "phone", "by_phone")
+    targets = mark_present(targets, fallback, "national_id", "by_id", like=rows)
     return (
         targets.where(F.col("by_phone") | F.col("by_id"))
         .groupBy("contact_phone")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.functions.numbers import holds
-from dialbook.operators.joins import lookup
 
 # About 21 bits per key, for a false positive rate below 0.2%.
 _KEYS_PER_WORD = 3
@@ -33,10 +32,10 @@ def screen(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> Dat
     """Add a column that is true for every key in the filter, and rarely for another."""
     any_word = bloom_filter.first()
     placed = rows.withColumn("_word", _word(key, any_word.word_count if any_word else 1))
-    words = bloom_filter.select("word", F.col("bits").alias("_bits"))
+    words = bloom_filter.select("word", "bits").toDF("_word", "_bits")
     mask = _mask(key)
     return (
-        lookup(placed, words, {"_word": "word"})
+        placed.join(words, "_word", "left")
         .withColumn(flag, holds(F.col("_bits").bitwiseAND(mask) == mask))
         .drop("_word", "_bits")
     )

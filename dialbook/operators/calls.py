@@ -11,6 +11,7 @@ from dialbook.config import Campaign
 from dialbook.functions.dates import EPOCH, local_time, month_of, time_in_month
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import having
+from dialbook.operators.sequences import Sequences
 
 FLAGS = ("managed", "contacted", "effective")
 BEST_CALL_COLUMNS = ("call_id", "status", "priority", "call_ts", *FLAGS)
@@ -50,6 +51,11 @@ def each_call_once(calls: DataFrame, *columns: Column | str) -> DataFrame:
     return calls.select("call_id", *columns).distinct()
 
 
+def call_sequences(calls: DataFrame, keys: Sequence[str]) -> Sequences:
+    """Each key's calls in the order they were made, every call once."""
+    return Sequences(calls, keys, CALL_ORDER, copies=True)
+
+
 def best_first(calls: DataFrame) -> Column:
     """The call as a struct that sorts by lowest priority (null wins), then newest (null loses).
 

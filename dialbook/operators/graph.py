@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dialbook.operators import graph_tasks
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
+from dialbook.operators.skew import shuffle_partitions
 from dialbook.sources.workspace import stage
 
 # The tasks' helpers travel with the job, so executors need not have this package installed.
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 
 # The most edges of one component that a single task is asked to search.
 MAX_TASK_EDGES = 200_000
+# Bypassing a node links its neighbours with one another, so it must have few.
+_MAX_BYPASSED_DEGREE = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,57 +66,82 @@ def nearest_origin(
     """``(node, hops, origin)`` for all that an origin reaches; the least origin wins a tie.
 
     Components that fit in a task are searched there in one step, whatever their depth. Larger ones
-    advance a hop at a time by joins. As that removes their visited part, what is left is split
-    into components again after 1, 3, 7, ... hops.
+    are searched by joins.
     """
-    frontier = origins.distinct().withColumns({"hops": F.lit(0), "origin": F.col("node")})
-    edges, frontier = stage(edges), stage(frontier)
-    found = [frontier]
-    for number in itertools.count():
-        placed = lookup(edges, connected_components(edges), {"a": "node"}, "inner")
-        placed = stage(placed)
-        large = placed.groupBy("component").count().where(F.col("count") > max_task_edges)
-        large = stage(large.select("component"))
-        small = lookup(placed, large, "component", "anti")
-        groups = max(_shuffle_partitions(edges), placed.count() // max_task_edges)
-        found.append(stage(_search_in_tasks(small, frontier, groups)))
-        if large.isEmpty():
-            return stack(*found)
-
-        edges = lookup(placed, large, "component", "semi").drop("component")
-        for _ in range(2**number):
-            edges, frontier = _advance(edges, frontier)
-            if frontier.isEmpty():
-                return stack(*found)
-            found.append(frontier)
-
-
-def _search_in_tasks(edges: DataFrame, frontier: DataFrame, groups: int) -> DataFrame:
-    return (
-        lookup(_both_ways(edges), frontier, {"a": "node"})
+    starts = stage(origins.distinct().withColumns({"hops": F.lit(0), "origin": F.col("node")}))
+    edges = stage(edges.where(F.col("a") != F.col("b")))
+    placed = stage(lookup(edges, connected_components(edges), {"a": "node"}, "inner"))
+    large = stage(placed.groupBy("component").count().where(F.col("count") > max_task_edges))
+
+    groups = max(shuffle_partitions(edges.sparkSession), placed.count() // max_task_edges)
+    in_small = (
+        lookup(_both_ways(lookup(placed, large, "component", "anti")), starts, {"a": "node"})
         .withColumn("component", F.pmod(F.xxhash64("component"), groups))
         .groupBy("component")
         .applyInPandas(graph_tasks.search_outwards, "node string, hops int, origin string")
     )
+    if large.isEmpty():
+        return stack(starts, in_small)
+    in_large = _search_by_joins(lookup(placed, large, "component", "semi").select("a", "b"), starts)
+    return stack(starts, in_small, in_large.where(F.col("hops") > 0))
+
 
+def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend the routes by one edge per pass, and between passes bypass nodes of few edges.
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges that do not touch the frontier, and the nodes one hop beyond it."""
-    neighbours = (
-        lookup(_both_ways(edges), frontier, {"a": "node"}, "inner")
-        .groupBy(F.col("b").alias("node"))
-        .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
+    Bypassing shortens every chain by a constant factor, so a long one takes few passes. Once the
+    routes have settled, the bypassed nodes get theirs from their neighbours, last ones first.
+    """
+    arcs = stage(_both_ways(edges).distinct().withColumn("length", F.lit(1)))
+    routes = stage(starts.join(arcs.select(F.col("a").alias("node")).distinct(), "node"))
+    bypassed = []
+    for number in itertools.count():
+        routes = _extended(routes, arcs)
+        if routes.where(~F.col("was_known")).isEmpty():
+            break
+        removed, arcs = _bypass(arcs, number)
+        bypassed.append(removed)
+    for removed in reversed(bypassed):
+        routes = _extended(routes, removed)
+    return routes.drop("was_known")
+
+
+def _extended(routes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each node's best route, now also through one more arc, and whether it ``was_known``."""
+    routes = routes.withColumn("was_known", F.lit(True))
+    longer = lookup(arcs, routes, {"a": "node"}, "inner").select(
+        F.col("b").alias("node"),
+        (F.col("hops") + F.col("length")).alias("hops"),
+        "origin",
+        F.lit(False).alias("was_known"),
+    )
+    rank = F.struct("hops", "origin", ~F.col("was_known"))
+    best = F.min_by(F.struct("hops", "origin", "was_known"), rank).alias("best")
+    return stage(stack(routes, longer).groupBy("node").agg(best).select("node", "best.*"))
+
+
+def _bypass(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The arcs into some non-adjacent nodes of few edges, and the graph that skips them."""
+    few = arcs.groupBy("b").count().where(F.col("count") <= _MAX_BYPASSED_DEGREE)
+    candidates = stage(lookup(arcs, few, "b", "semi"))
+    rank_a, rank_b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("n")) for end in "ab")
+    outranked = candidates.where(rank_b < rank_a).select(F.col("a").alias("b")).distinct()
+    removed = stage(candidates.join(outranked, "b", "anti"))
+
+    shortcuts = (
+        removed.select("a", F.col("b").alias("via"), F.col("length").alias("inward"))
+        .join(removed.select(F.col("b").alias("via"), F.col("a").alias("b"), "length"), "via")
+        .where(F.col("a") != F.col("b"))
+        .select("a", "b", (F.col("inward") + F.col("length")).alias("length"))
     )
+    kept, gone = arcs, removed.select("b").distinct()
     for end in "ab":
-        edges = lookup(edges, frontier, {end: "node"}, "anti")
-    return stage(edges), stage(lookup(neighbours, frontier.select("node"), "node", "anti"))
+        kept = lookup(kept, gone, {end: "b"}, "anti", like=arcs)
+    shortest = stack(kept, shortcuts).groupBy("a", "b").agg(F.min("length").alias("length"))
+    return removed, stage(shortest)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     others = [name for name in edges.columns if name not in ("a", "b")]
     return edges.select(F.inline(F.array(F.struct("a", "b"), reverse)), *others)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,41 +4,64 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.functions.numbers import holds
+from dialbook.operators.skew import hot_keys, key_hash, reads_only_small_inputs
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join rows with possibly hot keys to a table that has few rows per key. Nulls never match.
 
     ``on`` names the shared key columns, or maps those of ``rows`` to those of ``table``; the
     table's are left out of the result. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    Spark broadcasts the table if it measures less than the session's threshold. Otherwise both
-    sides are shuffled and adaptive execution splits the partitions of hot keys. It does so only
-    if both sides come straight from a shuffle, which is not the case in a plain equi-join with a
-    table just grouped by the same key. Null-safe equality partitions on other expressions, and so
-    gives the table a shuffle of its own.
+    A table within the session's threshold is left for Spark to broadcast. Otherwise the rows are
+    sampled and their hot keys salted: such a key's rows are spread over many tasks, and the table's
+    row is copied to each. Adaptive execution alone would not do. It goes by compressed bytes, where
+    a filler value hardly shows, and it cannot split a join with a freshly grouped table.
+
+    If ``rows`` are costly to compute, give as ``like`` the scan that their keys come from.
     """
-    condition = []
-    borrowed = {}
-    for number, (ours, theirs) in enumerate(_key_pairs(on).items()):
-        borrowed[theirs] = f"_lookup_key_{number}"
-        condition.append(F.col(ours).eqNullSafe(F.col(borrowed[theirs])))
-        table = table.where(F.col(theirs).isNotNull())
-        if how in ("inner", "semi"):
-            rows = rows.where(F.col(ours).isNotNull())
-    return rows.join(table.withColumnsRenamed(borrowed), condition, how).drop(*borrowed.values())
-
-
-def mark_present(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
+    pairs = dict(_key_pairs(on))
+    if not rows.isStreaming and not reads_only_small_inputs(table):
+        rows, table, pairs = _salted(rows, table, pairs, rows if like is None else like)
+    borrowed = {theirs: f"_lookup_key_{number}" for number, theirs in enumerate(pairs.values())}
+    same_key = [F.col(ours) == F.col(borrowed[theirs]) for ours, theirs in pairs.items()]
+    joined = rows.join(table.withColumnsRenamed(borrowed), same_key, how)
+    return joined.drop("_salt", *borrowed.values())
+
+
+def mark_present(
+    rows: DataFrame, table: DataFrame, on: Keys, flag: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean column that tells whether any row of ``table`` has the row's key."""
     keys = table.select(*_key_pairs(on).values()).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on).withColumn(flag, holds(flag))
+    return lookup(rows, keys, on, like=like).withColumn(flag, holds(flag))
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, pairs: dict[str, str], like: DataFrame
+) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    sampled = [name for name in pairs if name in like.columns]
+    hot = hot_keys(like, sampled)
+    if not hot:
+        return rows, table, pairs
+
+    def slices(keys: list[Column]) -> Column:
+        return F.when(key_hash(keys).isin(list(hot)), max(hot.values())).otherwise(1)
+
+    # Salting by the task that holds a row also parts exact copies, and a retry repeats it.
+    salt = F.pmod(F.spark_partition_id(), slices([F.col(name) for name in sampled]))
+    theirs = [F.col(pairs[name]).try_cast(rows.schema[name].dataType) for name in sampled]
+    salts = F.explode(F.sequence(F.lit(0), slices(theirs) - 1))
+    salted = rows.withColumn("_salt", salt), table.withColumn("_salt", salts)
+    return *salted, pairs | {"_salt": "_salt"}
 
 
 def _key_pairs(on: Keys) -> Mapping[str, str]:

@@ -16,7 +16,7 @@ from dialbook.sources.workspace import stage
 
 # A matrix of this many states takes 8 MB.
 MAX_MATRIX_STATES = 1_000
-_NEGLIGIBLE = 1e-14
+_SETTLED = 1e-12
 
 
 def expected_totals(
@@ -27,39 +27,49 @@ def expected_totals(
 ) -> DataFrame:
     """Replace each state's rewards by their expected sums from that state to the end.
 
-    ``states`` has ``state``, ``visits`` and the reward columns. ``moves`` has ``state``, ``next``
-    and ``moves``; the visits that make no move end the walk. A chain of few states is solved as
-    one small linear system, and a larger one by joins.
+    ``states`` has ``state``, ``visits`` and the rewards, which are not negative. ``moves`` has
+    ``state``, ``next`` and ``moves``; the visits that make no move end the walk.
+
+    Long walks circle among the most visited states, so those are solved exactly, as one small
+    linear system. Any others are updated by joins, in turn with that system, until nothing moves.
     """
+    states, rewards = states.select("state", "visits", *rewards), list(rewards)
     steps = lookup(moves, states.select("state", "visits"), "state", "inner").select(
         "state", "next", (F.col("moves") / F.col("visits")).alias("chance")
     )
-    solve = _solve_matrix if 0 < states.count() <= max_matrix_states else _solve_by_doubling
-    return solve(states.select("state", "visits", *rewards), steps, list(rewards))
+    if states.count() <= max_matrix_states:
+        return _solve(states, steps, rewards)
+
+    common = stage(states.orderBy(F.desc("visits"), "state").limit(max_matrix_states))
+    rare, steps = stage(states.join(common, "state", "anti")), stage(steps)
+    inner = lookup(lookup(steps, common, "state", "semi"), common, {"next": "state"}, "semi")
+    estimate = rare
+    while True:
+        solved = _solve(_one_step_ahead(common, steps, estimate, rewards), inner, rewards)
+        better = stage(_one_step_ahead(rare, steps, stack(solved, estimate), rewards))
+        moved = sum((F.max(name) - F.min(name)) / (1 + F.max(name)) for name in rewards)
+        changes = stack(estimate, better).groupBy("state").agg(moved.alias("moved"))
+        if changes.where(F.col("moved") > _SETTLED).isEmpty():
+            return stack(solved, better)
+        estimate = better
+
+
+def _one_step_ahead(
+    states: DataFrame, steps: DataFrame, totals: DataFrame, rewards: list[str]
+) -> DataFrame:
+    """The states' own rewards, plus what they can expect from a step to one of ``totals``."""
+    own_steps = lookup(steps, states, "state", "semi")
+    later = lookup(own_steps, totals, {"next": "state"}, "inner", like=steps).select(
+        "state", *[(F.col("chance") * F.col(name)).alias(name) for name in rewards]
+    )
+    sums = [F.sum(name).alias(name) for name in ("visits", *rewards)]
+    return stack(states, later).groupBy("state").agg(*sums)
 
 
-def _solve_matrix(states: DataFrame, steps: DataFrame, rewards: list[str]) -> DataFrame:
+def _solve(states: DataFrame, steps: DataFrame, rewards: list[str]) -> DataFrame:
     table, links = states.toArrow().to_pandas(), steps.toArrow().to_pandas()
     position = pd.Index(table["state"]).get_indexer
     system = np.eye(len(table))
     np.subtract.at(system, (position(links["state"]), position(links["next"])), links["chance"])
     table[rewards] = np.linalg.solve(system, table[rewards].to_numpy())
     return states.sparkSession.createDataFrame(pa.Table.from_pandas(table), states.schema)
-
-
-def _solve_by_doubling(totals: DataFrame, steps: DataFrame, rewards: list[str]) -> DataFrame:
-    """Double the number of steps looked ahead, until no walk has a chance of lasting longer."""
-    totals, steps = stage(totals), stage(steps)
-    chance = F.col("chance")
-    while (steps.agg(F.sum(chance)).first()[0] or 0) > _NEGLIGIBLE:
-        later = lookup(steps, totals, {"next": "state"}, "inner").select(
-            "state", *[(chance * F.col(name)).alias(name) for name in rewards]
-        )
-        sums = [F.sum(name).alias(name) for name in ("visits", *rewards)]
-        totals = stage(stack(totals, later).groupBy("state").agg(*sums))
-        steps = stage(
-            lookup(steps, steps.toDF("via", "then", "onward"), {"next": "via"}, "inner")
-            .groupBy("state", F.col("then").alias("next"))
-            .agg(F.sum(chance * F.col("onward")).alias("chance"))
-        )
-    return totals

@@ -15,14 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialbook.functions.columns import named
 from dialbook.functions.numbers import or_zero
+from dialbook.operators.skew import SAMPLES_PER_SLICE, key_hash, min_slice_rows, slice_count
 
-# Session setting: keys with fewer rows than this are never cut.
-MIN_SLICE_ROWS = "spark.dialbook.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 50_000
-_SAMPLES_PER_SLICE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -54,19 +50,21 @@ class Running:
 
 
 class Sequences:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a key.
+    """Rows grouped by ``keys`` and sorted by ``order``. With no keys, all rows form one sequence.
+
+    ``order`` must be unique within a key, unless ``copies`` is set: then rows that share a place
+    are copies, and only one is kept. That happens inside the window, which saves a shuffle.
 
     Creating one counts and samples ``like``. That can be the rows themselves or anything cheaper
-    with the same spread of those columns, such as the table before its repeats are removed.
-    With no keys, all rows form one sequence.
+    with the same spread of those columns.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(self._key_hash.alias("_key"), *order)
-        self._hot_keys: list[int] = []
-        self._choose_cuts(like)
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], copies: bool = False
+    ) -> None:
+        self._keys, self._order, self._copies = list(keys), list(order), copies
+        self._position = F.struct(key_hash(keys).alias("_key"), *order)
+        self._cuts = _choose_cuts(like.select(self._position.alias("position")))
 
     def before(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure over the rows of the same key that come strictly earlier."""
@@ -76,75 +74,97 @@ class Sequences:
         """Add each measure over the rows of the same key that come strictly later."""
         return self._scan(rows, measures, F.desc)
 
-    def _choose_cuts(self, like: DataFrame) -> None:
-        settings = like.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-        size = like.count()
-        least = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(least, size // slices)
-        if size <= slice_rows:
-            return
-
-        # The sample holds about slices * samples rows, however large the table.
-        samples = min(_SAMPLES_PER_SLICE, slice_rows)
-        positions = like.select(self._position.alias("position"))
-        sample = positions.sample(samples / slice_rows, seed=0).distinct()
-        place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
-        cuts = sample.withColumn("place", place).where(F.col("place") % samples == 0)
-        self._hot_keys, self._cut_count, text = cuts.agg(
-            F.collect_set("position._key"),
-            F.count("*"),
-            F.to_json(F.collect_list("position"), _JSON_OPTIONS),
-        ).first()
-        schema = f"array<{positions.dtypes[0][1]}>"
-        self._cuts = F.sort_array(F.from_json(F.lit(text), schema, _JSON_OPTIONS))
-
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        steps = [1 << power for power in reversed(range(self._cut_count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= self._position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
     def _scan(
         self, rows: DataFrame, measures: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
-        def preceding(groups: list[str], order: list[str]) -> WindowSpec:
-            window = Window.partitionBy(*groups).orderBy(*map(direction, order))
+        def ordered(groups: list[str], order: list[str]) -> WindowSpec:
+            return Window.partitionBy(*groups).orderBy(*map(direction, order))
+
+        def preceding(window: WindowSpec) -> WindowSpec:
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        is_hot = self._key_hash.isin(self._hot_keys)
-        slice_no = F.when(is_hot, self._cuts_passed()).otherwise(-1) if self._hot_keys else F.lit(0)
-        sliced = rows.withColumn("_slice", slice_no)
+        # No cut can part the copies of one row, so a crowd of them is removed beforehand.
+        sliced = self._sliced(rows.distinct() if self._copies and self._cuts.crowded else rows)
         groups = [*self._keys, "_slice"]
-        in_slice = preceding(groups, self._order)
-        scanned = sliced.withColumns(
-            {name: one.aggregate(one.value).over(in_slice) for name, one in measures.items()}
+        in_slice = ordered(groups, self._order)
+        scanned = sliced
+        if self._copies:
+            place = F.struct(*self._order)
+            is_copy = F.lag(place).over(in_slice).eqNullSafe(place)
+            scanned = sliced.withColumn("_copy", is_copy).where(~F.col("_copy"))
+        aggregates = {name: one.aggregate(one.value) for name, one in measures.items()}
+        scanned = scanned.withColumns(
+            {name: aggregate.over(preceding(in_slice)) for name, aggregate in aggregates.items()}
         )
 
         carried = dict.fromkeys(measures, F.lit(None))
-        if self._hot_keys:
-            # One row per slice of a hot key: at most twice the number of cuts.
-            across = preceding(self._keys, ["_slice"])
+        if self._cuts.count:
+            hot = sliced.where(self._is_hot())
+            across = preceding(ordered(self._keys, ["_slice"]))
             carry = [one.aggregate(name).over(across).alias(name) for name, one in measures.items()]
             totals = (
-                sliced.where(is_hot)
+                (hot.distinct() if self._copies else hot)
                 .groupBy(*groups)
-                .agg(*[one.aggregate(one.value).alias(name) for name, one in measures.items()])
+                .agg(*named(aggregates))
                 .select(F.struct(*groups).alias("_group"), F.struct(*carry).alias("_carry"))
             )
+            # One row per slice of a hot key: at most twice the number of cuts.
             same_slice = F.struct(*groups) == F.col("_group")
             scanned = scanned.join(F.broadcast(totals), same_slice, "left")
             carried = {name: F.col("_carry")[name] for name in measures}
 
-        return scanned.select(
-            *rows.columns,
-            *[one.combine(F.col(name), carried[name]).alias(name) for name, one in measures.items()],
-        )
+        results = {name: one.combine(F.col(name), carried[name]) for name, one in measures.items()}
+        return scanned.select(*rows.columns, *named(results))
+
+    def _is_hot(self) -> Column:
+        return key_hash(self._keys).isin(self._cuts.keys)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key the number of cuts at or before the row, else null.
+
+        It is a binary search with one projection per step, which stays within generated code.
+        """
+        passed = F.col("_slice")
+        rows = rows.withColumns({"_position": self._position, "_slice": F.when(self._is_hot(), 0)})
+        for power in reversed(range(self._cuts.count.bit_length())):
+            further = passed + 2**power
+            reached = F.get(self._cuts.positions, further - 1) <= F.col("_position")
+            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return rows.drop("_position")
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """The hot keys' hashes, the sorted places at which they are cut, and their number.
+
+    ``crowded`` tells whether a single place holds a whole slice of rows.
+    """
+
+    keys: list[int]
+    positions: Column | None = None
+    count: int = 0
+    crowded: bool = False
+
+
+def _choose_cuts(positions: DataFrame) -> _Cuts:
+    spark, size = positions.sparkSession, positions.count()
+    slice_rows = max(min_slice_rows(spark), size // slice_count(spark))
+    if size <= slice_rows:
+        return _Cuts([])
+
+    # The sample holds about this many rows per slice, however large the table.
+    samples = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = positions.sample(samples / slice_rows, seed=0).groupBy("position").count()
+    place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
+    marked = sample.withColumn("cut", F.when(place % samples == 0, F.col("position")))
+    keys, text, count, crowded = marked.agg(
+        F.collect_set("cut._key"),
+        F.to_json(F.collect_list("cut"), _JSON_OPTIONS),
+        F.count("cut"),
+        or_zero(F.max("count")) >= samples,
+    ).first()
+    cuts = F.from_json(F.lit(text), f"array<{positions.dtypes[0][1]}>", _JSON_OPTIONS)
+    return _Cuts(keys, F.sort_array(cuts), count, crowded)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

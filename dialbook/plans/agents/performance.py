@@ -9,12 +9,17 @@ from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.functions.dates import month_of, seconds, seconds_between
 from dialbook.functions.numbers import or_zero
 from dialbook.operators.attribution import current_orders
-from dialbook.operators.calls import AGENT_MONTH, CALL_ORDER, agent_calls, each_call_once
+from dialbook.operators.calls import (
+    AGENT_MONTH,
+    CALL_ORDER,
+    agent_calls,
+    call_sequences,
+    each_call_once,
+)
 from dialbook.operators.intervals import sessions
-from dialbook.operators.joins import lookup
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having
-from dialbook.operators.sequences import Running, Sequences
+from dialbook.operators.sequences import Running
 from dialbook.sources.tables import Source, open_tables
 
 
@@ -46,8 +51,8 @@ def agent_scorecard(
     counts = ("handled", "long_effective", "claimed_sales", "booked_sales")
     agents = handled.join(booked, list(AGENT_MONTH), "full")
     agents = agents.withColumns({name: or_zero(name) for name in counts})
-    ranked = lookup(agents, _agents_ahead(booked), ["work_month", "booked_sales"])
-    return ranked.withColumn("sales_rank", or_zero("ahead") + 1).drop("ahead")
+    ranked = agents.join(_agents_ahead(booked), ["work_month", "booked_sales"], "left")
+    return ranked.select(*agents.columns, (or_zero("ahead") + 1).alias("sales_rank"))
 
 
 def _agents_ahead(booked: DataFrame) -> DataFrame:
@@ -70,8 +75,8 @@ def agent_work_sessions(spark: SparkSession, source: Source, break_sec: int = 18
     dials = having(open_tables(spark, source).dialer_log(), "agent_id", "call_ts")
     start, end = F.col("call_ts"), F.col("ended_at")
     hang_up = start + seconds(F.greatest("duration_sec", F.lit(0)))
-    calls = Sequences(dials, ["agent_id"], CALL_ORDER).before(
-        each_call_once(dials, "agent_id", start, hang_up.alias("ended_at")),
+    calls = call_sequences(dials, ["agent_id"]).before(
+        dials.select("agent_id", *CALL_ORDER, hang_up.alias("ended_at")),
         busy_until=Running.greatest(end),
     )
     added = F.greatest(seconds_between(F.greatest(start, "busy_until"), end), F.lit(0))

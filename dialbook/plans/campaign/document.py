@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialbook.config import OTHER_FAMILY, Campaign
 from dialbook.errors import CheckFailed
+from dialbook.operators.metrics import metric_ids
 from dialbook.operators.rows import stack
 
 # A browser loads the document whole, so a longer list means broken input and stops the refresh.
@@ -35,22 +36,17 @@ def dashboard_document(
     refreshed_at: datetime,
 ) -> DataFrame:
     """Nest the one-row ``metrics`` and the two reports, after checking that those are small."""
-    entries = stack(
-        by_plan.select(_entry(by_plan.columns, -F.col("in_base"), "plan").alias("plan_entry")),
-        scorecard.select(
-            _entry(scorecard.drop("unlabelled").columns, -F.col("leads"), "unlabelled").alias(
-                "outcome_entry"
-            )
-        ),
-    )
+    plan = _entry(by_plan.columns, -F.col("in_base"), "plan")
+    outcome = _entry(scorecard.drop("unlabelled").columns, -F.col("leads"), "unlabelled")
+    entries = stack(by_plan.select(plan.alias("plan")), scorecard.select(outcome.alias("outcome")))
     if (size := entries.count()) > MAX_LISTED_ROWS:
         raise CheckFailed(f"the dashboard would list {size} plans and outcomes")
     return (
         stack(metrics.select(F.struct("*").alias("metrics")), entries)
         .agg(
             F.first("metrics", ignorenulls=True).alias("metrics"),
-            F.sort_array(F.collect_list("plan_entry"))["row"].alias("origenVentas"),
-            F.sort_array(F.collect_list("outcome_entry"))["row"].alias("detalleTipificacion"),
+            F.sort_array(F.collect_list("plan"))["row"].alias("origenVentas"),
+            F.sort_array(F.collect_list("outcome"))["row"].alias("detalleTipificacion"),
         )
         .select(
             F.lit(_clock_text(refreshed_at)).alias("fechaActualizacion"),
@@ -81,7 +77,7 @@ def _figures(metric: Column, campaign: Campaign) -> dict[str, Column]:
         "totalHogaresSoloArroba": all_families("households"),
         "totalServicios": all_families("services"),
         "venta": metric["sales"],
-        "noVenta": metric["no_sale"],
+        "noVenta": metric["no_sale"] if "no_sale" in metric_ids(campaign) else F.lit(0),
         "noVentaDesglose": F.struct(*[metric[r.name].alias(r.dashboard_label) for r in shown]),
     }
 

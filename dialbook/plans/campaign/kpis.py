@@ -36,7 +36,7 @@ def plan_mix(
 ) -> DataFrame:
     """One row of households and services sold per plan family. Needs only leads and sales."""
     month = CampaignMonth(spark, source, campaign)
-    return credit_sales(month.cohort, month.sales).agg(*named(sales_measures(campaign)))
+    return credit_sales(month.cohort, month.rows, month.sales).agg(*named(sales_measures(campaign)))
 
 
 def all_campaign_kpis(
@@ -51,11 +51,12 @@ def all_campaign_kpis(
     codes = month.tables.campaign_codes()
     by = ["lead_campaign"]
 
-    cohorts = unique_cohort(coded_leads(month.leads, codes, campaign), [*by, "call_campaign"])
+    rows = coded_leads(month.leads, codes, campaign)
+    cohorts = unique_cohort(rows, [*by, "call_campaign"])
     calls = month.tables.calls(campaign.period).withColumnRenamed("campaign", "call_campaign")
     best = best_call(calls, ["call_campaign"])
     dialled = with_best_call(cohorts, best, ["call_campaign", "phone"])
-    credited = credit_sales(dialled, month.sales, by, listed=cohorts)
+    credited = credit_sales(dialled, rows, month.sales, by)
     facts = month.outcomes.describe(credited, "disposition")
 
     wide = codes.select(*by).join(metric_columns(facts, campaign, by), by, "left")

@@ -51,7 +51,7 @@ def credited_sales(
 ) -> DataFrame:
     """The leads that the dashboard counts as sold, with what they bought and how they matched."""
     month = CampaignMonth(spark, source, campaign)
-    return sales_per_lead(month.cohort, month.sales)
+    return sales_per_lead(month.rows, month.sales)
 
 
 def converted_phones(

@@ -27,7 +27,7 @@ def attributed_sales_by_plan(
     Its out-of-base columns are 0 by construction; :func:`sales_origin` gives the real split.
     """
     month = CampaignMonth(spark, source, campaign)
-    report = sold_leads_by_plan(credit_sales(month.cohort, month.sales), campaign)
+    report = sold_leads_by_plan(credit_sales(month.cohort, month.rows, month.sales), campaign)
     return report.orderBy(F.desc("in_base"), "plan")
 
 

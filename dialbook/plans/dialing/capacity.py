@@ -86,10 +86,11 @@ def handle_time_by_disposition(
         .join(totals, F.col("disposition").eqNullSafe(F.col("outcome")))
     )
     reached = 100 * (F.col("shorter") + calls)
+    percentiles = [F.min(F.when(reached >= level * F.col("n"), duration)) for level in PERCENTILES]
     long_calls = sum_or_zero(F.when(duration >= campaign.min_duration_sec, calls))
     return ranked.groupBy("disposition").agg(
         F.sum(calls).alias("call_count"),
         (F.sum(duration.cast("double") * calls) / F.sum(calls)).alias("mean_sec"),
-        *[F.min(F.when(reached >= p * F.col("n"), duration)).alias(f"p{p}_sec") for p in PERCENTILES],
+        *[value.alias(f"p{level}_sec") for level, value in zip(PERCENTILES, percentiles)],
         (long_calls / F.sum(calls)).alias("long_share"),
     )

@@ -70,13 +70,12 @@ def callback_follow_up(
     tables = open_tables(spark, source)
     keys = ["phone", "campaign"]
     calls = having(tables.calls(), *keys, "call_ts")
-    timeline = Sequences(
-        calls.withColumn("is_promise", F.lit(False)), keys, ["call_ts", "is_promise", "call_id"]
-    )
+    order = ["call_ts", "is_promise", "call_id"]
+    timeline = Sequences(calls.withColumn("is_promise", F.lit(False)), keys, order, copies=True)
     roles = F.when(F.col("is_callback"), F.lit([False, True])).otherwise(F.lit([False]))
     events = (
         Outcomes(tables.dispositions(), campaign)
-        .describe(each_call_once(calls, *keys, "call_ts", "status"), "is_callback")
+        .describe(calls.select(*keys, *CALL_ORDER, "status"), "is_callback")
         .withColumn("is_promise", F.explode(roles))
     )
     call = F.when(~F.col("is_promise"), F.struct(*CALL_ORDER, "status"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.functions.dates import seconds_between
 from dialbook.functions.numbers import is_set
-from dialbook.operators.calls import CALL_ORDER, each_call_once
+from dialbook.operators.calls import CALL_ORDER, call_sequences
 from dialbook.operators.markov import expected_totals
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having
-from dialbook.operators.sequences import Running, Sequences
+from dialbook.operators.sequences import Running
 from dialbook.sources.tables import Source, open_tables
 from dialbook.sources.workspace import stage
 
@@ -27,8 +27,8 @@ def attempts_to_contact_curve(
     It shows when redialling stops paying. Attempts from ``last_attempt_no`` on share one row.
     """
     calls = having(open_tables(spark, source).calls(), *_JOURNEY, "call_ts")
-    numbered = Sequences(calls, _JOURNEY, CALL_ORDER).before(
-        each_call_once(calls, *_JOURNEY, "call_ts", is_set("contacted").alias("answered")),
+    numbered = call_sequences(calls, _JOURNEY).before(
+        calls.select(*_JOURNEY, *CALL_ORDER, is_set("contacted").alias("answered")),
         earlier_calls=Running.count(),
         earlier_contacts=Running.count(F.col("answered")),
     )
@@ -47,8 +47,8 @@ def attempts_to_contact_curve(
 def outcome_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Which outcome follows which on the next attempt to the same phone, how often and how soon."""
     calls = having(open_tables(spark, source).calls(), *_JOURNEY, "status", "call_ts")
-    steps = Sequences(calls, _JOURNEY, CALL_ORDER).before(
-        each_call_once(calls, *_JOURNEY, "status", "call_ts"),
+    steps = call_sequences(calls, _JOURNEY).before(
+        calls.select(*_JOURNEY, *CALL_ORDER, "status"),
         previous=Running.greatest(F.struct(*CALL_ORDER, "status")),
     )
     gap = seconds_between(F.col("previous.call_ts"), F.col("call_ts")).cast("double")
@@ -71,8 +71,8 @@ def outcome_sale_probability(
     tables = open_tables(spark, source)
     calls = having(tables.calls(), *_JOURNEY, "status", "call_ts")
     outcomes = Outcomes(tables.dispositions(), campaign)
-    steps = Sequences(calls, _JOURNEY, CALL_ORDER).before(
-        outcomes.describe(each_call_once(calls, *_JOURNEY, "status", "call_ts"), "is_sale"),
+    steps = call_sequences(calls, _JOURNEY).before(
+        outcomes.describe(calls.select(*_JOURNEY, *CALL_ORDER, "status"), "is_sale"),
         previous=Running.greatest(F.struct(*CALL_ORDER, "status")),
         earlier_sales=Running.count(F.col("is_sale")),
     )
@@ -102,8 +102,8 @@ def unreachable_phone_streaks(
     calls = having(open_tables(spark, source).calls(), "phone", "call_ts")
     answered = F.col("answered")
     # A streak and the contact that ends it have the same number of contacts before them.
-    runs = Sequences(calls, ["phone"], CALL_ORDER).before(
-        each_call_once(calls, "phone", "call_ts", is_set("contacted").alias("answered")),
+    runs = call_sequences(calls, ["phone"]).before(
+        calls.select("phone", *CALL_ORDER, is_set("contacted").alias("answered")),
         run=Running.count(answered),
     )
     return (

@@ -29,7 +29,7 @@ def open_leads(month: CampaignMonth) -> DataFrame:
         .join(opted_out, "phone", "anti")
         .join(effort, "phone", "left")
     )
-    unsold = credit_sales(waiting, month.sales, listed=month.cohort).where(~F.col("sold"))
+    unsold = credit_sales(waiting, month.rows, month.sales).where(~F.col("sold"))
     queue = F.when(F.col("is_callback"), CALLBACK).when(F.col("attempts").isNull(), NEW)
     return month.outcomes.describe(unsold, "is_callback").select(
         "phone",

@@ -24,7 +24,7 @@ def funnel_by_city_and_segment(
     month = CampaignMonth(spark, source, campaign)
     cohort = unique_cohort(month.rows, attributes=["city", "segment"])
     cells = (
-        credit_sales(with_best_call(cohort, month.best_calls), month.sales, listed=cohort)
+        credit_sales(with_best_call(cohort, month.best_calls), month.rows, month.sales)
         .groupBy("city", "segment")
         .agg(
             F.count("*").alias("leads"),

@@ -42,7 +42,7 @@ def funnel_month_to_date(
             for metric, flag in metrics.items()
         ],
     )
-    sales = sales_per_lead(month.cohort, month.sales).select(
+    sales = sales_per_lead(month.rows, month.sales).select(
         F.col("first_sale_date").alias("report_day"), F.lit(1).alias("sales")
     )
     calendar = _day_offsets(spark, campaign).select(

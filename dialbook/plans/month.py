@@ -76,5 +76,5 @@ class CampaignMonth:
     def facts(self) -> DataFrame:
         """One row per assigned phone with its best call, outcome and credited sale."""
         dialled = with_best_call(self.cohort, self.best_calls)
-        credited = credit_sales(dialled, self.sales, listed=self.cohort)
+        credited = credit_sales(dialled, self.rows, self.sales)
         return self.outcomes.describe(credited, "disposition").select(*FACT_COLUMNS)

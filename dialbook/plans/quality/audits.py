@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
-from dialbook.functions.columns import column
-from dialbook.functions.numbers import holds, is_set, or_zero, sum_or_zero
+from dialbook.functions.columns import column, named
+from dialbook.functions.numbers import holds, is_set, sum_or_zero
 from dialbook.operators.checks import broken_keys
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having, stack
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import REPORT_SOURCES, Source, open_tables
 
+_COUNTS = ("row_count", "null_values", "distinct_values")
+_TEXT_COUNTS = ("empty_values", "padded_values")
+
 
 def key_violations(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
@@ -34,47 +39,40 @@ def key_violations(
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values, blanks, padding and length of every column, in one scan.
+    """Nulls, exact distinct values, blanks, padding and length of every column.
 
-    Cells are first counted per column and value, which spreads even a single column over all
-    tasks and lets the text tests run once per distinct value.
+    Columns of one type are read together, so each is read once and no value is converted.
     """
-
-    def cell(name: str, kind: str) -> Column:
-        return F.hex(column(name)) if kind == "binary" else column(name).cast("string")
-
-    cells = F.array(*[cell(name, kind) for name, kind in rows.dtypes])
-    value, copies = F.col("col"), F.col("count")
-    padded = value.startswith(" ") | value.endswith(" ")
-    measured = (
-        rows.select(F.posexplode(cells))
-        .groupBy("pos", "col")
-        .count()
-        .groupBy("pos")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(value.isNull(), copies)).alias("null_values"),
-            F.count(value).alias("distinct_values"),
-            F.sum(F.when(value == "", copies)).alias("empty_values"),
-            F.sum(F.when(padded, copies)).alias("padded_values"),
-            F.max(F.octet_length(value)).cast("long").alias("max_bytes"),
-        )
-    )
+    by_type = defaultdict(list)
+    for name, kind in rows.dtypes:
+        by_type[kind].append(name)
+    values = [_value_counts(rows, names, kind == "string") for kind, names in by_type.items()]
 
     # Starting from the schema gives an empty table its rows too.
-    position = F.col("pos")
-    is_text = F.get(F.lit([kind == "string" for _, kind in rows.dtypes]), position)
-    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1)
-    return (
-        positions.select(F.col("id").cast("int").alias("pos"))
-        .join(measured, "pos", "left")
-        .select(
-            F.get(F.lit(rows.columns), position).alias("column_name"),
-            *[or_zero(n).alias(n) for n in ("row_count", "null_values", "distinct_values")],
-            *[F.when(is_text, or_zero(n)).alias(n) for n in ("empty_values", "padded_values")],
-            F.when(is_text, F.col("max_bytes")).alias("max_bytes"),
-        )
+    declared = rows.sparkSession.range(1, numPartitions=1)
+    declared = declared.select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    zero_for_text = F.when(F.col("column_name").isin(by_type["string"]), 0)
+    declared = declared.withColumns(
+        dict.fromkeys(_COUNTS, F.lit(0))
+        | dict.fromkeys(_TEXT_COUNTS, zero_for_text)
+        | {"bytes": F.lit(None).cast("long")}
     )
+    sums = [F.sum(name).alias(name) for name in _COUNTS + _TEXT_COUNTS]
+    columns = stack(declared, *values).groupBy("column_name")
+    return columns.agg(*sums, F.max("bytes").alias("max_bytes"))
+
+
+def _value_counts(rows: DataFrame, names: list[str], is_text: bool) -> DataFrame:
+    """What each distinct value adds to its column's profile; even one column fills all tasks."""
+    value, copies = F.col("value"), F.col("count")
+    shares = [copies, F.when(value.isNull(), copies), value.isNotNull().cast("int")]
+    measures = dict(zip(_COUNTS, shares))
+    if is_text:
+        padded = value.startswith(" ") | value.endswith(" ")
+        measures |= zip(_TEXT_COUNTS, [F.when(value == "", copies), F.when(padded, copies)])
+        measures["bytes"] = F.octet_length(value)
+    cells = rows.unpivot([], [column(name) for name in names], "column_name", "value")
+    return cells.groupBy("column_name", value).count().select("column_name", *named(measures))
 
 
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:

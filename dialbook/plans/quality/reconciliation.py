@@ -45,7 +45,7 @@ def attribution_rule_gaps(
     month = CampaignMonth(spark, source, campaign)
     on_dashboard, in_export = F.col("by_phone").isNotNull(), F.col("matched_by").isNotNull()
     return (
-        sales_per_lead(month.cohort, month.sales)
+        sales_per_lead(month.rows, month.sales)
         .join(month.converted.withColumnRenamed("contact_phone", "phone"), "phone", "full")
         .where(on_dashboard != in_export)
         .select("phone", F.when(in_export, "export").otherwise("dashboard").alias("credited_by"))

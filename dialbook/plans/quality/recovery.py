@@ -52,7 +52,7 @@ def unmatched_sales_near_ids(
     orders = unlisted_sales(month.sales.where(usable), month.cohort)
     orders = orders.select("sale_id", F.col("national_id").alias("sale_national_id")).distinct()
     sale_ids = orders.select("sale_national_id").distinct()
-    unmatched_ids = lookup(sale_ids, lead_ids, {"sale_national_id": "lead_national_id"}, "anti")
+    unmatched_ids = sale_ids.subtract(lead_ids)
 
     near = lookup(orders, one_edit_pairs(unmatched_ids, lead_ids), "sale_national_id", "inner")
     return lookup(owners, near, "lead_national_id", "inner").select(

@@ -50,7 +50,8 @@ def sale_attribution_trace(
     owners = month.cohort.groupBy("national_id").agg(
         F.count("*").alias("lines"), F.min("phone").alias("first_line")
     )
-    traced = lookup(mark_present(versions, month.cohort, "phone", "listed"), owners, "national_id")
+    traced = mark_present(versions, month.rows, "phone", "listed", like=month.sales)
+    traced = lookup(traced, owners, "national_id", like=month.sales)
     listed, owned = F.col("listed"), F.col("lines").isNotNull()
     return traced.select(
         "sale_id",
@@ -92,7 +93,7 @@ def sale_last_effective_call(
         .groupBy("phone", "sale_date")
         .agg(F.sum("attempts").alias("attempts"), F.min("touch").alias("touch"))
     )
-    return lookup(orders, effort, ["phone", "sale_date"]).select(
+    return lookup(orders, effort, ["phone", "sale_date"], like=tables.sales()).select(
         "sale_id",
         or_zero("attempts").alias("attempts"),
         "touch.call_id",

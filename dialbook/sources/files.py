@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,11 +69,14 @@ class Folder:
         return self._path_class(self._root, name)
 
 
-@contextmanager
-def fresh_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A newly named folder in ``parent`` that lasts for one block. Nothing else is ever removed."""
-    folder = Folder(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-    try:
-        yield folder.path
-    finally:
-        folder._fs.delete(folder._root, True)
+class ScratchFolder(Folder):
+    """A newly named folder in ``parent``: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._root)

@@ -25,6 +25,10 @@ def new_run() -> str:
     return f"{RUN_COLUMN}=r{uuid.uuid4().hex}"
 
 
+def is_run(name: str) -> bool:
+    return name.startswith(f"{RUN_COLUMN}=")
+
+
 class Ledger:
     """The numbered JSON entries of one table or publication. Version 0 means none yet."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from dialbook.functions.columns import column
 from dialbook.sources.files import Folder
-from dialbook.sources.ledger import Ledger, new_run
+from dialbook.sources.ledger import Ledger, is_run, new_run
 from dialbook.sources.workspace import cached
 
 # Spark's folder name for a null partition value.
@@ -46,7 +47,7 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._ledger = Ledger(spark, self.path)
-        self._state = {"split_by": split_by, "folders": {}, "added": [], "applied": {}}
+        self._state = {"split_by": split_by, "folders": {}, "last_batch": [], "applied": {}}
         if self.exists:
             self._state = self._ledger.entry(self.version)
         self.split_by = self._state["split_by"]
@@ -66,11 +67,6 @@ class StoredTable:
         """The parts that hold rows."""
         return set(self._state["folders"].values())
 
-    @property
-    def last_parts(self) -> set[str]:
-        """The parts that the latest commit wrote to."""
-        return {self._state["folders"][name] for name in self._state["added"]}
-
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._state["applied"].get(batch.name, -1) >= batch.number
 
@@ -84,9 +80,9 @@ class StoredTable:
         folders = self._state["folders"].items()
         return self._scan([name for name, part in folders if parts is None or part in parts])
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        return self._scan(self._state["added"])
+    def last_batch(self) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        return self._scan(self._state["last_batch"])
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows to a fresh folder, where they can be checked before :meth:`commit`."""
@@ -98,12 +94,7 @@ class StoredTable:
         else:
             # Rebalancing gathers small parts into few files and spreads a large one over many.
             rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by).parquet(target)
-            prefix = f"{self.split_by}="
-            folders = {
-                f"{run}/{name}": unquote(name.removeprefix(prefix))
-                for name in Folder(self._spark, target).names()
-                if name.startswith(prefix)
-            }
+            folders = self._part_folders(run)
         return Draft(self._scan(list(folders), rows.schema), folders)
 
     def commit(self, draft: Draft, replace: Collection[str], batch: Batch | None = None) -> None:
@@ -111,13 +102,13 @@ class StoredTable:
         kept = {name: part for name, part in self._state["folders"].items() if part not in replace}
         fields = {field.name: field for field in (self._schema() if kept else ())}
         for field in draft.rows.schema:
-            if fields.setdefault(field.name, field).dataType != field.dataType:
+            if fields.setdefault(field.name, field).simpleString() != field.simpleString():
                 raise ValueError(f"{self.path} already holds {field.name} under another type")
         state = {
             "split_by": self.split_by,
             "schema": StructType(list(fields.values())).jsonValue(),
             "folders": kept | draft.folders,
-            "added": list(draft.folders),
+            "last_batch": list(draft.folders) if batch else self._state["last_batch"],
             "applied": self._state["applied"] | ({batch.name: batch.number} if batch else {}),
         }
         self._ledger.append(state)
@@ -151,6 +142,31 @@ class StoredTable:
                 parts = self.parts_of(changes)
                 self.replace(combine(self.read(parts), changes), parts, batch)
 
+    def compact(self) -> None:
+        """Rewrite the parts that appends have left in several folders."""
+        folders = Counter(self._state["folders"].values())
+        if scattered := [part for part, count in folders.items() if count > 1]:
+            self.replace(self.read(scattered), scattered)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed runs, for a retention policy to clear.
+
+        A run in progress also has such a folder, so ask only while none is writing.
+        """
+        folders = [name for name in Folder(self._spark, self.path).names() if is_run(name)]
+        if self.split_by:
+            folders = [folder for run in folders for folder in self._part_folders(run) or [run]]
+        used = {*self._state["folders"], *self._state["last_batch"]}
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def _part_folders(self, run: str) -> dict[str, str]:
+        prefix = f"{self.split_by}="
+        return {
+            f"{run}/{name}": unquote(name.removeprefix(prefix))
+            for name in Folder(self._spark, f"{self.path}/{run}").names()
+            if name.startswith(prefix)
+        }
+
     def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")

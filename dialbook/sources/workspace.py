@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialbook.sources.files import fresh_folder
+from dialbook.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,16 +37,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared working space.
 
-    Unlike a checkpoint, Parquet leaves later steps column pruning and true size statistics.
+    Unlike a checkpoint, Parquet leaves later steps column pruning and true size statistics. The
+    files last until the application ends.
     """
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    folder = _scratch(rows.sparkSession)
+    written = _written(rows, folder.path)
+    folder.remove_at_exit()
+    return written
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, for one block: the folder made for the rows is removed afterwards."""
-    with fresh_folder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/dialbook") as path:
-        yield _written(rows, path)
+    folder = _scratch(rows.sparkSession)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -61,6 +68,10 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
+def _scratch(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, f"{shared_root(spark)}/dialbook")
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

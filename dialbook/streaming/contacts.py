@@ -7,50 +7,79 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.columns import named
 from dialbook.functions.dates import month_or_unknown
-from dialbook.jobs.masters import best_call_table, merge_best_calls
-from dialbook.operators.calls import campaign_dials, latest_call
+from dialbook.functions.numbers import holds
+from dialbook.operators.calls import best_call, best_first, campaign_dials, latest_call
 from dialbook.operators.cohort import coded_leads
 from dialbook.operators.facts import with_best_call
+from dialbook.operators.joins import lookup
 from dialbook.operators.metrics import funnel_measures
+from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having, stack
-from dialbook.plans.month import CampaignMonth
-from dialbook.sources.stored import Batch
+from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.workspace import staged
 from dialbook.streaming.runner import StreamJob
 
+_DIALLED = ["period", "call_campaign", "phone"]
+_COHORT = ["period", "lead_campaign"]
+
 
 class ContactFunnel(StreamJob):
     """Keeps the contact funnel of every campaign and month as calls displace earlier best calls.
 
-    The leads are static: a month is counted again only when a batch brings calls for it.
+    A batch appends its new best calls, each with the one it displaced, to a log, and adds the
+    difference between the two to the funnel. Nothing of a month's size is rewritten.
     """
 
     streams = ("calls",)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return calls
+        return calls.withColumnRenamed("campaign", "call_campaign")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        best = best_call_table(self.spark, self.output)
-        merge_best_calls(best, rows, batch)
+        log, funnel = self.table("best_call_log", "data_month"), self.table("funnel")
+        if not log.has_applied(batch):
+            log.append(self._improvements(log, rows), batch)
+        if not funnel.exists:
+            self.recount(batch)
+            return
+
+        changes, names = log.last_batch(), list(funnel_measures())
+        leads = lookup(self._members(), changes, _DIALLED, "inner").distinct()
+        gained, lost = self._counted(leads), self._counted(leads.select(*_COHORT, "displaced.*"))
+        both = stack(funnel.read(), gained, lost.withColumns({n: -F.col(n) for n in names}))
+        funnel.replace(both.groupBy(_COHORT).agg(*[F.sum(n).alias(n) for n in names]), batch=batch)
+
+    def recount(self, batch: Batch | None = None) -> None:
+        """Count every cohort afresh. After a delivery of leads, call it with the job stopped."""
+        best = best_call(self.table("best_call_log").read(), _DIALLED[:-1])
+        leads = with_best_call(self._members().distinct(), best, _DIALLED)
+        self.table("funnel").replace(self._counted(leads), batch=batch)
+
+    def result(self) -> DataFrame:
+        return self.table("funnel").read()
 
-        funnel = self.table("funnel", "data_month")
-        months = best.last_parts if funnel.exists else None
+    def _members(self) -> DataFrame:
         leads = coded_leads(self.tables.leads(), self.tables.campaign_codes(), self.campaign)
-        leads = having(leads, "period").withColumn("data_month", month_or_unknown(F.col("period")))
-        if months is not None:
-            leads = leads.where(F.col("data_month").isin(*months))
-        cohort, call_key = ["data_month", "lead_campaign"], ["period", "call_campaign", "phone"]
-        calls = best.read(months).withColumnRenamed("campaign", "call_campaign")
-        counted = (
-            with_best_call(leads.select(*cohort, *call_key).distinct(), calls, call_key)
-            .groupBy("period", *cohort)
-            .agg(*named(funnel_measures()))
+        return having(leads, "period").select("lead_campaign", *_DIALLED)
+
+    @staticmethod
+    def _counted(leads: DataFrame) -> DataFrame:
+        return leads.groupBy(_COHORT).agg(*named(funnel_measures()))
+
+    @staticmethod
+    def _improvements(log: StoredTable, calls: DataFrame) -> DataFrame:
+        month = month_or_unknown(F.col("period"))
+        arrivals = best_call(calls, _DIALLED[:-1]).drop("attempts").withColumn(log.split_by, month)
+        logged = arrivals.limit(0)
+        if log.exists:
+            logged = log.read(log.parts_of(calls.withColumn(log.split_by, month)))
+        standing = (
+            lookup(logged, arrivals.select(_DIALLED), _DIALLED, "semi")
+            .groupBy(_DIALLED)
+            .agg(F.min(best_first(logged)).alias("displaced"))
         )
-        funnel.replace(counted, months, batch)
-
-    def result(self) -> DataFrame:
-        return self.table("funnel").read().drop("data_month")
+        beaten = holds(F.col("displaced") <= best_first(arrivals))
+        return arrivals.join(standing, _DIALLED, "left").where(~beaten)
 
 
 class LongEffectiveContacts(StreamJob):
@@ -74,12 +103,12 @@ class LongEffectiveContacts(StreamJob):
         return self.table("contacts").read()
 
     def _revised(self, listed: DataFrame, latest: DataFrame) -> DataFrame:
-        month = CampaignMonth(self.spark, self.tables, self.campaign)
         unchanged = listed.drop("disposition").join(latest.select("phone"), "phone", "anti")
         long_calls = latest.where(F.col("duration_sec") >= self.campaign.min_duration_sec)
-        candidates = stack(month.cohort.select("phone").join(long_calls, "phone"), unchanged)
+        candidates = stack(self.cohort.select("phone").join(long_calls, "phone"), unchanged)
         return (
-            month.outcomes.describe(candidates, "disposition", "is_effective")
+            Outcomes(self.tables.dispositions(), self.campaign)
+            .describe(candidates, "disposition", "is_effective")
             .where("is_effective")
             .select("phone", "call_id", "status", "disposition", "duration_sec", "call_ts")
         )

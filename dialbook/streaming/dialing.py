@@ -28,7 +28,7 @@ def store_new_attempts(attempts: StoredTable, rows: DataFrame, batch: Batch) ->
             known = attempts.read(attempts.parts_of(rows)).select("call_id")
             fresh = fresh.join(known, "call_id", "anti")
         attempts.append(fresh, batch)
-    return attempts.last_written()
+    return attempts.last_batch()
 
 
 class DialerIngest(StreamJob):
@@ -70,7 +70,8 @@ class DialRateWindows(StreamJob):
         fresh = store_new_attempts(self.table("attempts", "call_day"), rows, batch)
         # Calls are counted per quarter first, and only the counts are copied to four windows.
         is_long = F.col("duration_sec") >= self.campaign.min_duration_sec
-        quarters = fresh.groupBy("campaign", F.window("call_ts", "15 minutes").start.alias("at")).agg(
+        quarter = F.window("call_ts", "15 minutes").start.alias("at")
+        quarters = fresh.groupBy("campaign", quarter).agg(
             F.count("*").alias("attempts"),
             F.count("agent_id").alias("answered"),
             F.count_if(is_long).alias("long_calls"),
@@ -111,11 +112,14 @@ class RedialBursts(StreamJob):
             F.lit(1).alias("attempts"),
             F.col("agent_id").isNotNull().cast("int").alias("answered"),
         )
-        touched = set()
+        touched, unaffected = set(), []
         if runs.exists:
             touched = runs.parts_of(self._within_reach(runs.read(), fresh))
-            spans = stack(runs.read(touched), spans)
+            stored, dialled = runs.read(touched), fresh.select("phone").distinct()
+            unaffected.append(stored.join(dialled, "phone", "anti"))
+            spans = stack(stored.join(dialled, "phone", "semi"), spans)
         merged = sessions(spans, ["phone"], self.gap_sec, ["attempts", "answered"])
+        merged = stack(merged, *unaffected)
         runs.replace(merged.withColumn("end_day", F.to_date("ended_at")), touched, batch)
 
     def result(self) -> DataFrame:

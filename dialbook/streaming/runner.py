@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
+from dialbook.plans.month import CampaignMonth
 from dialbook.sources.files import Folder
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.tables import Source, open_tables
+from dialbook.sources.workspace import stage
 
 
 def arriving_files(
@@ -67,6 +70,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """The campaign's phones, prepared once per run of the job and not for every batch."""
+        return stage(CampaignMonth(self.spark, self.tables, self.campaign).cohort)
+
     def table(self, name: str, split_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{name}", split_by)
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from dialbook.functions.dates import day_in_month
 from dialbook.operators.attribution import credit_measures, sales_per_lead
 from dialbook.operators.claims import CONFIRMATION_DAYS, confirm_claims, days_confirmed, order_days
+from dialbook.operators.joins import lookup
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having, stack
-from dialbook.plans.month import CampaignMonth
 from dialbook.sources.stored import Batch
-from dialbook.sources.workspace import cached
+from dialbook.sources.workspace import cached, staged
 from dialbook.streaming.runner import StreamJob
 
 _CLAIM_COLUMNS = ("call_id", "phone", "agent_id", "call_ts")
@@ -29,13 +29,18 @@ class SalesAttribution(StreamJob):
         return sales.where(day_in_month("sale_date", self.campaign.period))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        cohort = CampaignMonth(self.spark, self.tables, self.campaign).cohort
         merged = [*credit_measures("first_sale_date"), F.bool_or("by_phone").alias("by_phone")]
-        self.table("credited").merge(
-            sales_per_lead(cohort, rows),
-            lambda *credits: stack(*credits).groupBy("phone").agg(*merged),
-            batch,
-        )
+        with staged(rows) as sales:
+            # Only the leads that share a key with the batch take part, not the whole cohort.
+            concerned = [
+                lookup(self.cohort, sales.select(key).distinct(), key, "semi")
+                for key in ("phone", "national_id")
+            ]
+            self.table("credited").merge(
+                sales_per_lead(stack(*concerned), sales),
+                lambda *credits: stack(*credits).groupBy("phone").agg(*merged),
+                batch,
+            )
 
     def result(self) -> DataFrame:
         return self.table("credited").read()

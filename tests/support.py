@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook.operators.sequences import MIN_SLICE_ROWS
+from dialbook.operators.skew import MIN_SLICE_ROWS
 from dialbook.sources.ledger import Ledger
 from dialbook.sources.schemas import SCHEMAS
 

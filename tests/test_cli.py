@@ -52,6 +52,12 @@ def test_stream_catches_up_and_stops(spark, month, messy_folder, tmp_path):
     assert_matches_sql(credited, statement("credited_sales"), messy_folder)
 
 
+def test_everything_is_listed_with_its_purpose(capsys):
+    main(["list"])
+    described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"campaign_kpis", "next_dial_list", "lead_segments", "redial-bursts"} <= set(described)
+
+
 def test_a_failure_is_raised(month):
     with pytest.raises(ValueError, match="yyyyMM"):
         main(["dashboard", *month[:-1], "July"])

@@ -61,7 +61,8 @@ def test_handle_time_quantiles(spark, folder):
         """SELECT (agent_id, strftime(call_ts, '%Y%m')), list(duration_sec) FROM dialer_log
            WHERE agent_id IS NOT NULL AND call_ts IS NOT NULL AND duration_sec >= 0 GROUP BY ALL""",
     )
-    found = {row[:2]: row[2:] for row in plans.approx_handle_time_quantiles(spark, folder).collect()}
+    rows = plans.approx_handle_time_quantiles(spark, folder).collect()
+    found = {row[:2]: row[2:] for row in rows}
     assert len(found) == len(groups)
     for key, durations in groups:
         size, *estimates = found[key]

@@ -72,7 +72,7 @@ def test_folding_ignores_case_and_accents_but_not_spaces(spark, text, folded):
     ],
 )
 def test_phone_tests(spark, phone, valid, usable, repaired):
-    tests = [test("value", DEFAULT_CAMPAIGN) for test in (valid_phone, usable_phone, repaired_phone)]
+    tests = [one("value", DEFAULT_CAMPAIGN) for one in (valid_phone, usable_phone, repaired_phone)]
     assert evaluate(spark, *tests, value=phone) == (valid, usable, repaired)
 
 

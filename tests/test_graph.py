@@ -50,9 +50,9 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, monkeypatch):
     assert len(passes) < 25
 
 
-@pytest.mark.parametrize("max_task_edges", [100_000, 30, 1])
+@pytest.mark.parametrize("max_task_edges", [100_000, 300, 1])
 def test_nearest_origin_in_tasks_and_by_joins(spark, max_task_edges):
-    edges = chain("c", 12 if max_task_edges == 1 else 40) + tangle()
+    edges = chain("c", 400 if max_task_edges == 300 else 12) + tangle()
     edges += [("tie-b", "between"), ("between", "tie-a"), ("between", "beyond")]
     origins = ["c3", "r1", "r2", "r3", "r40", "s5", "s4", "s4", "tie-a", "tie-b", "alone"]
     nearest = {}

@@ -44,14 +44,14 @@ def test_no_calls_give_no_rows(spark, empty_folder):
     assert plans.outcome_sale_probability(spark, empty_folder).collect() == []
 
 
-@pytest.mark.parametrize("max_matrix_states", [10, 0])
-def test_both_solvers_agree_with_the_closed_form(spark, max_matrix_states):
-    states = [("ring", 10, 0.0, 1.0), ("sale", 1, 1.0, 1.0), ("dead", 3, 0.0, 1.0)]
-    moves = [("ring", "ring", 5), ("ring", "sale", 1), ("ring", "dead", 2)]
+@pytest.mark.parametrize("max_matrix_states", [10, 2, 1])
+def test_any_matrix_size_gives_the_closed_form(spark, max_matrix_states):
+    states = [("ring", 10, 0.0, 1.0), ("sale", 1, 1.0, 1.0), ("dead", 4, 0.0, 1.0)]
+    moves = [("ring", "ring", 5), ("ring", "sale", 1), ("ring", "dead", 2), ("dead", "ring", 1)]
     found = expected_totals(
         spark.createDataFrame(states, "state string, visits long, sales double, calls double"),
         spark.createDataFrame(moves, "state string, next string, moves long"),
         ["sales", "calls"],
         max_matrix_states,
     )
-    assert_same_rows(found, [("ring", 10, 0.2, 2.6), *states[1:]])
+    assert_same_rows(found, [("ring", 10, 2 / 9, 26 / 9), states[1], ("dead", 4, 1 / 18, 31 / 18)])

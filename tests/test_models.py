@@ -16,7 +16,7 @@ from dialbook.models.calls import comment_traits, contact_examples
 from dialbook.models.classifier import Classifier, traits
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.tables import Tables
-from dialbook.sql import expand
+from dialbook.sql import expand, statement
 from tests.support import AS_IF_LARGE, assert_same_rows, database, settings, source, sources
 
 FAMILY = "if(regexp_full_match(plan, '(5116|5143)(_F)?'), plan[:4], 'other')"
@@ -111,8 +111,8 @@ def test_comments_predict_statuses_and_the_saved_model_scores_new_ones(spark, la
 
 
 def test_segments_are_tight(spark, large):
-    described = "-- uses: recent_assignments\nFROM recent_assignments"
-    leads = checked(spark, "lead_segments", large).merge(database(large).sql(expand(described)).df())
+    described = database(large).sql(statement("recent_assignments")).df()
+    leads = checked(spark, "lead_segments", large).merge(described)
     amounts = leads[["tenure_months", "monthly_fee", "data_mb"]].astype(float)
     complete = (amounts > 0).all(axis=1)
     assert (leads.profile.notna() == complete).all()
@@ -143,8 +143,8 @@ def test_later_sales_do_not_affect_predictions(spark, messy_folder, name, predic
     column = "phone" if name == "lead_conversion_scores" else "plan"
     altered = F.when(F.col("sale_date") >= hidden_from, "5143").otherwise(F.col(column))
     changed = frames | {"raw_sales": frames["raw_sales"].withColumn(column, altered)}
-    model = getattr(models, name)
-    assert_same_rows(model(spark, changed).select(predicted), model(spark, frames).select(predicted))
+    one, other = (getattr(models, name)(spark, tables) for tables in (frames, changed))
+    assert_same_rows(one.select(predicted), other.select(predicted))
 
 
 def test_a_call_is_described_only_by_strictly_earlier_calls(spark):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dialbook import plans
 from dialbook.operators.joins import lookup
-from tests.support import AS_IF_LARGE, final_plan, settings
+from dialbook.operators.skew import MIN_SLICE_ROWS
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
 FULL_DETAIL = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -50,14 +51,16 @@ def test_the_audit_sample_is_cut_before_the_shuffle(spark, messy_folder):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, how):
-    key = F.when(F.rand(1) < 1 / 3, "hot").otherwise(F.col("id").cast("string")).alias("key")
-    rows = spark.range(300_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    joined = lookup(rows, rows.groupBy("key").count(), "key", how)
-    small_thresholds = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, AS_IF_LARGE | small_thresholds):
-        assert "skew=true" in final_plan(joined.agg(*map(F.max, joined.columns)))
+@pytest.mark.parametrize("hot", [3, 4, None])
+def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, how, hot):
+    """The hot rows are exact copies, and the table is freshly grouped by a key of another type."""
+    key = F.when(F.rand(1) < 1 / 3, hot).otherwise(F.col("id")).alias("key")
+    rows = spark.range(300_000, numPartitions=32).select(key)
+    table = spark.range(0, 300_000, 2).groupBy(F.col("id").cast("int").alias("key")).count()
+    many_tasks = {"spark.sql.shuffle.partitions": "32", MIN_SLICE_ROWS: "1000"}
+    with settings(spark, AS_IF_LARGE | many_tasks):
+        joined = lookup(rows, table, "key", how)
+        totals = [F.count("*"), *map(F.sum, joined.columns)]
+        tasks = joined.groupBy(F.spark_partition_id()).agg(*totals).collect()
+        assert max(task[1] for task in tasks) < 40_000
+        assert_same_rows(joined.agg(*totals), rows.join(table, "key", how).agg(*totals))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dialbook.operators.intervals import overlap_at_starts, sessions
 from dialbook.operators.rows import stack
-from dialbook.operators.sequences import MIN_SLICE_ROWS, Running, Sequences, number_rows
+from dialbook.operators.sequences import Running, Sequences, number_rows
+from dialbook.operators.skew import MIN_SLICE_ROWS
 from tests.support import assert_same_rows, settings
 
 SPAN = "key string, started_at timestamp_ntz, ended_at timestamp_ntz, n long"
@@ -21,12 +22,13 @@ def slice_rows(spark, request):
 
 
 @pytest.mark.parametrize("side", ["before", "after"])
-def test_running_aggregates(spark, side):
+@pytest.mark.parametrize("copies", [0, 1, 200])
+def test_running_aggregates(spark, side, copies):
     rng = random.Random(3)
     keys, values = ["hot"] * 6 + [None, None, "", "a", "b"], [None, None, -4, 0, 3, 9]
     data = [(rng.choice(keys), rng.choice([None, 1, 2]), n, rng.choice(values)) for n in range(400)]
-    rows = spark.createDataFrame(data, "key string, time int, n int, value int")
-    found = getattr(Sequences(rows, ["key"], ["time", "n"]), side)(
+    rows = spark.createDataFrame(data + data[:9] * copies, "key string, time int, n int, value int")
+    found = getattr(Sequences(rows, ["key"], ["time", "n"], copies > 0), side)(
         rows,
         rows_seen=Running.count(),
         total=Running.total("value"),

@@ -86,7 +86,6 @@ def test_a_merge_rewrites_only_the_parts_it_touches(table, rows):
     untouched = table.read(["000001"]).inputFiles()
     table.merge(rows(("202607", 5), (None, 6)), stack)
     assert table.read(["000001"]).inputFiles() == untouched
-    assert table.last_parts == {"202607", NULL_PART}
     assert sorted(row.n for row in table.read().collect()) == [1, 2, 3, 4, 5, 6]
 
 
@@ -102,6 +101,16 @@ def test_a_batch_is_applied_once(spark, table, rows):
     assert_same_rows(stored, [("202608", 0), ("202608", 1)])
 
 
+def test_compaction_keeps_the_rows_and_the_last_batch(table, rows):
+    table.append(rows(("202607", 5)), Batch("feed"))
+    before = table.read().collect()
+    table.compact()
+    assert_same_rows(table.read(), before)
+    assert_same_rows(table.last_batch(), [("202607", 5)])
+    assert len(table.read(["202607"]).inputFiles()) == 1
+    assert [Path(folder).name for folder in table.unused_folders()] == ["month=202607"]
+
+
 def test_a_failed_or_uncommitted_write_changes_nothing(spark, table, rows):
     before = table.read().collect()
     with pytest.raises(Exception, match="stopped on purpose"):

@@ -78,6 +78,16 @@ def test_stream_that_starts_with_an_empty_file(spark, data_root, tmp_path, kind,
     assert_matches_sql(feed.catch_up(), statement(result), folder)
 
 
+def test_the_funnel_can_be_recounted_after_a_delivery(spark, frames, messy_folder, tmp_path):
+    Feed(spark, streaming.ContactFunnel, messy_folder, tmp_path).land(0, 1)
+    fewer = frames | {"leads": frames["leads"].where("lead_id < 100")}
+    calls = streaming.arriving_files(spark, tmp_path / "calls", "calls")
+    streaming.ContactFunnel(spark, tmp_path / "output", fewer).start(calls).awaitTermination()
+    job = streaming.ContactFunnel(spark, tmp_path / "output", frames)
+    job.recount()
+    assert_matches_sql(job.result(), statement("cohort_funnels"), messy_folder)
+
+
 @pytest.mark.parametrize("order", [("dialer_log", "raw_sales"), ("raw_sales", "dialer_log")])
 def test_claims_are_confirmed_whichever_stream_comes_first(spark, messy_folder, tmp_path, order):
     feed = Feed(spark, streaming.SaleConfirmation, messy_folder, tmp_path)
