@@ -11,20 +11,18 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialbook import jobs, models, plans, streaming
 from dialbook.config import Campaign, period_range
-from dialbook.functions.dates import local_time
 from dialbook.jobs.dashboard import dashboards, publish_day, refresh_dashboard
 from dialbook.jobs.export import export_worked_leads
-from dialbook.jobs.masters import best_call_table, merge_best_calls
+from dialbook.jobs.masters import best_call_table, merge_loaded_calls
 from dialbook.jobs.snapshot import extract_month, load_snapshot
 from dialbook.session import session_builder
 from dialbook.sources.database import Database
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.spreadsheet import write_csv
-from dialbook.sources.stored import Batch, StoredTable
+from dialbook.sources.stored import StoredTable
 from dialbook.sources.tables import open_tables
 
 Arguments = argparse.Namespace
@@ -88,10 +86,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def merge_calls(spark: SparkSession, args: Arguments) -> None:
     """Fold the calls loaded in a time range into the table of best calls."""
-    loaded, calls = F.col("loaded_at"), open_tables(spark, args.input).calls()
-    calls = calls.where((loaded >= local_time(args.since)) & (loaded < local_time(args.until)))
-    batch = Batch(f"{args.since.isoformat()}/{args.until.isoformat()}")
-    merge_best_calls(best_call_table(spark, args.output), calls, batch)
+    calls = open_tables(spark, args.input).calls()
+    merge_loaded_calls(best_call_table(spark, args.output), calls, args.since, args.until)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -124,8 +120,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a stored table's small files, and list the folders that it no longer uses."""
     table = StoredTable(spark, args.table)
+    if not table.exists:
+        raise FileNotFoundError(f"{args.table} is not a stored table")
     table.compact()
-    print(*table.unused_folders(), sep="\n")
+    for folder in table.unused_folders():
+        print(folder)
 
 
 def catalogue() -> str:

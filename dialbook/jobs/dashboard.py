@@ -11,17 +11,14 @@ from pyspark.sql.types import StructType
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.operators.checks import require_unique
-from dialbook.operators.metrics import metric_columns
-from dialbook.plans.campaign.document import dashboard_document
-from dialbook.plans.campaign.origins import sold_leads_by_plan
-from dialbook.plans.campaign.scorecards import campaign_scorecard
+from dialbook.plans.campaign.document import dashboard_document, dashboard_entries
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.documents import json_text, leaves, write_json
 from dialbook.sources.files import Folder
 from dialbook.sources.ledger import RUN_COLUMN
 from dialbook.sources.releases import Publication, Release
 from dialbook.sources.tables import Source, open_tables
-from dialbook.sources.workspace import cached, new_folder
+from dialbook.sources.workspace import cached, new_folder, staged
 
 # The fixed name under which a web page finds the current document.
 SERVED_FILE = "dashboard.json"
@@ -117,13 +114,10 @@ def published_days(spark: SparkSession, publication: Publication) -> DataFrame:
 
 def _write_document(month: CampaignMonth, refreshed_at: datetime, folder: str) -> dict:
     """Check the staged tables and write the document. The calls are read and ranked only once."""
-    campaign, facts = month.campaign, month.facts
-    by_plan, scorecard = sold_leads_by_plan(facts, campaign), campaign_scorecard(month)
-    with cached(month.cohort, month.best_calls, facts, by_plan, scorecard):
-        staged = {"cohort": month.cohort, "best calls": month.best_calls}
-        require_unique("phone", staged | {"credited sales": facts.where("sold")})
-        metrics = metric_columns(facts, campaign)
-        document = dashboard_document(metrics, by_plan, scorecard, campaign, refreshed_at)
+    with cached(month.best_calls, month.facts), staged(dashboard_entries(month)) as entries:
+        per_phone = {"cohort": month.facts, "best calls": month.best_calls}
+        require_unique("phone", per_phone | {"credited sales": month.facts.where("sold")})
+        document = dashboard_document(entries, month.campaign, refreshed_at)
         write_json(document, folder)
     return {"refreshed_at": refreshed_at.isoformat(), "schema": document.schema.jsonValue()}
 

@@ -29,13 +29,14 @@ def exports(spark: SparkSession, output: str, period: str) -> Publication:
 def publish_export(rows: DataFrame, publication: Publication) -> Release:
     """Write worked leads as CSV sorted by phone and, if the files are whole, make them current.
 
-    The release records the verified ``totals``. Files follow one another in name order; the
-    tie-break on the lead lets even a filler phone spread over several of them.
+    The release records the verified ``totals``. Files follow one another in name order.
     """
-    order = [name for name in ("phone", "lead_id", "national_id") if name in rows.columns]
+    # Breaking ties by task lets a filler phone, or copies of one lead, fill several files.
+    order = [name for name in ("phone", "lead_id") if name in rows.columns]
+    in_order = rows.withColumn("_task", F.spark_partition_id()).sort(*order, "_task").drop("_task")
     written, folder = Observation(), publication.new_folder()
     # Observing before the sort would also count the rows that it samples.
-    write_csv(rows.orderBy(*order).observe(written, *named(_control_totals(rows))), folder)
+    write_csv(in_order.observe(written, *named(_control_totals(rows))), folder)
     totals = verify_export(read_csv(rows.sparkSession, folder, rows.schema), written.get)
     log.info("exported %(exported_rows)d leads, %(confirmed_sales)d with a sale", totals)
     return publication.publish(folder, {"totals": totals})

@@ -18,7 +18,7 @@ from dialbook.operators.rows import stack
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.stored import StoredTable
 from dialbook.sources.tables import Source, open_tables
-from dialbook.sources.workspace import cached, new_folder
+from dialbook.sources.workspace import new_folder
 
 # The fields of a delivered line, in order.
 DELIVERY_FIELDS = (
@@ -95,10 +95,9 @@ def lead_delivery_load(
 def validate_calls(
     calls: DataFrame, tree: DataFrame, codes: DataFrame, campaign: Campaign
 ) -> DataFrame:
-    """Each call once, with its number of ``copies`` and the ``reasons`` against it, or ``""``."""
-    once = calls.groupBy(*map(column, calls.columns)).agg(F.count("*").alias("copies"))
-    once = mark_present(once, tree, "status", "_known_status")
-    once = mark_present(once, codes, {"campaign": "call_campaign"}, "_known_campaign")
+    """Add ``reasons``: the rules that each call breaks, joined by commas, or empty text."""
+    calls = mark_present(calls, tree, "status", "_known_status")
+    calls = mark_present(calls, codes, {"campaign": "call_campaign"}, "_known_campaign")
     managed, contacted, effective = map(F.col, FLAGS)
     nested = (managed <= 1) & (contacted <= managed) & effective.between(0, contacted)
     tests = {
@@ -110,7 +109,7 @@ def validate_calls(
         "period": F.col("period") == F.coalesce(month_of("call_ts"), "period"),
         "campaign": F.col("_known_campaign"),
     }
-    judged = once.withColumn("reasons", F.concat_ws(",", *_failed(tests)))
+    judged = calls.withColumn("reasons", F.concat_ws(",", *_failed(tests)))
     return judged.drop("_known_status", "_known_campaign")
 
 
@@ -131,9 +130,9 @@ def call_validation_quarantine(
     clean = StoredTable(spark, f"{output}/clean_calls")
     quarantine = StoredTable(spark, f"{output}/quarantined_calls")
     passed = F.col("reasons") == ""
-    with cached(judged):
-        good = clean.draft(judged.where(passed).drop("reasons", "copies"))
-        bad = quarantine.draft(judged.where(~passed))
+    good = clean.draft(judged.where(passed).drop("reasons").distinct())
+    faulty = judged.where(~passed).groupBy(*map(column, judged.columns))
+    bad = quarantine.draft(faulty.agg(F.count("*").alias("copies")))
     require_each_call_once(calls, stack(good.rows, bad.rows))
     clean.commit(good, replace=clean.parts)
     quarantine.commit(bad, replace=quarantine.parts)

@@ -6,14 +6,23 @@ needs only the new batch and the stored table, and the order of the batches does
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
-from dialbook.functions.dates import is_month_code, month_of, month_or_unknown, time_in_month
+from dialbook.functions.dates import (
+    is_month_code,
+    local_time,
+    month_of,
+    month_or_unknown,
+    time_in_month,
+)
 from dialbook.functions.keys import valid_phone
 from dialbook.operators.attribution import PRODUCT_COLUMNS
 from dialbook.operators.calls import best_call
+from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
 from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.tables import Source, open_tables
@@ -22,6 +31,7 @@ from dialbook.sources.workspace import new_folder
 _ORDER_COLUMNS = ("phone", "national_id", "sale_date", *PRODUCT_COLUMNS, "loaded_at")
 _CARRIED_FORWARD = ("contact_phone", "national_id")
 _CALL_LIST = ("period", "campaign")
+_LOADED = "loaded "
 
 
 def merge_assignments(master: StoredTable, leads: DataFrame, campaign: Campaign) -> None:
@@ -41,9 +51,9 @@ def merge_assignments(master: StoredTable, leads: DataFrame, campaign: Campaign)
         *[F.when(F.col(name).isNotNull(), ranked(name)).alias(name) for name in _CARRIED_FORWARD],
     )
     newest = [F.max(name).alias(name) for name in ("campaign", *_CARRIED_FORWARD)]
-    master.merge(
-        changes, lambda *rows: stack(*rows).groupBy("phone").agg(_united("periods"), *newest)
-    )
+    # A set of months, which stays small however many rows the phone has.
+    periods = F.array_distinct(F.flatten(F.collect_set("periods"))).alias("periods")
+    master.merge(changes, lambda *rows: stack(*rows).groupBy("phone").agg(periods, *newest))
 
 
 def master_leads(master: StoredTable) -> DataFrame:
@@ -81,33 +91,36 @@ def order_table(spark: SparkSession, output: str) -> StoredTable:
 def merge_orders(orders: StoredTable, sales: DataFrame, batch: Batch | None = None) -> None:
     """Apply new and corrected orders; an older version never overwrites a newer one.
 
-    Only the months that hold a corrected order are rewritten. Finding them reads one column.
+    Only the months that hold a corrected order are rewritten. Versions are counted from a narrow
+    log of every version seen, so that replaying rows cannot count one twice.
     """
     if orders.has_applied(batch):
         return
-    rows = sales.select("sale_id", *_ORDER_COLUMNS, F.array("loaded_at").alias("loads"))
-    corrected = set()
+    ids = sales.select("sale_id").distinct()
+    seen = StoredTable(sales.sparkSession, f"{orders.path}/versions_seen")
+    seen.append(sales.select("sale_id", "loaded_at").distinct(), batch)
+    histories = (
+        lookup(seen.read(), ids, "sale_id", "semi")
+        .groupBy("sale_id")
+        .agg(F.min("loaded_at"), F.count_distinct("loaded_at"))
+        .toDF("sale_id", "first_loaded_at", "versions")
+    )
+    rows, corrected = stack(sales.select("sale_id", *_ORDER_COLUMNS), histories), set()
     if orders.exists:
-        known = orders.read().join(sales.select("sale_id").distinct(), "sale_id", "semi")
-        corrected = orders.parts_of(known)
-        rows = stack(orders.read(corrected), rows)
-    merged = (
-        rows.groupBy("sale_id")
-        .agg(F.max_by(F.struct(*_ORDER_COLUMNS), "loaded_at").alias("current"), _united("loads"))
-        .select("sale_id", "current.*", "loads")
-        .withColumn(orders.split_by, month_of("loaded_at"))
+        corrected = orders.parts_of(orders.read().join(ids, "sale_id", "semi"))
+        rows = stack(rows, orders.read(corrected))
+    merged = rows.groupBy("sale_id").agg(
+        F.max_by(F.struct(*_ORDER_COLUMNS), "loaded_at").alias("current"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("versions").alias("versions"),
     )
-    orders.replace(merged, corrected, batch)
+    merged = merged.select("sale_id", "current.*", "first_loaded_at", "versions")
+    orders.replace(merged.withColumn(orders.split_by, month_of("loaded_at")), corrected, batch)
 
 
 def master_orders(orders: StoredTable) -> DataFrame:
     """Each order's current version, when it was first loaded and how many versions it has had."""
-    return orders.read().select(
-        "sale_id",
-        *_ORDER_COLUMNS,
-        F.array_min("loads").alias("first_loaded_at"),
-        F.size("loads").cast("long").alias("versions"),
-    )
+    return orders.read().drop(orders.split_by)
 
 
 def sales_corrections_merge(
@@ -147,6 +160,20 @@ def merge_best_calls(best: StoredTable, calls: DataFrame, batch: Batch) -> None:
     )
 
 
-def _united(arrays: str) -> Column:
-    """The union of a group's small sets, such as its months or its loads."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
+def merge_loaded_calls(
+    best: StoredTable, calls: DataFrame, since: datetime, until: datetime
+) -> None:
+    """Merge the calls loaded from ``since`` to just before ``until``, as one batch.
+
+    Repeating a range changes nothing. One that partly overlaps an earlier range is refused,
+    because the calls in both would count twice.
+    """
+    batch = Batch(f"{_LOADED}{since.isoformat()}/{until.isoformat()}")
+    for name in set(best.batches) - {batch.name}:
+        if name.startswith(_LOADED):
+            start, end = map(datetime.fromisoformat, name.removeprefix(_LOADED).split("/"))
+            if since < end and start < until:
+                raise ValueError(f"the calls {name} are already merged and overlap this range")
+    loaded = F.col("loaded_at")
+    in_range = (loaded >= local_time(since)) & (loaded < local_time(until))
+    merge_best_calls(best, calls.where(in_range), batch)

@@ -65,18 +65,15 @@ def metric_columns(facts: DataFrame, campaign: Campaign, by: Sequence[str] = ())
     return per_outcome.groupBy(*by).agg(*named(totals))
 
 
-def metric_rows(wide: DataFrame, campaign: Campaign, by: Sequence[str] = ()) -> DataFrame:
-    """Turn metric columns into ``(metric_id, metric, value)`` rows, with null as 0."""
-    entries = [
-        F.struct(
-            F.lit(number).alias("metric_id"),
-            F.lit(name).alias("metric"),
-            or_zero(column(name)).alias("value"),
-        )
-        for name, number in metric_ids(campaign).items()
-        if name in wide.columns
-    ]
-    return wide.select(*by, F.inline(F.array(*entries)))
+def metric_rows(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn :func:`metric_columns` into ``(metric_id, metric, value)`` rows, with null as 0."""
+    names = [name for name in wide.columns if name not in by]
+    return wide.select(*by, F.posexplode(F.array(*map(column, names)))).select(
+        *by,
+        (F.col("pos") + 1).alias("metric_id"),
+        F.get(F.lit(names), "pos").alias("metric"),
+        or_zero("col").alias("value"),
+    )
 
 
 def origin_report(per_plan: DataFrame, campaign: Campaign) -> DataFrame:

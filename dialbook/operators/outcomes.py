@@ -34,18 +34,19 @@ def names_reason(folded_disposition: Column, rule: ReasonRule) -> Column:
 class Outcomes:
     """The resolved tree, with the campaign's text tests done once per status instead of per call.
 
-    Besides ``disposition`` and ``contact_type``, a status has the traits ``is_effective``,
-    ``is_sale``, ``is_callback``, ``is_refusal`` and ``is_opt_out``.
+    Besides ``disposition`` and ``contact_type``, a status has the boolean traits below. The branch
+    that a path starts with is recognised in any case; the other tests also ignore accents.
     """
 
     def __init__(self, tree: DataFrame, campaign: Campaign) -> None:
-        disposition = fold("disposition")
+        branch, wording = F.upper("disposition"), fold("disposition")
         self._traits = {
             "is_effective": fold("contact_type") == fold_text(campaign.effective_type),
-            "is_sale": disposition.startswith(fold_text(campaign.sale_prefix)),
-            "is_callback": disposition.startswith(fold_text(campaign.callback_prefix)),
-            "is_refusal": disposition.contains(fold_text(campaign.refusal_text)),
-            "is_opt_out": disposition.contains(fold_text(campaign.opt_out_text)),
+            "is_sale": branch.startswith(campaign.sale_prefix.upper()),
+            "is_callback": branch.startswith(campaign.callback_prefix.upper()),
+            "reads_as_sale": wording.startswith(fold_text(campaign.sale_prefix)),
+            "is_refusal": wording.contains(fold_text(campaign.refusal_text)),
+            "is_opt_out": wording.contains(fold_text(campaign.opt_out_text)),
         }
         self._statuses = disposition_lookup(tree).withColumns(self._traits)
 

@@ -33,12 +33,12 @@ def agent_scorecard(
     calls = each_call_once(agent_calls(tables.dialer_log()), *AGENT_MONTH, "status", duration)
     handled = (
         Outcomes(tables.dispositions(), campaign)
-        .describe(calls, "is_effective", "is_sale")
+        .describe(calls, "is_effective", "reads_as_sale")
         .groupBy(*AGENT_MONTH)
         .agg(
             F.count("*").alias("handled"),
             F.count_if(F.col("is_effective") & is_long).alias("long_effective"),
-            F.count_if("is_sale").alias("claimed_sales"),
+            F.count_if("reads_as_sale").alias("claimed_sales"),
             F.avg(F.when(duration >= 0, duration)).alias("mean_duration_sec"),
         )
     )

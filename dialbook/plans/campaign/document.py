@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from dialbook.config import OTHER_FAMILY, Campaign
 from dialbook.errors import CheckFailed
-from dialbook.operators.metrics import metric_ids
+from dialbook.functions.columns import named
+from dialbook.operators.metrics import metric_columns, metric_ids
 from dialbook.operators.rows import stack
+from dialbook.plans.campaign.origins import sold_leads_by_plan
+from dialbook.plans.campaign.scorecards import campaign_scorecard
+from dialbook.plans.month import CampaignMonth
 
 # A browser loads the document whole, so a longer list means broken input and stops the refresh.
 MAX_LISTED_ROWS = 100_000
@@ -28,32 +32,32 @@ _FAMILY_FIELDS = {"ventasHogares": "households", "ventasServicios": "services"}
 _OTHER_FAMILY_SUFFIX = "OtrasPtar"
 
 
-def dashboard_document(
-    metrics: DataFrame,
-    by_plan: DataFrame,
-    scorecard: DataFrame,
-    campaign: Campaign,
-    refreshed_at: datetime,
-) -> DataFrame:
-    """Nest the one-row ``metrics`` and the two reports, after checking that those are small."""
+def dashboard_entries(month: CampaignMonth) -> DataFrame:
+    """The three reports in one frame: a row holds the ``metrics``, a ``plan`` or an ``outcome``."""
+    metrics = metric_columns(month.facts, month.campaign)
+    by_plan, scorecard = sold_leads_by_plan(month.facts, month.campaign), campaign_scorecard(month)
     plan = _entry(by_plan.columns, -F.col("in_base"), "plan")
     outcome = _entry(scorecard.drop("unlabelled").columns, -F.col("leads"), "unlabelled")
-    entries = stack(by_plan.select(plan.alias("plan")), scorecard.select(outcome.alias("outcome")))
+    return stack(
+        metrics.select(F.struct("*").alias("metrics")),
+        by_plan.select(plan.alias("plan")),
+        scorecard.select(outcome.alias("outcome")),
+    )
+
+
+def dashboard_document(entries: DataFrame, campaign: Campaign, refreshed_at: datetime) -> DataFrame:
+    """Nest staged :func:`dashboard_entries` into one row, after checking that they are few."""
     if (size := entries.count()) > MAX_LISTED_ROWS:
         raise CheckFailed(f"the dashboard would list {size} plans and outcomes")
-    return (
-        stack(metrics.select(F.struct("*").alias("metrics")), entries)
-        .agg(
-            F.first("metrics", ignorenulls=True).alias("metrics"),
-            F.sort_array(F.collect_list("plan"))["row"].alias("origenVentas"),
-            F.sort_array(F.collect_list("outcome"))["row"].alias("detalleTipificacion"),
-        )
-        .select(
-            F.lit(_clock_text(refreshed_at)).alias("fechaActualizacion"),
-            *[value.alias(name) for name, value in _figures(F.col("metrics"), campaign).items()],
-            "origenVentas",
-            "detalleTipificacion",
-        )
+    return entries.agg(
+        F.first("metrics", ignorenulls=True).alias("metrics"),
+        F.sort_array(F.collect_list("plan"))["row"].alias("origenVentas"),
+        F.sort_array(F.collect_list("outcome"))["row"].alias("detalleTipificacion"),
+    ).select(
+        F.lit(_clock_text(refreshed_at)).alias("fechaActualizacion"),
+        *named(_figures(F.col("metrics"), campaign)),
+        "origenVentas",
+        "detalleTipificacion",
     )
 
 

@@ -20,7 +20,7 @@ def campaign_kpis(
 ) -> DataFrame:
     """All the campaign's metrics as ``(metric_id, metric, value)``; zeros if it has no leads."""
     facts = CampaignMonth(spark, source, campaign).facts
-    return metric_rows(metric_columns(facts, campaign), campaign).orderBy("metric_id")
+    return metric_rows(metric_columns(facts, campaign)).orderBy("metric_id")
 
 
 def contact_funnel(
@@ -60,4 +60,4 @@ def all_campaign_kpis(
     facts = month.outcomes.describe(credited, "disposition")
 
     wide = codes.select(*by).join(metric_columns(facts, campaign, by), by, "left")
-    return metric_rows(wide, campaign, by)
+    return metric_rows(wide, by)

@@ -147,6 +147,8 @@ def conform(rows: DataFrame, source: str, column_map: Mapping[str, str] | None =
 
     Raises :class:`SchemaError` naming every missing or mistyped column.
     """
+    if source not in SCHEMAS:
+        raise SchemaError(f"{source} is none of the sources {', '.join(SCHEMAS)}")
     schema = SCHEMAS[source]
     names = standard_names(rows.columns, source, column_map)
     found = {name: kind for name, (_, kind) in zip(names, rows.dtypes)}

@@ -67,6 +67,11 @@ class StoredTable:
         """The parts that hold rows."""
         return set(self._state["folders"].values())
 
+    @property
+    def batches(self) -> list[str]:
+        """The names of the batches applied so far."""
+        return list(self._state["applied"])
+
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._state["applied"].get(batch.name, -1) >= batch.number
 

@@ -15,6 +15,7 @@ EFFECTIVE = "CONTACTOS EFECTIVOS"
 TREE = [
     ("V1", "VENTA-CERRADA", EFFECTIVE),
     ("V2", "venta-pendiente", "Contactos Efectívos"),
+    ("V3", "Vénta-con tilde", EFFECTIVE),
     ("N1", "NO VENTA-NO LE PARECE ATRACTIVA LA OFERTA-PRECIO", EFFECTIVE),
     ("N1", "ANTIGUA", None),
     ("N2", "No Venta-Cliente pide no volver a llamár", EFFECTIVE),

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with their plain-SQL statements."""
 
+import atexit
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
@@ -73,6 +74,7 @@ def stop_at_commit(number, after=False):
 def database(folder):
     """An in-memory DuckDB with the folder's source tables as views."""
     connection = duckdb.connect()
+    atexit.register(database.cache_clear)
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection

@@ -40,6 +40,8 @@ def test_load_and_then_merge_from_the_snapshot(spark, messy_folder, tmp_path):
     folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
     for since, until in (("2026-01-01", "2026-07-10"), ("2026-07-10", "2027-01-01")):
         main(["merge-calls", *folders, "--since", since, "--until", until])
+    with pytest.raises(ValueError, match="overlap"):
+        main(["merge-calls", *folders, "--since", "2026-07-01", "--until", "2026-07-20"])
     best = StoredTable(spark, tmp_path / "best_calls").read().drop("data_month")
     assert_matches_sql(best, statement("all_best_calls"), messy_folder)
 
@@ -58,6 +60,13 @@ def test_everything_is_listed_with_its_purpose(capsys):
     assert {"campaign_kpis", "next_dial_list", "lead_segments", "redial-bursts"} <= set(described)
 
 
+def test_mistyped_names_are_reported(spark, messy_folder, tmp_path):
+    with pytest.raises(FileNotFoundError, match="not a stored table"):
+        main(["compact", str(tmp_path)])
+    with pytest.raises(ValueError, match="none of the sources"):
+        main(["load", f"lead={messy_folder}/leads.parquet", "--output", str(tmp_path)])
+
+
 def test_a_failure_is_raised(month):
     with pytest.raises(ValueError, match="yyyyMM"):
         main(["dashboard", *month[:-1], "July"])

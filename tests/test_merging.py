@@ -40,8 +40,10 @@ def test_an_older_order_version_never_overwrites_a_newer(spark, frames, messy_fo
     assert_matches_sql(master_orders(orders), statement("sales_corrections_merge"), messy_folder)
 
 
-def test_corrections_resume_at_the_unfinished_batch(spark, messy_folder, tmp_path):
-    with stop_at_commit(2), pytest.raises(InterruptedError):
+@pytest.mark.parametrize("commit", [3, 4])
+def test_corrections_resume_at_the_unfinished_batch(spark, messy_folder, tmp_path, commit):
+    """The second batch is stopped before its version log, or between that and the table."""
+    with stop_at_commit(commit), pytest.raises(InterruptedError):
         jobs.sales_corrections_merge(spark, messy_folder, str(tmp_path))
     assert order_table(spark, tmp_path).parts == {"202606"}
     merged = jobs.sales_corrections_merge(spark, messy_folder, str(tmp_path))
