@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.errors import CheckFailed
@@ -39,15 +40,20 @@ def publish_export(rows: DataFrame, publication: Publication) -> Release:
     write_csv(in_order.observe(written, *named(_control_totals(rows))), folder)
     totals = verify_export(read_csv(rows.sparkSession, folder, rows.schema), written.get)
     log.info("exported %(exported_rows)d leads, %(confirmed_sales)d with a sale", totals)
-    return publication.publish(folder, {"totals": totals})
+    return publication.publish(folder, {"totals": totals, "schema": rows.schema.jsonValue()})
 
 
-def verify_export(records: DataFrame, reported: dict[str, int]) -> dict[str, int]:
-    """Total the records read back; raises :class:`CheckFailed` unless they are as reported."""
+def export_totals(records: DataFrame) -> DataFrame:
+    """One row of control totals over an export's records."""
     measures = list(_control_totals(records).items())
     if "lead_id" in records.columns:
         measures.insert(2, ("distinct_leads", F.count_distinct("lead_id")))
-    found = records.agg(*named(dict(measures))).first().asDict()
+    return records.agg(*named(dict(measures)))
+
+
+def verify_export(records: DataFrame, reported: dict[str, int]) -> dict[str, int]:
+    """Total the records read back; raises :class:`CheckFailed` unless they are as reported."""
+    found = export_totals(records).first().asDict()
     if any(found[name] != value for name, value in reported.items()):
         raise CheckFailed(f"the export was written with {reported} but its files hold {found}")
     return found
@@ -84,8 +90,8 @@ def export_control_totals(
 ) -> DataFrame:
     """Export the worked leads and return one row of totals, as read back from the files."""
     release = export_worked_leads(spark, source, output or new_folder(spark, "export"), campaign)
-    totals = {name: F.lit(total).cast("long") for name, total in release.details["totals"].items()}
-    return spark.range(1, numPartitions=1).select(*named(totals))
+    schema = StructType.fromJson(release.details["schema"])
+    return export_totals(read_csv(spark, release.path, schema))
 
 
 def _control_totals(rows: DataFrame) -> dict[str, Column]:

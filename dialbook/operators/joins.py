@@ -49,6 +49,8 @@ def _salted(
     rows: DataFrame, table: DataFrame, pairs: dict[str, str], like: DataFrame
 ) -> tuple[DataFrame, DataFrame, dict[str, str]]:
     sampled = [name for name in pairs if name in like.columns]
+    if not sampled:
+        raise ValueError(f"the rows to sample have none of the keys {list(pairs)}")
     hot = hot_keys(like, sampled)
     if not hot:
         return rows, table, pairs

@@ -17,20 +17,26 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     (one,), (other,) = left.columns, right.columns
     return (
-        _surroundings(left)
-        .join(_surroundings(right), "surrounding")
+        _surroundings(left, "_one")
+        .join(_surroundings(right, "_other"), "surrounding")
+        .select("_one", "_other")
+        .distinct()
+        .join(left, F.xxhash64(one) == F.col("_one"))
+        .join(right, F.xxhash64(other) == F.col("_other"))
         .where(F.levenshtein(one, other, 1) == 1)
         .select(one, other)
-        .distinct()
     )
 
 
-def _surroundings(texts: DataFrame) -> DataFrame:
-    """Even places are the gaps between characters and odd places the characters themselves."""
+def _surroundings(texts: DataFrame, name: str) -> DataFrame:
+    """A hash of each text beside a hash for each of its places, so long texts are not copied.
+
+    Even places are the gaps between characters, and odd places the characters themselves.
+    """
     text, place = F.col(texts.columns[0]), F.col("place")
     before = F.left(text, F.shiftright(place, 1))
     after = F.substr(text, F.shiftright(place + 1, 1) + 1)
     places = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
     return texts.select(text, places.alias("place")).select(
-        text, F.xxhash64(before, after).alias("surrounding")
+        F.xxhash64(text).alias(name), F.xxhash64(before, after).alias("surrounding")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, f"{path}/{LEDGER_FOLDER}")
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        self.version = int(entries[-1].removesuffix(".json")) if entries else 0
+        self.version = self._newest_version()
 
     def entry(self, version: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_file_name(version)))
@@ -48,6 +48,17 @@ class Ledger:
             raise ConcurrentWrite(f"another run has committed to {self._folder.path}") from error
         self.version += 1
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes replace listing a stream's many entries."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.has(_file_name(version))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_free)
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

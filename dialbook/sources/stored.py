@@ -19,6 +19,7 @@ from dialbook.sources.workspace import cached
 
 # Spark's folder name for a null partition value.
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS_PER_PART = 100
 
 
 class Batch(NamedTuple):
@@ -127,7 +128,9 @@ class StoredTable:
             self.commit(self.draft(rows), self.parts if parts is None else parts, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, and compact any part that has gathered too many folders this way."""
         self.replace(rows, parts=(), batch=batch)
+        self.compact(MAX_FOLDERS_PER_PART)
 
     def merge(
         self,
@@ -147,10 +150,10 @@ class StoredTable:
                 parts = self.parts_of(changes)
                 self.replace(combine(self.read(parts), changes), parts, batch)
 
-    def compact(self) -> None:
-        """Rewrite the parts that appends have left in several folders."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the parts that appends have left in more than ``max_folders`` folders."""
         folders = Counter(self._state["folders"].values())
-        if scattered := [part for part, count in folders.items() if count > 1]:
+        if scattered := [part for part, count in folders.items() if count > max_folders]:
             self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:

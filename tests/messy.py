@@ -59,6 +59,7 @@ BAD_LINES = [
     "3000000001;;;202608;XSELL;;;0000-01-01",
 ]
 GOOD_LINES = [
+    "0000000001;;;202608;XSELL;;0;1582-10-10",
     ' 3000000001 ; ;41;202608;XSELL;"Ana; 99999999.9 ;2024-02-29',
     "30000000ñ;x;;202609;xsell;;;",
     "30000000ñ;x;;202609;xsell;;;",

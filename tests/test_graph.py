@@ -78,3 +78,10 @@ def test_one_edit_pairs(spark):
     left = spark.createDataFrame([(text,) for text in [*texts, None]], "one string")
     expected = [(one, other) for one in texts for other in variants(one) if other in texts]
     assert_same_rows(one_edit_pairs(left, left.toDF("other")), expected)
+
+
+def test_one_edit_at_the_far_end_of_a_very_long_text(spark):
+    text = "".join(random.Random(1).choices("0123456789", k=20_000))
+    left = spark.createDataFrame([(text + "1",)], "one string")
+    right = spark.createDataFrame([(text + "2",), (text + "23",)], "other string")
+    assert_same_rows(one_edit_pairs(left, right), [(text + "1", text + "2")])

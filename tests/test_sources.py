@@ -111,6 +111,16 @@ def test_compaction_keeps_the_rows_and_the_last_batch(table, rows):
     assert [Path(folder).name for folder in table.unused_folders()] == ["month=202607"]
 
 
+def test_many_appends_are_compacted_and_none_is_lost(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("dialbook.sources.stored.MAX_FOLDERS_PER_PART", 3)
+    for number in range(9):
+        table = StoredTable(spark, tmp_path, "month")
+        table.append(rows(("202607", number)), Batch("feed", number))
+        assert_same_rows(table.last_batch(), [("202607", number)])
+    assert len(table.read().inputFiles()) <= 3
+    assert sorted(row.n for row in table.read().collect()) == list(range(9))
+
+
 def test_a_failed_or_uncommitted_write_changes_nothing(spark, table, rows):
     before = table.read().collect()
     with pytest.raises(Exception, match="stopped on purpose"):

@@ -37,7 +37,8 @@ class Feed:
                 table = table.take(random.Random(8).sample(range(size), size))
             (self.work / name).mkdir(exist_ok=True)
             piece = table[int(start * size) : int(end * size)]
-            pq.write_table(piece, self.work / name / f"{start}-{end}.parquet")
+            pq.write_table(piece, self.work / "uploading")
+            (self.work / "uploading").rename(self.work / name / f"{start}-{end}.parquet")
 
     def catch_up(self):
         job = self.kind(self.spark, self.work / "output", self.folder)
@@ -78,6 +79,21 @@ def test_stream_that_starts_with_an_empty_file(spark, data_root, tmp_path, kind,
     assert_matches_sql(feed.catch_up(), statement(result), folder)
 
 
+def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
+    feed = Feed(spark, streaming.LongEffectiveContacts, messy_folder, tmp_path)
+    feed.land(0, 0.5)
+    job = streaming.LongEffectiveContacts(spark, tmp_path / "output", messy_folder)
+    dials = streaming.arriving_files(spark, tmp_path / "dialer_log", "dialer_log")
+    query = job.start(dials, every="1 second")
+    try:
+        query.processAllAvailable()
+        feed.land(0.5, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), statement("long_contact_phones"), messy_folder)
+
+
 def test_the_funnel_can_be_recounted_after_a_delivery(spark, frames, messy_folder, tmp_path):
     Feed(spark, streaming.ContactFunnel, messy_folder, tmp_path).land(0, 1)
     fewer = frames | {"leads": frames["leads"].where("lead_id < 100")}
