@@ -1,7 +1,8 @@
 -- uses: month_calls
 WITH ranked AS (
     SELECT DISTINCT phone, call_id, status, loaded_at,
-           dense_rank() OVER (PARTITION BY phone ORDER BY priority NULLS FIRST, call_ts DESC NULLS LAST, call_id) AS place
+           dense_rank() OVER (PARTITION BY phone
+                              ORDER BY priority NULLS FIRST, call_ts DESC NULLS LAST, call_id) AS place
     FROM month_calls WHERE phone IS NOT NULL
 ), leaders AS (
     FROM ranked QUALIFY place = min(place) OVER (PARTITION BY phone ORDER BY loaded_at)

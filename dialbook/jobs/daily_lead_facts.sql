@@ -8,7 +8,8 @@ WITH mornings AS (
     SELECT as_of, phone, status, managed, contacted, effective
     FROM mornings JOIN month_calls USING (phone)
     WHERE loaded_at <= as_of
-    QUALIFY row_number() OVER (PARTITION BY as_of, phone ORDER BY priority NULLS FIRST, call_ts DESC NULLS LAST, call_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY as_of, phone
+                               ORDER BY priority NULLS FIRST, call_ts DESC NULLS LAST, call_id) = 1
 ), bought AS (
     SELECT as_of, m.phone, true AS credited, max(plan) AS plan, list_sum([max(internet), max(voice), max(tv)]) AS units
     FROM mornings m JOIN sale_credits s ON s.credited = m.phone AND loaded_at <= as_of
@@ -16,4 +17,7 @@ WITH mornings AS (
 )
 SELECT as_of, phone, status, managed, contacted, effective, folded, credited IS NOT NULL AS sold, plan,
        coalesce(units, 0)::BIGINT AS services
-FROM mornings LEFT JOIN best USING (as_of, phone) LEFT JOIN bought USING (as_of, phone) LEFT JOIN statuses USING (status)
+FROM mornings
+LEFT JOIN best USING (as_of, phone)
+LEFT JOIN bought USING (as_of, phone)
+LEFT JOIN statuses USING (status)

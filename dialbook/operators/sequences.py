@@ -99,7 +99,7 @@ class Sequences:
 
         carried = dict.fromkeys(measures, F.lit(None))
         if self._cuts.count:
-            hot = sliced.where(self._is_hot())
+            hot = sliced.where(key_hash(self._keys).isin(self._cuts.keys))
             across = preceding(ordered(self._keys, ["_slice"]))
             carry = [one.aggregate(name).over(across).alias(name) for name, one in measures.items()]
             totals = (
@@ -116,21 +116,24 @@ class Sequences:
         results = {name: one.combine(F.col(name), carried[name]) for name, one in measures.items()}
         return scanned.select(*rows.columns, *named(results))
 
-    def _is_hot(self) -> Column:
-        return key_hash(self._keys).isin(self._cuts.keys)
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: for a hot key the number of cuts at or before the row, else null.
 
-        It is a binary search with one projection per step, which stays within generated code.
+        The binary search is one loop expression. A projection per step would run faster, but its
+        planning time grows exponentially with the steps.
         """
-        passed = F.col("_slice")
-        rows = rows.withColumns({"_position": self._position, "_slice": F.when(self._is_hot(), 0)})
-        for power in reversed(range(self._cuts.count.bit_length())):
-            further = passed + 2**power
-            reached = F.get(self._cuts.positions, further - 1) <= F.col("_position")
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return rows.drop("_position")
+        if not self._cuts.count:
+            return rows.withColumn("_slice", F.lit(None).cast("int"))
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(self._cuts.positions, passed + step - 1) <= F.col("_position")
+            return F.when(reached, passed + step).otherwise(passed)
+
+        steps = [2**power for power in reversed(range(self._cuts.count.bit_length()))]
+        is_hot = F.col("_position._key").isin(self._cuts.keys)
+        passed = F.when(is_hot, F.aggregate(F.lit(steps), F.lit(0), advance))
+        placed = rows.withColumn("_position", self._position)
+        return placed.withColumn("_slice", passed).drop("_position")
 
 
 @dataclass(frozen=True)

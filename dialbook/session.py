@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Adaptive execution splits the join and write partitions that hold a hot key.
+    # Adaptive execution sizes the partitions of writes, and of joins that salting has missed.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.sql.session.timeZone": "UTC",
     # Reports are long plans of short stages: these three cut the cost of building and compiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -113,15 +113,17 @@ SCHEMAS = {
 }
 
 # Types that convert to a standard type without loss. Numbers never become text this way,
-# because a phone stored as a number has already lost its leading zeros.
+# because a phone stored as a number has already lost its leading zeros. A timestamp with a zone
+# becomes the local time of the session's zone.
 _WIDENS_TO = {
     "int": {"boolean", "tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
+    "timestamp_ntz": {"timestamp"},
 }
 # Columns that source systems commonly keep under another type.
 _ALSO_STORED_AS = {
     "period": {"int", "bigint"},
-    "sale_date": {"timestamp_ntz"},
+    "sale_date": {"timestamp_ntz", "timestamp"},
 }
 
 

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether a report scales."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from dialbook import plans
 from dialbook.operators.joins import lookup
+from dialbook.operators.sequences import Running, Sequences
 from dialbook.operators.skew import MIN_SLICE_ROWS
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
@@ -64,3 +66,13 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, how, hot):
         tasks = joined.groupBy(F.spark_partition_id()).agg(*totals).collect()
         assert max(task[1] for task in tasks) < 40_000
         assert_same_rows(joined.agg(*totals), rows.join(table, "key", how).agg(*totals))
+
+
+def test_a_key_cut_into_thousands_of_slices_is_planned_quickly(spark):
+    rows = spark.range(100_000).withColumn("key", F.lit("hot"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000", MIN_SLICE_ROWS: "10"}):
+        counted = Sequences(rows, ["key"], ["id"]).before(rows, earlier=Running.count())
+        started = time.monotonic()
+        counted._jdf.queryExecution().executedPlan()
+        assert time.monotonic() - started < 30
+        assert counted.where("earlier <> id").count() == 0

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialbook.errors import ConcurrentWrite, SchemaError
 from dialbook.operators.rows import stack
@@ -10,7 +11,7 @@ from dialbook.sources.schemas import conform
 from dialbook.sources.stored import NULL_PART, Batch, StoredTable
 from dialbook.sources.tables import Tables
 from dialbook.sources.workspace import CHECKPOINT_SETTING, shared_root, staged
-from tests.support import assert_same_rows, failing, source
+from tests.support import assert_same_rows, failing, settings, source
 
 
 def test_columns_are_mapped_whatever_their_case_spaces_and_accents(spark):
@@ -45,6 +46,14 @@ def test_a_sale_late_on_the_last_day_belongs_to_the_month(spark):
     assert tables.sales("202607").first().sale_date == date(2026, 7, 31)
 
 
+def test_a_zoned_timestamp_is_read_in_the_session_zone(spark):
+    instant = F.lit("2026-08-01 03:00:00Z").cast("timestamp")
+    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+        dials = source(spark, "dialer_log", [{}]).withColumn("call_ts", instant)
+        (dial,) = Tables(spark, {"dialer_log": dials}).dialer_log("202607").collect()
+    assert dial.call_ts == datetime(2026, 7, 31, 22)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
