@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from dialbook.llm.corpus import read_table
 from dialbook.llm.decontamination import find_contamination
+from dialbook.llm.extraction import extract_main_text, fit_extraction_model
+from dialbook.llm.licenses import scan_licenses
 from dialbook.llm.line_dedup import dedup_lines
 from dialbook.llm.near_dedup import near_duplicate_groups
 from dialbook.llm.packing import cut_pieces, pack
+from dialbook.llm.quality import fit_line_model, judge_quality
 from dialbook.llm.sharding import assign_shards
 from dialbook.llm.tokens import Vocabulary
 from dialbook.llm.toxicity import SeverityModel, fit_severity_model, score_toxicity
@@ -31,6 +34,19 @@ AS rules(host, path, verdict)
 """
 
 
+def page_texts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Each page's main text, by a model learnt from the ``labelled (html, text)`` pages."""
+    pages = extract_main_text(read_table(spark, folder, "pages"), fit_extraction_model(labelled))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word and repetition counts, its share of content, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_line_model(docs, read_table(spark, folder, "labels"))
+    return judge_quality(docs, model).drop("text", "content_lines")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -55,6 +71,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.col("group_id").alias("class_id"), "kept")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document names, if any, and every passage that names one."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licenses(docs).drop("text")
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, and whether it is rejected as toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -16,6 +16,8 @@ from dialbook.sources.workspace import staged
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand words.
 _SIGNIFICANT = 10.83
+# The penalty on a weight ``w`` goes with ``w * (w + _LASSO)``, which zeroes words that add nothing.
+_LASSO = 20
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ def _fit_cumulative_link(
     """Penalised maximum likelihood for a 0/1 matrix that is given by the places of its ones.
 
     The weights and the gaps between the thresholds are fitted as squares, which keeps them from
-    being negative. The penalty is a ridge on the weights.
+    being negative.
     """
     width, cuts = column.max(initial=-1) + 1, grade.max()
 
@@ -147,11 +149,13 @@ def _fit_cumulative_link(
         loss = (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(gap)).sum()
         by_upper, by_lower = 1 - 1 / gap - sigmoid(-upper), 1 / gap - 1 + sigmoid(lower)
 
-        by_weight = np.bincount(column, -(by_upper + by_lower)[row], width) + 2 * penalty * weights
+        loss += penalty * weights @ (weights + _LASSO)
+        by_score = -(by_upper + by_lower)
+        by_weight = np.bincount(column, by_score[row], width) + penalty * (2 * weights + _LASSO)
         by_edge = np.bincount(grade + 1, by_upper, cuts + 2) + np.bincount(grade, by_lower, cuts + 2)
         slopes = 2 * point
         slopes[width] = 1
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1]
-        return loss + penalty * weights @ weights, slopes * np.concatenate([by_weight, by_step])
+        return loss, slopes * np.concatenate([by_weight, by_step])
 
     return unpack(minimise(objective, np.ones(width + cuts)))
