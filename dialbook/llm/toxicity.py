@@ -1,4 +1,4 @@
-"""Grading toxicity by cumulative-link ordinal regression on the words that a text contains."""
+"""Grading toxicity by cumulative-link ordinal regression on the words and stems of a text."""
 
 from __future__ import annotations
 
@@ -6,38 +6,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.llm.corpus import labelled_sample, per_text, with_fields
 from dialbook.llm.fitting import minimise, sigmoid
-from dialbook.llm.words import Words, bounds_of, lists, owners, positions_in
+from dialbook.llm.words import Words, bounds_of, lists, owners, positions_in, string_hashes
 from dialbook.sources.workspace import staged
 
-# The likelihood-ratio statistic that chance exceeds once in a thousand words.
+# A word is a feature, and so are its openings of these lengths, which its inflections share.
+_STEM_CHARS = (4, 6)
+# The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
 _SIGNIFICANT = 10.83
-# The penalty on a weight ``w`` goes with ``w * (w + _LASSO)``, which zeroes words that add nothing.
-_LASSO = 20
 
 
 @dataclass(frozen=True)
 class SeverityModel:
     """``P(grade > k) = sigmoid(score - thresholds[k])``, with one score for all the thresholds.
 
-    The score adds up the ``weights`` of the distinct ``words`` (sorted hashes) in a text. No weight
-    is negative and length plays no part, so clean text around an insult cannot hide it.
+    The score adds up the ``weights`` of the distinct ``features`` (sorted hashes) of a text. No
+    weight is negative and length plays no part, so clean text around an insult cannot hide it.
     """
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the highest, the probability of a higher one."""
         words = Words.normalised(texts)
-        feature = positions_in(self.words, words.hashes)
-        text, word = _distinct_words(words, feature[words.ids] >= 0)
-        scores = np.bincount(text, self.weights[feature[word]], len(texts))
+        text, feature = _present(words, positions_in(self.features, _feature_hashes(words)))
+        scores = np.bincount(text, self.weights[feature], len(texts))
         return sigmoid(scores[:, None] - self.thresholds)
 
 
@@ -45,13 +45,13 @@ def fit_severity_model(
     docs: DataFrame,
     grades: DataFrame,
     max_rows: int = 20_000,
-    max_words: int = 2_000,
+    max_features: int = 2_000,
     penalty: float = 0.01,
     flagged_grades: int | None = None,
 ) -> SeverityModel:
     """Learn from at most ``max_rows`` documents that have ``grades (doc_id, grade)``; 0 is clean.
 
-    Spark picks the ``max_words`` words that lean most towards grades above 0, so the fit sees a
+    Spark picks the ``max_features`` features that lean most towards grades above 0, so the fit sees a
     matrix of bounded size. For labels that only say yes or no, give ``flagged_grades``: the flagged
     documents are then ranked by a first fit and split into that many grades of equal size.
 
@@ -59,26 +59,26 @@ def fit_severity_model(
     document, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, grades, "grade", max_rows)
-    present = per_text(_word_sets, "words array<long>")("text")["words"].alias("words")
+    present = per_text(_feature_sets, "all array<long>")("text")["all"].alias("features")
     with staged(sample.select(F.monotonically_increasing_id().alias("row"), "grade", present)) as rows:
         labels = rows.select("row", "grade").toArrow().sort_by("row")
         grade = labels["grade"].to_numpy().astype(np.int64).clip(min=0)
         if not grade.any():
             return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
-        entries = rows.select("row", "grade", F.explode("words").alias("word"))
-        telling = _telling_words(entries, np.count_nonzero(grade), len(grade)).limit(max_words)
-        cells = entries.join(F.broadcast(telling), "word").select("row", "word").toArrow()
+        entries = rows.select("row", "grade", F.explode("features").alias("feature"))
+        telling = _telling_features(entries, np.count_nonzero(grade), len(grade)).limit(max_features)
+        cells = entries.join(F.broadcast(telling), "feature").select("row", "feature").toArrow()
 
-    cells = cells.sort_by([("row", "ascending"), ("word", "ascending")])
+    cells = cells.sort_by([("row", "ascending"), ("feature", "ascending")])
     row = np.searchsorted(labels["row"].to_numpy(), cells["row"].to_numpy())
-    words, column = np.unique(cells["word"].to_numpy().view(np.uint64), return_inverse=True)
+    features, column = np.unique(cells["feature"].to_numpy().view(np.uint64), return_inverse=True)
     weights, thresholds = _fit_cumulative_link(row, column, grade, penalty)
     if flagged_grades:
         scores = np.bincount(row, weights[column], len(grade))[grade > 0]
         cuts = np.unique(np.quantile(scores, np.arange(1, flagged_grades) / flagged_grades))
         grade[grade > 0] = 1 + np.searchsorted(cuts, scores)
         weights, thresholds = _fit_cumulative_link(row, column, grade, penalty)
-    return SeverityModel(words, weights, thresholds)
+    return SeverityModel(features, weights, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
@@ -96,21 +96,33 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0
     return with_fields(docs, per_text(score, fields)("text"))
 
 
-def _distinct_words(words: Words, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the id of one of its chosen words."""
-    pairs = np.sort(owners(words.bounds)[chosen] << 32 | words.ids[chosen])
+def _feature_hashes(words: Words) -> np.ndarray:
+    """A row for each word of the vocabulary: the word's hash and those of its stems."""
+    stems = [
+        string_hashes(pc.utf8_slice_codeunits(words.vocabulary, 0, chars)) + np.uint64(chars)
+        for chars in _STEM_CHARS
+    ]
+    return np.stack([words.hashes, *stems], axis=1)
+
+
+def _present(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature, from each word's feature numbers (-1: none)."""
+    wanted = np.flatnonzero((numbers >= 0).any(axis=1)[words.ids])
+    features = numbers[words.ids[wanted]]
+    pairs = np.sort((owners(words.bounds)[wanted, None] << 32 | features)[features >= 0])
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _word_sets(texts: pa.Array) -> tuple:
+def _feature_sets(texts: pa.Array) -> tuple:
     words = Words.normalised(texts)
-    text, word = _distinct_words(words, slice(None))
-    return (lists(words.hashes[word], bounds_of(np.bincount(text, minlength=len(texts)))),)
+    hashes, numbers = np.unique(_feature_hashes(words), return_inverse=True)
+    text, feature = _present(words, numbers.reshape(-1, 1 + len(_STEM_CHARS)))
+    return (lists(hashes[feature], bounds_of(np.bincount(text, minlength=len(texts)))),)
 
 
-def _telling_words(entries: DataFrame, flagged_rows: int, rows: int) -> DataFrame:
-    """The words that flagged documents hold significantly often, the most telling first."""
+def _telling_features(entries: DataFrame, flagged_rows: int, rows: int) -> DataFrame:
+    """The features that flagged documents hold significantly often, the most telling first."""
     share = flagged_rows / (rows + 1)
     flagged, total = F.count_if(F.col("grade") > 0), F.count("*")
 
@@ -119,10 +131,10 @@ def _telling_words(entries: DataFrame, flagged_rows: int, rows: int) -> DataFram
 
     ratio = surprise(flagged, total * share) + surprise(total - flagged, total * (1 - share))
     return (
-        entries.groupBy("word")
+        entries.groupBy("feature")
         .agg(F.when(flagged > total * share, ratio).alias("evidence"))
         .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.desc("evidence"), "feature")
     )
 
 
@@ -132,7 +144,7 @@ def _fit_cumulative_link(
     """Penalised maximum likelihood for a 0/1 matrix that is given by the places of its ones.
 
     The weights and the gaps between the thresholds are fitted as squares, which keeps them from
-    being negative.
+    being negative. The penalty is a ridge on the weights.
     """
     width, cuts = column.max(initial=-1) + 1, grade.max()
 
@@ -149,9 +161,9 @@ def _fit_cumulative_link(
         loss = (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(gap)).sum()
         by_upper, by_lower = 1 - 1 / gap - sigmoid(-upper), 1 / gap - 1 + sigmoid(lower)
 
-        loss += penalty * weights @ (weights + _LASSO)
+        loss += penalty * weights @ weights
         by_score = -(by_upper + by_lower)
-        by_weight = np.bincount(column, by_score[row], width) + penalty * (2 * weights + _LASSO)
+        by_weight = np.bincount(column, by_score[row], width) + 2 * penalty * weights
         by_edge = np.bincount(grade + 1, by_upper, cuts + 2) + np.bincount(grade, by_lower, cuts + 2)
         slopes = 2 * point
         slopes[width] = 1
