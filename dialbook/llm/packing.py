@@ -6,11 +6,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialbook.llm.corpus import chunks, unused_name
+from dialbook.llm.corpus import chunks
 from dialbook.llm.tokens import Vocabulary
 from dialbook.llm.words import bounds_of, owners, ranges
 from dialbook.sources.workspace import stage
@@ -53,17 +54,16 @@ def pack(
     pass through, except those named like the two results. No pieces give no rows; a piece longer
     than ``capacity`` is an error.
     """
-    group = unused_name(pieces, "_group")
-    pieces = pieces.drop("sequence_id", "offset")
-    placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     # The row's number parts repeated rows. It is stored, so a retry deals the same groups.
-    ticket = F.xxhash64(F.lit(seed), "doc_id", F.monotonically_increasing_id())
-    dealt = stage(pieces.withColumn(group, ticket))
+    ticket = F.xxhash64(F.lit(seed), "doc_id", F.monotonically_increasing_id()).alias("ticket")
+    dealt = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), ticket))
     groups = max(1, round(dealt.count() / group_pieces))
+    places = StructType.fromDDL("sequence_id long, offset long").add(dealt.schema["piece"])
     return (
-        dealt.withColumn(group, F.pmod(group, F.lit(groups)))
-        .groupBy(group)
-        .applyInArrow(lambda rows: _pack_group(rows, group, capacity), placed.toNullable())
+        dealt.select("piece", F.pmod("ticket", F.lit(groups)).alias("group"))
+        .groupBy("group")
+        .applyInArrow(lambda rows: _pack_group(rows, capacity), places)
+        .select("piece.*", "sequence_id", "offset")
     )
 
 
@@ -114,16 +114,13 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
-def _pack_group(pieces: pa.Table, group: str, capacity: int) -> pa.Table:
+def _pack_group(rows: pa.Table, capacity: int) -> pa.Table:
+    pieces = rows["piece"].combine_chunks()
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = pieces.sort_by(order)
-    bins, offsets = first_fit(pieces["length"].to_pylist(), capacity)
-    sequences = (pieces[group][0].as_py() << 32) + np.array(bins, np.int64)
-    return (
-        pieces.drop_columns(group)
-        .append_column("sequence_id", pa.array(sequences))
-        .append_column("offset", pa.array(offsets, pa.int64()))
-    )
+    pieces = pieces.take(pc.sort_indices(pa.Table.from_struct_array(pieces), order))
+    bins, offsets = np.array(first_fit(pieces.field("length").to_pylist(), capacity), np.int64)
+    first_id = rows["group"][0].as_py() << 32
+    return pa.table({"sequence_id": first_id + bins, "offset": offsets, "piece": pieces})
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
