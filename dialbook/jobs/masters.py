@@ -12,13 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
-from dialbook.functions.dates import (
-    is_month_code,
-    local_time,
-    month_of,
-    month_or_unknown,
-    time_in_month,
-)
+from dialbook.functions.dates import is_month_code, local_time, month_of, month_or_unknown
 from dialbook.functions.keys import valid_phone
 from dialbook.operators.attribution import PRODUCT_COLUMNS
 from dialbook.operators.calls import best_call
@@ -34,7 +28,14 @@ _CALL_LIST = ("period", "campaign")
 _LOADED = "loaded "
 
 
-def merge_assignments(master: StoredTable, leads: DataFrame, campaign: Campaign) -> None:
+def lead_master(spark: SparkSession, output: str) -> StoredTable:
+    """One summary per phone. A merge appends its own summaries, and reading folds them."""
+    return StoredTable(spark, f"{output}/lead_master", resolve=_per_phone)
+
+
+def merge_assignments(
+    master: StoredTable, leads: DataFrame, campaign: Campaign, batch: Batch | None = None
+) -> None:
     """Insert the new phones of some lead rows into the master, and update the known ones.
 
     A contact phone or national ID is kept with the rank of the row it came from, so that a newer
@@ -50,10 +51,19 @@ def merge_assignments(master: StoredTable, leads: DataFrame, campaign: Campaign)
         ranked("campaign").alias("campaign"),
         *[F.when(F.col(name).isNotNull(), ranked(name)).alias(name) for name in _CARRIED_FORWARD],
     )
+    master.append(_per_phone(changes), batch)
+
+
+def _per_phone(summaries: DataFrame) -> DataFrame:
     newest = [F.max(name).alias(name) for name in ("campaign", *_CARRIED_FORWARD)]
     # A set of months, which stays small however many rows the phone has.
     periods = F.array_distinct(F.flatten(F.collect_set("periods"))).alias("periods")
-    master.merge(changes, lambda *rows: stack(*rows).groupBy("phone").agg(periods, *newest))
+    return summaries.groupBy("phone").agg(periods, *newest)
+
+
+def _digest(*columns: str) -> Column:
+    """An aggregate that names a delivery by its rows, in whatever order they come."""
+    return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)"))
 
 
 def master_leads(master: StoredTable) -> DataFrame:
@@ -74,12 +84,16 @@ def lead_master_upsert(
     output: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
-    """Merge each month's assignments, of all campaigns, into one master record per phone."""
+    """Merge each month's assignments, of all campaigns, into one master record per phone.
+
+    A month whose rows have been merged before is skipped.
+    """
     tables = open_tables(spark, source)
-    master = StoredTable(spark, f"{output or new_folder(spark, 'master')}/lead_master")
-    periods = tables.leads().where(is_month_code("period")).select("period").distinct()
-    for period in sorted(row.period for row in periods.collect()) or [campaign.period]:
-        merge_assignments(master, tables.leads(period), campaign)
+    master = lead_master(spark, output or new_folder(spark, "master"))
+    months = tables.leads().where(is_month_code("period")).groupBy("period")
+    deliveries = months.agg(_digest("lead_id", "phone", "campaign", *_CARRIED_FORWARD)).collect()
+    for period, digest in sorted(deliveries) or [(campaign.period, 0)]:
+        merge_assignments(master, tables.leads(period), campaign, Batch(f"{period}/{digest}"))
     return master_leads(master)
 
 
@@ -128,12 +142,20 @@ def sales_corrections_merge(
 ) -> DataFrame:
     """Merge the sales, one month of loads at a time, into a table of current orders.
 
-    A restart skips the months already applied, unless rows have been added to them since.
+    A batch is named by its order versions, so a restart skips exactly the deliveries that have been
+    applied. Any other delivery for the same month is merged, be it larger or smaller.
     """
     sales = open_tables(spark, source).sales()
     orders = order_table(spark, output or new_folder(spark, "orders"))
-    for month, size in sorted(sales.groupBy(month_of("loaded_at")).count().collect()):
-        merge_orders(orders, sales.where(time_in_month("loaded_at", month)), Batch(month, size))
+    loaded = F.col("loaded_at")
+    deliveries = (
+        sales.withColumn("version", loaded.cast("string"))
+        .groupBy(month_of(loaded))
+        .agg(_digest("sale_id", "version"), *(end(loaded).cast("string") for end in (F.min, F.max)))
+    )
+    for month, digest, *ends in sorted(deliveries.collect()):
+        in_month = loaded.between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+        merge_orders(orders, sales.where(in_month), Batch(f"{month}/{digest}"))
     if not orders.exists:
         merge_orders(orders, sales)
     return master_orders(orders)

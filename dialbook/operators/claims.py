@@ -23,6 +23,11 @@ def days_confirmed(sale_date: str = "sale_date") -> Column:
     return F.sequence(F.date_sub(sale_date, CONFIRMATION_DAYS), sale_date)
 
 
+def days_confirming(call_day: str = "call_day") -> Column:
+    """The dates of the orders that can confirm a claim made on that day."""
+    return F.sequence(call_day, F.date_add(call_day, CONFIRMATION_DAYS))
+
+
 def confirm_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``confirmed`` and the earliest confirming order's ``sale_date`` and ``sale_id``.
 

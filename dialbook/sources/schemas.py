@@ -107,6 +107,15 @@ SCHEMAS = {
             "raw_line": "string",
         }
     ),
+    "agent_shifts": SourceSchema(
+        required={
+            "shift_id": "bigint",
+            "agent_id": "bigint",
+            "starts_at": "timestamp_ntz",
+            "ends_at": "timestamp_ntz",
+        },
+        optional={"lead_capacity": "int"},
+    ),
     "campaign_codes": SourceSchema(
         required={"lead_campaign": "string", "call_campaign": "string", "dialer_campaign": "string"}
     ),

@@ -42,11 +42,20 @@ class StoredTable:
 
     Each commit lists the folders that make up the table and the batches applied so far. An update
     writes only the parts it touches and keeps pointing at the others.
+
+    A table that is kept as appended changes is opened with a function that can ``resolve`` them
+    into current rows of the same columns. Reading applies it, and so compaction stores its result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_by: str | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
+        self._spark, self._resolve = spark, resolve
         self._ledger = Ledger(spark, self.path)
         self._state = {"split_by": split_by, "folders": {}, "last_batch": [], "applied": {}}
         if self.exists:
@@ -84,7 +93,8 @@ class StoredTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some parts without listing the others' files."""
         folders = self._state["folders"].items()
-        return self._scan([name for name, part in folders if parts is None or part in parts])
+        rows = self._scan([name for name, part in folders if parts is None or part in parts])
+        return self._resolve(rows) if self._resolve else rows
 
     def last_batch(self) -> DataFrame:
         """The rows that the latest batch wrote."""

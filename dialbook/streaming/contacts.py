@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from dialbook.functions.columns import named
 from dialbook.functions.dates import month_or_unknown
 from dialbook.functions.numbers import holds
-from dialbook.operators.calls import best_call, best_first, campaign_dials, latest_call
+from dialbook.operators.calls import (
+    best_call,
+    best_first,
+    campaign_dials,
+    latest_call,
+    newest_first,
+)
 from dialbook.operators.cohort import coded_leads
 from dialbook.operators.facts import with_best_call
 from dialbook.operators.joins import lookup
@@ -21,13 +27,15 @@ from dialbook.streaming.runner import StreamJob
 
 _DIALLED = ["period", "call_campaign", "phone"]
 _COHORT = ["period", "lead_campaign"]
+_CONTACT_COLUMNS = ("call_id", "status", "disposition", "duration_sec", "call_ts")
 
 
 class ContactFunnel(StreamJob):
     """Keeps the contact funnel of every campaign and month as calls displace earlier best calls.
 
     A batch appends its new best calls, each with the one it displaced, to a log, and adds the
-    difference between the two to the funnel. Nothing of a month's size is rewritten.
+    difference between the two to the funnel. Nothing of a month's size is rewritten. The cohorts'
+    phones are stored by month once, and a batch opens only the months that it has calls for.
     """
 
     streams = ("calls",)
@@ -44,15 +52,18 @@ class ContactFunnel(StreamJob):
             return
 
         changes, names = log.last_batch(), list(funnel_measures())
-        leads = lookup(self._members(), changes, _DIALLED, "inner").distinct()
+        members = self.table("members").read(log.parts_of(changes)).drop(log.split_by)
+        leads = members.join(changes, _DIALLED)
         gained, lost = self._counted(leads), self._counted(leads.select(*_COHORT, "displaced.*"))
         both = stack(funnel.read(), gained, lost.withColumns({n: -F.col(n) for n in names}))
         funnel.replace(both.groupBy(_COHORT).agg(*[F.sum(n).alias(n) for n in names]), batch=batch)
 
     def recount(self, batch: Batch | None = None) -> None:
         """Count every cohort afresh. After a delivery of leads, call it with the job stopped."""
+        members = self.table("members", "data_month")
+        members.replace(self._members().withColumn("data_month", month_or_unknown(F.col("period"))))
         best = best_call(self.table("best_call_log").read(), _DIALLED[:-1])
-        leads = with_best_call(self._members().distinct(), best, _DIALLED)
+        leads = with_best_call(members.read(), best, _DIALLED)
         self.table("funnel").replace(self._counted(leads), batch=batch)
 
     def result(self) -> DataFrame:
@@ -60,7 +71,7 @@ class ContactFunnel(StreamJob):
 
     def _members(self) -> DataFrame:
         leads = coded_leads(self.tables.leads(), self.tables.campaign_codes(), self.campaign)
-        return having(leads, "period").select("lead_campaign", *_DIALLED)
+        return having(leads, "period").select("lead_campaign", *_DIALLED).distinct()
 
     @staticmethod
     def _counted(leads: DataFrame) -> DataFrame:
@@ -86,7 +97,8 @@ class LongEffectiveContacts(StreamJob):
     """Keeps the cohort's phones whose latest call is a long effective contact.
 
     The state store holds the latest call of each phone dialled in the month, qualifying or not, so
-    an older call that arrives late cannot bring a withdrawn phone back.
+    an older call that arrives late cannot bring a withdrawn phone back. A batch appends an entry or
+    a withdrawal for each of its phones, and reading takes each phone's newest.
     """
 
     streams = ("dialer_log",)
@@ -97,18 +109,20 @@ class LongEffectiveContacts(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # The state store advances only if every row is read, even in a repeated batch.
         with staged(rows) as latest:
-            self.table("contacts").merge(latest, self._revised, batch)
+            outcomes = Outcomes(self.tables.dispositions(), self.campaign)
+            calls = outcomes.describe(latest, "disposition", "is_effective")
+            is_long = holds(F.col("duration_sec") >= self.campaign.min_duration_sec)
+            listed = (F.col("is_effective") & is_long).alias("listed")
+            changes = calls.join(self.cohort, "phone").select("phone", *_CONTACT_COLUMNS, listed)
+            self._contacts().append(changes, batch)
 
     def result(self) -> DataFrame:
-        return self.table("contacts").read()
-
-    def _revised(self, listed: DataFrame, latest: DataFrame) -> DataFrame:
-        unchanged = listed.drop("disposition").join(latest.select("phone"), "phone", "anti")
-        long_calls = latest.where(F.col("duration_sec") >= self.campaign.min_duration_sec)
-        candidates = stack(self.cohort.select("phone").join(long_calls, "phone"), unchanged)
-        return (
-            Outcomes(self.tables.dispositions(), self.campaign)
-            .describe(candidates, "disposition", "is_effective")
-            .where("is_effective")
-            .select("phone", "call_id", "status", "disposition", "duration_sec", "call_ts")
-        )
+        return self._contacts().read().drop("listed")
+
+    def _contacts(self) -> StoredTable:
+        def still_listed(changes: DataFrame) -> DataFrame:
+            newest = F.min_by(F.struct(*_CONTACT_COLUMNS, "listed"), newest_first("call_id"))
+            phones = changes.groupBy("phone").agg(newest.alias("call"))
+            return phones.select("phone", "call.*").where("listed")
+
+        return self.table("contacts", resolve=still_listed)

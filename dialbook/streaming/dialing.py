@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialbook.functions.dates import month_of, seconds
 from dialbook.functions.numbers import sum_or_zero
 from dialbook.operators.intervals import sessions
-from dialbook.operators.joins import lookup
 from dialbook.operators.rows import having, stack
 from dialbook.sources.stored import Batch, StoredTable
 from dialbook.streaming.runner import StreamJob
@@ -102,9 +101,8 @@ class RedialBursts(StreamJob):
         return dated.select("call_id", "phone", "call_ts", "agent_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Runs of any length are stored, because a short one can still grow into a burst."""
+        """Append the batch's own runs, however short. They join the others when they are read."""
         fresh = store_new_attempts(self.table("attempts", "call_day"), rows, batch)
-        runs = self.table("runs", "end_day")
         spans = fresh.select(
             "phone",
             F.col("call_ts").alias("started_at"),
@@ -112,28 +110,14 @@ class RedialBursts(StreamJob):
             F.lit(1).alias("attempts"),
             F.col("agent_id").isNotNull().cast("int").alias("answered"),
         )
-        touched, unaffected = set(), []
-        if runs.exists:
-            touched = runs.parts_of(self._within_reach(runs.read(), fresh))
-            stored, dialled = runs.read(touched), fresh.select("phone").distinct()
-            unaffected.append(stored.join(dialled, "phone", "anti"))
-            spans = stack(stored.join(dialled, "phone", "semi"), spans)
-        merged = sessions(spans, ["phone"], self.gap_sec, ["attempts", "answered"])
-        merged = stack(merged, *unaffected)
-        runs.replace(merged.withColumn("end_day", F.to_date("ended_at")), touched, batch)
+        self._runs().append(self._joined(spans), batch)
 
     def result(self) -> DataFrame:
-        runs = self.table("runs").read().drop("end_day")
-        return runs.where(F.col("attempts") >= self.min_attempts)
-
-    def _within_reach(self, runs: DataFrame, calls: DataFrame) -> DataFrame:
-        """The stored runs that the new calls might join. Days before them all are not read."""
-        gap = seconds(self.gap_sec)
-        reach = calls.groupBy("phone").agg(
-            (F.min("call_ts") - gap).alias("earliest"), (F.max("call_ts") + gap).alias("latest")
-        )
-        first_day = calls.agg(F.to_date(F.min("call_ts") - gap)).first()[0]
-        recent = runs.where(F.col("end_day") >= F.lit(first_day))
-        return lookup(recent, reach, "phone", "inner").where(
-            (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        )
+        return self._runs().read().drop("end_day").where(F.col("attempts") >= self.min_attempts)
+
+    def _runs(self) -> StoredTable:
+        return self.table("runs", "end_day", self._joined)
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        runs = sessions(spans, ["phone"], self.gap_sec, ["attempts", "answered"])
+        return runs.withColumn("end_day", F.to_date("ended_at"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,13 @@ class StreamJob(ABC):
         """The campaign's phones, prepared once per run of the job and not for every batch."""
         return stage(CampaignMonth(self.spark, self.tables, self.campaign).cohort)
 
-    def table(self, name: str, split_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", split_by)
+    def table(
+        self,
+        name: str,
+        split_by: str | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/{name}", split_by, resolve)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

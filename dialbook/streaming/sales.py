@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import day_in_month
 from dialbook.operators.attribution import credit_measures, sales_per_lead
-from dialbook.operators.claims import CONFIRMATION_DAYS, confirm_claims, days_confirmed, order_days
+from dialbook.operators.claims import confirm_claims, days_confirmed, days_confirming, order_days
 from dialbook.operators.joins import lookup
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import having, stack
-from dialbook.sources.stored import Batch
+from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.workspace import cached, staged
 from dialbook.streaming.runner import StreamJob
 
@@ -21,7 +19,10 @@ _CLAIM_COLUMNS = ("call_id", "phone", "agent_id", "call_ts")
 
 
 class SalesAttribution(StreamJob):
-    """Keeps the cohort's credited phones as sales arrive, by phone first and national ID second."""
+    """Keeps the cohort's credited phones as sales arrive, by phone first and national ID second.
+
+    A batch appends only its own credits. Those of one phone are merged when the table is read.
+    """
 
     streams = ("raw_sales",)
 
@@ -29,21 +30,20 @@ class SalesAttribution(StreamJob):
         return sales.where(day_in_month("sale_date", self.campaign.period))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        merged = [*credit_measures("first_sale_date"), F.bool_or("by_phone").alias("by_phone")]
         with staged(rows) as sales:
             # Only the leads that share a key with the batch take part, not the whole cohort.
             concerned = [
                 lookup(self.cohort, sales.select(key).distinct(), key, "semi")
                 for key in ("phone", "national_id")
             ]
-            self.table("credited").merge(
-                sales_per_lead(stack(*concerned), sales),
-                lambda *credits: stack(*credits).groupBy("phone").agg(*merged),
-                batch,
-            )
+            self._credits().append(sales_per_lead(stack(*concerned), sales), batch)
 
     def result(self) -> DataFrame:
-        return self.table("credited").read()
+        return self._credits().read()
+
+    def _credits(self) -> StoredTable:
+        merged = [*credit_measures("first_sale_date"), F.bool_or("by_phone").alias("by_phone")]
+        return self.table("credited", resolve=lambda rows: rows.groupBy("phone").agg(*merged))
 
 
 class SaleConfirmation(StreamJob):
@@ -66,23 +66,17 @@ class SaleConfirmation(StreamJob):
         with cached(rows):
             new_orders, pending = order_days(rows), having(rows, "call_id")
             orders.append(new_orders, batch)
-            days = claims.parts_of(
-                stack(
-                    pending.select(call_day.alias("call_day")),
-                    new_orders.select(F.explode(days_confirmed()).alias("call_day")),
-                )
-            )
+            touched = stack(
+                pending.select(call_day.alias("call_day")),
+                new_orders.select(F.explode(days_confirmed()).alias("call_day")),
+            ).distinct()
+            days = claims.parts_of(touched)
+            dates = orders.parts_of(touched.select(F.explode(days_confirming()).alias("sale_date")))
             if claims.exists:
                 pending = stack(claims.read(days), pending)
             pending = pending.select(*_CLAIM_COLUMNS).distinct()
-            judged = confirm_claims(pending, orders.read(_order_dates(days)))
+            judged = confirm_claims(pending, orders.read(dates))
             claims.replace(judged.withColumn("call_day", call_day), days, batch)
 
     def result(self) -> DataFrame:
         return self.table("claims").read().drop("call_day")
-
-
-def _order_dates(call_days: set[str]) -> set[str]:
-    """The dates of the orders that can confirm claims made on those days."""
-    delays = [timedelta(days) for days in range(CONFIRMATION_DAYS + 1)]
-    return {str(date.fromisoformat(day) + delay) for day in call_days for delay in delays}

@@ -42,6 +42,8 @@ EDGES = [
     datetime(2026, 3, 29, 2, 30),
     datetime(1969, 12, 31, 23, 50, 0, 5),
 ]
+# What source systems write for "never" and "for ever".
+FILLER_TIMES = [datetime(1, 1, 1, 12), datetime(9999, 12, 31, 12)]
 BAD_LINES = [
     None,
     "",
@@ -169,7 +171,7 @@ def messy_rows(rng):
                 }
             )
     lines = ["﻿phone;and;so;on", *BAD_LINES, *GOOD_LINES]
-    return {
+    tables = {
         "leads": with_copies(leads),
         "calls": with_copies(calls),
         "dialer_log": with_copies(dials),
@@ -185,3 +187,27 @@ def messy_rows(rng):
             for number, line in enumerate(lines, start=1)
         ],
     }
+
+    shifts = []
+    for shift_id in range(60):
+        start = pick([moment(), moment(), datetime(2026, 8, pick([1, 4, 5]))])
+        end = start and start + timedelta(minutes=pick([-15, 0, 15, 15, 30, 90, 200, 3000]))
+        shifts.append(
+            {
+                "shift_id": shift_id,
+                "agent_id": pick([None, 1, 1, 2, 3, 7]),
+                "starts_at": start,
+                "ends_at": pick([None] + [end] * 9),
+                "lead_capacity": pick([None, -1, 0, 1, 1, 2]),
+            }
+        )
+    tables["agent_shifts"] = with_copies(shifts)
+
+    for number, filler in enumerate(FILLER_TIMES, start=9000):
+        line = {"phone": "3000000001"}
+        claim = line | {"call_id": number, "status": "V1", "call_ts": filler}
+        tables["leads"].append(leads[0] | {"lead_id": number, "assigned_on": filler.date()})
+        tables["calls"].append(calls[0] | claim)
+        tables["dialer_log"].append(dials[0] | claim | {"agent_id": 1, "duration_sec": 60})
+        tables["raw_sales"].append(sales[0] | line | {"sale_id": number, "sale_date": filler.date()})
+    return tables

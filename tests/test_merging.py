@@ -1,5 +1,7 @@
 """Stored tables under reordered batches, replays, stops and restarts."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from dialbook import DEFAULT_CAMPAIGN, jobs, plans
 from dialbook.jobs.history import closed_facts
 from dialbook.jobs.masters import (
     best_call_table,
+    lead_master,
     master_leads,
     master_orders,
     merge_assignments,
@@ -17,22 +20,51 @@ from dialbook.jobs.masters import (
 from dialbook.sources.stored import Batch, StoredTable
 from dialbook.sources.tables import Tables
 from dialbook.sql import statement
+from tests.messy import FILLER_TIMES
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
     settings,
+    source,
     stop_at_commit,
 )
 
 
 def test_lead_master_in_any_order(spark, messy_folder, tmp_path):
-    master, tables = StoredTable(spark, tmp_path), Tables(spark, messy_folder)
+    master, tables = lead_master(spark, tmp_path), Tables(spark, messy_folder)
     for period in ("202607", "202604", "202606", "202607", "202605"):
         merge_assignments(master, tables.leads(period), DEFAULT_CAMPAIGN)
     assert_matches_sql(master_leads(master), statement("lead_master_upsert"), messy_folder)
 
 
+def test_the_master_stores_only_what_a_run_changes(spark, frames, tmp_path):
+    jobs.lead_master_upsert(spark, frames, str(tmp_path))
+    version = lead_master(spark, tmp_path).version
+    jobs.lead_master_upsert(spark, {"leads": frames["leads"].repartition(3)}, str(tmp_path))
+    assert lead_master(spark, tmp_path).version == version
+
+    august = source(spark, "leads", [{"lead_id": -1, "phone": "3000000001", "period": "202608"}])
+    merged = jobs.lead_master_upsert(spark, {"leads": frames["leads"].union(august)}, str(tmp_path))
+    master = lead_master(spark, tmp_path)
+    assert (master.version, master.last_batch().count()) == (version + 1, 1)
+    assert [row.phone for row in merged.where("last_period = '202608'").collect()] == ["3000000001"]
+
+
+def test_a_smaller_later_delivery_and_filler_load_times_are_merged(spark, tmp_path):
+    def deliver(*versions):
+        rows = [dict(zip(("sale_id", "plan", "loaded_at"), version)) for version in versions]
+        sales = {"raw_sales": source(spark, "raw_sales", rows)}
+        return jobs.sales_corrections_merge(spark, sales, str(tmp_path))
+
+    early, late = datetime(2026, 7, 1), datetime(2026, 7, 20)
+    deliver((1, "a", early), (2, "a", early), (3, "a", early))
+    deliver((1, "corrected", late), (4, "new", late))
+    orders = deliver((2, "oldest", FILLER_TIMES[0]), (3, "newest", FILLER_TIMES[1]))
+    expected = [(1, "corrected", 2), (2, "a", 2), (3, "newest", 2), (4, "new", 1)]
+    assert_same_rows(orders.select("sale_id", "plan", "versions"), expected)
+
+
 def test_an_older_order_version_never_overwrites_a_newer(spark, frames, messy_folder, tmp_path):
     orders = order_table(spark, tmp_path)
     for month in (8, 7, 6, 7):

@@ -1,14 +1,16 @@
 """Each stream ends with the batch answer, however its rows arrive and wherever it is stopped."""
 
 import random
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dialbook import streaming
+from dialbook.sources.stored import StoredTable
 from dialbook.sql import statement
-from tests.support import assert_matches_sql, settings, stop_at_commit
+from tests.support import arrow_table, assert_matches_sql, settings, stop_at_commit
 
 # Each job and the statement of its result.
 JOBS = [
@@ -79,6 +81,49 @@ def test_stream_that_starts_with_an_empty_file(spark, data_root, tmp_path, kind,
     assert_matches_sql(feed.catch_up(), statement(result), folder)
 
 
+@pytest.mark.parametrize(
+    "kind, result",
+    [JOBS[2], JOBS[4], JOBS[5]],
+    ids=["redial_bursts", "long_contact_phones", "credited_sales"],
+)
+def test_compacting_appended_changes_keeps_the_result(
+    spark, messy_folder, tmp_path, monkeypatch, kind, result
+):
+    monkeypatch.setattr("dialbook.sources.stored.MAX_FOLDERS_PER_PART", 1)
+    feed = Feed(spark, kind, messy_folder, tmp_path)
+    for start, end in ((0, 0.4), (0.4, 0.7), (0.7, 1)):
+        feed.land(start, end)
+    assert_matches_sql(feed.catch_up(), statement(result), messy_folder)
+
+
+@pytest.mark.parametrize("kind", [kind for kind, _ in JOBS[2:6]])
+def test_a_batch_of_one_row_costs_what_it_changes(spark, data_root, tmp_path, monkeypatch, kind):
+    folder = str(data_root / "sf0.01")
+    feed = Feed(spark, kind, folder, tmp_path)
+    feed.land(0, 1)
+    feed.catch_up()
+    stored = set(tmp_path.glob("output/**/*.parquet"))
+
+    phone = kind(spark, tmp_path, folder).cohort.agg({"phone": "max"}).first()[0]
+    row = {"call_id": -1, "sale_id": -1, "phone": phone, "period": "202607"}
+    row |= {"call_ts": datetime(2026, 7, 31, 23), "sale_date": date(2026, 7, 31)}
+    (name,), opened, scan = kind.streams, [], StoredTable._scan
+    row["campaign"] = "HOME" if name == "calls" else "OUT1"
+    pq.write_table(arrow_table(name, [row]), tmp_path / name / "one.parquet")
+
+    def recording(table, folders, *schema):
+        opened.extend(folder.rpartition("=")[2] for folder in folders if table.split_by)
+        return scan(table, folders, *schema)
+
+    monkeypatch.setattr(StoredTable, "_scan", recording)
+    monkeypatch.setattr(kind, "result", lambda job: None)
+    feed.catch_up()
+    written = set(tmp_path.glob("output/**/*.parquet")) - stored
+    per_lead = [file for file in written if "funnel" not in file.parts]
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in per_lead) <= 2
+    assert set(opened) <= {"202607", "2026-07-31"}
+
+
 def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
     feed = Feed(spark, streaming.LongEffectiveContacts, messy_folder, tmp_path)
     feed.land(0, 0.5)
