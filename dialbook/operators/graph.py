@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from dialbook.operators import graph_tasks
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
-from dialbook.operators.skew import shuffle_partitions
 from dialbook.sources.workspace import stage
 
 # The tasks' helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
-# The most edges of one component that a single task is asked to search.
-MAX_TASK_EDGES = 200_000
 # Bypassing a node links its neighbours with one another, so it must have few.
 _MAX_BYPASSED_DEGREE = 6
 
@@ -60,40 +57,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_origin(
-    edges: DataFrame, origins: DataFrame, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for all that an origin reaches; the least origin wins a tie.
 
-    Components that fit in a task are searched there in one step, whatever their depth. Larger ones
-    are searched by joins.
+    Routes grow by one edge per pass, and between passes nodes of few edges are bypassed. That
+    shortens every chain by a constant factor, so a long one takes few passes. Once the routes have
+    settled, the bypassed nodes get theirs from their neighbours, last ones first.
     """
-    starts = stage(origins.distinct().withColumns({"hops": F.lit(0), "origin": F.col("node")}))
-    edges = stage(edges.where(F.col("a") != F.col("b")))
-    placed = stage(lookup(edges, connected_components(edges), {"a": "node"}, "inner"))
-    large = stage(placed.groupBy("component").count().where(F.col("count") > max_task_edges))
-
-    groups = max(shuffle_partitions(edges.sparkSession), placed.count() // max_task_edges)
-    in_small = (
-        lookup(_both_ways(lookup(placed, large, "component", "anti")), starts, {"a": "node"})
-        .withColumn("component", F.pmod(F.xxhash64("component"), groups))
-        .groupBy("component")
-        .applyInPandas(graph_tasks.search_outwards, "node string, hops int, origin string")
-    )
-    if large.isEmpty():
-        return stack(starts, in_small)
-    in_large = _search_by_joins(lookup(placed, large, "component", "semi").select("a", "b"), starts)
-    return stack(starts, in_small, in_large.where(F.col("hops") > 0))
-
-
-def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Extend the routes by one edge per pass, and between passes bypass nodes of few edges.
-
-    Bypassing shortens every chain by a constant factor, so a long one takes few passes. Once the
-    routes have settled, the bypassed nodes get theirs from their neighbours, last ones first.
-    """
-    arcs = stage(_both_ways(edges).distinct().withColumn("length", F.lit(1)))
-    routes = stage(starts.join(arcs.select(F.col("a").alias("node")).distinct(), "node"))
+    links = edges.where(F.col("a") != F.col("b"))
+    arcs = stage(_both_ways(links).distinct().withColumn("length", F.lit(1)))
+    routes = stage(origins.distinct().withColumns({"hops": F.lit(0), "origin": F.col("node")}))
     bypassed = []
     for number in itertools.count():
         routes = _extended(routes, arcs)
@@ -143,5 +116,4 @@ def _bypass(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    others = [name for name in edges.columns if name not in ("a", "b")]
-    return edges.select(F.inline(F.array(F.struct("a", "b"), reverse)), *others)
+    return edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))

@@ -1,6 +1,5 @@
 """What one task does with its share of a graph. Imports nothing from this package."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -29,23 +28,3 @@ def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
         yield pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[root]]})
-
-
-def search_outwards(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the nodes ``a`` that have an origin, all at the same ``hops``."""
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"], edges["b"]):
-        neighbours[a].append(b)
-    starts = edges[edges["origin"].notna()]
-    frontier, hops = dict(zip(starts["a"], starts["origin"])), starts["hops"].max()
-    seen, found = set(frontier), []
-    while frontier:
-        reached = {}
-        for node, origin in frontier.items():
-            for other in neighbours[node]:
-                if other not in seen:
-                    reached[other] = min(origin, reached.get(other, origin))
-        frontier, hops = reached, hops + 1
-        seen.update(reached)
-        found += [(node, int(hops), origin) for node, origin in reached.items()]
-    return pd.DataFrame(found, columns=["node", "hops", "origin"])

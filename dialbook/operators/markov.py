@@ -1,75 +1,95 @@
-"""Expectations in a Markov chain that is given by observed counts and always comes to an end."""
+"""Expectations in a Markov chain that is given by observed counts and always comes to an end.
+
+Each state has an equation: its totals are its own rewards plus, for each step it can take, that
+step's chance times the totals of the ``next`` state. An equation is kept as rows, with the rewards
+in the row whose ``next`` is null, and the system is solved by substituting equations in a join.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialbook.errors import CheckFailed
+from dialbook.functions.numbers import holds, or_zero
 from dialbook.operators.joins import lookup
-from dialbook.operators.rows import stack
+from dialbook.operators.rows import having, stack
 from dialbook.sources.workspace import stage
 
-# A matrix of this many states takes 8 MB.
-MAX_MATRIX_STATES = 1_000
-_SETTLED = 1e-12
+# A walk that is still under way with no more than this chance has ended.
+_SETTLED = 1e-15
+_MAX_DOUBLINGS = 64
+# Taking states out is worth a pass as long as it removes this share of them.
+_WORTHWHILE_SHARE = 0.2
 
 
-def expected_totals(
-    states: DataFrame,
-    moves: DataFrame,
-    rewards: Sequence[str],
-    max_matrix_states: int = MAX_MATRIX_STATES,
-) -> DataFrame:
+def expected_totals(states: DataFrame, moves: DataFrame, rewards: Sequence[str]) -> DataFrame:
     """Replace each state's rewards by their expected sums from that state to the end.
 
     ``states`` has ``state``, ``visits`` and the rewards, which are not negative. ``moves`` has
     ``state``, ``next`` and ``moves``; the visits that make no move end the walk.
 
-    Long walks circle among the most visited states, so those are solved exactly, as one small
-    linear system. Any others are updated by joins, in turn with that system, until nothing moves.
+    Loosely connected states, such as mistyped codes, are substituted away first, so that they are
+    never paired with one another. The remaining equations are substituted into themselves, which
+    doubles the steps that they look ahead, until no walk is still under way.
     """
-    states, rewards = states.select("state", "visits", *rewards), list(rewards)
     steps = lookup(moves, states.select("state", "visits"), "state", "inner").select(
         "state", "next", (F.col("moves") / F.col("visits")).alias("chance")
     )
-    if states.count() <= max_matrix_states:
-        return _solve(states, steps, rewards)
-
-    common = stage(states.orderBy(F.desc("visits"), "state").limit(max_matrix_states))
-    rare, steps = stage(states.join(common, "state", "anti")), stage(steps)
-    inner = lookup(lookup(steps, common, "state", "semi"), common, {"next": "state"}, "semi")
-    estimate = rare
-    while True:
-        solved = _solve(_one_step_ahead(common, steps, estimate, rewards), inner, rewards)
-        better = stage(_one_step_ahead(rare, steps, stack(solved, estimate), rewards))
-        moved = sum((F.max(name) - F.min(name)) / (1 + F.max(name)) for name in rewards)
-        changes = stack(estimate, better).groupBy("state").agg(moved.alias("moved"))
-        if changes.where(F.col("moved") > _SETTLED).isEmpty():
-            return stack(solved, better)
-        estimate = better
-
-
-def _one_step_ahead(
-    states: DataFrame, steps: DataFrame, totals: DataFrame, rewards: list[str]
-) -> DataFrame:
-    """The states' own rewards, plus what they can expect from a step to one of ``totals``."""
-    own_steps = lookup(steps, states, "state", "semi")
-    later = lookup(own_steps, totals, {"next": "state"}, "inner", like=steps).select(
-        "state", *[(F.col("chance") * F.col(name)).alias(name) for name in rewards]
+    equations = _simplified(stack(steps, states.select("state", *rewards)))
+
+    set_aside = []
+    while (loose := _loose_states(equations, seed=len(set_aside))) is not None:
+        set_aside.append(stage(equations.join(loose, "state", "semi")))
+        equations = _substituted(equations.join(loose, "state", "anti"), set_aside[-1])
+
+    for _ in range(_MAX_DOUBLINGS):
+        if equations.where(F.col("chance") > _SETTLED).isEmpty():
+            break
+        equations = _substituted(equations, equations)
+    else:
+        raise CheckFailed("some walks of the chain never end")
+
+    solved = equations.where(F.col("next").isNull())
+    for earlier in reversed(set_aside):
+        solved = stack(solved, _substituted(earlier, solved))
+    return states.select("state", "visits").join(solved.select("state", *rewards), "state")
+
+
+def _loose_states(equations: DataFrame, seed: int) -> DataFrame | None:
+    """The states with fewer steps in and out than any neighbour, if there are enough of them."""
+    steps = having(equations, "next").select("state", "next")
+    links = stack(steps, steps.toDF("next", "state"))
+    rank = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "state"), "state")
+    ranks = links.groupBy("state").agg(rank.alias("rank"))
+    marked = stage(
+        lookup(links, ranks, {"next": "state"})
+        .groupBy("state")
+        .agg((rank < F.min("rank")).alias("is_loose"))
     )
-    sums = [F.sum(name).alias(name) for name in ("visits", *rewards)]
-    return stack(states, later).groupBy("state").agg(*sums)
+    share = marked.agg(F.avg(F.col("is_loose").cast("int"))).first()[0] or 0
+    return marked.where("is_loose") if share >= _WORTHWHILE_SHARE else None
+
 
+def _substituted(equations: DataFrame, known: DataFrame) -> DataFrame:
+    """The equations with each step to a state of ``known`` replaced by that state's equation."""
+    terms = known.select("state", F.struct(*known.columns[1:]).alias("term"))
+    term, amounts = F.col("term"), equations.columns[2:]
+    scaled = F.struct(term["next"].alias("next"), *((F.col("chance") * term[n]).alias(n) for n in amounts))
+    row = F.when(term.isNull(), F.struct("next", *amounts)).otherwise(scaled)
+    expanded = lookup(equations, terms, {"next": "state"}).select("state", row.alias("row"))
+    return _simplified(expanded.select("state", "row.*"))
 
-def _solve(states: DataFrame, steps: DataFrame, rewards: list[str]) -> DataFrame:
-    table, links = states.toArrow().to_pandas(), steps.toArrow().to_pandas()
-    position = pd.Index(table["state"]).get_indexer
-    system = np.eye(len(table))
-    np.subtract.at(system, (position(links["state"]), position(links["next"])), links["chance"])
-    table[rewards] = np.linalg.solve(system, table[rewards].to_numpy())
-    return states.sparkSession.createDataFrame(pa.Table.from_pandas(table), states.schema)
+
+def _simplified(terms: DataFrame) -> DataFrame:
+    """Add up like terms, and solve each equation for a state's steps to itself."""
+    amounts, loops = terms.columns[2:], holds(F.col("state") == F.col("next"))
+    staying = or_zero(F.sum(F.when(loops, F.col("chance"))).over(Window.partitionBy("state")))
+    return stage(
+        terms.groupBy("state", "next")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns({name: F.col(name) / (1 - staying) for name in amounts})
+        .where(~loops)
+    )

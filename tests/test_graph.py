@@ -50,9 +50,9 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, monkeypatch):
     assert len(passes) < 25
 
 
-@pytest.mark.parametrize("max_task_edges", [100_000, 300, 1])
-def test_nearest_origin_in_tasks_and_by_joins(spark, max_task_edges):
-    edges = chain("c", 400 if max_task_edges == 300 else 12) + tangle()
+@pytest.mark.parametrize("length", [12, 400])
+def test_nearest_origin(spark, length):
+    edges = chain("c", length) + tangle()
     edges += [("tie-b", "between"), ("between", "tie-a"), ("between", "beyond")]
     origins = ["c3", "r1", "r2", "r3", "r40", "s5", "s4", "s4", "tie-a", "tie-b", "alone"]
     nearest = {}
@@ -63,7 +63,6 @@ def test_nearest_origin_in_tasks_and_by_joins(spark, max_task_edges):
     found = graph.nearest_origin(
         spark.createDataFrame(edges, "a string, b string"),
         spark.createDataFrame([(origin,) for origin in origins], "node string"),
-        max_task_edges,
     )
     assert_same_rows(found, [(node, *route) for node, route in nearest.items()])
 

@@ -44,14 +44,35 @@ def test_no_calls_give_no_rows(spark, empty_folder):
     assert plans.outcome_sale_probability(spark, empty_folder).collect() == []
 
 
-@pytest.mark.parametrize("max_matrix_states", [10, 2, 1])
-def test_any_matrix_size_gives_the_closed_form(spark, max_matrix_states):
+def test_a_small_chain_gives_the_closed_form(spark):
     states = [("ring", 10, 0.0, 1.0), ("sale", 1, 1.0, 1.0), ("dead", 4, 0.0, 1.0)]
     moves = [("ring", "ring", 5), ("ring", "sale", 1), ("ring", "dead", 2), ("dead", "ring", 1)]
     found = expected_totals(
         spark.createDataFrame(states, "state string, visits long, sales double, calls double"),
         spark.createDataFrame(moves, "state string, next string, moves long"),
         ["sales", "calls"],
-        max_matrix_states,
     )
     assert_same_rows(found, [("ring", 10, 2 / 9, 26 / 9), states[1], ("dead", 4, 1 / 18, 31 / 18)])
+
+
+def test_a_long_chain_and_many_rare_states_around_a_slow_cycle(spark):
+    rare, line = [f"rare{n}" for n in range(1500)], [f"line{n}" for n in range(300)]
+    moves = [(a, b, 100_000) for a in "abcdef" for b in "abcdef"]
+    moves += [move for n in rare for move in (("a", n, 1), (n, "b", 1))]
+    moves += [(a, b, 1) for a, b in pairwise([*line, "c"])]
+    visits = Counter({"f": 40})
+    for state, _, count in moves:
+        visits[state] += count
+    place = {state: number for number, state in enumerate(visits)}
+    system = np.eye(len(visits))
+    for state, onward, count in moves:
+        system[place[state], place[onward]] -= count / visits[state]
+
+    states = [(*entry, 1.0) for entry in visits.items()]
+    found = expected_totals(
+        spark.createDataFrame(states, "state string, visits long, calls double"),
+        spark.createDataFrame(moves, "state string, next string, moves long"),
+        ["calls"],
+    )
+    calls = np.linalg.solve(system, np.ones(len(visits))).tolist()
+    assert_same_rows(found, list(zip(visits, visits.values(), calls)))
