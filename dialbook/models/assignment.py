@@ -2,96 +2,128 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from itertools import accumulate
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
-from dialbook.functions.numbers import or_zero, sum_or_zero
-from dialbook.models.leads import lead_conversion_scores
-from dialbook.operators.attribution import current_orders
-from dialbook.operators.calls import agent_calls, each_call_once
+from dialbook.functions.dates import local_time
+from dialbook.functions.numbers import or_zero
+from dialbook.models import transport
+from dialbook.operators.joins import lookup
+from dialbook.operators.rows import having, last_per_key, stack
 from dialbook.operators.sequences import Running, Sequences, number_rows
 from dialbook.plans.dialing.queues import open_leads
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import Source
 from dialbook.sources.workspace import stage
 
-# An agent's record is blended with this many orders' worth of average performance.
-_PRIOR_ORDERS = 20
+cloudpickle.register_pickle_by_value(transport)
+
 _TURNS_PER_BLOCK = 10_000
 
 
-def agent_strengths(
-    dialer_log: DataFrame, sales: DataFrame, campaign: Campaign, days: int
+def lead_agent_assignment(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    days: int = 4,
+    team_size: int = 5_000,
 ) -> DataFrame:
-    """The agents active in the month, with their ``capacity`` over some days and their ``skill``.
+    """Every open lead with the agent who should work it in the next ``days``, for most sales.
 
-    Capacity follows the agent's calls per working day that month. Skill is orders booked per call
-    handled, relative to the average and drawn towards 1 for agents with a short record.
+    ``expected_sales`` is the agent's record in the lead's segment. Leads wait, with a null agent,
+    only if every rostered agent is full.
+
+    Leads of one segment are interchangeable, so only their numbers are planned. The agents are
+    dealt at random into teams of at most ``team_size``. Each team gets its capacity's share of
+    every segment, and a task solves that team's transport problem exactly.
     """
-    calls = each_call_once(
-        agent_calls(dialer_log), "agent_id", "work_month", F.to_date("call_ts").alias("day")
-    )
-    daily = calls.groupBy("agent_id", "work_month", "day").count()
-    this_month = F.when(F.col("work_month") == campaign.period, F.col("count"))
-    work = daily.groupBy("agent_id").agg(
-        F.sum("count").alias("handled"), F.ceil(F.avg(this_month) * days).alias("capacity")
-    )
-    booked = current_orders(sales, "agent_id").groupBy("agent_id").agg(F.count("*").alias("booked"))
-    agents = stage(work.join(booked, "agent_id", "left"))
+    month = CampaignMonth(spark, source, campaign)
+    tables = month.tables
+    # A segment under a name that is never null, so that it can be joined on.
+    kind = F.to_json(F.array("segment"))
+    segments = last_per_key(having(tables.leads(), "phone"), ["phone"], "lead_id", ["segment"])
+    segments = stage(segments.withColumn("kind", kind))
+    records = stage(agent_records(tables.dialer_log(), tables.sales(), segments))
+    agents = _in_teams(rostered_capacity(tables.read("agent_shifts"), campaign, days), team_size)
+    leads = _dealt(stage(open_leads(month).select("phone").join(segments, "phone")), agents)
 
-    orders, handled = agents.agg(sum_or_zero("booked"), sum_or_zero("handled")).first()
-    expected = F.col("handled") * (orders / max(handled, 1))
-    skill = (or_zero("booked") + _PRIOR_ORDERS) / (expected + _PRIOR_ORDERS)
-    return agents.where(F.col("capacity") > 0).select("agent_id", "capacity", skill.alias("skill"))
+    rates = records.groupBy("kind").agg((F.sum("wins") / F.sum("trials")).alias("rate"))
+    demand = leads.groupBy("team", "kind").agg(F.count("*").alias("leads"))
+    demand = demand.join(rates, "kind", "left").withColumn("rate", or_zero("rate"))
+    staff = stage(agents.join(records, "agent_id", "left"))
+    teams = demand.groupBy("team").cogroup(staff.groupBy("team"))
+    seats = _turns(teams.applyInPandas(transport.plan_team, transport.SEAT_COLUMNS))
+    seated = _numbered(leads, ["team", "kind"]).join(seats, ["team", "kind", "turn"], "left")
+    return seated.select("phone", "segment", "agent_id", "expected_sales")
 
 
-def match_in_order(leads: DataFrame, agents: DataFrame) -> DataFrame:
-    """Give the leads of highest ``score`` to the agents of highest ``skill``, up to ``capacity``.
+def rostered_capacity(shifts: DataFrame, campaign: Campaign, days: int) -> DataFrame:
+    """How many leads each agent may be given for the shifts that start in the days after the month."""
+    start, end = (local_time(campaign.last_day + timedelta(n)) for n in (1, days + 1))
+    coming = shifts.where((F.col("starts_at") >= start) & (F.col("starts_at") < end))
+    return (
+        having(coming.where(F.col("lead_capacity") > 0), "agent_id")
+        .select("shift_id", "agent_id", "lead_capacity")
+        .distinct()
+        .groupBy("agent_id")
+        .agg(F.sum("lead_capacity").alias("capacity"))
+    )
 
-    When a pair is worth score times skill, no other assignment is worth more (the rearrangement
-    inequality). Both sides are numbered in order and joined on that turn, so no pair is ever
-    priced. Leads beyond the total capacity are returned without an agent.
-    """
-    queue = number_rows(leads.withColumn("rank", -F.col("score")), ["rank", "phone"], "turn")
-    ranked = agents.withColumn("rank", -F.col("skill"))
-    ranked = Sequences(ranked, [], ["rank", "agent_id"]).before(
-        ranked, taken=Running.total("capacity")
+
+def agent_records(dialer_log: DataFrame, sales: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per agent and ``kind`` of lead: the phones spoken to (``trials``), and those sold (``wins``)."""
+    pair = ("agent_id", "phone")
+    events = stack(
+        dialer_log.select(*pair, F.lit(True).alias("dialled")),
+        sales.select(*pair, F.lit(True).alias("won")),
     )
-    # Turns are listed block by block, so that a very large capacity spreads over many tasks.
-    last, block = F.col("taken") + F.col("capacity"), F.col("block")
-    blocks = F.sequence(F.col("taken") + 1, last, F.lit(_TURNS_PER_BLOCK))
-    turns = F.sequence(block, F.least(block + _TURNS_PER_BLOCK - 1, last))
-    seats = (
-        ranked.withColumn("block", F.explode(blocks))
-        .repartition("block")
-        .select(*agents.columns, F.explode(turns).alias("turn"))
+    trials = (
+        having(events, *pair)
+        .groupBy(*pair)
+        .agg(F.bool_or("dialled").alias("dialled"), F.bool_or("won").alias("won"))
+        .where("dialled")
+    )
+    return (
+        trials.join(segments, "phone")
+        .groupBy("agent_id", "kind")
+        .agg(F.count_if("won").alias("wins"), F.count("*").alias("trials"))
     )
-    return queue.join(seats, "turn", "left").drop("turn", "rank")
 
 
-def lead_agent_assignment(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    campaign: Campaign = DEFAULT_CAMPAIGN,
-    days: int = 10,
-) -> DataFrame:
-    """Every open lead with the agent who should work it in the next ``days``, for most sales.
+def _in_teams(agents: DataFrame, team_size: int) -> DataFrame:
+    agents = stage(agents.withColumn("lot", F.xxhash64("agent_id")))
+    teams = max(1, -(-agents.count() // team_size))
+    drawn = number_rows(agents, ["lot", "agent_id"], "place")
+    return stage(drawn.select("agent_id", "capacity", (F.col("place") % teams).alias("team")))
 
-    ``expected_sales`` is the lead's chance of buying times the agent's skill. The least promising
-    leads wait, with a null agent, if the agents' capacity does not cover them all.
-    """
-    month = CampaignMonth(spark, source, campaign)
-    scores = lead_conversion_scores(spark, month.tables, output, campaign)
-    leads = stage(open_leads(month).join(scores, "phone").select("phone", "queue", "score"))
-    agents = agent_strengths(month.tables.dialer_log(), month.tables.sales(), campaign, days)
-    return match_in_order(leads, agents).select(
-        "phone",
-        "queue",
-        F.col("score").alias("lead_score"),
-        "agent_id",
-        F.col("skill").alias("agent_skill"),
-        F.col("capacity").alias("agent_capacity"),
-        or_zero(F.col("score") * F.col("skill")).alias("expected_sales"),
+
+def _dealt(leads: DataFrame, agents: DataFrame) -> DataFrame:
+    """Add each lead's ``team``: the kinds are shuffled together evenly, and cut by capacity."""
+    sizes = leads.groupBy("kind").count()
+    spread = lookup(_numbered(leads, ["kind"]), sizes, "kind", like=leads)
+    spread = stage(spread.withColumn("depth", (F.col("turn") + 0.5) / F.col("count")))
+    per_team = agents.groupBy("team").sum("capacity").collect()
+    reach, total = list(accumulate(capacity for _, capacity in sorted(per_team))), leads.count()
+    cuts = F.lit([total * capacity // reach[-1] for capacity in reach]).cast("array<long>")
+    team = F.size(F.filter(cuts, lambda cut: cut < F.col("place"))).cast("long")
+    queue = number_rows(spread, ["depth", "phone"], "place")
+    return stage(queue.select(*leads.columns, team.alias("team")))
+
+
+def _numbered(leads: DataFrame, within: list[str]) -> DataFrame:
+    return Sequences(leads, within, ["phone"]).before(leads, turn=Running.count())
+
+
+def _turns(seats: DataFrame) -> DataFrame:
+    """A row for each turn of each seat, listed by blocks so that a huge one spreads over tasks."""
+    last, block = F.col("first") + F.col("size") - 1, F.col("block")
+    return (
+        seats.withColumn("block", F.explode(F.sequence("first", last, F.lit(_TURNS_PER_BLOCK))))
+        .repartition("agent_id", "block")
+        .withColumn("turn", F.explode(F.sequence(block, F.least(block + _TURNS_PER_BLOCK - 1, last))))
     )

@@ -11,6 +11,7 @@ from dialbook.functions.dates import local_time, seconds_between, time_in_month
 from dialbook.functions.numbers import holds, is_set
 from dialbook.functions.text import fold
 from dialbook.models.classifier import Classifier, magnitude, model_path, traits
+from dialbook.models.word_weights import WordWeights
 from dialbook.operators.calls import CALL_ORDER, each_call_once
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import having, last_per_key
@@ -18,9 +19,6 @@ from dialbook.operators.sequences import Running, Sequences
 from dialbook.sources.tables import Source, open_tables
 from dialbook.sources.workspace import stage
 
-# The model has one class for each of the commonest statuses, several times what a tree holds.
-_MAX_SUGGESTED_STATUSES = 256
-
 
 def contact_examples(calls: DataFrame, leads: DataFrame, campaign: Campaign) -> DataFrame:
     """Each call with what was known before it was dialled; ``label`` is whether it was answered.
@@ -100,16 +98,13 @@ def comment_status_classifier(
     examples = stage(examples)
     is_past = holds(F.col("call_ts") < local_time(campaign.first_day)) & F.col("label").isNotNull()
     past = examples.where(is_past)
-    common = past.groupBy("label").count().orderBy(F.desc("count"), "label")
-    statuses = [row.label for row in common.head(_MAX_SUGGESTED_STATUSES)]
-    if not statuses and not examples.isEmpty():
+    if past.isEmpty() and not examples.isEmpty():
         raise CheckFailed(f"no commented call before {campaign.first_day} to learn from")
 
-    path = model_path(spark, output, "comment_status")
-    classifier = Classifier.train(past, statuses or [""], path, slots=1 << 12, prior_weight=1)
-    return classifier.predict(examples.where(~is_past)).select(
+    model = WordWeights.train(past, model_path(spark, output, "comment_status"))
+    return model.predict(examples.where(~is_past)).select(
         "call_id",
         F.col("label").alias("status"),
         F.col("likeliest").alias("suggested_status"),
-        F.array_max("chances").alias("confidence"),
+        "confidence",
     )

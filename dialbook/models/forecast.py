@@ -14,8 +14,8 @@ from dialbook.operators.attribution import current_orders
 from dialbook.operators.rows import stack
 from dialbook.sources.tables import Source, open_tables
 
-# Weeks of history behind each factor. Volume moves fastest and the weekly rhythm slowest.
-_VOLUME_WEEKS, _MIX_WEEKS, _RHYTHM_WEEKS = 2, 4, 12
+# The weeks after which an order counts half. Volume moves fastest and the weekly rhythm slowest.
+_HALF_LIVES = {"volume": 1, "mix": 3, "rhythm": 12}
 
 
 def daily_sales_forecast(
@@ -24,33 +24,43 @@ def daily_sales_forecast(
     """Expected and actual orders per plan family on each of the month's last ``days``.
 
     A forecast is the recent weekly volume, times the weekday's usual share of a week, times the
-    family's recent share of the orders. Only orders dated before the forecast days enter it.
+    family's recent share of the orders. Every order dated before the forecast days enters each
+    factor, with a weight that falls from week to week.
     """
     last_known = campaign.last_day - timedelta(days)
-    first_used = last_known - timedelta(weeks=_RHYTHM_WEEKS)
     orders = current_orders(open_tables(spark, source).sales(), "sale_date", "plan")
-    orders = orders.where(F.col("sale_date").between(first_used, campaign.last_day))
+    orders = orders.where(F.col("sale_date") <= campaign.last_day)
     wanted = spark.range(days, numPartitions=1).select(
         F.date_sub(F.lit(campaign.last_day), F.col("id").cast("int")).alias("sale_date"),
         F.explode(F.lit(campaign.family_names)).alias("plan_family"),
     )
-    daily = (
+    is_known = F.col("sale_date") <= last_known
+    weeks_ago = F.when(is_known, F.floor(F.datediff(F.lit(last_known), "sale_date") / 7))
+    # All the known days of a family and weekday become one row, so the windows below see few.
+    cells = (
         stack(wanted, orders.withColumn("plan_family", plan_family(campaign)))
-        .groupBy("plan_family", "sale_date")
-        .agg(F.count("sale_id").alias("actual"))
+        .groupBy(
+            "plan_family",
+            F.weekday("sale_date").alias("weekday"),
+            F.when(~is_known, F.col("sale_date")).alias("day"),
+        )
+        .agg(
+            F.count("sale_id").alias("actual"),
+            F.max(weeks_ago + 1).alias("weeks"),
+            *[F.sum(0.5 ** (weeks_ago / life)).alias(name) for name, life in _HALF_LIVES.items()],
+        )
     )
 
-    # The windows below see one row per family and day of a few weeks.
-    def recent(weeks: int, *alike: Column) -> Column:
-        known = F.datediff(F.lit(last_known), "sale_date").between(0, 7 * weeks - 1)
-        return F.sum(F.when(known, F.col("actual"))).over(Window.partitionBy(*alike))
+    def total(factor: str, *alike: str) -> Column:
+        return F.sum(factor).over(Window.partitionBy(*alike))
 
-    def share(weeks: int, alike: Column) -> Column:
-        return F.try_divide(recent(weeks, alike), recent(weeks))
+    def share(factor: str, alike: str) -> Column:
+        return F.try_divide(total(factor, alike), total(factor))
 
-    volume = recent(_VOLUME_WEEKS) / _VOLUME_WEEKS
-    rhythm = share(_RHYTHM_WEEKS, F.weekday("sale_date"))
-    forecast = or_zero(volume * rhythm * share(_MIX_WEEKS, F.col("plan_family")))
-    return daily.select("plan_family", "sale_date", forecast.alias("forecast"), "actual").where(
-        F.col("sale_date") > last_known
-    )
+    decay = 0.5 ** (1 / _HALF_LIVES["volume"])
+    weighted_weeks = (1 - decay ** F.max("weeks").over(Window.partitionBy())) / (1 - decay)
+    volume = total("volume") / weighted_weeks
+    forecast = or_zero(volume * share("rhythm", "weekday") * share("mix", "plan_family"))
+    return cells.select(
+        "plan_family", F.col("day").alias("sale_date"), forecast.alias("forecast"), "actual"
+    ).where(F.col("sale_date").isNotNull())

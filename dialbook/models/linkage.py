@@ -31,8 +31,10 @@ from dialbook.sources.workspace import stage
 LEVELS = {
     "phone": ("same_phone", "contact_phone"),
     "national_id": ("same_id", "mistyped_id"),
-    "name": ("same_name", "same_opening", "same_ending"),
+    "name": ("same_name", "mistyped_name", "same_opening", "same_ending"),
 }
+# The levels that are one typing error away from equality: their field, and that equality.
+_MISTYPED = {"mistyped_id": ("national_id", "same_id"), "mistyped_name": ("name", "same_name")}
 DIFFERS, MISSING = "differs", "missing"
 # Where order forms cut a name off, if no exact match shows it.
 _USUAL_NAME_WIDTH = 16
@@ -90,6 +92,7 @@ def learn_garbling(orders: DataFrame) -> tuple[int, dict[tuple[str, str], float]
         "same_id": national_id == by_phone["national_id"],
         "mistyped_id": F.levenshtein(national_id, by_phone["national_id"], 1) == 1,
         "same_name": name == true_name,
+        "mistyped_name": F.levenshtein(name, true_name, 1) == 1,
         "same_opening": _opening(name, width) == _opening(true_name, width),
         "same_ending": _ending(name, width) == _ending(true_name, width),
     }
@@ -197,16 +200,17 @@ def _clues(
     customers: int,
 ) -> DataFrame:
     """Per order and field, the weighted tokens that some lead holds, and the option of none."""
-    near = one_edit_pairs(
-        orders.select("national_id").distinct(),
-        leads.select(F.col("national_id").alias("meant")).distinct(),
-    )
+
+    def mistyped(level: str, field: str, equality: str) -> DataFrame:
+        meant = leads.select(F.col(field).alias("meant")).distinct()
+        near = lookup(orders, one_edit_pairs(orders.select(field).distinct(), meant), field, "inner")
+        return near.select("sale_id", *LEVELS, _token_rows({level: _token(equality, near["meant"])}))
+
     offered = stack(
         orders.select("sale_id", *LEVELS, _token_rows(_tokens(width, F.col("phone")))),
-        lookup(orders, near, "national_id", "inner").select(
-            "sale_id", *LEVELS, _token_rows({"mistyped_id": _token("same_id", F.col("meant"))})
-        ),
+        *(mistyped(level, *meaning) for level, meaning in _MISTYPED.items()),
     )
+    offered = stage(having(offered, "token"))
     rate = _by_level({level: rate for (_, level), rate in rates.items()})
     weight = F.greatest(F.log(rate * customers / F.col("rivals")), F.lit(0.0))
 
@@ -218,7 +222,7 @@ def _clues(
             F.lit(None).cast("long").alias("token"),
             F.when(absent, 0.0).otherwise(F.log(F.lit(rates[field, DIFFERS]))).alias("weight"),
         )
-        # An order has a few tokens, and one more for each way of mistyping its ID.
+        # An order has a few tokens, and one more for each way of mistyping its ID or name.
         found = F.collect_list(F.when(F.col("level").isin(*LEVELS[field]), clue))
         return F.array_append(found, no_agreement).alias(f"{field}_options")
 

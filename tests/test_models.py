@@ -1,7 +1,6 @@
 """The models on a month they were not trained on, and on input that could mislead them."""
 
 import random
-from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import permutations
 
@@ -11,13 +10,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dialbook import DEFAULT_CAMPAIGN, models, plans
-from dialbook.models.assignment import match_in_order
 from dialbook.models.calls import comment_traits, contact_examples
 from dialbook.models.classifier import Classifier, traits
+from dialbook.models.transport import best_transport
+from dialbook.models.word_weights import WordWeights
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.tables import Tables
 from dialbook.sql import expand, statement
-from tests.support import AS_IF_LARGE, assert_same_rows, database, settings, source, sources
+from tests.support import assert_same_rows, database, source, sources
 
 FAMILY = "if(regexp_full_match(plan, '(5116|5143)(_F)?'), plan[:4], 'other')"
 # For each model, the columns that are facts rather than predictions, and what they must be.
@@ -35,7 +35,7 @@ FACTS = {
         SELECT DISTINCT call_id, status FROM dialer_log WHERE regexp_matches(comments, '[^ ]')
         AND (status IS NULL OR call_ts IS NULL OR call_ts >= '2026-07-01')""",
     "lead_segments": "-- uses: cohort_phones\nSELECT phone FROM cohort_phones",
-    "lead_agent_assignment": "-- uses: next_dial_list\nSELECT phone, queue FROM next_dial_list",
+    "lead_agent_assignment": "-- uses: next_dial_list\nSELECT phone FROM next_dial_list",
     "sale_lead_record_linkage": """-- uses: current_orders
         SELECT sale_id FROM current_orders
         ANTI JOIN (FROM leads WHERE regexp_full_match(phone, '[0-9]{10}') AND phone > '0000000000')
@@ -49,7 +49,7 @@ FACTS = {
             USING (plan_family, sale_date)
         GROUP BY ALL""",
 }
-PROBABILITIES = {"score", "probability", "confidence", "lead_score"}
+PROBABILITIES = {"score", "probability", "confidence"}
 NEVER_NULL = PROBABILITIES | {"suggested_status", "recommended_family", "forecast", "linked"}
 
 
@@ -106,10 +106,25 @@ def test_comments_predict_statuses_and_the_saved_model_scores_new_ones(spark, la
     # Made-up comments; the telling words come last, after a long run of noise.
     comments = [("la red no llega",), ("LA RED NO LLEGA",), ("qqq " * 5000 + "la red no llega",)]
     rows = spark.createDataFrame(comments, "comments string").withColumn("traits", comment_traits())
-    suggested = Classifier.load(spark, tmp_path / "comment_status").predict(rows).collect()
+    suggested = WordWeights.load(spark, tmp_path / "comment_status").predict(rows).collect()
     assert {row.likeliest for row in suggested} == {"N13"}
 
 
+def test_the_rarest_of_many_statuses_is_suggested(spark):
+    """Made-up comments, in which each status has a word of its own."""
+
+    def dial(call_id, status, month):
+        word = "".join(chr(ord("a") + int(digit)) for digit in str(status))
+        said = {"comments": f"cliente dice {word}", "call_ts": datetime(2026, month, 1)}
+        return said | {"call_id": call_id, "status": str(status)}
+
+    past = [dial(n, 1 + n % 299, 6) for n in range(3000)] + [dial(-1, 0, 6)]
+    unknown = dial(-2, 1, 7) | {"comments": "zzz", "status": None}
+    dials = past + [dial(5000 + status, status, 7) for status in range(300)] + [unknown]
+    rows = models.comment_status_classifier(spark, sources(spark, dialer_log=dials)).collect()
+    assert len(rows) == 301 and all(row.suggested_status == (row.status or "1") for row in rows)
+
+
 def test_segments_are_tight(spark, large):
     described = database(large).sql(statement("recent_assignments")).df()
     leads = checked(spark, "lead_segments", large).merge(described)
@@ -130,6 +145,24 @@ def test_forecast_error(spark, large):
     assert (days.forecast - days.actual).abs().sum() < 0.3 * days.actual.sum()
 
 
+def test_forecast_of_a_large_week_is_within_a_fifth_and_learns_from_april(spark):
+    rng, orders = np.random.default_rng(1), []
+    for day in (date(2026, 4, 1) + timedelta(n) for n in range(122)):
+        level = (1.2, 1.1, 1, 1, 0.9, 0.6, 0.1)[day.weekday()] * (500 + 60 * day.month)
+        size = rng.poisson(level * rng.uniform(0.9, 1.1))
+        for plan in rng.choice(["5116", "5143", "999"], size, p=[0.5, 0.3, 0.2]).tolist():
+            order = {"sale_id": len(orders), "sale_date": day, "plan": plan}
+            orders.append(order | {"loaded_at": datetime(2026, 8, 1)})
+    sales = source(spark, "raw_sales", orders)
+    days, without_april = (
+        models.daily_sales_forecast(spark, {"raw_sales": rows}).toPandas()
+        for rows in (sales, sales.where("month(sale_date) > 4"))
+    )
+    assert days.actual.sum() >= 5000
+    assert (days.forecast - days.actual).abs().sum() <= 0.2 * days.actual.sum()
+    assert days.forecast.max() != pytest.approx(without_april.forecast.max())
+
+
 @pytest.mark.parametrize(
     "name, predicted, hidden_from",
     [
@@ -171,29 +204,56 @@ def test_a_model_trains_on_one_class_in_a_session_that_has_observed_metrics(spar
     assert 0.5 < classifier.predict(rows).select(classifier.chance_of(True)).first()[0] < 1
 
 
-@pytest.mark.parametrize("capacities", [(2, 1, 1), (3, 3, 1)])
-def test_matching_in_order_is_as_good_as_the_best_of_all_assignments(spark, capacities):
-    scores, skills = [0.3, 0.1, 0.9, 0.3, 0.05, 0.6], [0.8, 1.4, 1.0]
-    leads = spark.createDataFrame(list(zip("abcdef", scores)), "phone string, score double")
-    agents = list(zip(range(3), capacities, skills))
-    with settings(spark, AS_IF_LARGE):
-        staff = spark.createDataFrame(agents, "agent_id long, capacity long, skill double")
-        rows = match_in_order(leads, staff).collect()
+@pytest.mark.parametrize("seed", range(12))
+def test_the_transport_plan_is_the_best_of_all_assignments(seed):
+    rng = np.random.default_rng(seed)
+    values, capacity, supply = rng.integers(0, 9, (4, 3)), *map(rng.integers, [0, 1], [3, 3], [4, 3])
+    flow = best_transport(values / 10, capacity, supply)
+    assert (flow >= 0).all() and flow.sum() == min(capacity.sum(), supply.sum())
+    assert (flow.sum(axis=1) <= capacity).all() and (flow.sum(axis=0) <= supply).all()
+
+    pairs = values.repeat(capacity, axis=0).repeat(supply, axis=1)
+    pairs = pairs if len(pairs) < pairs.shape[1] else pairs.T
+    choices = np.array(list(permutations(range(pairs.shape[1]), len(pairs))), int)
+    assert (flow * values).sum() == pairs[np.arange(len(pairs)), choices].sum(axis=1).max()
+
+
+SEAT_VALUES = """
+WITH segments AS (
+    SELECT phone, coalesce(arg_max_null(segment, lead_id), 'none') AS segment FROM leads GROUP BY phone
+), trials AS (
+    SELECT *, EXISTS (FROM raw_sales s WHERE s.phone = d.phone AND s.agent_id = d.agent_id)::INT AS won
+    FROM (SELECT DISTINCT agent_id, phone FROM dialer_log WHERE agent_id IS NOT NULL) d
+    JOIN segments USING (phone)
+), agents AS (
+    SELECT agent_id, sum(lead_capacity)::BIGINT AS capacity FROM (SELECT DISTINCT * FROM agent_shifts)
+    WHERE agent_id IS NOT NULL AND lead_capacity > 0
+      AND starts_at::DATE - DATE '2026-07-31' BETWEEN 1 AND $days
+    GROUP BY agent_id
+), rates AS (
+    SELECT segment, coalesce(avg(won), 0) AS rate
+    FROM (SELECT DISTINCT segment FROM segments) LEFT JOIN trials USING (segment) GROUP BY segment
+)
+SELECT agent_id, capacity, segment, (coalesce(sum(won), 0) + 20 * rate) / (count(won) + 20) AS value
+FROM agents CROSS JOIN rates LEFT JOIN trials USING (agent_id, segment)
+GROUP BY agent_id, capacity, segment, rate
+"""
 
-    seats = [skill for _, capacity, skill in agents for _ in range(capacity)]
-    seats += [0] * (len(scores) - len(seats))
-    best = max(np.dot(scores, chosen) for chosen in permutations(seats, len(scores)))
-    assert sorted(row.phone for row in rows) == list("abcdef")
-    assert sum(row.score * (row.skill or 0) for row in rows) == pytest.approx(best)
-    assert all(Counter(row.agent_id for row in rows)[n] <= capacities[n] for n in range(3))
 
+@pytest.mark.parametrize("days, team_size, share", [(4, 5000, 1), (1, 5000, 1), (4, 20, 0.97)])
+def test_assignment_respects_capacity_and_reaches_the_optimum(spark, large, days, team_size, share):
+    leads = checked(spark, "lead_agent_assignment", large, days=days, team_size=team_size)
+    leads = leads.fillna({"segment": "none"})
+    seats = database(large).execute(SEAT_VALUES, {"days": days}).df()
+    capacity, supply = seats.groupby("agent_id").capacity.max(), leads.segment.value_counts()
+    given = leads.dropna(subset="agent_id").merge(seats, how="left")
+    assert len(given) == min(capacity.sum(), len(leads))
+    assert given.expected_sales.to_numpy() == pytest.approx(given.value.to_numpy())
+    assert (given.groupby("agent_id").phone.transform("size") <= given.capacity).all()
 
-def test_assignment_respects_capacity_and_leaves_only_the_weakest_leads(spark, data_root):
-    leads = checked(spark, "lead_agent_assignment", str(data_root / "sf0.01"), days=3)
-    given, waiting = leads[leads.agent_id.notna()], leads[leads.agent_id.isna()]
-    load = given.groupby("agent_id").agent_capacity.agg(["size", "max"])
-    assert (load["size"] == load["max"]).all()
-    assert waiting.lead_score.max() <= given.lead_score.min()
+    values = seats.pivot(index="agent_id", columns="segment", values="value")[supply.index].to_numpy()
+    best = (values * best_transport(values, capacity.to_numpy(), supply.to_numpy())).sum()
+    assert given.value.sum() >= share * best - 1e-6
 
 
 def test_agents_who_game_the_figures_stand_out(spark):
@@ -242,6 +302,8 @@ def test_garbled_orders_are_linked_to_their_leads_and_strangers_are_not(spark):
             "national_id": ["00" + number, number + " ", number[:4] + number[5:], number + "1"],
             "customer_name": [name.upper(), name[:14], name[:-1] + "z", "x" + name[1:]],
         }
+        at = rng.randrange(len(name))
+        errors["customer_name"] += [name[:at] + typo + name[at + 1 :] for typo in ("", "q", "w")]
         return lead | {field: rng.choice(errors[field]) for field in fields}
 
     leads = [person() | {"lead_id": n} for n in range(3000)]
@@ -253,3 +315,4 @@ def test_garbled_orders_are_linked_to_their_leads_and_strangers_are_not(spark):
     links = {row.sale_id: row.lead_id for row in rows.collect() if row.linked}
     right = sum(sale == lead for sale, lead in links.items())
     assert rows.count() == 600 and right >= 0.95 * len(hidden) and right >= 0.99 * len(links)
+    assert rows.where("linked AND evidence LIKE '%mistyped_name'").count() > 0.5 * len(hidden)
