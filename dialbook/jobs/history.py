@@ -21,7 +21,7 @@ from dialbook.plans.campaign.leads import lead_facts
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.stored import StoredTable
 from dialbook.sources.tables import Source, open_tables
-from dialbook.sources.workspace import new_folder
+from dialbook.sources.workspace import new_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,10 @@ def kpi_backfill_all_cohorts(
 def best_call_versions(calls: DataFrame) -> DataFrame:
     """The calls that were a phone's best at some time as loads arrived, and for how long."""
     calls = having(calls, "phone")
-    loads = Sequences(calls, ["phone"], ["loaded_at"])
-    per_load = calls.groupBy("phone", "loaded_at").agg(F.min(best_first(calls)).alias("call"))
-    records = (
+    best = F.min(best_first(calls)).alias("call")
+    per_load = stage(calls.groupBy("phone", "loaded_at").agg(best))
+    loads = Sequences(per_load, ["phone"], ["loaded_at"])
+    records = stage(
         loads.before(per_load, standing=Running.least("call"))
         .where(~holds(F.col("standing") <= F.col("call")))
         .select("phone", "loaded_at", "call.call_id", "call.status")

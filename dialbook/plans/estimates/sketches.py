@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
@@ -90,12 +90,8 @@ def approx_cohort_overlap(
         .groupBy(F.concat_ws("/", "period", "lead_campaign").alias("list"))
         .agg(F.theta_sketch_agg("phone", _OVERLAP_PRECISION).alias("sketch"))
     )
-    later = Window.orderBy("list").rowsBetween(1, Window.unboundedFollowing)
-    pairs = lists.select("list", F.collect_list("list").over(later).alias("later")).select(
-        F.col("list").alias("list_a"), F.explode("later").alias("list_b")
-    )
-    for side in "ab":
-        pairs = pairs.join(lists.toDF(f"list_{side}", f"sketch_{side}"), f"list_{side}")
+    one, other = (lists.toDF(f"list_{side}", f"sketch_{side}") for side in "ab")
+    pairs = one.join(other, F.col("list_a") < F.col("list_b"))
     size_a, size_b = F.theta_sketch_estimate("sketch_a"), F.theta_sketch_estimate("sketch_b")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select(

@@ -14,6 +14,7 @@ from dialbook.operators.joins import lookup
 from dialbook.operators.typos import one_edit_pairs
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import Source
+from dialbook.sources.workspace import stage
 
 
 def rejected_phone_repair(
@@ -50,11 +51,12 @@ def unmatched_sales_near_ids(
     lead_ids = owners.select("lead_national_id").distinct()
 
     orders = unlisted_sales(month.sales.where(usable), month.cohort)
-    orders = orders.select("sale_id", F.col("national_id").alias("sale_national_id")).distinct()
+    orders = stage(orders.selectExpr("sale_id", "national_id AS sale_national_id").distinct())
     sale_ids = orders.select("sale_national_id").distinct()
     unmatched_ids = sale_ids.subtract(lead_ids)
 
     near = lookup(orders, one_edit_pairs(unmatched_ids, lead_ids), "sale_national_id", "inner")
-    return lookup(owners, near, "lead_national_id", "inner").select(
+    assigned = month.rows.withColumnRenamed("national_id", "lead_national_id")
+    return lookup(owners, near, "lead_national_id", "inner", like=assigned).select(
         "sale_id", "sale_national_id", "phone", "lead_national_id"
     )

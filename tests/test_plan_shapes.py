@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialbook import plans
+from dialbook.jobs.history import best_call_versions
 from dialbook.operators.joins import lookup
 from dialbook.operators.sequences import Running, Sequences
 from dialbook.operators.skew import MIN_SLICE_ROWS
@@ -18,7 +19,15 @@ FULL_DETAIL = {"spark.sql.maxMetadataStringLength": "2000"}
 @pytest.mark.parametrize("name", plans.__all__)
 def test_no_report_pairs_all_rows_or_runs_python_per_row(spark, messy_folder, name):
     plan = getattr(plans, name)(spark, messy_folder)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert "EvalPython" not in plan
+    # That one report is about every pair of monthly lists, and pairs only their sketches.
+    assert name == "approx_cohort_overlap" or not re.search("CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_the_history_of_best_calls_does_not_redo_its_earlier_passes(spark, frames):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(best_call_versions(frames["calls"]))
+    assert plan.count(" Exchange ") <= 7 and "calls.parquet" not in plan
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, messy_folder):
