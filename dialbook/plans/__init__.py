@@ -6,6 +6,7 @@ one campaign month take a :class:`~dialbook.config.Campaign` as their third argu
 
 from dialbook.plans.agents.conduct import agent_anomaly_scores, call_audit_sample
 from dialbook.plans.agents.performance import agent_scorecard, agent_work_sessions
+from dialbook.plans.agents.roster import agent_roster_adherence
 from dialbook.plans.campaign.kpis import all_campaign_kpis, campaign_kpis, contact_funnel, plan_mix
 from dialbook.plans.campaign.leads import (
     best_calls,
@@ -61,6 +62,7 @@ from dialbook.plans.funnel.over_time import (
     lead_recycling_yield,
 )
 from dialbook.plans.identity.customers import customer_identity_clusters, sale_link_distance
+from dialbook.plans.quality.arrivals import source_arrival_delay
 from dialbook.plans.quality.audits import (
     disposition_tree_audit,
     key_violations,
@@ -78,9 +80,11 @@ from dialbook.plans.sales.orders import (
     sale_last_effective_call,
     service_bundle_mix,
 )
+from dialbook.plans.sales.uplift import dialling_sales_uplift
 
 __all__ = [
     "agent_anomaly_scores",
+    "agent_roster_adherence",
     "agent_scorecard",
     "agent_work_sessions",
     "all_campaign_kpis",
@@ -104,6 +108,7 @@ __all__ = [
     "credited_sales",
     "customer_identity_clusters",
     "days_to_sale_survival",
+    "dialling_sales_uplift",
     "disposition_path_rollup",
     "disposition_scorecard",
     "disposition_tree_audit",
@@ -132,6 +137,7 @@ __all__ = [
     "sales_origin_by_national_id",
     "scorecard_dashboard_reconciliation",
     "service_bundle_mix",
+    "source_arrival_delay",
     "source_column_profile",
     "top_refusals_by_city",
     "unmatched_sales_near_ids",
