@@ -95,6 +95,41 @@ REASON_RULES = (
     ReasonRule("cancelled_within_90_days", ("90 DIAS",)),
 )
 
+# The labels under which managers know the metrics, in metric order.
+METRIC_LABELS = {
+    "leads_delivered": "Base Entregada",
+    "leads_managed": "Base Gestionada",
+    "leads_contacted": "Base Contactada",
+    "effective_contacts": "Contactos Efectivos",
+    "non_effective_contacts": "Contactos No Efectivos",
+    "no_contacts": "No Contactos",
+    "households_5116": "Ventas Hogares @ 5116",
+    "services_5116": "Ventas Servicios @ 5116",
+    "households_5143": "Ventas Hogares @ 5143",
+    "services_5143": "Ventas Servicios @ 5143",
+    "households_other": "Ventas Hogares @ Otras Ptar",
+    "services_other": "Ventas Servicios @ Otras Ptar",
+    "sales": "Venta",
+    "no_sale": "No Venta",
+    "offer_unattractive": "No_Le_Parece_Atractiva_La_Oferta",
+    "offer_price": "Precio",
+    "offer_internet": "Internet",
+    "offer_tv": "Tv",
+    "bad_experience": "Mala Experiencia Con Procesos",
+    "offer_voice": "Voz",
+    "do_not_call": "Cliente Pide No Volver A Llamar",
+    "already_served": "Ya Tiene Servicio En Misma Direccion A Nombre De Otra Persona",
+    "locked_in_elsewhere": "Permanencia Activa Con Otro Operador",
+    "credit_ineligible": "No Apto Cartera",
+    "no_coverage": "Sin Cobertura",
+    "rejects_satellite": "No Acepta DTH",
+    "mintic_customer": "Cliente Mintic",
+    "corporate_customer": "Cliente Corporativo",
+    "better_promotions": "Mejores_Promociones",
+    "distrusts_phone_sales": "Cliente Desconfia De Tramites Telefonicos",
+    "cancelled_within_90_days": "Cliente Cancelo Antes De 90 Dias",
+}
+
 
 @dataclass(frozen=True)
 class Campaign:

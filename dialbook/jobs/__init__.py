@@ -14,6 +14,7 @@ from dialbook.jobs.history import (
 )
 from dialbook.jobs.intake import call_validation_quarantine, lead_delivery_load
 from dialbook.jobs.masters import lead_master_upsert, sales_corrections_merge
+from dialbook.jobs.month_end import month_end_report_pack
 from dialbook.jobs.reach import approx_phone_reach
 from dialbook.jobs.snapshot import source_snapshot_load
 
@@ -28,6 +29,7 @@ __all__ = [
     "kpi_backfill_all_cohorts",
     "lead_delivery_load",
     "lead_master_upsert",
+    "month_end_report_pack",
     "next_dial_list",
     "sales_corrections_merge",
     "source_snapshot_load",

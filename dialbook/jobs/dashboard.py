@@ -7,18 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.operators.checks import require_unique
-from dialbook.plans.campaign.document import dashboard_document, dashboard_entries
+from dialbook.plans.campaign.document import dashboard_entries
 from dialbook.plans.month import CampaignMonth
-from dialbook.sources.documents import json_text, leaves, write_json
-from dialbook.sources.files import Folder
+from dialbook.sources.documents import DOCUMENT_FILE, read_fields, read_leaves, write_document
+from dialbook.sources.files import Folder, Piece
 from dialbook.sources.ledger import RUN_COLUMN
 from dialbook.sources.releases import Publication, Release
 from dialbook.sources.tables import Source, open_tables
-from dialbook.sources.workspace import cached, new_folder, staged
+from dialbook.sources.workspace import cached, new_folder
 
 # The fixed name under which a web page finds the current document.
 SERVED_FILE = "dashboard.json"
@@ -67,8 +66,7 @@ def dashboard_refresh(
     """Refresh the dashboard and return the published document, one row per value in it."""
     output = output or new_folder(spark, "dashboard")
     release = refresh_dashboard(spark, source, output, campaign, refreshed_at)
-    schema = StructType.fromJson(release.details["schema"])
-    return leaves(spark.read.json(release.path, schema, mode="FAILFAST"))
+    return read_leaves(spark, release.path, release.details["layout"])
 
 
 def publish_day(
@@ -89,6 +87,7 @@ def publish_day(
         folder = publication.new_folder()
         details = _write_document(month, as_of, folder) | {"as_of": as_of.isoformat()}
         days[as_of] = publication.publish(folder, details, all(day < as_of for day in days))
+    publication.mark_current()
     _serve_current(spark, publication)
     return days[as_of]
 
@@ -100,31 +99,27 @@ def published_days(spark: SparkSession, publication: Publication) -> DataFrame:
         raise FileNotFoundError(f"no day has been published in {publication.path}")
     times = {release.run: release.details["as_of"] for release in releases}
     as_of = F.from_json(F.lit(json.dumps(times)), "map<string,timestamp_ntz>")[F.col(RUN_COLUMN)]
-    documents = (
-        spark.read.schema(", ".join(f"{field} bigint" for field in _HEADLINES.values()))
-        .option("basePath", publication.path)
-        .json([release.path for release in releases], mode="FAILFAST")
-    )
+    lines = spark.read.option("basePath", publication.path).text([one.path for one in releases])
+    documents = read_fields(lines, ", ".join(f"{field} bigint" for field in _HEADLINES.values()))
     return documents.select(
         as_of.alias("as_of"),
         (F.col(RUN_COLUMN) == publication.current().run).alias("is_current"),
-        *[F.col(field).alias(name) for name, field in _HEADLINES.items()],
+        *[F.col("fields")[field].alias(name) for name, field in _HEADLINES.items()],
     )
 
 
 def _write_document(month: CampaignMonth, refreshed_at: datetime, folder: str) -> dict:
     """Check the staged tables and write the document. The calls are read and ranked only once."""
-    with cached(month.best_calls, month.facts), staged(dashboard_entries(month)) as entries:
-        per_phone = {"cohort": month.facts, "best calls": month.best_calls}
-        require_unique("phone", per_phone | {"credited sales": month.facts.where("sold")})
-        document = dashboard_document(entries, month.campaign, refreshed_at)
-        write_json(document, folder)
-    return {"refreshed_at": refreshed_at.isoformat(), "schema": document.schema.jsonValue()}
+    with cached(month.best_calls, month.facts):
+        # The facts are the cohort joined to its credited sales, so a repeat in either shows there.
+        require_unique("phone", {"cohort and sales": month.facts, "best calls": month.best_calls})
+        layout = write_document(dashboard_entries(month, refreshed_at), folder)
+    return {"refreshed_at": refreshed_at.isoformat(), "layout": layout}
 
 
 def _serve_current(spark: SparkSession, publication: Publication) -> None:
-    text = json_text(spark, publication.current().path)
-    Folder(spark, publication.path).update_text(SERVED_FILE, text)
+    document = Piece(Folder(spark, publication.current().path), DOCUMENT_FILE)
+    Folder(spark, publication.path).update(SERVED_FILE, document)
 
 
 def _daily_releases(publication: Publication) -> list[Release]:

@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.errors import CheckFailed
@@ -27,20 +26,24 @@ def exports(spark: SparkSession, output: str, period: str) -> Publication:
     return Publication(spark, f"{output}/worked_leads/{period}")
 
 
+def in_export_order(rows: DataFrame) -> DataFrame:
+    """Worked leads sorted by phone."""
+    # Breaking ties by task lets a filler phone, or copies of one lead, fill several files.
+    order = [name for name in ("phone", "lead_id") if name in rows.columns]
+    return rows.withColumn("_task", F.spark_partition_id()).sort(*order, "_task").drop("_task")
+
+
 def publish_export(rows: DataFrame, publication: Publication) -> Release:
     """Write worked leads as CSV sorted by phone and, if the files are whole, make them current.
 
     The release records the verified ``totals``. Files follow one another in name order.
     """
-    # Breaking ties by task lets a filler phone, or copies of one lead, fill several files.
-    order = [name for name in ("phone", "lead_id") if name in rows.columns]
-    in_order = rows.withColumn("_task", F.spark_partition_id()).sort(*order, "_task").drop("_task")
     written, folder = Observation(), publication.new_folder()
     # Observing before the sort would also count the rows that it samples.
-    write_csv(in_order.observe(written, *named(_control_totals(rows))), folder)
-    totals = verify_export(read_csv(rows.sparkSession, folder, rows.schema), written.get)
+    write_csv(in_export_order(rows).observe(written, *named(_control_totals(rows))), folder)
+    totals = verify_export(read_csv(rows.sparkSession, folder, rows.columns), written.get)
     log.info("exported %(exported_rows)d leads, %(confirmed_sales)d with a sale", totals)
-    return publication.publish(folder, {"totals": totals, "schema": rows.schema.jsonValue()})
+    return publication.publish(folder, {"totals": totals})
 
 
 def export_totals(records: DataFrame) -> DataFrame:
@@ -90,15 +93,15 @@ def export_control_totals(
 ) -> DataFrame:
     """Export the worked leads and return one row of totals, as read back from the files."""
     release = export_worked_leads(spark, source, output or new_folder(spark, "export"), campaign)
-    schema = StructType.fromJson(release.details["schema"])
-    return export_totals(read_csv(spark, release.path, schema))
+    totals = {name: F.lit(value).cast("long") for name, value in release.details["totals"].items()}
+    return spark.range(1, numPartitions=1).select(*named(totals))
 
 
 def _control_totals(rows: DataFrame) -> dict[str, Column]:
     totals = {
         "exported_rows": F.count("*"),
         "confirmed_sales": F.count_if(F.col("sale_confirmed") == SOLD),
-        "attempts": sum_or_zero("attempts"),
+        "attempts": sum_or_zero(F.col("attempts").cast("long")),
     }
     if "notes" in rows.columns:
         totals["rows_with_notes"] = F.count_if(F.col("notes") != "")

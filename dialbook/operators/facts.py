@@ -36,7 +36,8 @@ def worked_leads(
 ) -> DataFrame:
     """The lead rows whose contact phone was dialled, with all their columns and their status.
 
-    The narrow per-phone tables are joined first, so that the wide lead rows move only once.
+    The narrow per-phone tables are joined first, so that the wide lead rows move only once. A lead
+    column that is named like a status column gets ``lead_`` in front.
     """
     dialled = best_calls.withColumnRenamed("phone", "contact_phone")
     dialled = outcomes.describe(dialled.join(converted, "contact_phone", "left"), "disposition")
@@ -50,4 +51,15 @@ def worked_leads(
         or_zero("effective").alias("effective"),
         F.when(F.col("matched_by").isNull(), NOT_SOLD).otherwise(SOLD).alias("sale_confirmed"),
     )
-    return lookup(rows, status, "contact_phone", "inner")
+    taken = {name.lower() for name in status.columns} - {"contact_phone"}
+    return lookup(_renamed(rows, taken), status, "contact_phone", "inner")
+
+
+def _renamed(leads: DataFrame, taken: set[str]) -> DataFrame:
+    for name in leads.columns:
+        if name.lower() in taken:
+            free = name
+            while free.lower() in map(str.lower, leads.columns):
+                free = f"lead_{free}"
+            leads = leads.withColumnRenamed(name, free)
+    return leads

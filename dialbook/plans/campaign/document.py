@@ -1,4 +1,4 @@
-"""The dashboard document: the month's metrics, sales by plan and scorecard in one nested row."""
+"""The dashboard document: the month's metrics, sales by plan and scorecard."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.config import OTHER_FAMILY, Campaign
-from dialbook.errors import CheckFailed
 from dialbook.functions.columns import named
 from dialbook.operators.metrics import metric_columns, metric_ids
 from dialbook.operators.rows import stack
@@ -16,9 +15,6 @@ from dialbook.plans.campaign.origins import sold_leads_by_plan
 from dialbook.plans.campaign.scorecards import campaign_scorecard
 from dialbook.plans.month import CampaignMonth
 
-# A browser loads the document whole, so a longer list means broken input and stops the refresh.
-MAX_LISTED_ROWS = 100_000
-
 # The field names that the dashboard page reads.
 _FUNNEL_FIELDS = {
     "baseEntregada": "leads_delivered",
@@ -32,37 +28,23 @@ _FAMILY_FIELDS = {"ventasHogares": "households", "ventasServicios": "services"}
 _OTHER_FAMILY_SUFFIX = "OtrasPtar"
 
 
-def dashboard_entries(month: CampaignMonth) -> DataFrame:
-    """The three reports in one frame: a row holds the ``metrics``, a ``plan`` or an ``outcome``."""
-    metrics = metric_columns(month.facts, month.campaign)
+def dashboard_entries(month: CampaignMonth, refreshed_at: datetime) -> DataFrame:
+    """The three reports in one frame: a row holds the figures, or one entry of one of the lists."""
+    metrics = metric_columns(month.facts, month.campaign).select(F.struct("*").alias("metrics"))
+    stamp = {"fechaActualizacion": F.lit(_clock_text(refreshed_at))}
+    figures = F.struct(*named(stamp | _figures(F.col("metrics"), month.campaign)))
     by_plan, scorecard = sold_leads_by_plan(month.facts, month.campaign), campaign_scorecard(month)
     plan = _entry(by_plan.columns, -F.col("in_base"), "plan")
     outcome = _entry(scorecard.drop("unlabelled").columns, -F.col("leads"), "unlabelled")
     return stack(
-        metrics.select(F.struct("*").alias("metrics")),
-        by_plan.select(plan.alias("plan")),
-        scorecard.select(outcome.alias("outcome")),
-    )
-
-
-def dashboard_document(entries: DataFrame, campaign: Campaign, refreshed_at: datetime) -> DataFrame:
-    """Nest staged :func:`dashboard_entries` into one row, after checking that they are few."""
-    if (size := entries.count()) > MAX_LISTED_ROWS:
-        raise CheckFailed(f"the dashboard would list {size} plans and outcomes")
-    return entries.agg(
-        F.first("metrics", ignorenulls=True).alias("metrics"),
-        F.sort_array(F.collect_list("plan"))["row"].alias("origenVentas"),
-        F.sort_array(F.collect_list("outcome"))["row"].alias("detalleTipificacion"),
-    ).select(
-        F.lit(_clock_text(refreshed_at)).alias("fechaActualizacion"),
-        *named(_figures(F.col("metrics"), campaign)),
-        "origenVentas",
-        "detalleTipificacion",
+        metrics.select(figures.alias("figures")),
+        by_plan.select(plan.alias("origenVentas")),
+        scorecard.select(outcome.alias("detalleTipificacion")),
     )
 
 
-def _entry(columns: list[str], rank: Column, tie_break: str) -> Column:
-    return F.struct(rank.alias("rank"), tie_break, F.struct(*columns).alias("row"))
+def _entry(columns: list[str], *order: Column | str) -> Column:
+    return F.struct(F.struct(*order).alias("rank"), F.struct(*columns).alias("entry"))
 
 
 def _figures(metric: Column, campaign: Campaign) -> dict[str, Column]:

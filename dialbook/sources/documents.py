@@ -1,44 +1,101 @@
-"""Single JSON documents, as one-row DataFrames of nested columns."""
+"""Single JSON documents of some fields and some lists, where a list can be of any length.
+
+Spark sorts and serialises the lists' entries, one to a line, and their files are joined as a
+stream of bytes. No task and no Python process ever holds a whole list.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
+
+from dialbook.operators.sequences import number_rows
+from dialbook.sources.files import Folder, Piece
+from dialbook.sources.workspace import scratch_folder
+
+DOCUMENT_FILE = "document.json"
+
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+_STRICT = {"mode": "FAILFAST"}
+
+
+def write_document(entries: DataFrame, path: str) -> dict:
+    """Write a UTF-8 document into a new folder, and return the layout that reading it needs.
 
-from dialbook.sources.files import Folder
+    Each row fills one column. The first is a struct of the document's plain fields, in one row.
+    Every other column is a list of that name, whose entries are structs ``(rank, entry)``.
+    """
+    spark, (fields, *lists) = entries.sparkSession, entries.columns
+    kinds = entries.select(fields, *(F.col(name)["entry"].alias(name) for name in lists)).schema
+    lines = [F.concat(F.lit(","), F.to_json(F.col(name)["entry"], _KEEP_NULLS)) for name in lists]
+    unclosed = F.regexp_replace(F.to_json(fields, _KEEP_NULLS), "}$", "")
+    section = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in entries.columns))
+    sizes = Observation()
+    with scratch_folder(spark) as scratch:
+        (
+            entries.withColumn("section", section)
+            .sort("section", *(F.col(name)["rank"] for name in lists))
+            .observe(sizes, *(F.count(name).alias(name) for name in lists))
+            .select("section", F.coalesce(unclosed, *lines))
+            .write.partitionBy("section")
+            .text(scratch.path, compression="none")
+        )
 
+        def files(name: str, skip: int) -> list[Piece]:
+            folder = Folder(spark, f"{scratch.path}/section={name}")
+            parts = [part for part in folder.names() if part.startswith("part-")]
+            return [Piece(folder, part, skip if part == parts[0] else 0) for part in parts]
 
-def write_json(document: DataFrame, path: str) -> None:
-    """Write a one-row frame to a new folder as UTF-8 JSON, with numbers as numbers and nulls."""
-    document.write.json(path, ignoreNullFields=False, encoding="UTF-8")
+        content: list[str | Piece] = [*files(fields, skip=0)]
+        for name in lists:
+            # A list's first entry has a space in place of its comma.
+            content += [f",{json.dumps(name)}:[\n ", *files(name, skip=1), "]"]
+        Folder(spark, path).update(DOCUMENT_FILE, *content, "}\n")
+    return {"schema": kinds.jsonValue(), "sizes": sizes.get}
 
 
-def json_text(spark: SparkSession, path: str) -> str:
-    """The text of the document that :func:`write_json` put in a folder."""
-    folder = Folder(spark, path)
-    return "".join(folder.read_text(name) for name in folder.names() if name.endswith(".json"))
+def read_fields(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """From the text lines of any documents, the first of each, parsed into a struct ``fields``."""
+    return lines.where(F.col("value").startswith("{")).withColumn("fields", _fields(schema))
 
 
-def leaves(document: DataFrame) -> DataFrame:
+def read_leaves(spark: SparkSession, path: str, layout: Mapping) -> DataFrame:
     """One ``(path, text_value, number_value)`` row per leaf; list positions count from 1."""
-    return document.select(F.inline(_leaves(F.struct("*"), document.schema, [])))
+    lines = spark.read.text(f"{path}/{DOCUMENT_FILE}", lineSep="\n").select(
+        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block")
+    )
+    fields, *lists = StructType.fromJson(layout["schema"])
+    line, opening = F.col("line"), 2
+    parsed = {fields.name: F.when(line == 1, _fields(fields.dataType))}
+    leaves = F.when(line == 1, F.array(*_leaves(F.col(fields.name), fields.dataType, [])))
+    for one in lists:
+        position, size = line - opening, layout["sizes"][one.name]
+        entry = F.from_json(F.substr("value", F.lit(2)), one.dataType, _STRICT)
+        parsed[one.name] = F.when(position.between(1, size), entry)
+        own = _leaves(F.col(one.name), one.dataType, [F.lit(one.name), position])
+        leaves = leaves.when(position.between(1, size), F.array(*own))
+        opening += size + 1
+    numbered = number_rows(lines, ["file_block_start", "in_block"], "line")
+    return numbered.withColumns(parsed).select(F.inline(leaves))
+
+
+def _fields(schema: StructType | str) -> Column:
+    return F.from_json(F.concat("value", F.lit("}")), schema, _STRICT)
 
 
-def _leaves(value: Column, kind: DataType, path: list[Column]) -> Column:
+def _leaves(value: Column, kind: DataType, path: list[Column]) -> list[Column]:
     if isinstance(kind, StructType):
-        return F.concat(
-            *[_leaves(value[one.name], one.dataType, [*path, F.lit(one.name)]) for one in kind]
-        )
-    if isinstance(kind, ArrayType):
-        return F.flatten(
-            F.transform(value, lambda item, at: _leaves(item, kind.elementType, [*path, at + 1]))
-        )
+        inner = (_leaves(value[one.name], one.dataType, [*path, F.lit(one.name)]) for one in kind)
+        return [leaf for leaves in inner for leaf in leaves]
     text, number = (value, F.lit(None)) if isinstance(kind, StringType) else (F.lit(None), value)
-    return F.array(
+    return [
         F.struct(
             F.concat_ws("/", *path).alias("path"),
             text.cast("string").alias("text_value"),
             number.cast("double").alias("number_value"),
         )
-    )
+    ]

@@ -1,12 +1,26 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings and small text files on any file system that Spark can reach.
+
+A file appears whole because it is written under a hidden name and then renamed. That also keeps a
+second writer out on HDFS and on stores with atomic renames, such as ABFS. On local disks and on S3
+the name is only checked beforehand, so there a table must never have two writers at once.
+"""
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Piece(NamedTuple):
+    """The bytes of a file, after the first ``skip``."""
+
+    folder: Folder
+    name: str
+    skip: int = 0
+
+
 class Folder:
     """A folder addressed by a Hadoop path, such as ``/data``, ``hdfs://...`` or ``s3a://...``."""
 
@@ -41,30 +55,42 @@ class Folder:
         """Add a file that appears whole or not at all; raises ``FileExistsError`` if taken."""
         self.rename(self._write_hidden(text), name)
 
-    def update_text(self, name: str, text: str) -> None:
-        """Set a file's content by renaming, so that no reader sees it half written."""
+    def update(self, name: str, *content: str | Piece) -> None:
+        """Set a file to some texts and pieces of other files; no reader sees it half written."""
         hadoop = self._jvm.org.apache.hadoop.fs
         modes = self._jvm.java.lang.reflect.Array.newInstance(
             hadoop.Options.Rename.OVERWRITE.getDeclaringClass(), 1
         )
         modes[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._child(self._write_hidden(text)), self._child(name), modes)
+        context.rename(self._child(self._write_hidden(*content)), self._child(name), modes)
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""
         if self.has(new) or not self._fs.rename(self._child(old), self._child(new)):
             raise FileExistsError(f"cannot rename {old} to {new} in {self.path}")
 
-    def _write_hidden(self, text: str) -> str:
+    def _write_hidden(self, *content: str | Piece) -> str:
         name = f".{uuid.uuid4().hex}.tmp"
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode("utf-8"))
+            for piece in content:
+                if isinstance(piece, str):
+                    stream.write(piece.encode("utf-8"))
+                else:
+                    piece.folder._copy(piece.name, piece.skip, stream)
         finally:
             stream.close()
         return name
 
+    def _copy(self, name: str, skip: int, target) -> None:
+        stream = self._fs.open(self._child(name))
+        try:
+            stream.seek(skip)
+            stream.transferTo(target)
+        finally:
+            stream.close()
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 

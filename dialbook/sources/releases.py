@@ -49,10 +49,14 @@ class Publication:
         current = version if make_current or version == 1 else self.current().version
         name = folder.removeprefix(f"{self.path}/")
         self._ledger.append({"folder": name, "details": details, "current": current})
-        if current == version:
-            self._folder.update_text(CURRENT_FILE, f"{name}\n")
+        self.mark_current()
         return Release(version, folder, details)
 
+    def mark_current(self) -> None:
+        """Write the marker file from the ledger, which also mends it after a stop in between."""
+        name = self.current().path.removeprefix(f"{self.path}/")
+        self._folder.update(CURRENT_FILE, f"{name}\n")
+
     def current(self) -> Release | None:
         if not self._ledger.version:
             return None

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from dialbook.functions.columns import column
 from dialbook.sources.files import Folder
@@ -15,6 +18,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # The low 33 bits of monotonically_increasing_id() count the rows of a partition from 0.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_RENAMES_AT_ONCE = 64
 
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = True) -> None:
@@ -22,6 +26,7 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = True) -> None:
 
     Nulls are empty fields and outer spaces are kept. Records are put together as text, because
     Spark's CSV writer, once set to CRLF, also rewrites the line breaks inside quoted values.
+    The text writer's files cannot be given another extension, so they are renamed, many at once.
     """
     mark = F.lit(BYTE_ORDER_MARK if byte_order_mark else "")
     header = F.concat(mark, _record([F.lit(name) for name in rows.columns]))
@@ -31,19 +36,21 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = True) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
 
     folder = Folder(rows.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            if not folder.size(name):
-                header_only = rows.sparkSession.range(1).select(header).first()[0]
-                folder.update_text(name, header_only + LINE_END)
-            folder.rename(name, name.removesuffix(".txt") + ".csv")
+
+    def finish(name: str) -> None:
+        if not folder.size(name):
+            folder.update(name, rows.sparkSession.range(1).select(header).first()[0] + LINE_END)
+        folder.rename(name, name.removesuffix(".txt") + ".csv")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(finish, [name for name in folder.names() if name.endswith(".txt")]))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files written by :func:`write_csv`; a wrong header or a broken record is an error."""
-    return spark.read.options(pathGlobFilter="*.csv", timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read the files of :func:`write_csv` as text; a wrong header or a broken record is an error."""
+    return spark.read.option("pathGlobFilter", "*.csv").csv(
         path,
-        schema,
+        StructType([StructField(name, StringType()) for name in columns]),
         sep=SEPARATOR,
         lineSep=LINE_END,
         header=True,

@@ -49,9 +49,16 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, for one block: the folder made for the rows is removed afterwards."""
-    folder = _scratch(rows.sparkSession)
-    try:
+    with scratch_folder(rows.sparkSession) as folder:
         yield _written(rows, folder.path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[ScratchFolder]:
+    """A new folder in the shared working space that is removed after the block."""
+    folder = _scratch(spark)
+    try:
+        yield folder
     finally:
         folder.remove()
 

@@ -3,7 +3,7 @@
 import csv
 import io
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,11 +13,11 @@ from dialbook import DEFAULT_CAMPAIGN, jobs, plans
 from dialbook.errors import CheckFailed, SchemaError
 from dialbook.jobs.dashboard import dashboards, publish_day, published_days, refresh_dashboard
 from dialbook.jobs.export import export_worked_leads, exports, verify_export
+from dialbook.jobs.month_end import report_packs
 from dialbook.operators.checks import require_unique
-from dialbook.plans.campaign import document
 from dialbook.sources.spreadsheet import read_csv, write_csv
 from dialbook.sources.tables import Tables
-from tests.support import AS_IF_LARGE, failing, settings, stop_at_commit
+from tests.support import AS_IF_LARGE, failing, settings, sources, stop_at_commit
 
 PERIOD = DEFAULT_CAMPAIGN.period
 
@@ -48,10 +48,31 @@ def test_a_refresh_replaces_the_document_and_a_failed_one_does_not(spark, frames
     assert dashboards(spark, tmp_path, PERIOD).current().version == 2
 
 
-def test_a_document_too_large_for_a_page_is_refused(spark, frames, tmp_path, monkeypatch):
-    monkeypatch.setattr(document, "MAX_LISTED_ROWS", 3)
-    with pytest.raises(CheckFailed, match="plans and outcomes"):
-        jobs.dashboard_refresh(spark, frames, str(tmp_path))
+def test_a_document_with_very_many_plans_is_published_whole(spark, tmp_path):
+    phones = [str(3_000_000_000 + n) for n in range(100_001)]
+    leads = [{"phone": phone, "period": PERIOD, "campaign": "XSELL"} for phone in phones]
+    sales = [{"phone": phone, "plan": phone, "sale_date": date(2026, 7, 1)} for phone in phones]
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "2m", "spark.dialbook.minSliceRows": "5000"}
+    with settings(spark, AS_IF_LARGE | in_pieces):
+        leaves = jobs.dashboard_refresh(spark, sources(spark, leads=leads, raw_sales=sales), tmp_path)
+        listed = dict(leaves.where("path LIKE '%/plan'").select("path", "text_value").collect())
+    assert listed == {f"origenVentas/{n}/plan": phone for n, phone in enumerate(phones, start=1)}
+    document = served(tmp_path)
+    assert [entry["plan"] for entry in document["origenVentas"]] == phones
+    assert document["detalleTipificacion"] == []
+
+
+def test_a_restart_mends_the_marker_of_a_day_that_was_committed(spark, frames, tmp_path):
+    def run(day):
+        publication = dashboards(spark, tmp_path, PERIOD)
+        return publish_day(spark, frames, publication, DEFAULT_CAMPAIGN, datetime(2026, 7, day))
+
+    run(9)
+    with stop_at_commit(1, after=True), pytest.raises(InterruptedError):
+        run(10)
+    second = Path(run(10).path)
+    assert (second.parent / "CURRENT").read_text() == f"{second.name}\n"
+    assert served(tmp_path)["fechaActualizacion"].startswith("10/07")
 
 
 def test_staged_tables_must_have_one_row_per_phone(spark):
@@ -110,6 +131,16 @@ def test_export_files_are_what_a_standard_csv_writer_gives(spark, frames, tmp_pa
     assert phones == sorted(phones)
 
 
+def test_extra_lead_columns_of_any_name_and_type_pass_through(spark, frames, tmp_path):
+    extra = {"Attempts": F.lit("theirs"), "lead_attempts": F.lit(7), "tags": F.lit(["a", "b"])}
+    frames["leads"] = frames["leads"].withColumns(extra)
+    release = export_worked_leads(spark, frames, tmp_path, DEFAULT_CAMPAIGN)
+    with csv_files(release)[0].open(encoding="utf-8-sig", newline="") as lines:
+        record = next(csv.DictReader(lines, delimiter=";"))
+    passed = [record[name] for name in ("lead_lead_Attempts", "lead_attempts", "tags")]
+    assert passed == ["theirs", "7", "[a, b]"] and int(record["attempts"]) > 0
+
+
 def test_an_empty_export_is_one_header(spark, tmp_path):
     write_csv(spark.range(9).where("id < 0"), str(tmp_path / "out"))
     (file,) = (tmp_path / "out").glob("part-*")
@@ -132,6 +163,23 @@ def test_a_missing_file_fails_the_control_totals(spark, frames, tmp_path):
     with settings(spark, AS_IF_LARGE):
         rows = jobs.worked_lead_export(spark, frames, str(tmp_path))
     release = exports(spark, tmp_path, PERIOD).current()
-    one_file = read_csv(spark, str(csv_files(release)[0]), rows.schema)
+    one_file = read_csv(spark, str(csv_files(release)[0]), rows.columns)
     with pytest.raises(CheckFailed):
         verify_export(one_file, release.details["totals"])
+
+
+def test_a_pack_reads_one_state_and_is_withheld_if_it_disagrees(spark, frames, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    frames["raw_sales"], sales = frames["raw_sales"].where(counted()), frames["raw_sales"].count()
+    sheet = jobs.month_end_report_pack(spark, frames, tmp_path, labels={"sales": "Sold"}).collect()
+    assert reads.value == sales
+    assert [row.label for row in sheet[11:14]] == ["services_other", "Sold", "no_sale"]
+    first = report_packs(spark, tmp_path, PERIOD).current()
+    assert len({file.parent for file in Path(first.path).glob("*/*.csv")}) == 8
+
+    by_plan = plans.attributed_sales_by_plan
+    monkeypatch.setattr(plans, "attributed_sales_by_plan", lambda *a: by_plan(*a).limit(1))
+    with pytest.raises(CheckFailed, match="attributed_sales_by_plan"):
+        jobs.month_end_report_pack(spark, frames, tmp_path)
+    assert report_packs(spark, tmp_path, PERIOD).current() == first
