@@ -17,9 +17,10 @@ from dialbook.config import Campaign, period_range
 from dialbook.jobs.dashboard import dashboards, publish_day, refresh_dashboard
 from dialbook.jobs.export import export_worked_leads
 from dialbook.jobs.masters import best_call_table, merge_loaded_calls
-from dialbook.jobs.snapshot import extract_month, load_snapshot
+from dialbook.jobs.purge import purge_snapshot, superseded_folders
+from dialbook.jobs.snapshot import extract_month, extract_snapshot, load_snapshot
 from dialbook.session import session_builder
-from dialbook.sources.database import Database
+from dialbook.sources.database import ISOLATION_LEVELS, Database
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.spreadsheet import write_csv
 from dialbook.sources.stored import StoredTable
@@ -98,15 +99,27 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def extract(spark: SparkSession, args: Arguments) -> None:
-    """Copy one month of a database table into a snapshot."""
-    options = dict(args.connection)
-    database = Database(options.pop("url"), options)
+    """Copy a database table, or one month of it, into a snapshot."""
+    database = _database(args)
     column_map = (args.column_map or {}).get(args.name)
     extract_month(
         spark, database, args.table, args.name, args.period, args.output, column_map, args.readers
     )
 
 
+def extract_all(spark: SparkSession, args: Arguments) -> None:
+    """Replace a snapshot, in one step, by whole copies of several database tables."""
+    tables = dict(table.split("=", 1) for table in args.tables)
+    database = _database(args)
+    extract_snapshot(spark, database, tables, args.output, args.column_map, args.readers).show()
+
+
+def purge(spark: SparkSession, args: Arguments) -> None:
+    """Erase inactive customers' personal data in a snapshot, and list the folders to clear."""
+    purge_snapshot(spark, args.snapshot, args.before).show()
+    print(*superseded_folders(spark, args.snapshot), sep="\n")
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the files that land in <landing>/<source name>."""
     job = STREAMS[args.name](spark, args.output, args.input, _campaign(args))
@@ -155,7 +168,11 @@ def build_parser() -> argparse.ArgumentParser:
         "period": {"required": True, "help": "month as yyyyMM"},
         "campaign": {"help": "campaign codes and rules", **settings},
         "column-map": {"help": "per source, its column names and the standard ones", **settings},
+        "connection": {"required": True, "help": "url and JDBC options", **settings},
+        "isolation": {"choices": ISOLATION_LEVELS, "default": ISOLATION_LEVELS[0]},
+        "readers": {"type": int, "default": 8, "help": "parallel connections"},
     }
+    from_database = ("output", "column-map", "connection", "isolation", "readers")
     monthly = ("input", "output", "period", "campaign")
 
     def command(action: Callable, *options: str) -> argparse.ArgumentParser:
@@ -191,11 +208,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("tables", nargs="+", metavar="SOURCE=PATH")
     sub.add_argument("--period", help="replace only this month")
 
-    sub = command(extract, "output", "period", "column-map")
+    sub = command(extract, *from_database)
     sub.add_argument("name", choices=SCHEMAS, help="which source the table is")
     sub.add_argument("--table", required=True, help="its name in the database")
-    sub.add_argument("--connection", required=True, help="url and JDBC options", **settings)
-    sub.add_argument("--readers", type=int, default=8, help="parallel connections")
+    sub.add_argument("--period", help="copy only this month")
+
+    command(extract_all, *from_database).add_argument("tables", nargs="+", metavar="SOURCE=TABLE")
+
+    sub = command(purge)
+    sub.add_argument("snapshot", help="its folder; no other job may be writing to it")
+    sub.add_argument("--before", required=True, help="the first month to keep, as yyyyMM")
 
     sub = command(stream, *monthly)
     sub.add_argument("name", choices=STREAMS)
@@ -222,6 +244,11 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _database(args: Arguments) -> Database:
+    options = dict(args.connection)
+    return Database(options.pop("url"), options, args.isolation)
+
+
 def _campaign(args: Arguments) -> Campaign:
     return Campaign.from_dict({**(args.campaign or {}), "period": args.period})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from dialbook.functions.dates import day_in_month, local_time, time_in_month
 from dialbook.sources.files import Folder
 from dialbook.sources.ledger import LEDGER_FOLDER
+from dialbook.sources.releases import Publication
 from dialbook.sources.schemas import conform
 from dialbook.sources.stored import StoredTable
 
@@ -38,6 +40,12 @@ def in_period(name: str, period: str) -> Column:
             return F.col(code) == period
 
 
+def snapshot_folder(spark: SparkSession, location: str | os.PathLike) -> str:
+    """Where a snapshot's tables lie: in its current release, if it is replaced as a whole."""
+    release = Publication(spark, location).current()
+    return release.path if release else str(location).rstrip("/")
+
+
 class Tables:
     """The source tables under their standard, checked schemas.
 
@@ -93,10 +101,14 @@ class Tables:
     def campaign_codes(self) -> DataFrame:
         return self.read("campaign_codes")
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self._spark, snapshot_folder(self._spark, self._location))
+
     def _open(self, name: str) -> DataFrame | StoredTable:
         if isinstance(self._location, Mapping):
             return conform(self._location[name], name)
-        folder = Folder(self._spark, self._location)
+        folder = self._folder
         if folder.has(f"{name}/{LEDGER_FOLDER}"):
             return StoredTable(self._spark, f"{folder.path}/{name}")
         return conform(self._spark.read.parquet(f"{folder.path}/{name}.parquet"), name)

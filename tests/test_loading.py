@@ -1,7 +1,9 @@
 """Snapshots, database extracts and quarantines."""
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 from dialbook import jobs, plans
 from dialbook.errors import CheckFailed, SchemaError
 from dialbook.jobs.intake import require_each_call_once
-from dialbook.jobs.snapshot import extract_month, load_snapshot
+from dialbook.jobs.purge import purge_snapshot, superseded_folders
+from dialbook.jobs.snapshot import extract_month, extract_snapshot, load_snapshot
 from dialbook.sources import database as jdbc
 from dialbook.sources.database import Database, read_database
 from dialbook.sources.stored import StoredTable
-from dialbook.sources.tables import Tables
+from dialbook.sources.tables import MONTH_COLUMNS, REPORT_SOURCES, Tables
 from dialbook.sql import statement
 from tests.messy import BAD_LINES, GOOD_LINES
-from tests.support import assert_matches_sql, assert_same_rows, source
+from tests.support import assert_matches_sql, assert_same_rows, settings, source, stop_at_commit
 
 THEIR_NAMES = {"phone": "Número de Línea", "sale_date": "FECHA DEL PEDIDO"}
 COLUMN_MAP = {"numero de linea": "phone", "fecha del pedido": "sale_date"}
@@ -80,6 +83,7 @@ def test_other_sources_are_extracted_by_their_own_month(spark, frames, derby, tm
 def test_a_locked_table_is_tried_three_times(
     spark, derby, tmp_path, monkeypatch, unlocked_after, succeeds
 ):
+    derby = replace(derby, isolation="READ COMMITTED")
     sale = {"sale_id": 1, "sale_date": date(2026, 7, 2), "loaded_at": datetime(2026, 7, 3)}
     source(spark, "raw_sales", [sale]).write.jdbc(derby.url, "sales")
     rival = spark._jvm.java.sql.DriverManager.getConnection(derby.url)
@@ -102,6 +106,78 @@ def test_a_locked_table_is_tried_three_times(
     assert pauses == [3, 3]
 
 
+def test_a_read_does_not_wait_for_an_open_transaction(spark, derby, tmp_path, monkeypatch):
+    source(spark, "raw_sales", [{"sale_id": 1}, {"sale_id": 2}]).write.jdbc(derby.url, "sales")
+    writer = spark._jvm.java.sql.DriverManager.getConnection(derby.url)
+    writer.setAutoCommit(False)
+    writer.createStatement().execute('UPDATE sales SET "tv" = 1')
+    monkeypatch.setattr(jdbc, "sleep", pytest.fail)
+    assert extract_month(spark, derby, "sales", "raw_sales", None, tmp_path).count() == 2
+    writer.rollback()
+
+
+@pytest.mark.parametrize("key", ["sale_id", "sale_date"])
+def test_readers_share_evenly_despite_outlying_keys(spark, derby, key):
+    sales = [{"sale_id": n, "sale_date": date(2020 + n % 5, 1 + n % 12, 1)} for n in range(1200)]
+    sales += [{"sale_id": 2**63 - 1, "sale_date": date.max}, {"sale_id": -(10**15)}, {}]
+    rows = source(spark, "raw_sales", sales)
+    (rows if key == "sale_id" else rows.drop("sale_id")).write.jdbc(derby.url, "sales")
+    read = read_database(spark, derby, "sales", "raw_sales", readers=4)
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(sales) and len(sizes) == 4 and max(sizes) < 450
+
+
+def test_a_month_of_zoned_timestamps_is_that_of_the_session(spark, frames, derby, tmp_path):
+    dials = frames["dialer_log"].where("year(call_ts) = 2026")
+    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+        instants = {name: dials[name].cast("timestamp") for name in ("call_ts", "loaded_at")}
+        dials.withColumns(instants).write.jdbc(derby.url, "dials")
+        zoned = replace(derby, options={"preferTimestampNTZ": "false"})
+        rows = read_database(spark, zoned, "dials", "dialer_log", period="202607")
+        assert_same_rows(rows, Tables(spark, frames).dialer_log("202607"))
+
+
+def test_a_full_snapshot_is_whole_and_is_replaced_only_as_a_whole(
+    spark, frames, messy_folder, derby, tmp_path
+):
+    names = {name: name for name in REPORT_SOURCES}
+    for name in names:
+        frames[name].write.jdbc(derby.url, name)
+    frames["leads"].limit(1).write.jdbc(derby.url, "one_lead")
+    extract_snapshot(spark, derby, {"leads": "one_lead"}, tmp_path)
+    totals = extract_snapshot(spark, derby, names, tmp_path, readers=3)
+    with pytest.raises(Exception, match="(?i)nowhere"):
+        extract_snapshot(spark, derby, {"leads": "one_lead", "calls": "nowhere"}, tmp_path)
+
+    assert_matches_sql(totals, statement("snapshot_control_totals"), messy_folder)
+    for name in names:
+        assert_same_rows(Tables(spark, tmp_path).read(name), frames[name])
+    scorecard = plans.period_scorecard(spark, tmp_path)
+    assert_matches_sql(scorecard, statement("period_scorecard"), messy_folder)
+
+
+def test_a_stopped_purge_is_finished_and_a_repeat_changes_nothing(spark, data_root, tmp_path):
+    def files():
+        tables = Tables(spark, tmp_path)
+        names = (file for name in MONTH_COLUMNS for file in tables.read(name).inputFiles())
+        return {Path(name.removeprefix("file://")) for name in names}
+
+    folder = str(data_root / "sf0.001")
+    jobs.source_snapshot_load(spark, folder, tmp_path)
+    before = files()
+    with stop_at_commit(4), pytest.raises(InterruptedError):
+        purge_snapshot(spark, tmp_path, "202606")
+    assert_matches_sql(purge_snapshot(spark, tmp_path, "202606"), statement("purge_totals"), folder)
+    after = files()
+    assert_matches_sql(purge_snapshot(spark, tmp_path, "202606"), statement("purge_totals"), folder)
+    assert files() == after
+
+    listed = set(map(Path, superseded_folders(spark, tmp_path)))
+    assert {file.parent for file in before - after} <= listed
+    assert listed.isdisjoint(file.parent for file in after)
+    assert_matches_sql(plans.campaign_kpis(spark, tmp_path), statement("campaign_kpis"), folder)
+
+
 def test_other_database_errors_are_not_tried_again(spark, derby, tmp_path, monkeypatch):
     monkeypatch.setattr(jdbc, "sleep", pytest.fail)
     with pytest.raises(Exception, match="(?i)nowhere"):
