@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import having
+from dialbook.sources.workspace import stage
 
 # Texts are handed to NumPy in runs of about this many bytes. A longer text is a run of its own.
 CHUNK_BYTES = 2 << 20
+# The most 64-bit words in the bitmap that a sieve broadcasts.
+_SIEVE_WORDS = 1 << 22
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +58,21 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     return joined.select("row.*", F.col("found").alias(name))
 
 
+def sieve(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be ``listed``, and those whose key is certainly not.
+
+    Only the first need go through a join, which spares most texts the shuffle. The test is a
+    bitmap of bounded size; with billions of keys it fills up and merely lets more through.
+    """
+    word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(key), 58)))")
+    bitmap = stage(listed.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    probed = keyed.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).select("row.*"), probed.where(~is_set).select("row.*")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``key`` and so the same on every run."""
     return rows.orderBy(F.xxhash64(key), key).limit(size)

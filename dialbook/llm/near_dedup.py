@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.bagminhash import Bags
-from dialbook.llm.corpus import attach, document_key, per_text, unused_name
+from dialbook.llm.corpus import attach, document_key, per_text, sieve, unused_name
 from dialbook.llm.words import lists
 from dialbook.operators.graph import connected_components
 from dialbook.operators.joins import lookup
@@ -77,11 +77,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity)
     affected = stage(groups.where("NOT kept OR n_rows > 1").select("key", "kept"))
     name = unused_name(docs, "_verdict")
-    marked = attach(docs, document_key(), affected, name)
+    suspects, unaffected = sieve(docs, affected)
+    marked = attach(suspects, document_key(), affected, name)
     kept = marked.where(F.col(name).isNull())
     if not affected.where("kept").isEmpty():
         kept = kept.union(marked.where(F.col(name)["kept"]).dropDuplicates(["doc_id", "text"]))
-    return kept.drop(name)
+    return unaffected.union(kept.drop(name))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,10 +121,10 @@ def _units(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
     def spell_out(texts: pa.Array) -> tuple:
         return (lists(*Bags.of_shingles(texts, similarity.shingle_words).units()),)
 
-    texts = docs.select(document_key().alias("key"), "text")
-    found = lookup(texts, stage(wanted.select("key", "bag")), "key", "inner")
+    wanted = stage(wanted.select("key", "bag"))
+    texts = sieve(docs.select("doc_id", "text"), wanted)[0].select(document_key().alias("key"), "text")
     units = per_text(spell_out, "units array<long>")("text")["units"]
-    return found.dropDuplicates(["key"]).select("bag", units.alias("units"))
+    return texts.dropDuplicates(["key"]).join(wanted, "key").select("bag", units.alias("units"))
 
 
 def _verified(pairs: DataFrame, units: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,7 +186,7 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
         .where("groups > 1")
     )
     hopeful = similarity.reached(left, size, F.col("least_size"))
-    rivals = stage(lookup(prefixes, contested, "unit", "inner").where(hopeful))
+    rivals = stage(lookup(prefixes, stage(contested), "unit", "inner").where(hopeful))
     others = rivals.where(F.col("group") != F.col("largest"))
     pairs = lookup(rivals, others.select("unit", F.struct("*").alias("other")), "unit", "inner")
     other = F.col("other")
@@ -198,7 +199,7 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_keepers(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
     keepers = documents.groupBy("group").agg(first, F.count("*").alias("group_size"))
-    return lookup(documents, keepers, "group").select(
+    return lookup(documents, stage(keepers), "group").select(
         "key",
         "doc_id",
         F.col("first.doc_id").alias("group_id"),
