@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.llm.corpus import attach, document_key, outside_spans, unused_name
+from dialbook.llm.corpus import attach, document_key, outside_spans, sieve, unused_name
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
 from dialbook.sources.workspace import stage
@@ -55,7 +55,9 @@ def remove_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` did not condemn."""
     name = unused_name(docs, "_report")
     condemned = stage(report.where("contaminated").select("key", "contaminated"))
-    return attach(docs, document_key(), condemned, name).where(F.col(name).isNull()).drop(name)
+    suspects, clean = sieve(docs, condemned)
+    marked = attach(suspects, document_key(), condemned, name)
+    return clean.union(marked.where(F.col(name).isNull()).drop(name))
 
 
 def remove_spans(docs: DataFrame, report: DataFrame) -> DataFrame:
