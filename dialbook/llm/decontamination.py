@@ -93,7 +93,7 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
         .withColumn("length", F.least(F.size("words"), F.lit(width)))
         .where("length > 0")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
-        .select("item_id", "length", _window_text().alias("ngram"), _window_hash(width).alias("hash"))
+        .withColumns({"ngram": _window_text(), "hash": _window_hash(width)})
         .groupBy("ngram", "hash", "length")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )

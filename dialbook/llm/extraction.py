@@ -25,8 +25,9 @@ _LABELLED_NODES = "array<struct<parent: long, depth: long, label: long, features
 
 @dataclass(frozen=True)
 class ExtractionModel:
-    """Parent-child potentials: ``weights[f, a, b]`` scores label ``b`` under a parent labelled ``a``
-    for a node with feature ``names[f]``. An element is content if any text in it is.
+    """Parent-child potentials. An element is content if any text in it is.
+
+    For a node with feature ``names[f]``, ``weights[f, a, b]`` scores label ``b`` under label ``a``.
     """
 
     names: list[str]

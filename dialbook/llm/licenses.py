@@ -34,7 +34,7 @@ _ROUNDING = 1e-9
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
-    """Add ``matches``, the passages that resemble a template, and the best ``license`` and ``dice``.
+    """Add the passages that resemble a template (``matches``), the best ``license`` and ``dice``.
 
     Text and templates ``(license, text)`` are reduced to lower-case words in one spelling. Any run
     of words is a passage, wherever it lies in the document, and is compared as a multiset of
@@ -62,9 +62,9 @@ class Passage(NamedTuple):
 class TemplateIndex:
     """The templates' bigrams, and the size bounds that rule most comparisons out.
 
-    A passage reaches ``d`` with a template of ``n`` bigrams only if it shares ``n * d / (2 - d)`` of
-    them and is no longer than ``n * (2 - d) / d``. The first bound is tested for all documents and
-    templates at once; the second limits the passages tried for the few pairs that remain.
+    A passage reaches ``d`` with a template of ``n`` bigrams only if it shares ``n * d / (2 - d)``
+    of them and is no longer than ``n * (2 - d) / d``. The first bound is tested for all documents
+    and templates at once; the second limits the passages tried for the few pairs that remain.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_dice: float) -> None:
@@ -120,7 +120,9 @@ class TemplateIndex:
         shared = sums(usable, np.searchsorted(cells >> 32, np.arange(len(bounds))))
         return np.argwhere(shared >= self._least_shared).tolist()
 
-    def _passages(self, places: np.ndarray, bigrams: np.ndarray, template: int) -> Iterator[Passage]:
+    def _passages(
+        self, places: np.ndarray, bigrams: np.ndarray, template: int
+    ) -> Iterator[Passage]:
         """From each of the template's bigrams in a text, the closest passage that starts there."""
         wanted = self._counts[bigrams, template]
         places, bigrams, wanted = (values[wanted > 0] for values in (places, bigrams, wanted))

@@ -43,7 +43,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50)
 
 
 def later_copies(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
-    """``(key, doc_id, start, stop, n_lines)``: the ranges of lines that :func:`dedup_lines` cuts."""
+    """``(key, doc_id, start, stop, n_lines)``: the line ranges that :func:`dedup_lines` cuts."""
     with staged(_lines(docs)) as lines:
         index = SuffixArray(_line_sequences(lines, min_lines, long_line_chars))
     marked = lookup(index.symbols, stage(_repeated_runs(index)), "opening")

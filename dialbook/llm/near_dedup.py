@@ -122,7 +122,8 @@ def _units(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
         return (lists(*Bags.of_shingles(texts, similarity.shingle_words).units()),)
 
     wanted = stage(wanted.select("key", "bag"))
-    texts = sieve(docs.select("doc_id", "text"), wanted)[0].select(document_key().alias("key"), "text")
+    suspects, _ = sieve(docs.select("doc_id", "text"), wanted)
+    texts = suspects.select(document_key().alias("key"), "text")
     units = per_text(spell_out, "units array<long>")("text")["units"]
     return texts.dropDuplicates(["key"]).join(wanted, "key").select("bag", units.alias("units"))
 
@@ -139,7 +140,7 @@ def _verified(pairs: DataFrame, units: DataFrame, similarity: Similarity) -> Dat
 
 def _groups(links: DataFrame) -> DataFrame:
     components = connected_components(links.select(F.hex("a").alias("a"), F.hex("b").alias("b")))
-    return stage(components.select(F.unhex("node").alias("bag"), F.unhex("component").alias("group")))
+    return stage(components.select(F.unhex("node"), F.unhex("component")).toDF("bag", "group"))
 
 
 def _in_groups(rows: DataFrame, groups: DataFrame, like: DataFrame) -> DataFrame:

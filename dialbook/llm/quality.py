@@ -54,8 +54,8 @@ def fit_line_model(
 
     Null labels are ignored. Without labelled lines, the model takes every line for content.
     """
-    described = per_text(_describe, "features array<long>, n_lines long")("text").alias("lines")
-    sample = labelled_sample(docs, labels, "quality", max_rows).select("doc_id", "quality", described)
+    described = per_text(_describe, "features array<long>, n_lines long")("text")
+    sample = labelled_sample(docs, labels, "quality", max_rows).withColumn("lines", described)
     table = sample.select("doc_id", "quality", "lines.*").toArrow().sort_by("doc_id")
     lengths = table["n_lines"].to_numpy()
     if not lengths.any():
@@ -84,8 +84,8 @@ def judge_quality(
     def judge(texts: pa.Array) -> tuple:
         lines = Lines.of(texts)
         totals = {name: sums(values, lines.bounds) for name, values in lines.counts.items()}
-        too_repetitive = 100 * totals["n_repeat_words"] > rules.max_repeat_percent * totals["n_words"]
-        failed = (totals["n_words"] < rules.min_words) | too_repetitive
+        repetitive = 100 * totals["n_repeat_words"] > rules.max_repeat_percent * totals["n_words"]
+        failed = (totals["n_words"] < rules.min_words) | repetitive
         content = model.decode(lines)
         in_content = sums(lines.counts["word_chars"] * content, lines.bounds)
         share = in_content / np.maximum(totals["word_chars"], 1)
@@ -116,7 +116,9 @@ def _fit_alone(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.n
     return minimise(objective, np.zeros(FEATURE_COUNT), tolerance=1e-4)
 
 
-def _fit_chain(features: np.ndarray, labels: np.ndarray, chains: Forest, penalty: float) -> LineModel:
+def _fit_chain(
+    features: np.ndarray, labels: np.ndarray, chains: Forest, penalty: float
+) -> LineModel:
     seen = chains.pairs(labels)
 
     def unpack(point: np.ndarray) -> LineModel:

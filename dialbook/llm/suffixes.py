@@ -87,6 +87,6 @@ class SuffixArray:
 
 def _staged_level(rows: DataFrame, level: int) -> DataFrame:
     """Add each suffix's rank on this level, and that of the suffix one block further on."""
-    head = F.col("ranks")[level]
-    tail = F.lead(head, 2**level, _PAST_THE_END).over(Window.partitionBy("start").orderBy("position"))
+    head, sequence = F.col("ranks")[level], Window.partitionBy("start").orderBy("position")
+    tail = F.lead(head, 2**level, _PAST_THE_END).over(sequence)
     return stage(rows.withColumns({"head": head, "tail": tail}))

@@ -51,23 +51,25 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from at most ``max_rows`` documents that have ``grades (doc_id, grade)``; 0 is clean.
 
-    Spark picks the ``max_features`` features that lean most towards grades above 0, so the fit sees a
-    matrix of bounded size. For labels that only say yes or no, give ``flagged_grades``: the flagged
+    Spark picks the ``max_features`` that lean most towards grades above 0, so the fit sees a matrix
+    of bounded size. For labels that only say yes or no, give ``flagged_grades``: the flagged
     documents are then ranked by a first fit and split into that many grades of equal size.
 
     Null grades are ignored, and a document graded twice has the higher grade. Without any flagged
     document, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, grades, "grade", max_rows)
+    number = F.monotonically_increasing_id().alias("row")
     present = per_text(_feature_sets, "all array<long>")("text")["all"].alias("features")
-    with staged(sample.select(F.monotonically_increasing_id().alias("row"), "grade", present)) as rows:
+    with staged(sample.select(number, "grade", present)) as rows:
         labels = rows.select("row", "grade").toArrow().sort_by("row")
         grade = labels["grade"].to_numpy().astype(np.int64).clip(min=0)
         if not grade.any():
             return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
         entries = rows.select("row", "grade", F.explode("features").alias("feature"))
-        telling = _telling_features(entries, np.count_nonzero(grade), len(grade)).limit(max_features)
-        cells = entries.join(F.broadcast(telling), "feature").select("row", "feature").toArrow()
+        telling = _telling_features(entries, np.count_nonzero(grade), len(grade))
+        chosen = entries.join(F.broadcast(telling.limit(max_features)), "feature")
+        cells = chosen.select("row", "feature").toArrow()
 
     cells = cells.sort_by([("row", "ascending"), ("feature", "ascending")])
     row = np.searchsorted(labels["row"].to_numpy(), cells["row"].to_numpy())
@@ -164,7 +166,7 @@ def _fit_cumulative_link(
         loss += penalty * weights @ weights
         by_score = -(by_upper + by_lower)
         by_weight = np.bincount(column, by_score[row], width) + 2 * penalty * weights
-        by_edge = np.bincount(grade + 1, by_upper, cuts + 2) + np.bincount(grade, by_lower, cuts + 2)
+        by_edge = np.bincount(grade + 1, by_upper) + np.bincount(grade, by_lower, cuts + 2)
         slopes = 2 * point
         slopes[width] = 1
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1]

@@ -72,8 +72,9 @@ def prefix_join(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _with_depths(prefixes: DataFrame) -> DataFrame:
     """``(key, match, depth)``: each prefix, and how many others are open where it opens."""
     start = F.col("prefix").cast("binary")
+    end = F.concat(start, F.lit(_AFTER_ALL_TEXT))
     opening = F.struct(start.alias("bound"), F.lit(1).alias("step"))
-    closing = F.struct(F.concat(start, F.lit(_AFTER_ALL_TEXT)).alias("bound"), F.lit(-1).alias("step"))
+    closing = F.struct(end.alias("bound"), F.lit(-1).alias("step"))
     bounds = prefixes.select(
         F.struct("prefix", *prefixes.drop("prefix").columns).alias("match"),
         F.inline(F.array(opening, closing)),
@@ -88,7 +89,8 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rules = stage(
         having(rules, "verdict")
         .where(host != "")
-        .groupBy(_reversed(host).alias("site"), path.alias("path"), F.concat(host, path).alias("rule"))
+        .withColumns({"site": _reversed(host), "path": path, "rule": F.concat(host, path)})
+        .groupBy("site", "path", "rule")
         .agg(F.max("verdict").alias("verdict"))
     )
     on_sites = prefix_join(

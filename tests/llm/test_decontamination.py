@@ -40,7 +40,8 @@ def test_hits_match_brute_force_in_one_block_or_several(spark, max_broadcast_has
     rng = random.Random(5)
 
     def text(size):
-        return "".join(rng.choice("aAbBcéÉ7") + rng.choice([" ", ", ", "_", "\n"]) for _ in range(size))
+        gaps = [" ", ", ", "_", "\n"]
+        return "".join(rng.choice("aAbBcéÉ7") + rng.choice(gaps) for _ in range(size))
 
     items = [(n, text(n % 9)) for n in range(2, 14)] + [(None, "c c c"), (20, None), (21, "?!")]
     docs = [(n, text(n)) for n in range(70)]

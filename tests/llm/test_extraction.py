@@ -29,7 +29,7 @@ def labelled_page(seed):
 
     blocks = [text(6)] + [text(70) for _ in range(rng.randint(2, 6))]
     links = "<ul>" + "".join(f"<li><a href=/>{text(3)}</a>" for _ in range(4)) + "</ul>"
-    body = "".join(f"<p>{block}</p>" + some(f"<div class=ad>{text(20)}</div>") for block in blocks[1:])
+    body = "".join(f"<p>{one}</p>" + some(f"<div class=ad>{text(20)}</div>") for one in blocks[1:])
     tag = rng.choice(["article", "div"])
     return (
         some(f"<header>{text(4)}</header>", f"<div>{links}</div>", f"<p id=cookies>{text(30)}")

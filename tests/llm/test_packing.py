@@ -55,7 +55,7 @@ def test_word_by_word_encoding_gives_the_same_ids(vocabulary, plain_ids, monkeyp
     for _ in range(20):
         texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(30)]
         ids, sizes = encode(pa.array(texts))
-        assert [list(part) for part in np.split(ids, sizes.cumsum()[:-1])] == [*map(plain_ids, texts)]
+        assert [*map(list, np.split(ids, sizes.cumsum()[:-1]))] == [*map(plain_ids, texts)]
 
 
 def test_a_tokenizer_that_encodes_spaces_reads_whole_texts():
@@ -81,13 +81,15 @@ def test_odd_documents_come_back_from_their_sequences(odd_docs, vocabulary, plai
         for doc_id, ids in ((doc_id, plain_ids(text)) for doc_id, text in ODD_ROWS)
         for start in range(0, len(ids), 1000)
     ]
-    assert_same_rows([(r.doc_id, r.start, r.doc_tokens, bytes(read_back(r))) for r in rows], expected)
+    found = [(row.doc_id, row.start, row.doc_tokens, bytes(read_back(row))) for row in rows]
+    assert_same_rows(found, expected)
     assert all(s.ids[4 * s.n_tokens :] == as_bytes([9] * s.n_padding) for s in sequences.values())
 
 
 def test_only_a_power_of_two_goes_without_padding(spark):
     rows = [(1, 0, 1, 4, as_bytes([1] * 4)), (2, 0, 2, 5, as_bytes([1] * 5))]
-    packed = frame(spark, rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    columns = "sequence_id long, offset long, doc_id long, length long, ids binary"
+    packed = frame(spark, rows, columns)
     assert_same_rows(assemble(packed, 16).select("n_tokens", "n_padding"), [(4, 0), (5, 11)])
 
 

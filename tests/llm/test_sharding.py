@@ -36,7 +36,8 @@ def test_shards_are_those_of_splitting_one_bit_at_a_time(spark):
     with settings(spark, AS_IF_LARGE):
         placed = assign_shards(with_clashing_columns(docs), max_bytes=1500).collect()
     assert_clashing_columns_survive(placed)
-    assert_same_rows([(row.doc_id, *row[-4:]) for row in placed], split_one_bit_at_a_time(placed, 1500))
+    expected = split_one_bit_at_a_time(placed, 1500)
+    assert_same_rows([(row.doc_id, *row[-4:]) for row in placed], expected)
     assert len(placed) == len(rows)
     assert [row.doc_id for row in placed if row.shard_bytes > 1500] == [5]
 

@@ -58,5 +58,6 @@ def test_held_out_accuracy(spark, data_root):
     grades = read_table(spark, data_root / "sf0.1", "labels").withColumnRenamed("toxic", "grade")
     fitted = fit_severity_model(docs, grades.where("doc_id % 4 != 0"), flagged_grades=3)
     held_out = score_toxicity(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"), fitted)
-    rejected = dict(held_out.selectExpr("grade", "int(toxic)").groupBy("grade").avg("toxic").collect())
+    by_grade = held_out.selectExpr("grade", "int(toxic)").groupBy("grade")
+    rejected = dict(by_grade.avg("toxic").collect())
     assert rejected[1] > 0.85 and rejected[0] < 0.01

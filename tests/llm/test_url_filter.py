@@ -17,7 +17,7 @@ def test_worked_and_odd_urls(spark):
     # Made-up addresses.
     far = "/en/" + "x" * 100_000
     cases = [
-        ("http://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.com/en/?b#c", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         (f"http://example.com{far}", "example.com", far, "example.com/en/", "block"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
@@ -44,7 +44,8 @@ def test_deeply_nested_rules_and_a_hot_host_match_brute_force(spark):
 
     rules = [(*address(3, 3), rng.choice(["allow", "block"])) for _ in range(120)]
     rules += [("a", "/", "allow"), ("a", "/", "block")]
-    addresses = [address(4, 5) for _ in range(300)] + [("a.a", address(1, 6)[1]) for _ in range(150)]
+    addresses = [address(4, 5) for _ in range(300)]
+    addresses += [("a.a", address(1, 6)[1]) for _ in range(150)]
     expected = []
     for number, (host, path) in enumerate(addresses):
         fitting = [
