@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What an operator reads, and the other columns in a struct where no result can replace them."""
+    """What an operator reads, and the other columns in a struct, safe from its results' names."""
     rest = F.struct("*").withField("text", F.lit(""))
     return docs.select("doc_id", "text", rest.alias("rest"))
 
