@@ -64,13 +64,17 @@ def _is_old(name: str, before: str) -> Column:
 
 
 def _retained_phones(tables: Tables, before: str, campaign: Campaign) -> DataFrame:
-    recent = {name: tables.read(name).where(~holds(_is_old(name, before))) for name in MONTH_COLUMNS}
+    def recent(name: str, number: str = "phone") -> DataFrame:
+        return tables.read(name).where(~holds(_is_old(name, before))).select(number).toDF("phone")
+
     opted_out = Outcomes(tables.dispositions(), campaign).only(tables.calls(), "is_opt_out")
-    contacts = recent["leads"].select(F.col("contact_phone").alias("phone"))
-    return stack(*[rows.select("phone") for rows in (*recent.values(), opted_out, contacts)]).distinct()
+    in_use = *map(recent, MONTH_COLUMNS), recent("leads", "contact_phone")
+    return stack(*in_use, opted_out.select("phone")).distinct()
 
 
-def _purge(name: str, table: StoredTable, is_old: Column, retained: DataFrame, log: StoredTable) -> None:
+def _purge(
+    name: str, table: StoredTable, is_old: Column, retained: DataFrame, log: StoredTable
+) -> None:
     def marked(rows: DataFrame) -> DataFrame:
         return mark_present(rows, retained, "phone", "_retained")
 

@@ -63,7 +63,7 @@ def lead_agent_assignment(
 
 
 def rostered_capacity(shifts: DataFrame, campaign: Campaign, days: int) -> DataFrame:
-    """How many leads each agent may be given for the shifts that start in the days after the month."""
+    """How many leads each agent may be given for the shifts of the days after the month."""
     start, end = (local_time(campaign.last_day + timedelta(n)) for n in (1, days + 1))
     coming = shifts.where((F.col("starts_at") >= start) & (F.col("starts_at") < end))
     return (
@@ -76,7 +76,7 @@ def rostered_capacity(shifts: DataFrame, campaign: Campaign, days: int) -> DataF
 
 
 def agent_records(dialer_log: DataFrame, sales: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per agent and ``kind`` of lead: the phones spoken to (``trials``), and those sold (``wins``)."""
+    """Per agent and ``kind`` of lead, the phones spoken to (``trials``) and sold to (``wins``)."""
     pair = ("agent_id", "phone")
     events = stack(
         dialer_log.select(*pair, F.lit(True).alias("dialled")),
@@ -122,8 +122,9 @@ def _numbered(leads: DataFrame, within: list[str]) -> DataFrame:
 def _turns(seats: DataFrame) -> DataFrame:
     """A row for each turn of each seat, listed by blocks so that a huge one spreads over tasks."""
     last, block = F.col("first") + F.col("size") - 1, F.col("block")
+    turns = F.sequence(block, F.least(block + _TURNS_PER_BLOCK - 1, last))
     return (
         seats.withColumn("block", F.explode(F.sequence("first", last, F.lit(_TURNS_PER_BLOCK))))
         .repartition("agent_id", "block")
-        .withColumn("turn", F.explode(F.sequence(block, F.least(block + _TURNS_PER_BLOCK - 1, last))))
+        .withColumn("turn", F.explode(turns))
     )

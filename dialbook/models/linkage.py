@@ -203,8 +203,9 @@ def _clues(
 
     def mistyped(level: str, field: str, equality: str) -> DataFrame:
         meant = leads.select(F.col(field).alias("meant")).distinct()
-        near = lookup(orders, one_edit_pairs(orders.select(field).distinct(), meant), field, "inner")
-        return near.select("sale_id", *LEVELS, _token_rows({level: _token(equality, near["meant"])}))
+        near = one_edit_pairs(orders.select(field).distinct(), meant)
+        token = _token_rows({level: _token(equality, F.col("meant"))})
+        return lookup(orders, near, field, "inner").select("sale_id", *LEVELS, token)
 
     offered = stack(
         orders.select("sale_id", *LEVELS, _token_rows(_tokens(width, F.col("phone")))),

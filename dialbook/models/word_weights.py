@@ -1,4 +1,4 @@
-"""A naive Bayes classifier of texts that is kept as a table, so it can have any number of labels."""
+"""A naive Bayes classifier of texts, kept as a table so that it can have any number of labels."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ class WordWeights:
 
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> WordWeights:
-        """Learn ``label`` from the distinct words in ``traits``, and store the model at ``path``."""
+        """Learn ``label`` from the distinct words in ``traits``, and save the model at ``path``."""
         seen = stage(examples.select("label", _words()).groupBy("word", "label").count())
         labels = seen.where(F.col("word") == _ANY_TEXT).selectExpr("label", "count AS texts")
         total = labels.agg(F.sum("texts")).first()[0] or 1
@@ -47,7 +47,8 @@ class WordWeights:
             (F.col("texts") / total).alias("prior"),
             (_PRIOR_TEXTS / (F.col("texts") + _PRIOR_TEXTS)).alias("surprise"),
         )
-        StoredTable(examples.sparkSession, path).replace(lookup(weights, per_label, "label", like=seen))
+        stored = StoredTable(examples.sparkSession, path)
+        stored.replace(lookup(weights, per_label, "label", like=seen))
         return cls.load(examples.sparkSession, path)
 
     @classmethod

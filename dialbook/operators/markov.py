@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.errors import CheckFailed
+from dialbook.functions.columns import named
 from dialbook.functions.numbers import holds, or_zero
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import having, stack
@@ -77,7 +78,8 @@ def _substituted(equations: DataFrame, known: DataFrame) -> DataFrame:
     """The equations with each step to a state of ``known`` replaced by that state's equation."""
     terms = known.select("state", F.struct(*known.columns[1:]).alias("term"))
     term, amounts = F.col("term"), equations.columns[2:]
-    scaled = F.struct(term["next"].alias("next"), *((F.col("chance") * term[n]).alias(n) for n in amounts))
+    products = named({name: F.col("chance") * term[name] for name in amounts})
+    scaled = F.struct(term["next"].alias("next"), *products)
     row = F.when(term.isNull(), F.struct("next", *amounts)).otherwise(scaled)
     expanded = lookup(equations, terms, {"next": "state"}).select("state", row.alias("row"))
     return _simplified(expanded.select("state", "row.*"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.dates import seconds_between
 from dialbook.functions.numbers import holds, sum_or_zero
-from dialbook.operators.calls import each_call_once
+from dialbook.operators.calls import agent_calls, each_call_once
 from dialbook.operators.rows import having, stack
 from dialbook.operators.sequences import Running, Sequences
 from dialbook.sources.tables import Source, open_tables
@@ -22,7 +22,7 @@ def agent_roster_adherence(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables, at, ends_at = open_tables(spark, source), F.col("at"), F.col("ends_at")
     shifts = having(tables.read("agent_shifts"), "agent_id").where(ends_at > F.col("starts_at"))
-    calls = each_call_once(having(tables.dialer_log(), "agent_id", "call_ts"), "agent_id", "call_ts")
+    calls = each_call_once(agent_calls(tables.dialer_log()), "agent_id", "call_ts")
     events = stage(
         stack(
             shifts.selectExpr("agent_id", "starts_at AS at", "shift_id", "ends_at").distinct(),

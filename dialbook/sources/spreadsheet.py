@@ -47,7 +47,7 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the files of :func:`write_csv` as text; a wrong header or a broken record is an error."""
+    """Read the files of :func:`write_csv` as text; a wrong header or broken record is an error."""
     return spark.read.option("pathGlobFilter", "*.csv").csv(
         path,
         StructType([StructField(name, StringType()) for name in columns]),

@@ -209,5 +209,6 @@ def messy_rows(rng):
         tables["leads"].append(leads[0] | {"lead_id": number, "assigned_on": filler.date()})
         tables["calls"].append(calls[0] | claim)
         tables["dialer_log"].append(dials[0] | claim | {"agent_id": 1, "duration_sec": 60})
-        tables["raw_sales"].append(sales[0] | line | {"sale_id": number, "sale_date": filler.date()})
+        order = line | {"sale_id": number, "sale_date": filler.date()}
+        tables["raw_sales"].append(sales[0] | order)
     return tables

@@ -81,7 +81,8 @@ def test_each_cause_of_a_gap_between_scorecard_and_dashboard(spark):
 def test_a_callback_is_on_time_for_exactly_48_hours(spark):
     promises = [{"phone": phone, "status": "CB", "call_ts": NOON} for phone in (A, B, C)]
     waits = {A: 172_800.9, B: 172_801, C: 0}
-    calls = numbered("call_id", *promises, *({"phone": p, "call_ts": at(s)} for p, s in waits.items()))
+    follow_ups = [{"phone": phone, "call_ts": at(wait)} for phone, wait in waits.items()]
+    calls = numbered("call_id", *promises, *follow_ups)
     tree = [{"status": "CB", "disposition": "Agenda"}]
     tables = sources(spark, calls=[JULY_CALL | call for call in calls], dispositions=tree)
     found = plans.callback_follow_up(spark, tables).select("phone", "wait_sec", "verdict")
@@ -119,7 +120,8 @@ def test_only_a_call_strictly_after_the_first_opt_out_is_a_breach(spark):
         dialer_log=numbered("call_id", *({"phone": A, "call_ts": at(s)} for s in (0, 1, 43_200))),
         dispositions=[{"status": "N", "disposition": "Cliente pide no volver a llamar"}],
     )
-    found = plans.do_not_call_breaches(spark, tables).select("call_id", "requested_at", "days_after")
+    found = plans.do_not_call_breaches(spark, tables)
+    found = found.select("call_id", "requested_at", "days_after")
     assert_same_rows(found, [(2, NOON, 0), (3, NOON, 1)])
 
 
@@ -132,11 +134,11 @@ def test_a_call_beaten_within_its_own_load_is_no_version(spark):
 
 
 def test_a_lead_delivered_late_is_at_risk_only_while_it_is_watched(spark):
-    starts, sold = {A: 1, B: 1, C: 1, D: 31}, {A: 1, B: 3}
+    starts = [{"phone": phone, "assigned_on": date(2026, 7, 1)} for phone in (A, B, C)]
     tables = sources(
         spark,
-        leads=july_leads(*({"phone": p, "assigned_on": date(2026, 7, d)} for p, d in starts.items())),
-        raw_sales=[{"phone": phone, "sale_date": date(2026, 7, day)} for phone, day in sold.items()],
+        leads=july_leads(*starts, {"phone": D, "assigned_on": date(2026, 7, 31)}),
+        raw_sales=[{"phone": p, "sale_date": date(2026, 7, day)} for p, day in ((A, 1), (B, 3))],
     )
     curve = plans.days_to_sale_survival(spark, tables).where("day_offset IN (0, 1, 2, 30)")
     assert_same_rows(curve, [(0, 4, 1, 0.75), (1, 2, 0, 0.75), (2, 2, 1, 0.375), (30, 1, 0, 0.375)])
@@ -157,7 +159,9 @@ def test_a_shift_covers_its_start_but_not_its_end(spark):
     shifts = [{"agent_id": 1, "starts_at": at(3600 * a), "ends_at": at(3600 * b)} for a, b in hours]
     dials = [{"agent_id": 1, "call_ts": at(3600 * hour)} for hour in (0, 3, 12.5)]
     tables = sources(
-        spark, agent_shifts=numbered("shift_id", *shifts) * 2, dialer_log=numbered("call_id", *dials)
+        spark,
+        agent_shifts=numbered("shift_id", *shifts) * 2,
+        dialer_log=numbered("call_id", *dials),
     )
     expected = [(1, date(2026, 7, 6), 3, 1, 25_200, 2, 1), (1, date(2026, 7, 7), 1, 1, 7200, 1, 0)]
     assert_same_rows(plans.agent_roster_adherence(spark, tables), expected)
@@ -165,7 +169,8 @@ def test_a_shift_covers_its_start_but_not_its_end(spark):
 
 def test_a_refresh_sees_what_is_loaded_at_six_sharp(spark):
     six = datetime(2026, 7, 7, 6)
-    loads = [datetime(2026, 7, 1)] + [six] * 97 + [six + timedelta(microseconds=1), six + timedelta(9)]
+    loads = [datetime(2026, 7, 1)] + [six] * 97
+    loads += [six + timedelta(microseconds=1), six + timedelta(9)]
     calls = numbered("call_id", *({"call_ts": NOON, "loaded_at": load} for load in loads))
     found = plans.source_arrival_delay(spark, sources(spark, calls=calls + calls[-1:]))
     assert_same_rows(found, [("calls", NOON.date(), 100, 98, 0.98, 2, 10)])

@@ -207,7 +207,8 @@ def test_a_model_trains_on_one_class_in_a_session_that_has_observed_metrics(spar
 @pytest.mark.parametrize("seed", range(12))
 def test_the_transport_plan_is_the_best_of_all_assignments(seed):
     rng = np.random.default_rng(seed)
-    values, capacity, supply = rng.integers(0, 9, (4, 3)), *map(rng.integers, [0, 1], [3, 3], [4, 3])
+    values = rng.integers(0, 9, (4, 3))
+    capacity, supply = rng.integers(0, 3, 4), rng.integers(1, 3, 3)
     flow = best_transport(values / 10, capacity, supply)
     assert (flow >= 0).all() and flow.sum() == min(capacity.sum(), supply.sum())
     assert (flow.sum(axis=1) <= capacity).all() and (flow.sum(axis=0) <= supply).all()
@@ -220,13 +221,16 @@ def test_the_transport_plan_is_the_best_of_all_assignments(seed):
 
 SEAT_VALUES = """
 WITH segments AS (
-    SELECT phone, coalesce(arg_max_null(segment, lead_id), 'none') AS segment FROM leads GROUP BY phone
+    SELECT phone, coalesce(arg_max_null(segment, lead_id), 'none') AS segment
+    FROM leads GROUP BY phone
 ), trials AS (
-    SELECT *, EXISTS (FROM raw_sales s WHERE s.phone = d.phone AND s.agent_id = d.agent_id)::INT AS won
+    SELECT *, EXISTS (FROM raw_sales s WHERE s.phone = d.phone AND s.agent_id = d.agent_id)::INT
+           AS won
     FROM (SELECT DISTINCT agent_id, phone FROM dialer_log WHERE agent_id IS NOT NULL) d
     JOIN segments USING (phone)
 ), agents AS (
-    SELECT agent_id, sum(lead_capacity)::BIGINT AS capacity FROM (SELECT DISTINCT * FROM agent_shifts)
+    SELECT agent_id, sum(lead_capacity)::BIGINT AS capacity
+    FROM (SELECT DISTINCT * FROM agent_shifts)
     WHERE agent_id IS NOT NULL AND lead_capacity > 0
       AND starts_at::DATE - DATE '2026-07-31' BETWEEN 1 AND $days
     GROUP BY agent_id
@@ -251,7 +255,8 @@ def test_assignment_respects_capacity_and_reaches_the_optimum(spark, large, days
     assert given.expected_sales.to_numpy() == pytest.approx(given.value.to_numpy())
     assert (given.groupby("agent_id").phone.transform("size") <= given.capacity).all()
 
-    values = seats.pivot(index="agent_id", columns="segment", values="value")[supply.index].to_numpy()
+    values = seats.pivot(index="agent_id", columns="segment", values="value")
+    values = values[supply.index].to_numpy()
     best = (values * best_transport(values, capacity.to_numpy(), supply.to_numpy())).sum()
     assert given.value.sum() >= share * best - 1e-6
 

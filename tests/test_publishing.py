@@ -54,7 +54,8 @@ def test_a_document_with_very_many_plans_is_published_whole(spark, tmp_path):
     sales = [{"phone": phone, "plan": phone, "sale_date": date(2026, 7, 1)} for phone in phones]
     in_pieces = {"spark.sql.files.maxPartitionBytes": "2m", "spark.dialbook.minSliceRows": "5000"}
     with settings(spark, AS_IF_LARGE | in_pieces):
-        leaves = jobs.dashboard_refresh(spark, sources(spark, leads=leads, raw_sales=sales), tmp_path)
+        tables = sources(spark, leads=leads, raw_sales=sales)
+        leaves = jobs.dashboard_refresh(spark, tables, tmp_path)
         listed = dict(leaves.where("path LIKE '%/plan'").select("path", "text_value").collect())
     assert listed == {f"origenVentas/{n}/plan": phone for n, phone in enumerate(phones, start=1)}
     document = served(tmp_path)
@@ -168,7 +169,9 @@ def test_a_missing_file_fails_the_control_totals(spark, frames, tmp_path):
         verify_export(one_file, release.details["totals"])
 
 
-def test_a_pack_reads_one_state_and_is_withheld_if_it_disagrees(spark, frames, tmp_path, monkeypatch):
+def test_a_pack_reads_one_state_and_is_withheld_if_it_disagrees(
+    spark, frames, tmp_path, monkeypatch
+):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
     frames["raw_sales"], sales = frames["raw_sales"].where(counted()), frames["raw_sales"].count()
