@@ -19,6 +19,8 @@ from dialbook.sources.workspace import staged
 _STEM_CHARS = (4, 6)
 # The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
 _SIGNIFICANT = 10.83
+# Texts whose lowest feature hashes agree, this many of them, are taken for copies of one another.
+_SKETCH_SIZE = 12
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,9 @@ def fit_severity_model(
         grade = labels["grade"].to_numpy().astype(np.int64).clip(min=0)
         if not grade.any():
             return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
-        entries = rows.select("row", "grade", F.explode("features").alias("feature"))
-        telling = _telling_features(entries, np.count_nonzero(grade), len(grade))
-        chosen = entries.join(F.broadcast(telling.limit(max_features)), "feature")
-        cells = chosen.select("row", "feature").toArrow()
+        telling = F.broadcast(_telling_features(rows).limit(max_features))
+        entries = rows.select("row", F.explode("features").alias("feature"))
+        cells = entries.join(telling, "feature", "semi").toArrow()
 
     cells = cells.sort_by([("row", "ascending"), ("feature", "ascending")])
     row = np.searchsorted(labels["row"].to_numpy(), cells["row"].to_numpy())
@@ -123,10 +124,16 @@ def _feature_sets(texts: pa.Array) -> tuple:
     return (lists(hashes[feature], bounds_of(np.bincount(text, minlength=len(texts)))),)
 
 
-def _telling_features(entries: DataFrame, flagged_rows: int, rows: int) -> DataFrame:
-    """The features that flagged documents hold significantly often, the most telling first."""
-    share = flagged_rows / (rows + 1)
+def _telling_features(sample: DataFrame) -> DataFrame:
+    """The features that flagged documents hold significantly often, the most telling first.
+
+    Copies count once here, or every word of a much-copied toxic text would look telling.
+    """
+    originals = sample.groupBy("grade", F.slice("features", 1, _SKETCH_SIZE)).agg(F.min("row"))
+    distinct = sample.join(F.broadcast(originals), F.col("row") == F.col("min(row)"), "semi")
+    entries = distinct.select("grade", F.explode("features").alias("feature"))
     flagged, total = F.count_if(F.col("grade") > 0), F.count("*")
+    share = distinct.agg(flagged / (total + 1)).first()[0]
 
     def surprise(seen: Column, expected: Column) -> Column:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / expected)
