@@ -68,7 +68,7 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in the sorted array ``known``, or -1."""
     if not len(known):
-        return np.full(len(values), -1)
+        return np.full(values.shape, -1)
     places = np.searchsorted(known, values).clip(max=len(known) - 1)
     return np.where(known[places] == values, places, -1)
 

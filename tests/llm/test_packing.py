@@ -68,7 +68,8 @@ def test_a_tokenizer_that_encodes_spaces_reads_whole_texts():
 
 def test_odd_documents_come_back_from_their_sequences(odd_docs, vocabulary, plain_ids):
     pieces = cut_pieces(with_clashing_columns(odd_docs), vocabulary, capacity=1000)
-    packed = pack(with_clashing_columns(pieces), capacity=1000, group_pieces=100)
+    pieces = with_clashing_columns(pieces.withColumnRenamed("start", "first"))
+    packed = pack(pieces, capacity=1000, group_pieces=100)
     sequences = {row.sequence_id: row for row in assemble(packed, 1000, pad_id=9).collect()}
     rows = packed.collect()
     assert_clashing_columns_survive(rows)
@@ -81,7 +82,7 @@ def test_odd_documents_come_back_from_their_sequences(odd_docs, vocabulary, plai
         for doc_id, ids in ((doc_id, plain_ids(text)) for doc_id, text in ODD_ROWS)
         for start in range(0, len(ids), 1000)
     ]
-    found = [(row.doc_id, row.start, row.doc_tokens, bytes(read_back(row))) for row in rows]
+    found = [(row.doc_id, row.first, row.doc_tokens, bytes(read_back(row))) for row in rows]
     assert_same_rows(found, expected)
     assert all(s.ids[4 * s.n_tokens :] == as_bytes([9] * s.n_padding) for s in sequences.values())
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dialbook.llm.corpus import read_table
@@ -33,7 +34,18 @@ def model(spark):
 
 def test_the_fit_recovers_weights_and_thresholds(model):
     assert model.thresholds == pytest.approx(THRESHOLDS, abs=0.4)
-    assert np.sort(model.weights)[-3:] == pytest.approx(list(INSULTS.values()), abs=0.4)
+    chances = model.exceedance(pa.array(list(INSULTS)))[:, 0]
+    scores = model.thresholds[0] + np.log(chances / (1 - chances))
+    assert scores == pytest.approx(list(INSULTS.values()), abs=0.4)
+
+
+def test_copies_of_one_toxic_text_do_not_incriminate_its_other_words(spark):
+    texts = [f"{prose(n, 30)} grrr" for n in range(20)] + [f"{prose('copied', 30)} grrr"] * 200
+    docs = list(enumerate(texts + [prose(-n, 30) for n in range(1, 200)]))
+    grades = [(n, int(n < len(texts))) for n, _ in docs]
+    fitted = fit_severity_model(frame(spark, docs), frame(spark, grades, GRADES))
+    cleaned, rude = fitted.exceedance(pa.array([prose("copied", 30), "grrr"]))[:, 0]
+    assert cleaned < 0.01 and rude > 0.99
 
 
 def test_severity_follows_the_grades_and_odd_rows_are_clean(spark, model):
