@@ -19,16 +19,18 @@ from dialbook.llm.words import Words, bounds_of, ranges, sums
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _SPACING_PROBE = "It's  a\ttest,\n\nof 12 spaced words. "
+_CLOSING_MARK = r"([a-zà-öø-ÿ])([,.])$"
 _MEMO_BYTES = 32 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, and the id that ends each document.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each
-    distinct word is then encoded once per task, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space, and merges neither across it nor from a
+    letter to a comma or full stop. Each distinct word is then encoded once per task, which gives
+    the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -66,20 +68,31 @@ def _whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
+def _spelled(
+    ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the encodings of some parts, those of texts that are given as runs of part numbers."""
+    return ids[ranges(bounds_of(sizes)[parts], sizes[parts])], sums(sizes[parts], bounds)
+
+
 class _WordMemo:
     """Encodes texts word by word and remembers the words, starting afresh when it is full."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix) and token.endswith(suffix) for token in tokens])
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
         words = Words.split(texts)
-        entries = self._entries(words.vocabulary)
-        starts, sizes = bounds_of(self._sizes)[entries], self._sizes[entries][words.ids]
-        return self._ids[ranges(starts[words.ids], sizes)], sums(sizes, words.bounds)
+        bare = Words.split(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARK, r"\1 \2"))
+        entries = self._entries(bare.vocabulary)
+        by_word = _spelled(self._ids, self._sizes, entries[bare.ids], bare.bounds)
+        return _spelled(*by_word, words.ids, words.bounds)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
@@ -91,15 +104,26 @@ class _WordMemo:
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-
-        ids, sizes = [self._ids], [self._sizes]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new.slice(first, _WORDS_PER_CALL).to_pylist()
-            coded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(coded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((plain, self._as_one_text), (~plain, self._separately)):
+            new = distinct.filter(unknown := chosen & (entries < 0))
+            entries[unknown] = len(self._words) + np.arange(len(new))
+            starts = range(0, len(new), _WORDS_PER_CALL)
+            coded = [encode(new.slice(first, _WORDS_PER_CALL).to_pylist()) for first in starts]
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids, self._sizes = map(np.concatenate, zip((self._ids, self._sizes), *coded))
         return entries
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Faster, as nothing tracks offsets. It holds if each word gives one end-of-word token."""
+        (coded,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(coded.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._separately(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _separately(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+        return np.array(coded.ids, np.uint32), sizes
