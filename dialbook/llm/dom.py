@@ -29,14 +29,14 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words of element names, classes, ids and roles that speak for page furniture or for the article.
-_FURNITURE_WORDS = frozenset(
+# Words in tags, classes, ids, roles and labels that speak for page furniture or for the article.
+FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert aside banner breadcrumb breadcrumbs "
     "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
     "disclaimer discussion disqus foot footer form gdpr header legal login masthead menu modal "
     "nav navbar navigation newsletter notice pager pagination popular popup promo recommended "
     "related replies reply respond responses search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar topbar trending widget".split()
+    "sponsor sponsored subscribe tags toolbar topbar trending widget ©".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
 
@@ -53,6 +53,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" do not say what the element itself is.
+_ASIDE_REMARK = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; no character has one of nine.
 _HUGE_REFERENCE = re.compile(r"&#\d{9,};?")
@@ -178,11 +180,11 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, bool]:
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         match name.lower():
             case "class" | "id" | "role" | "itemprop":
-                names += map(str.lower, _NAME_WORD.findall(value))
+                names += map(str.lower, _NAME_WORD.findall(_ASIDE_REMARK.sub("", value)))
             case "hidden":
                 hidden = True
             case "style" if _NOT_DISPLAYED.search(value):
                 hidden = True
-    if not _FURNITURE_WORDS.isdisjoint(names):
+    if not FURNITURE_WORDS.isdisjoint(names):
         return "furniture", hidden
     return ("" if _ARTICLE_WORDS.isdisjoint(names) else "article"), hidden

@@ -2,82 +2,159 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from itertools import accumulate
 
-from dialbook.llm.dom import HEADINGS, Node
+from dialbook.llm.dom import FURNITURE_WORDS, HEADINGS, Node
 
-_PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 # How much of its weight prose keeps for each element around it that is named as furniture.
 _FURNITURE_DISCOUNT = 0.01
-# A page's title marks the place of its article as much as this many characters of prose do.
-_TITLE_CHARS = 1000
+# How likely each heading is to be the title, and how far the prose after it is looked at.
+_TITLE_ODDS = {"h1": 8, "h2": 0.25}
+_LEAD_BLOCKS, _LEAD_CHARS = 4, 80
+# A heading is half as likely to be the title for each this many characters of prose before it.
+_TITLE_HALF_LIFE = 200
+# The element that holds the first prose after the title counts this many times.
+_LEAD_BONUS = 8
+_LABEL_CHARS = 120
+_WORD = re.compile(r"\w+|©")
 
 # Where each measure is cut into classes.
 _LINK_EDGES = (0.05, 0.35, 0.7)
 _LENGTH_EDGES = (20, 50, 120, 300)
 _SHARE_EDGES = (0.02, 0.1, 0.3, 0.7)
-_BLOCK_EDGES = (2, 3, 6)
+_EARLIER_EDGES = (100, 250, 600)
+_BLOCK_EDGES = (1, 2, 3, 6)
 
 
 def node_features(nodes: list[Node]) -> list[tuple[str, ...]]:
     """The same number of feature names for each node: its name, its text and where it lies."""
-    ends = _subtree_ends(nodes)
-
-    def subtree_sums(values: list[int]) -> list[int]:
-        running = [0, *accumulate(values)]
-        return [running[end] - before for before, end in zip(running, ends)]
-
-    chars = subtree_sums([len(node.text) for node in nodes])
-    links = subtree_sums([node.link_chars for node in nodes])
-    blocks = subtree_sums([node.tag == "#text" for node in nodes])
-    controls = subtree_sums([node.controls for node in nodes])
-    title, core = _landmarks(nodes)
-    scope = core
-    while title and not scope <= title < ends[scope]:
-        scope = nodes[scope].parent
-
-    settings, features = [], []
+    page, features = _Outline(nodes), []
+    frame = f"{nodes[page.scope].tag} {page.cues[page.scope]}"
     for number, node in enumerate(nodes):
-        parent = nodes[max(node.parent, 0)]
-        if number <= core < ends[number]:
-            zone = "around"
-        elif number <= title < ends[number]:
-            zone = "title"
-        elif core < number < ends[core]:
-            zone = "inside"
-        elif number < core:
-            zone = "between" if 0 < title < number else "before"
-        else:
-            zone = "after" if number >= ends[scope] or not scope else "beside"
-        setting = settings[node.parent] if number else ""
-        marked = node.tag if node.tag in ("article", "main") else setting or "named"
-        settings.append(marked if node.cue == "article" else setting)
-
-        size, count = chars[number] or 1, blocks[number] or 1
-        kind = "plain" if node.tag in _PARAGRAPHS else node.tag
-        linked = bisect(_LINK_EDGES, links[number] / size)
-        nesting = min((ends[number] - number - 1) // count, 3)
+        zone, size, count = page.zone(number), page.chars[number], page.blocks[number]
+        opening = page.openings[page.blocks_before[number]] if count else ""
+        kind = "heading" if node.tag in HEADINGS else node.tag
+        linked = bisect(_LINK_EDGES, page.links[number] / (size or 1))
+        many = bisect(_BLOCK_EDGES, count)
         features.append(
             (
                 "bias",
-                f"tags {parent.tag} {node.tag}",
-                f"zone {zone} {kind}",
-                f"cue {node.cue}",
-                f"cue {node.cue} {zone}",
-                f"setting {setting} {zone} {kind}",
+                f"tags {nodes[max(node.parent, 0)].tag} {node.tag}",
+                f"zone {zone}",
+                f"zone {zone} {kind} {many}",
+                f"frame {frame} {zone}",
+                f"cue {page.cues[number]}",
+                f"cue {page.cues[number]} {zone}",
+                f"opening {opening} {zone} {many > 1}",
                 f"links {linked} {kind}",
                 f"links {linked} {zone}",
-                f"length {bisect(_LENGTH_EDGES, size / count)} {zone}",
-                f"share {bisect(_SHARE_EDGES, size / (chars[0] or 1))} {zone}",
-                f"blocks {bisect(_BLOCK_EDGES, count)} {nesting} {kind}",
-                f"controls {controls[number] > 0} {zone}",
-                f"empty {not chars[number]}",
+                f"length {bisect(_LENGTH_EDGES, size / (count or 1))} {zone}",
+                f"share {bisect(_SHARE_EDGES, size / (page.chars[0] or 1))} {zone}",
+                f"earlier {bisect(_EARLIER_EDGES, page.prose_before[number])} {zone} {many > 1}",
+                f"controls {page.controls[number] > 0} {zone}",
+                f"only {count == page.blocks[node.parent]} {many}",
             )
         )
     return features
 
 
+class _Outline:
+    """Totals over every subtree, and three landmarks against which nodes are placed.
+
+    ``title`` is the likeliest title block, ``core`` the element with the most prose of its own, and
+    ``scope`` the article around them, or else the smallest element that holds both.
+    """
+
+    def __init__(self, nodes: list[Node]) -> None:
+        self._nodes, self._ends = nodes, _subtree_ends(nodes)
+        self._texts = [number for number, node in enumerate(nodes) if node.text]
+        self.blocks_before = [0, *accumulate(bool(node.text) for node in nodes)]
+        self.blocks = self._totals([bool(node.text) for node in nodes])
+        self.chars = self._totals([len(node.text) for node in nodes])
+        self.links = self._totals([node.link_chars for node in nodes])
+        self.controls = self._totals([node.controls for node in nodes])
+        self.openings = [self._opening(number) for number in self._texts]
+
+        # Some sites put the whole page in a form, or in an element named after its side bar.
+        titles = self._totals([node.tag == "h1" for node in nodes])
+        self.cues = [node.cue for node in nodes]
+        for number, (cue, size, title) in enumerate(zip(self.cues, self.chars, titles)):
+            if cue == "furniture" and size >= self.chars[0] / (2 if title else 1):
+                self.cues[number] = "wrapper"
+        self._prose = _prose_weights(nodes, self.cues)
+        self._in_masthead = _in_masthead(nodes, self.cues)
+        self.prose_before = [0, *accumulate(self._prose)]
+        self.title, lead = self._title_and_lead()
+        self.core = self.scope = self._core(lead)
+        while self.title and not self._holds(self.scope, self.title):
+            self.scope = nodes[self.scope].parent
+        around = self.scope
+        while around and nodes[around].tag != "article":
+            around = nodes[around].parent
+        self.scope = around or self.scope
+
+    def zone(self, number: int) -> str:
+        if self._holds(number, self.core):
+            return "around"
+        if self._holds(number, self.title):
+            return "title"
+        if not self._holds(self.scope, number):
+            return "before" if number < self.core else "after"
+        if number < self.title:
+            return "above"
+        if self._holds(self.core, number):
+            return "inside"
+        return "between" if number < self.core else "below"
+
+    def _holds(self, outer: int, inner: int) -> bool:
+        return outer <= inner < self._ends[outer]
+
+    def _totals(self, values: list[int]) -> list[int]:
+        running = [0, *accumulate(values)]
+        return [running[end] - before for before, end in zip(running, self._ends)]
+
+    def _tag_of(self, block: int) -> str:
+        return self._nodes[self._nodes[block].parent].tag
+
+    def _is_link(self, block: int) -> bool:
+        return 2 * self.links[block] > self.chars[block]
+
+    def _opening(self, block: int) -> str:
+        """What a block looks like as the first of an element: a heading, a label or prose."""
+        text = self._nodes[block].text
+        words = _WORD.findall(text[:_LABEL_CHARS].lower())
+        form = "heading" if self._tag_of(block) in HEADINGS else bisect(_LENGTH_EDGES, len(text))
+        return f"{form} {FURNITURE_WORDS.isdisjoint(words)}"
+
+    def _title_and_lead(self) -> tuple[int, int]:
+        """The heading that prose follows most surely, and the first block of it; 0 for none."""
+        best = (1.0, 0, 0)
+        for place, block in enumerate(self._texts):
+            odds = _TITLE_ODDS.get(self._tag_of(block), 0)
+            odds *= 0.5 ** (self.prose_before[block] / _TITLE_HALF_LIFE)
+            if self._in_masthead[block] or self._is_link(block):
+                odds *= _FURNITURE_DISCOUNT
+            for lead in self._texts[place + 1 : place + 1 + _LEAD_BLOCKS] if odds else ():
+                if self._tag_of(lead) in _TITLE_ODDS:
+                    break
+                if (score := odds * min(self._prose[lead], _LEAD_CHARS)) > best[0]:
+                    best = (score, block, lead)
+                odds /= 10 if self._is_link(lead) else 2
+        return best[1:]
+
+    def _core(self, lead: int) -> int:
+        """A block belongs to the nearest element that has others too or is named as an article."""
+        holders, held = [0], [0.0] * len(self._nodes)
+        for node, weight in zip(self._nodes[1:], self._prose[1:]):
+            is_holder = self.blocks[node.parent] > 1 or self._nodes[node.parent].cue == "article"
+            holders.append(node.parent if is_holder else holders[node.parent])
+            held[holders[-1]] += weight
+        held[holders[lead]] *= _LEAD_BONUS if lead else 1
+        return max(range(len(held)), key=held.__getitem__)
+
+
 def _subtree_ends(nodes: list[Node]) -> list[int]:
     """Node ``n`` and its descendants are the nodes from ``n`` up to this number."""
     ends = list(range(1, len(nodes) + 1))
@@ -87,32 +164,19 @@ def _subtree_ends(nodes: list[Node]) -> list[int]:
     return ends
 
 
-def _landmarks(nodes: list[Node]) -> tuple[int, int]:
-    """The likeliest title block (0 if none), and the element that directly holds the most prose."""
-    trust, prose, title = [1.0], [0.0] * len(nodes), 0
-    for number, node in enumerate(nodes[1:], 1):
-        trust.append(trust[node.parent] * (_FURNITURE_DISCOUNT if node.cue == "furniture" else 1))
-        if node.text:
-            weight = max(len(node.text) - node.link_chars, 0) * trust[number]
-            holder = _holder(nodes, number)
-            prose[holder] += weight
-            if nodes[holder].tag in ("section", "li"):
-                prose[nodes[holder].parent] += weight
-            is_title = nodes[node.parent].tag == "h1" and weight > 0
-            if is_title and (not title or trust[number] > trust[title]):
-                title = number
-    if title:
-        prose[_holder(nodes, title)] *= 2
-        prose[_holder(nodes, title)] += _TITLE_CHARS * trust[title] * _has_neighbours(nodes, title)
-    return title, max(range(len(nodes)), key=prose.__getitem__)
-
-
-def _holder(nodes: list[Node], block: int) -> int:
-    """The element that has this block of text as one of its paragraphs."""
-    parent = nodes[block].parent
-    return nodes[parent].parent if nodes[parent].tag in _PARAGRAPHS else parent
-
-
-def _has_neighbours(nodes: list[Node], title: int) -> bool:
-    holder = _holder(nodes, title)
-    return any(node.tag == "p" and node.parent == holder and not node.cue for node in nodes)
+def _in_masthead(nodes: list[Node], cues: list[str]) -> list[bool]:
+    """Whether each node lies in furniture that is not itself part of an article."""
+    inherited = [""]
+    for node, cue in zip(nodes[1:], cues[1:]):
+        outer = inherited[node.parent]
+        inherited.append(outer if outer == "article" else cue or outer)
+    return [cue == "furniture" for cue in inherited]
+
+
+def _prose_weights(nodes: list[Node], cues: list[str]) -> list[float]:
+    """Each node's own plain characters less its linked ones, discounted inside furniture."""
+    trust = [1.0]
+    for node, cue in zip(nodes[1:], cues[1:]):
+        trust.append(trust[node.parent] * (_FURNITURE_DISCOUNT if cue == "furniture" else 1))
+    unlinked = (max(len(node.text) - 2 * node.link_chars, 0) for node in nodes)
+    return [chars * share for chars, share in zip(unlinked, trust)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from itertools import chain, compress
 
 import numpy as np
@@ -40,9 +41,10 @@ class ExtractionModel:
         named = pa.array(list(chain.from_iterable(features)), pa.string())
         numbers = pc.index_in(named, pa.array(self.names)).fill_null(-1).to_numpy()
         weights = np.concatenate([self.weights, np.zeros((1, 2, 2))])
-        scores = sum(weights[column] for column in numbers.reshape(len(nodes), -1).T)
-        parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
-        return _forest(parents, depths).sum_product(scores)[1][:, :, 1].sum(axis=1)
+        totals = sum(weights[column] for column in numbers.reshape(len(nodes), -1).T)
+        forest = _forest(*np.array([(node.parent, node.depth) for node in nodes]).T)
+        scores, _ = _potentials(totals, forest.shares())
+        return forest.sum_product(scores)[1][:, :, 1].sum(axis=1)
 
 
 def fit_extraction_model(
@@ -60,17 +62,20 @@ def fit_extraction_model(
         raise ValueError("there are no labelled pages to learn from")
     named = pc.list_flatten(nodes["features"]).combine_chunks().dictionary_encode()
     forest = _forest(nodes["parent"].to_numpy(), nodes["depth"].to_numpy())
-    seen = forest.pairs(nodes["label"].to_numpy())
+    seen, shares = forest.pairs(nodes["label"].to_numpy()), forest.shares()
     # Many nodes have the same features, and each such kind of node is scored once.
     features = named.indices.to_numpy().reshape(nodes.num_rows, -1)
     kinds, kind = np.unique(features, axis=0, return_inverse=True)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = point.reshape(-1, 2, 2)[kinds].sum(axis=1)[kind]
+        totals = point.reshape(-1, 2, 2)[kinds].sum(axis=1)[kind]
+        scores, taken_off = _potentials(totals, shares)
         log_partition, expected = forest.sum_product(scores)
+        excess = expected - seen
+        excess -= taken_off * excess.sum(axis=2, keepdims=True)
         slopes = [
-            np.bincount(kinds.ravel(), np.bincount(kind, excess).repeat(kinds.shape[1]))
-            for excess in (expected - seen).reshape(-1, 4).T
+            np.bincount(kinds.ravel(), np.bincount(kind, by_node).repeat(kinds.shape[1]))
+            for by_node in excess.reshape(-1, 4).T
         ]
         loss = log_partition - (scores * seen).sum() + penalty * point @ point
         return loss, np.stack(slopes, axis=1).ravel() + 2 * penalty * point
@@ -101,6 +106,18 @@ def extract_main_text(
     return with_fields(pages, per_text(extract, "text string")("html"))
 
 
+def _potentials(totals: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log potentials from the summed weights, and the slope of what was taken off those.
+
+    Within a row, the weights say how the node follows a parent with that label. The rows' means say
+    what the node suggests about its parent, and are scaled by its share of the tree. Otherwise the
+    slight leanings of a thousand paragraphs would outvote all that is known about their container.
+    """
+    following = totals - np.logaddexp(totals[..., :1], totals[..., 1:])
+    shares = shares[:, None, None]
+    return following + shares * totals.mean(axis=2, keepdims=True), np.exp(following) - shares / 2
+
+
 def _joined(nodes: Iterable[Node]) -> str:
     return "\n\n".join(node.text for node in nodes if node.text)
 
@@ -112,8 +129,13 @@ def _forest(parents: np.ndarray, depths: np.ndarray) -> Forest:
 
 
 def _labelled_nodes(html: str, text: str) -> list[tuple]:
-    nodes, blocks = parse_page(html), set(text.split("\n\n")) - {""}
-    labels = [int(node.text in blocks) for node in nodes]
+    """Label the blocks by aligning them with the main text, as a menu may repeat one of them."""
+    nodes = parse_page(html)
+    blocks, labels = [number for number, node in enumerate(nodes) if node.text], [0] * len(nodes)
+    aligned = SequenceMatcher(a=[nodes[number].text for number in blocks], b=text.split("\n\n"))
+    for first, _, size in aligned.get_matching_blocks():
+        for number in blocks[first : first + size]:
+            labels[number] = 1
     for number in range(len(nodes) - 1, 0, -1):
         labels[nodes[number].parent] |= labels[number]
     described = zip(nodes, labels, node_features(nodes))

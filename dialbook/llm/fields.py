@@ -25,6 +25,13 @@ class Forest:
         depths = ranges(0, lengths)
         return cls(np.where(depths > 0, np.arange(len(depths)) - 1, -1), depths)
 
+    def shares(self) -> np.ndarray:
+        """Each node's share of its tree, if every node divides its own among its children."""
+        children, shares = np.bincount(self.parents + 1)[1:], np.ones(len(self.parents))
+        for nodes in self._levels[1:]:
+            shares[nodes] = shares[self.parents[nodes]] / children[self.parents[nodes]]
+        return shares
+
     def pairs(self, labels: np.ndarray) -> np.ndarray:
         """The labels in the shape of scores: 1 for each node's pair of labels, else 0."""
         seen = np.zeros((len(labels), 2, 2))
