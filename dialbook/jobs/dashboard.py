@@ -17,7 +17,7 @@ from dialbook.sources.files import Folder, Piece
 from dialbook.sources.ledger import RUN_COLUMN
 from dialbook.sources.releases import Publication, Release
 from dialbook.sources.tables import Source, open_tables
-from dialbook.sources.workspace import cached, new_folder
+from dialbook.sources.workspace import new_folder
 
 # The fixed name under which a web page finds the current document.
 SERVED_FILE = "dashboard.json"
@@ -109,8 +109,8 @@ def published_days(spark: SparkSession, publication: Publication) -> DataFrame:
 
 
 def _write_document(month: CampaignMonth, refreshed_at: datetime, folder: str) -> dict:
-    """Check the staged tables and write the document. The calls are read and ranked only once."""
-    with cached(month.best_calls, month.facts):
+    """Check the staged tables and write the document."""
+    with month.read_once() as month:
         # The facts are the cohort joined to its credited sales, so a repeat in either shows there.
         require_unique("phone", {"cohort and sales": month.facts, "best calls": month.best_calls})
         layout = write_document(dashboard_entries(month, refreshed_at), folder)

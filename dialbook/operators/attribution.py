@@ -85,11 +85,11 @@ def converted_contacts(leads: DataFrame, sales: DataFrame, campaign: Campaign) -
     lead of the month, of whatever campaign, keeps a sale on its phone from matching by ID.
     """
     sales = sales.where(day_in_month("sale_date", campaign.period))
+    assigned = cohort_rows(leads, campaign)
     fallback = unlisted_sales(sales, leads.where(F.col("period") == campaign.period))
-    rows = having(cohort_rows(leads, campaign), "contact_phone")
-    rows = rows.select("phone", "contact_phone", "national_id")
-    targets = mark_present(rows, sales, "phone", "by_phone")
-    targets = mark_present(targets, fallback, "national_id", "by_id", like=rows)
+    rows = having(assigned, "contact_phone").select("phone", "contact_phone", "national_id")
+    targets = mark_present(rows, sales, "phone", "by_phone", like=assigned)
+    targets = mark_present(targets, fallback, "national_id", "by_id", like=assigned)
     return (
         targets.where(F.col("by_phone") | F.col("by_id"))
         .groupBy("contact_phone")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.functions.columns import column
 from dialbook.functions.numbers import holds
 from dialbook.operators.skew import hot_keys, key_hash, reads_only_small_inputs
 
@@ -58,8 +59,11 @@ def _salted(
     def slices(keys: list[Column]) -> Column:
         return F.when(key_hash(keys).isin(list(hot)), max(hot.values())).otherwise(1)
 
-    # Salting by the task that holds a row also parts exact copies, and a retry repeats it.
-    salt = F.pmod(F.spark_partition_id(), slices([F.col(name) for name in sampled]))
+    # The task that holds a row parts exact copies, and the row's ID parts rows that an earlier
+    # shuffle on this key has put in one task. A retry repeats both.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in pairs][:1]
+    spread = F.spark_partition_id() + F.hash(F.lit(0), *map(column, ids)).cast("long")
+    salt = F.pmod(spread, slices([F.col(name) for name in sampled]))
     theirs = [F.col(pairs[name]).try_cast(rows.schema[name].dataType) for name in sampled]
     salts = F.explode(F.sequence(F.lit(0), slices(theirs) - 1))
     salted = rows.withColumn("_salt", salt), table.withColumn("_salt", salts)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ SAMPLES_PER_SLICE = 20
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
+# The columns with filler values. Reports join a source on several, so they are sampled at once.
+_SAMPLED_TOGETHER = ("phone", "contact_phone", "national_id")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,19 +40,45 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The :func:`key_hash` of each key that fills a slice, and the number of slices it needs.
 
-    This takes one pass over the key columns and shuffles a sample of one row in a thousand.
+    This takes one pass over the key columns and shuffles a sample of one row in a thousand. The
+    answer is remembered for the same plan over inputs of the same size; it only balances work.
     """
-    slices = slice_count(rows.sparkSession)
-    samples = min(SAMPLES_PER_SLICE, least := min_slice_rows(rows.sparkSession))
-    sample = rows.select(key_hash(keys).alias("key")).sample(samples / least, seed=0)
-    counted = sample.rollup("key").count().where(F.col("count") >= samples)
-    counts = dict(counted.orderBy(F.desc("count")).head(slices + 1))
-    per_slice = max(samples, counts.pop(None, 0) // slices)
-    return {key: count // per_slice + 1 for key, count in counts.items() if count >= per_slice}
+    spark, key_sets = rows.sparkSession, (tuple(keys),)
+    if len(keys) == 1 and keys[0] in _SAMPLED_TOGETHER:
+        key_sets = tuple((name,) for name in _SAMPLED_TOGETHER if name in rows.columns)
+    hashes = rows.select(F.array(*map(key_hash, key_sets)).alias("keys"))
+    plan = _Plan(hashes, (hashes.semanticHash(), *_input_sizes(hashes)))
+    hot = _sample(plan, len(key_sets), slice_count(spark), min_slice_rows(spark))
+    return hot[key_sets.index(tuple(keys))]
+
+
+@dataclass(frozen=True)
+class _Plan:
+    rows: DataFrame = field(compare=False)
+    identity: tuple[int, ...]
+
+
+@lru_cache(maxsize=32)
+def _sample(hashes: _Plan, key_sets: int, slices: int, least: int) -> list[dict[int, int]]:
+    samples = min(SAMPLES_PER_SLICE, least)
+    sample = hashes.rows.sample(samples / least, seed=0).select(F.posexplode("keys"))
+    counted = sample.groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+    common = counted.where(F.col("count") >= samples).orderBy(F.desc("count"))
+    counts = common.head(key_sets * (slices + 1))
+    per_slice = max(samples, counts[0]["count"] // slices if counts else 0)
+    hot: list[dict[int, int]] = [{} for _ in range(key_sets)]
+    for key_set, key, count in counts:
+        if key is not None and count >= per_slice:
+            hot[key_set][key] = count // per_slice + 1
+    return hot
 
 
 def reads_only_small_inputs(rows: DataFrame) -> bool:
     """Whether every input behind a frame is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return all(size <= threshold for size in _input_sizes(rows))
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(n).stats().sizeInBytes() <= threshold for n in range(inputs.size()))
+    return [inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())]

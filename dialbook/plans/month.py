@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,9 @@ from dialbook.operators.calls import FLAGS, best_call, campaign_calls, campaign_
 from dialbook.operators.cohort import assigned_leads, cohort_rows, unique_cohort
 from dialbook.operators.facts import with_best_call
 from dialbook.operators.outcomes import Outcomes
+from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.tables import Source, open_tables
+from dialbook.sources.workspace import cached
 
 FACT_COLUMNS = ("phone", "national_id", "status", *FLAGS, "disposition", "sold", *PRODUCT_COLUMNS)
 
@@ -24,6 +28,15 @@ class CampaignMonth:
         self.tables = open_tables(spark, source)
         self.campaign = campaign
 
+    @contextmanager
+    def read_once(self) -> Iterator[CampaignMonth]:
+        """This month for several core reports at a time: each source is scanned only once."""
+        month = CampaignMonth(self.leads.sparkSession, self.tables, self.campaign)
+        month.leads = self.leads.select(*SCHEMAS["leads"].required)
+        month.sales = self.sales.select(*SCHEMAS["raw_sales"].required)
+        with cached(month.leads, month.sales, month.best_calls), cached(month.facts):
+            yield month
+
     @cached_property
     def leads(self) -> DataFrame:
         """The month's lead rows, of every campaign."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dialbook import plans
 from dialbook.jobs.history import best_call_versions
+from dialbook.operators import skew
 from dialbook.operators.joins import lookup
 from dialbook.operators.sequences import Running, Sequences
 from dialbook.operators.skew import MIN_SLICE_ROWS
@@ -77,6 +78,28 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, how, hot):
         assert_same_rows(joined.agg(*totals), rows.join(table, "key", how).agg(*totals))
 
 
+def test_a_lookup_spreads_rows_that_are_already_partitioned_by_their_hot_key(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300_000).withColumn("key", key).repartition(32, "key")
+    many_tasks = {"spark.sql.shuffle.partitions": "32", MIN_SLICE_ROWS: "1000"}
+    with settings(spark, AS_IF_LARGE | many_tasks):
+        joined = lookup(rows, spark.range(300_000).toDF("key"), "key")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 40_000
+
+
+@pytest.mark.parametrize(
+    "name, exchanges",
+    [("campaign_kpis", 14), ("worked_lead_rows", 16), ("disposition_scorecard", 17)],
+)
+def test_a_large_report_samples_leads_and_sales_once_each(spark, messy_folder, name, exchanges):
+    skew._sample.cache_clear()
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plan = getattr(plans, name)(spark, messy_folder)._jdf.queryExecution().executedPlan()
+    assert skew._sample.cache_info().misses == 2
+    assert plan.toString().count(" Exchange ") <= exchanges
+
+
 def test_a_key_cut_into_thousands_of_slices_is_planned_quickly(spark):
     rows = spark.range(100_000).withColumn("key", F.lit("hot"))
     with settings(spark, {"spark.sql.shuffle.partitions": "4000", MIN_SLICE_ROWS: "10"}):
