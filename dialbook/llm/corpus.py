@@ -104,7 +104,10 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
 def per_text(
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]], fields: str
 ) -> Callable[[Column | str], Column]:
-    """A column function from texts to a struct; ``compute`` gives one array for each field."""
+    """A column function from texts to a struct; ``compute`` gives one array for each field.
+
+    Bytes that are not UTF-8 reach it as the replacement character.
+    """
     schema = StructType.fromDDL(fields)
     wanted = list(to_arrow_type(schema))
 
@@ -119,7 +122,8 @@ def per_text(
         return pa.chunked_array(map(struct_of, chunks(texts)), pa.struct(wanted)).combine_chunks()
 
     # Marked so that Catalyst does not evaluate it once for a filter and again for the output.
-    return F.arrow_udf(over_batch, schema).asNondeterministic()
+    function = F.arrow_udf(over_batch, schema).asNondeterministic()
+    return lambda texts: function(F.make_valid_utf8(texts))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -40,7 +40,8 @@ def cut_pieces(
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), *encode(texts), capacity)
                 done += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE_FIELDS)
+    text = F.make_valid_utf8("text").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECE_FIELDS)
 
 
 def pack(

@@ -58,6 +58,12 @@ def test_reworded_licences_are_found_and_odd_rows_have_none(spark):
     assert [match.license for match in rows[0].matches] == ["LicenseRef-All-Rights-Reserved", "MIT"]
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark):
+    # A text that is corrupted on purpose.
+    docs = spark.sql("SELECT concat(string(X'FFC3'), ' All rights reserved') AS text")
+    assert scan_licenses(docs).select("dice").first().dice == 1
+
+
 def test_no_documents_and_no_words(spark, no_docs):
     assert scan_licenses(no_docs).collect() == []
     assert scan_licenses(frame(spark, [(1, None)])).first().matches == []
