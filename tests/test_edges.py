@@ -186,3 +186,29 @@ def test_uplift_compares_the_dialled_with_the_undialled_of_a_segment(spark):
     lone, compared = plans.dialling_sales_uplift(spark, tables).orderBy("segment").collect()
     assert lone == (None, 1, 0, 0, 0, None, None, None)
     assert compared[1:] == pytest.approx((2, 1, 1, 0, 0.5, 0.125**0.5, 1.0))
+
+
+def test_a_better_but_unanswered_call_lowers_the_funnel_from_its_day_on(spark):
+    spoken = {"priority": 2, "contacted": 1, "effective": 1, "call_ts": datetime(2026, 6, 30)}
+    better = {"priority": 1, "call_ts": datetime(2026, 7, 2, 23, 59, 59)}
+    tables = sources(
+        spark,
+        leads=july_leads({"phone": A, "national_id": "7"}),
+        calls=[JULY_CALL | {"phone": A, "managed": 1} | call for call in (spoken, better)],
+        raw_sales=[{"national_id": "7", "sale_date": date(2026, 7, day)} for day in (3, 9)],
+    )
+    days = plans.funnel_month_to_date(spark, tables).orderBy("report_day").collect()
+    assert [row[1:] for row in days] == [(1, 1, 1, 0), (1, 0, 0, 0)] + [(1, 0, 0, 1)] * 29
+
+
+def test_an_order_counts_for_the_agent_of_its_last_version_and_ties_share_a_rank(spark):
+    dial = {"agent_id": 1, "status": "V", "call_ts": NOON}
+    dials = numbered("call_id", *(dial | {"duration_sec": sec} for sec in (179, 180, -1, None)))
+    versions = [
+        {"sale_id": sale, "agent_id": agent, "loaded_at": at(agent), "sale_date": NOON.date()}
+        for sale, agent in ((1, 1), (1, 2), (2, 3))
+    ]
+    tree = [{"status": "V", "disposition": "Vénta", "contact_type": "Contactos efectivos"}]
+    tables = sources(spark, dialer_log=dials * 2, raw_sales=versions, dispositions=tree)
+    expected = [(1, 4, 1, 4, 179.5, 0, 3), (2, 0, 0, 0, None, 1, 1), (3, 0, 0, 0, None, 1, 1)]
+    assert_same_rows(plans.agent_scorecard(spark, tables).drop("work_month"), expected)

@@ -40,7 +40,8 @@ def assert_reach(rows, folder):
     assert_same_rows([row[:3] for row in rows], [day[:3] for day in days])
     for campaign, day, _, *estimates in rows:
         for estimate, length in zip(estimates, (1, 7, day.day)):
-            dialled = [phones.get((campaign, day - timedelta(back)), []) for back in range(length)]
+            days = [day - timedelta(back) for back in range(min(length, day.toordinal()))]
+            dialled = [phones.get((campaign, earlier), []) for earlier in days]
             assert estimate == near(len(set().union(*dialled)), 0.05)
 
 
