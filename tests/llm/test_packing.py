@@ -16,7 +16,6 @@ from tests.llm.corpora import (
     ODD_ROWS,
     assert_clashing_columns_survive,
     frame,
-    prose,
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
