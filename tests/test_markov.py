@@ -2,7 +2,6 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
-import pytest
 
 from dialbook import plans
 from dialbook.operators.markov import expected_totals
