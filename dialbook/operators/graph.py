@@ -30,18 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     several tasks, their groups are linked, and those links are the next, smaller graph. Groups are
     named by a fresh hash each pass, so even a chain shrinks by a constant factor, and the passes
     grow with the logarithm of its length. Any split of the edges is right, which lets the
-    rebalance spread a hub over many tasks.
+    rebalance spread a hub over many tasks. A hub's groups are linked to the one that will rank
+    first in the next pass, so they all merge at once.
     """
     levels = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in "ab"}
         shares = _both_ways(edges).hint("rebalance", "a").withColumns(ranks)
+        first = F.min_by("root", F.struct(F.xxhash64(F.lit(number + 1), "root"), "root"))
         # A node has one root for each share that holds it, however many edges it has.
         seen = stage(
             shares.mapInPandas(graph_tasks.merge_connected, "node string, root string")
             .groupBy("node")
-            .agg(F.collect_set("root").alias("roots"))
-            .withColumn("component", F.array_min("roots"))
+            .agg(F.collect_set("root").alias("roots"), first.alias("component"))
         )
         levels.append(seen.select("node", "component"))
         shared = seen.where(F.size("roots") > 1)

@@ -50,6 +50,15 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, monkeypatch):
     assert len(passes) < 25
 
 
+def test_a_hub_is_merged_in_two_passes(spark, monkeypatch):
+    edges, passes = [(f"hub{n % 5}", f"spoke{n}") for n in range(5000)], []
+    stage = graph.stage
+    monkeypatch.setattr(graph, "stage", lambda rows: passes.append(1) or stage(rows))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "40"}):
+        found = graph.connected_components(spark.createDataFrame(edges, "a string, b string"))
+        assert found.select("component").distinct().count() == 5 and len(passes) <= 2
+
+
 @pytest.mark.parametrize("length", [12, 400])
 def test_nearest_origin(spark, length):
     edges = chain("c", length) + tangle()
