@@ -15,7 +15,6 @@ from dialbook.llm.corpus import attach, document_key, per_text, sieve, unused_na
 from dialbook.llm.words import lists
 from dialbook.operators.graph import connected_components
 from dialbook.operators.joins import lookup
-from dialbook.operators.rows import stack
 from dialbook.sources.workspace import stage
 
 
@@ -61,15 +60,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     followers = members.where("bag != leader")
     to_leaders = followers.select(F.col("bag").alias("a"), F.col("leader").alias("b"))
-    links = _verified(to_leaders, units, similarity)
-    groups = _groups(links)
+    groups = _groups(_verified(to_leaders, units, similarity))
     unsettled = _in_groups(units.join(_unsettled(followers, groups), "bag", "semi"), groups, units)
     missed = _verified(_prefix_candidates(stage(unsettled), similarity), units, similarity)
-    if not missed.isEmpty():
-        groups = _groups(stack(links, missed))
 
     documents = signed.groupBy("key", "doc_id", "bag").agg(F.count("*").alias("n_rows"))
-    return _with_keepers(stage(_in_groups(documents, groups, signed)))
+    documents = stage(_in_groups(documents, groups, signed))
+    if not missed.isEmpty():
+        merged = _groups(missed.select("groups.*")).toDF("group", "merged")
+        regrouped = lookup(documents, merged, "group")
+        documents = stage(regrouped.withColumn("group", F.coalesce("merged", "group")))
+    return _with_keepers(documents)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -129,13 +130,13 @@ def _units(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _verified(pairs: DataFrame, units: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of bags ``(a, b)`` whose exact overlap reaches the threshold."""
+    """The pairs of bags ``(a, b, ...)`` whose exact overlap reaches the threshold."""
     joined = pairs = stage(pairs.distinct())
     for end in "ab":
         joined = lookup(joined, units.toDF(end, f"{end}_units"), end, "inner", like=pairs)
     overlap = F.size(F.array_intersect("a_units", "b_units"))
     similar = similarity.reached(overlap, F.size("a_units"), F.size("b_units"))
-    return stage(joined.where(similar).select("a", "b"))
+    return stage(joined.where(similar).select(pairs.columns))
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of ``(bag, group, units)`` that include all similar pairs from different groups.
+    """``(a, b, groups)``: pairs of bags, among them all similar pairs from different groups.
 
     With units sorted rarest first, two bags overlap by no more than either has ``left`` from their
     first common unit on. A passage that many documents share sorts last, so it pairs none of them
@@ -190,10 +191,14 @@ def _prefix_candidates(bags: DataFrame, similarity: Similarity) -> DataFrame:
     rivals = stage(lookup(prefixes, stage(contested), "unit", "inner").where(hopeful))
     others = rivals.where(F.col("group") != F.col("largest"))
     pairs = lookup(rivals, others.select("unit", F.struct("*").alias("other")), "unit", "inner")
-    other = F.col("other")
+    group, other = F.col("group"), F.col("other")
     possible = similarity.reached(F.least(left, other["left"]), size, other["size"])
-    return pairs.where((F.col("group") != other["group"]) & possible).select(
-        F.least("bag", other["bag"]).alias("a"), F.greatest("bag", other["bag"]).alias("b")
+    # Two bags outside the largest group meet in both orders, and one of them is enough.
+    is_due = (group == F.col("largest")) | (group < other["group"])
+    return pairs.where(is_due & possible).select(
+        F.col("bag").alias("a"),
+        other["bag"].alias("b"),
+        F.struct(group.alias("a"), other["group"].alias("b")).alias("groups"),
     )
 
 
