@@ -19,8 +19,10 @@ from dialbook.sources.workspace import staged
 _STEM_CHARS = (4, 6)
 # The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
 _SIGNIFICANT = 10.83
+# In a large sample even a common word's slight lean is significant, so it must also be this strong.
+_MIN_ODDS_RATIO = 3
 # Texts whose lowest feature hashes agree, this many of them, are taken for copies of one another.
-_SKETCH_SIZE = 12
+_SKETCH_SIZE = 8
 
 
 @dataclass(frozen=True)
@@ -139,9 +141,10 @@ def _telling_features(sample: DataFrame) -> DataFrame:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / expected)
 
     ratio = surprise(flagged, total * share) + surprise(total - flagged, total * (1 - share))
+    leans = flagged * (1 - share) > _MIN_ODDS_RATIO * (total - flagged) * share
     return (
         entries.groupBy("feature")
-        .agg(F.when(flagged > total * share, ratio).alias("evidence"))
+        .agg(F.when(leans, ratio).alias("evidence"))
         .where(F.col("evidence") >= _SIGNIFICANT)
         .orderBy(F.desc("evidence"), "feature")
     )
