@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialbook.llm.corpus import attach, document_key, outside_spans, unused_name
 from dialbook.llm.suffixes import SuffixArray, ranked
 from dialbook.operators.joins import lookup
-from dialbook.operators.rows import having, stack
 from dialbook.sources.workspace import stage, staged
 
 _LINE_PADDING = " \t\v\f\r"
@@ -43,15 +42,22 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50)
 
 
 def later_copies(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
-    """``(key, doc_id, start, stop, n_lines)``: the line ranges that :func:`dedup_lines` cuts."""
-    with staged(_lines(docs)) as lines:
-        index = SuffixArray(_line_sequences(lines, min_lines, long_line_chars))
-    marked = lookup(index.symbols, stage(_repeated_runs(index)), "opening")
+    """``(key, doc_id, start, stop, n_lines)``: the line ranges that :func:`dedup_lines` cuts.
 
+    Each interval of the suffix array is a repeated run, and all its suffixes but the earliest are
+    copies. Intervals nested deeper than ``min_lines`` add nothing: shorter runs cover their lines.
+    """
+    with staged(_lines(docs)) as lines:
+        index = SuffixArray(_line_sequences(lines, long_line_chars))
     position, in_document = F.col("position"), Window.partitionBy("key").orderBy("position")
-    reach = F.max(F.when(position > F.col("original"), position + F.col("length")))
+
+    def is_cut(run: Column) -> Column:
+        return (position > run["original"]) & (F.col("is_long") | (run["length"] >= min_lines))
+
+    reach = F.max(position + F.array_max(F.filter("intervals", is_cut)["length"]))
     return (
-        marked.withColumn("reach", reach.over(in_document))
+        index.with_intervals(min_lines)
+        .withColumn("reach", reach.over(in_document))
         .where(position < F.col("reach"))
         .withColumn("span", F.col("ordinal") - F.row_number().over(in_document))
         .groupBy("key", "doc_id", "span")
@@ -80,11 +86,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _line_sequences(lines: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
+def _line_sequences(lines: DataFrame, long_line_chars: int) -> DataFrame:
     """The input of the suffix array: line IDs, at positions that follow the corpus's order.
 
     A line that occurs once is in no repeated run, so it is left out and ends its sequence.
-    ``opening`` holds the IDs of the shortest run from each position that would count.
     """
     repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
     corpus_order = [F.asc_nulls_last("doc_id"), F.asc("key")]
@@ -97,39 +102,10 @@ def _line_sequences(lines: DataFrame, min_lines: int, long_line_chars: int) -> D
         .withColumn("position", F.monotonically_increasing_id())
         .withColumn("skipped", F.col("position") - F.col("ordinal"))
     )
-    sequence = Window.partitionBy("doc_id", "key", "skipped").orderBy("position")
-    whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ahead = F.array(*(F.lead("symbol", step).over(sequence) for step in range(min_lines)))
-    bounds = {"start": F.min("position").over(whole), "stop": F.max("position").over(whole) + 1}
-    opening = F.when(F.col("chars") >= long_line_chars, F.array("symbol")).when(
-        F.col("position") + min_lines <= F.col("stop"), F.col("opening")
-    )
-    return (
-        placed.withColumns(bounds | {"opening": ahead})
-        .withColumn("opening", opening)
-        .drop("chars", "skipped")
-    )
-
-
-def _repeated_runs(index: SuffixArray) -> DataFrame:
-    """``(opening, length, original)`` for each longest-common-prefix interval that counts.
-
-    The suffixes with one opening are neighbours in the suffix array. What all of them share is
-    what the first and the last share: the longest run that follows every time.
-    """
-    suffix = F.struct("ranks", "position", "start", "stop")
-    intervals = stage(
-        having(index.suffixes, "opening")
-        .groupBy("opening")
-        .agg(
-            F.min(suffix).alias("low"),
-            F.max(suffix).alias("high"),
-            F.min("position").alias("original"),
-        )
-        .where("low.position != high.position")
-    )
-    alike = F.col("low.ranks") == F.col("high.ranks")
-    return stack(
-        intervals.where(alike).withColumn("length", F.col("low.stop") - F.col("low.position")),
-        index.common_prefix(intervals.where(~alike), "low", "high", "length"),
-    ).select("opening", "length", "original")
+    sequence = Window.partitionBy("doc_id", "key", "skipped")
+    described = {
+        "start": F.min("position").over(sequence),
+        "stop": F.max("position").over(sequence) + 1,
+        "is_long": F.col("chars") >= long_line_chars,
+    }
+    return placed.withColumns(described).drop("chars", "skipped")

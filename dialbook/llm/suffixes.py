@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import lookup
 from dialbook.operators.rows import stack
+from dialbook.operators.sequences import Running, Sequences
 from dialbook.sources.workspace import stage
 
 # Common prefixes are measured on every fifth level, 32 blocks at a time.
@@ -40,11 +41,6 @@ class SuffixArray:
             refined = refined.withColumn("ranks", F.array_append("ranks", F.col("rank")))
             self._levels.append(_staged_level(refined.drop("rank"), level + 1))
 
-    @property
-    def symbols(self) -> DataFrame:
-        """The given rows, as staged."""
-        return self._levels[0].drop("ranks", "head", "tail")
-
     @property
     def suffixes(self) -> DataFrame:
         """The given rows with ``ranks``, a key that sorts and compares as their suffixes do."""
@@ -55,6 +51,30 @@ class SuffixArray:
         )
         return stack(*spanned).drop("head", "tail")
 
+    def with_intervals(self, max_depth: int) -> DataFrame:
+        """The given rows with the longest-common-prefix ``intervals`` that their suffixes lie in.
+
+        For each depth up to ``max_depth``, an interval is a longest stretch of the array whose
+        neighbours share that many symbols. It is given as ``(length, original)``: how many symbols
+        all its suffixes share, which may be more than the depth, and the least of their positions.
+
+        Equal suffixes take one place in the array, and the array is swept in slices, so neither
+        copies nor one very wide interval load a single task.
+        """
+        first = F.min(F.struct("position", "start", "stop")).alias("first")
+        distinct = stage(self.suffixes.groupBy("ranks").agg(first))
+        in_order = Sequences(distinct, [], ["ranks"])
+        members = stage(_members(self._with_lcp(distinct, in_order), in_order, max_depth))
+        intervals = members.groupBy("depth", "interval").agg(
+            F.min("shared").alias("length"), F.min("position").alias("original")
+        )
+        enclosing = (
+            lookup(members, intervals, ["depth", "interval"])
+            .groupBy("ranks")
+            .agg(F.collect_set(F.struct("length", "original")).alias("intervals"))
+        )
+        return lookup(self.suffixes, stage(enclosing), "ranks").drop("ranks")
+
     def common_prefix(self, pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
         """Add the length of the longest common prefix of two suffixes ``(position, start)``.
 
@@ -78,6 +98,17 @@ class SuffixArray:
             pairs = pairs.withColumn(name, F.col(name) + matched * 2**level)
         return pairs.drop(f"_{one}", f"_{other}")
 
+    def _with_lcp(self, distinct: DataFrame, in_order: Sequences) -> DataFrame:
+        """Add ``lcp``, the number of symbols that each suffix shares with the one before it."""
+        previous = Running.greatest(F.struct("ranks", "first.position", "first.start"))
+        pairs = stage(in_order.before(distinct, previous=previous))
+        related = F.col("ranks")[0].eqNullSafe(F.col("previous.ranks")[0])
+        measured = stack(
+            pairs.where(~related).withColumn("lcp", F.lit(0)),
+            stage(self.common_prefix(pairs.where(related), "first", "previous", "lcp")),
+        )
+        return measured.drop("previous")
+
     def _blocks(self, level: int) -> DataFrame:
         """For each sequence, the ranks of all its full blocks of that level's size."""
         whole = self._levels[level].where(F.col("position") + 2**level <= F.col("stop"))
@@ -85,6 +116,32 @@ class SuffixArray:
         return whole.groupBy(F.col("start").alias("_sequence")).agg(in_order.alias("_blocks"))
 
 
+def _members(suffixes: DataFrame, in_order: Sequences, max_depth: int) -> DataFrame:
+    """``(ranks, position, depth, interval, shared)`` for each depth that a suffix is as long as.
+
+    An interval is named after the suffix that opens it, where ``lcp`` falls below the depth.
+    ``shared`` limits its common prefix: by that suffix's length, and by the ``lcp`` of the others.
+    """
+    position, lcp = F.col("first.position"), F.col("lcp")
+    length, depths = F.col("first.stop") - position, range(1, max_depth + 1)
+    place = F.struct("ranks", position.alias("position"))
+    openers = {f"opener_{depth}": Running.greatest(F.when(lcp < depth, place)) for depth in depths}
+
+    def membership(depth: int) -> Column:
+        opens, opener = lcp < depth, F.col(f"opener_{depth}.position")
+        return F.struct(
+            F.lit(depth).alias("depth"),
+            F.when(opens, position).otherwise(opener).alias("interval"),
+            F.when(opens, length).otherwise(lcp).alias("shared"),
+        )
+
+    return (
+        in_order.before(suffixes, **openers)
+        .select("ranks", position, F.inline(F.array(*map(membership, depths))))
+        .where(F.col("shared") >= F.col("depth"))
+    )
+
+
 def _staged_level(rows: DataFrame, level: int) -> DataFrame:
     """Add each suffix's rank on this level, and that of the suffix one block further on."""
     head, sequence = F.col("ranks")[level], Window.partitionBy("start").orderBy("position")

@@ -17,17 +17,15 @@ from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
 def by_brute_force(docs, min_lines, long_line_chars):
-    occurrences, cut = defaultdict(list), defaultdict(set)
+    """From each line on, cut the longest run that also starts anywhere earlier, if it counts."""
+    earlier, cut = [[]], defaultdict(set)
     for doc_id, text in sorted(docs):
         lines = text.split("\n")
         for at, line in enumerate(lines):
-            need = 1 if len(line) >= long_line_chars else min_lines
-            if at + need <= len(lines):
-                occurrences[tuple(lines[at : at + need])].append((doc_id, at, lines[at:]))
-    for found in occurrences.values():
-        run = commonprefix([suffix for _, _, suffix in found])
-        for doc_id, at, _ in found[1:]:
-            cut[doc_id].update(range(at, at + len(run)))
+            run = max(len(commonprefix([lines[at:], suffix])) for suffix in earlier)
+            if run >= min_lines or len(line) >= long_line_chars:
+                cut[doc_id].update(range(at, at + run))
+            earlier.append(lines[at:])
     return [
         (n, "\n".join(s for at, s in enumerate(text.split("\n")) if at not in cut[n]), len(cut[n]))
         for n, text in docs
@@ -55,6 +53,26 @@ def test_suffixes_sort_and_share_prefixes_as_lists_do(spark):
         assert shared == len(commonprefix([suffixes[a], suffixes[b]]))
 
 
+def test_intervals_match_those_of_sorted_lists(spark):
+    rng, rows, suffixes = random.Random(2), [], {}
+    for start in range(0, 400, 10):
+        symbols = rng.choices(range(3), [6, 1, 1], k=rng.randint(1, 6))
+        for at, symbol in enumerate(symbols):
+            rows.append((start + at, start, start + len(symbols), symbol))
+            suffixes[start + at] = symbols[at:]
+    index = SuffixArray(frame(spark, rows, "position long, start long, stop long, symbol long"))
+    with settings(spark, AS_IF_LARGE):
+        found = dict(index.with_intervals(3).select("position", "intervals").collect())
+
+    def interval(prefix):
+        members = {at: suffix for at, suffix in suffixes.items() if suffix[: len(prefix)] == prefix}
+        return len(commonprefix(list(members.values()))), min(members)
+
+    assert {at: set(map(tuple, intervals)) for at, intervals in found.items()} == {
+        at: {interval(suffix[:depth]) for depth in (1, 2, 3)} for at, suffix in suffixes.items()
+    }
+
+
 @pytest.mark.parametrize("min_lines", [2, 3])
 def test_random_corpus_with_a_hot_line_matches_brute_force(spark, min_lines):
     rng = random.Random(min_lines)
@@ -80,6 +98,8 @@ def test_worked_and_odd_rows(spark):
         (12, "top\n\nx\n\ny\n\nbottom", "top\n\n\nbottom", 2),
         (13, f"Title\n{passage}\nx\ny", "", 4),
         (14, "echo\necho\necho\necho", "echo", 3),
+        # The whole run goes, although the passage continues differently elsewhere.
+        (15, f"own\n{passage}\nend", "own", 2),
     ]
     docs = frame(spark, ODD_ROWS + [case[:2] for case in cases])
     rows = dedup_lines(with_clashing_columns(docs)).collect()
