@@ -36,11 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in "ab"}
-        shares = _both_ways(edges).hint("rebalance", "a").withColumns(ranks)
+        # A large share is merged in parts. Sorting makes a retried task cut the same parts.
+        shares = _both_ways(edges).hint("rebalance", "a").sortWithinPartitions("a", "b")
         first = F.min_by("root", F.struct(F.xxhash64(F.lit(number + 1), "root"), "root"))
         # A node has one root for each share that holds it, however many edges it has.
         seen = stage(
-            shares.mapInPandas(graph_tasks.merge_connected, "node string, root string")
+            shares.withColumns(ranks)
+            .mapInPandas(graph_tasks.merge_connected, "node string, root string")
             .groupBy("node")
             .agg(F.collect_set("root").alias("roots"), first.alias("component"))
         )

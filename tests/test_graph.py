@@ -59,6 +59,21 @@ def test_a_hub_is_merged_in_two_passes(spark, monkeypatch):
         assert found.select("component").distinct().count() == 5 and len(passes) <= 2
 
 
+def test_a_pass_does_not_depend_on_the_order_in_which_edges_arrive(spark, monkeypatch):
+    edges, first_passes = chain("c", 600), []
+
+    def stop_after_one_pass(rows):
+        first_passes.append(rows.select("node", "component").collect())
+        raise InterruptedError("stopped on purpose")
+
+    monkeypatch.setattr(graph, "stage", stop_after_one_pass)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        for arriving in (edges, sorted(edges)):
+            with pytest.raises(InterruptedError):
+                graph.connected_components(spark.createDataFrame(arriving, "a string, b string"))
+    assert_same_rows(*first_passes)
+
+
 @pytest.mark.parametrize("length", [12, 400])
 def test_nearest_origin(spark, length):
     edges = chain("c", length) + tangle()
