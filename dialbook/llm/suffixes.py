@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import lookup
-from dialbook.operators.rows import stack
+from dialbook.operators.rows import having, stack
 from dialbook.operators.sequences import Running, Sequences
 from dialbook.sources.workspace import stage
 
@@ -63,17 +63,10 @@ class SuffixArray:
         """
         first = F.min(F.struct("position", "start", "stop")).alias("first")
         distinct = stage(self.suffixes.groupBy("ranks").agg(first))
-        in_order = Sequences(distinct, [], ["ranks"])
-        members = stage(_members(self._with_lcp(distinct, in_order), in_order, max_depth))
-        intervals = members.groupBy("depth", "interval").agg(
-            F.min("shared").alias("length"), F.min("position").alias("original")
-        )
-        enclosing = (
-            lookup(members, intervals, ["depth", "interval"])
-            .groupBy("ranks")
-            .agg(F.collect_set(F.struct("length", "original")).alias("intervals"))
-        )
-        return lookup(self.suffixes, stage(enclosing), "ranks").drop("ranks")
+        in_order, depths = Sequences(distinct, [], ["ranks"]), range(1, max_depth + 1)
+        intervals = stage(_intervals(self._with_lcp(distinct, in_order), in_order, depths))
+        enclosing = stage(_enclosing(distinct, intervals, depths))
+        return lookup(self.suffixes, enclosing, "ranks").drop("ranks")
 
     def common_prefix(self, pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
         """Add the length of the longest common prefix of two suffixes ``(position, start)``.
@@ -116,32 +109,44 @@ class SuffixArray:
         return whole.groupBy(F.col("start").alias("_sequence")).agg(in_order.alias("_blocks"))
 
 
-def _members(suffixes: DataFrame, in_order: Sequences, max_depth: int) -> DataFrame:
-    """``(ranks, position, depth, interval, shared)`` for each depth that a suffix is as long as.
+def _intervals(suffixes: DataFrame, in_order: Sequences, depths: range) -> DataFrame:
+    """``(ranks, depth, length, original)``: each interval, at the suffix that opens it.
 
-    An interval is named after the suffix that opens it, where ``lcp`` falls below the depth.
-    ``shared`` limits its common prefix: by that suffix's length, and by the ``lcp`` of the others.
+    One opens wherever ``lcp`` falls below the depth. Its common prefix is limited by the length of
+    that first suffix and by the ``lcp`` of the others.
     """
-    position, lcp = F.col("first.position"), F.col("lcp")
-    length, depths = F.col("first.stop") - position, range(1, max_depth + 1)
-    place = F.struct("ranks", position.alias("position"))
-    openers = {f"opener_{depth}": Running.greatest(F.when(lcp < depth, place)) for depth in depths}
+    position, ranks, lcp = F.col("first.position"), F.col("ranks"), F.col("lcp")
+    openers = {f"opener_{depth}": Running.greatest(F.when(lcp < depth, ranks)) for depth in depths}
 
     def membership(depth: int) -> Column:
-        opens, opener = lcp < depth, F.col(f"opener_{depth}.position")
+        opens = lcp < depth
         return F.struct(
             F.lit(depth).alias("depth"),
-            F.when(opens, position).otherwise(opener).alias("interval"),
-            F.when(opens, length).otherwise(lcp).alias("shared"),
+            F.when(opens, ranks).otherwise(F.col(f"opener_{depth}")).alias("ranks"),
+            F.when(opens, F.col("first.stop") - position).otherwise(lcp).alias("shared"),
         )
 
     return (
         in_order.before(suffixes, **openers)
-        .select("ranks", position, F.inline(F.array(*map(membership, depths))))
+        .select(position, F.inline(F.array(*map(membership, depths))))
         .where(F.col("shared") >= F.col("depth"))
+        .groupBy("ranks", "depth")
+        .agg(F.min("shared").alias("length"), F.min("position").alias("original"))
     )
 
 
+def _enclosing(suffixes: DataFrame, intervals: DataFrame, depths: range) -> DataFrame:
+    """``(ranks, intervals)``: the interval last opened at each depth that a suffix reaches."""
+    size = (F.col("first.stop") - F.col("first.position")).cast("int").alias("size")
+    events = stack(intervals, suffixes.select("ranks", size))
+    entry = F.struct("ranks", F.struct("length", "original").alias("interval"))
+    latest = {f"open_{n}": Running.greatest(F.when(F.col("depth") == n, entry)) for n in depths}
+    # An interval has no size, which puts it before the suffix that opens it.
+    swept = Sequences(events, [], ["ranks", "size", "depth"]).before(events, **latest)
+    reached = F.slice(F.array(*latest)["interval"], 1, F.col("size"))
+    return having(swept, "size").select("ranks", F.array_distinct(reached).alias("intervals"))
+
+
 def _staged_level(rows: DataFrame, level: int) -> DataFrame:
     """Add each suffix's rank on this level, and that of the suffix one block further on."""
     head, sequence = F.col("ranks")[level], Window.partitionBy("start").orderBy("position")
