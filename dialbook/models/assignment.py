@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import accumulate
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.functions.dates import local_time
 from dialbook.functions.numbers import or_zero
-from dialbook.models import transport
-from dialbook.operators.joins import lookup
+from dialbook.models.transport import best_seats
 from dialbook.operators.rows import having, last_per_key, stack
-from dialbook.operators.sequences import Running, Sequences, number_rows
+from dialbook.operators.sequences import Running, Sequences
 from dialbook.plans.dialing.queues import open_leads
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import Source
 from dialbook.sources.workspace import stage
 
-cloudpickle.register_pickle_by_value(transport)
-
+# An agent's record in a segment is blended with this many trials at the segment's rate.
+_PRIOR_TRIALS = 20
 _TURNS_PER_BLOCK = 10_000
 
 
@@ -31,16 +28,14 @@ def lead_agent_assignment(
     source: Source,
     campaign: Campaign = DEFAULT_CAMPAIGN,
     days: int = 4,
-    team_size: int = 5_000,
 ) -> DataFrame:
     """Every open lead with the agent who should work it in the next ``days``, for most sales.
 
     ``expected_sales`` is the agent's record in the lead's segment. Leads wait, with a null agent,
     only if every rostered agent is full.
 
-    Leads of one segment are interchangeable, so only their numbers are planned. The agents are
-    dealt at random into teams of at most ``team_size``. Each team gets its capacity's share of
-    every segment, and a task solves that team's transport problem exactly.
+    Leads of one segment are interchangeable, so only their numbers are planned. The plan is the
+    best over all agents together, whatever their number.
     """
     month = CampaignMonth(spark, source, campaign)
     tables = month.tables
@@ -49,17 +44,17 @@ def lead_agent_assignment(
     segments = last_per_key(having(tables.leads(), "phone"), ["phone"], "lead_id", ["segment"])
     segments = stage(segments.withColumn("kind", kind))
     records = stage(agent_records(tables.dialer_log(), tables.sales(), segments))
-    agents = _in_teams(rostered_capacity(tables.read("agent_shifts"), campaign, days), team_size)
-    leads = _dealt(stage(open_leads(month).select("phone").join(segments, "phone")), agents)
+    agents = rostered_capacity(tables.read("agent_shifts"), campaign, days)
+    leads = stage(open_leads(month).select("phone").join(segments, "phone"))
 
     rates = records.groupBy("kind").agg((F.sum("wins") / F.sum("trials")).alias("rate"))
-    demand = leads.groupBy("team", "kind").agg(F.count("*").alias("leads"))
-    demand = demand.join(rates, "kind", "left").withColumn("rate", or_zero("rate"))
-    staff = stage(agents.join(records, "agent_id", "left"))
-    teams = demand.groupBy("team").cogroup(staff.groupBy("team"))
-    seats = _turns(teams.applyInPandas(transport.plan_team, transport.SEAT_COLUMNS))
-    seated = _numbered(leads, ["team", "kind"]).join(seats, ["team", "kind", "turn"], "left")
-    return seated.select("phone", "segment", "agent_id", "expected_sales")
+    demand = sorted(leads.groupBy("kind").count().join(rates, "kind", "left").collect())
+    kinds = {row.kind: row.rate or 0.0 for row in demand}
+    seats = best_seats(stage(_valued(agents, records, kinds)), [row["count"] for row in demand])
+    seats = seats.withColumn("kind", F.get(F.lit(list(kinds)).cast("array<string>"), "kind_no"))
+    queues = Sequences(leads, ["kind"], ["phone"]).before(leads, turn=Running.count())
+    seated = queues.join(_turns(seats), ["kind", "turn"], "left")
+    return seated.select("phone", "segment", "agent_id", F.col("value").alias("expected_sales"))
 
 
 def rostered_capacity(shifts: DataFrame, campaign: Campaign, days: int) -> DataFrame:
@@ -95,28 +90,19 @@ def agent_records(dialer_log: DataFrame, sales: DataFrame, segments: DataFrame)
     )
 
 
-def _in_teams(agents: DataFrame, team_size: int) -> DataFrame:
-    agents = stage(agents.withColumn("lot", F.xxhash64("agent_id")))
-    teams = max(1, -(-agents.count() // team_size))
-    drawn = number_rows(agents, ["lot", "agent_id"], "place")
-    return stage(drawn.select("agent_id", "capacity", (F.col("place") % teams).alias("team")))
-
-
-def _dealt(leads: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add each lead's ``team``: the kinds are shuffled together evenly, and cut by capacity."""
-    sizes = leads.groupBy("kind").count()
-    spread = lookup(_numbered(leads, ["kind"]), sizes, "kind", like=leads)
-    spread = stage(spread.withColumn("depth", (F.col("turn") + 0.5) / F.col("count")))
-    per_team = agents.groupBy("team").sum("capacity").collect()
-    reach, total = list(accumulate(capacity for _, capacity in sorted(per_team))), leads.count()
-    cuts = F.lit([total * capacity // reach[-1] for capacity in reach]).cast("array<long>")
-    team = F.size(F.filter(cuts, lambda cut: cut < F.col("place"))).cast("long")
-    queue = number_rows(spread, ["depth", "phone"], "place")
-    return stage(queue.select(*leads.columns, team.alias("team")))
+def _valued(agents: DataFrame, records: DataFrame, rates: dict[str, float]) -> DataFrame:
+    """Add ``values``: the agent's expected sales per lead of each kind in ``rates``, in order."""
 
+    def value(kind: Column, rate: Column) -> Column:
+        record = F.try_element_at("records", kind)
+        wins, trials = or_zero(record["wins"]), or_zero(record["trials"])
+        return (wins + _PRIOR_TRIALS * rate) / (trials + _PRIOR_TRIALS)
 
-def _numbered(leads: DataFrame, within: list[str]) -> DataFrame:
-    return Sequences(leads, within, ["phone"]).before(leads, turn=Running.count())
+    entries = F.collect_list(F.struct("kind", F.struct("wins", "trials")))
+    by_agent = records.groupBy("agent_id").agg(F.map_from_entries(entries).alias("records"))
+    kinds = F.lit(list(rates)).cast("array<string>")
+    values = F.zip_with(kinds, F.lit(list(rates.values())).cast("array<double>"), value)
+    return agents.join(by_agent, "agent_id", "left").select(*agents.columns, values.alias("values"))
 
 
 def _turns(seats: DataFrame) -> DataFrame:
@@ -127,4 +113,6 @@ def _turns(seats: DataFrame) -> DataFrame:
         seats.withColumn("block", F.explode(F.sequence("first", last, F.lit(_TURNS_PER_BLOCK))))
         .repartition("agent_id", "block")
         .withColumn("turn", F.explode(turns))
+        # Spark takes the turns to be as few as the seats, and would broadcast a row per lead.
+        .hint("merge")
     )

@@ -1,75 +1,158 @@
-"""What one task does to share its team's leads. Imports nothing from this package."""
+"""The most valuable way to share a few kinds of leads among any number of agents.
 
-import numpy as np
-import pandas as pd
+Each kind has a price. An agent's regret for a kind is how far its value less its price falls short
+of the agent's best. A plan that places everything without regret meets the dual bound that the
+prices give, so no plan is better. Such prices are found by descent on that bound. The agents stay
+in a table: each step collects only totals per set of kinds that agents would accept.
+"""
 
-SEAT_COLUMNS = "team long, kind string, agent_id long, expected_sales double, first long, size long"
-# An agent's record in a segment is blended with this many trials at the segment's rate.
-PRIOR_TRIALS = 20
-_VALUE_STEPS = 2**40
+from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
-def plan_team(demand: pd.DataFrame, records: pd.DataFrame) -> pd.DataFrame:
-    """How many of the team's leads of each kind go to each agent, from which place in the queue."""
-    demand = demand.sort_values("kind")
-    agents = records.drop_duplicates("agent_id").sort_values("agent_id")
-    records = records[records["kind"].isin(demand["kind"])]
-    cells = tuple(
-        pd.Index(table[key]).get_indexer(records[key])
-        for table, key in ((agents, "agent_id"), (demand, "kind"))
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from dialbook.operators.sequences import Running, Sequences
+from dialbook.sources.workspace import stage
+
+# Values are whole numbers of this many bits, so that ties are exact and the descent ends.
+_VALUE_BITS = 40
+_TOLERANCES = [2**bits - 1 for bits in range(_VALUE_BITS + 1)]
+_QUOTA_COLUMNS = "accepted array<int>, kind_no int, low long, high long, queued long"
+
+
+def best_seats(agents: DataFrame, supply: Sequence[int]) -> DataFrame:
+    """Place as many leads as fit, for the greatest total value.
+
+    ``agents`` has ``agent_id``, ``capacity`` and ``values``, one for each kind in ``supply``. A row
+    ``(agent_id, kind_no, value, first, size)`` gives an agent a stretch of that kind's queue.
+    """
+    totals = agents.agg(F.sum("capacity"), F.max(F.array_max("values"))).first()
+    spare, top = (totals[0] or 0) - sum(supply), totals[1] or 1.0
+    # To balance the two sides, idle time is a last kind, and waiting leads go to a null agent.
+    amounts = [*supply, max(spare, 0)]
+    waiting = agents.sparkSession.range(1, numPartitions=1).select(
+        F.lit(max(-spare, 0)).alias("capacity"),
+        F.array_repeat(F.lit(0.0), len(supply)).alias("values"),
+    )
+    steps = F.transform(
+        F.array_append("values", 0.0), lambda value: F.floor(value / top * 2**_VALUE_BITS + 0.5)
+    )
+    agents = stage(agents.unionByName(waiting, allowMissingColumns=True).withColumn("steps", steps))
+
+    prices, flow = _clearing_prices(agents, amounts)
+    quotas = agents.sparkSession.createDataFrame(_quotas(flow, len(supply)), _QUOTA_COLUMNS)
+    staff = _with_regrets(agents.where(F.col("agent_id").isNotNull()), prices)
+    staff = staff.select("agent_id", "capacity", "values", _accepted(F.lit(0), len(amounts)))
+    staff = Sequences(staff, ["accepted"], ["agent_id"]).before(
+        staff, start=Running.total("capacity")
+    )
+    low, high = F.greatest("low", "start"), F.least("high", F.col("start") + F.col("capacity"))
+    return (
+        staff.join(F.broadcast(quotas), "accepted")
+        .where(low < high)
+        .select(
+            "agent_id",
+            "kind_no",
+            F.get("values", "kind_no").alias("value"),
+            (F.col("queued") + low - F.col("low")).alias("first"),
+            (high - low).alias("size"),
+        )
+    )
+
+
+def _clearing_prices(agents: DataFrame, amounts: list[int]) -> tuple[list[int], Counter]:
+    """Prices at which everything is placed without regret, and that flow.
+
+    If some kinds find too few takers even among the agents who tolerate some regret, lowering
+    their prices until one more agent prefers them lowers the bound by more than that tolerance.
+    The widest such tolerance is used, so a step can pass any number of agents at once.
+    """
+    prices = [0] * len(amounts)
+    while True:
+        groups = _groups(agents, prices)
+        for tolerance in reversed(_TOLERANCES):
+            room = {tuple(group.accepted): group.capacity for group in groups[tolerance]}
+            flow, glut = _fullest_flow(room, amounts)
+            if glut:
+                break
+        else:
+            return prices, flow
+        others = (group for group in groups[tolerance] if glut.isdisjoint(group.accepted))
+        step = min(group.regrets[kind] for group in others for kind in glut)
+        prices = [price - step * (kind in glut) for kind, price in enumerate(prices)]
+
+
+def _groups(agents: DataFrame, prices: list[int]) -> dict[int, list[Row]]:
+    """For each tolerance, the capacity and least regrets of agents who accept the same kinds."""
+    least = F.array(*(F.min(F.col("regrets")[kind]) for kind in range(len(prices))))
+    totals = (
+        _with_regrets(agents, prices)
+        .select("capacity", "regrets", F.explode(_longs(_TOLERANCES)).alias("tolerance"))
+        .select("*", _accepted(F.col("tolerance"), len(prices)))
+        .groupBy("tolerance", "accepted")
+        .agg(F.sum("capacity").alias("capacity"), least.alias("regrets"))
     )
-    wins, trials = np.zeros((2, len(agents), len(demand)))
-    wins[cells], trials[cells] = records["wins"], records["trials"]
-    values = (wins + PRIOR_TRIALS * demand["rate"].to_numpy()) / (trials + PRIOR_TRIALS)
-
-    flow = best_transport(values, agents["capacity"].to_numpy(), demand["leads"].to_numpy())
-    agent, kind = used = np.nonzero(flow)
-    return pd.DataFrame(
-        {
-            "team": agents["team"].to_numpy()[agent],
-            "kind": demand["kind"].to_numpy()[kind],
-            "agent_id": agents["agent_id"].to_numpy()[agent],
-            "expected_sales": values[used],
-            "first": (flow.cumsum(axis=0) - flow)[used],
-            "size": flow[used],
-        }
+    groups = defaultdict(list)
+    for group in totals.collect():
+        groups[group.tolerance].append(group)
+    return groups
+
+
+def _with_regrets(agents: DataFrame, prices: list[int]) -> DataFrame:
+    return (
+        agents.withColumn("net", F.zip_with("steps", _longs(prices), lambda a, b: a - b))
+        .withColumn("best", F.array_max("net"))
+        .withColumn("regrets", F.transform("net", lambda net: F.col("best") - net))
     )
 
 
-def best_transport(values: np.ndarray, capacity: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Ship as much as possible from the columns to the rows, for the greatest total value.
+def _accepted(tolerance: Column, kinds: int) -> Column:
+    numbers = F.sequence(F.lit(0), F.lit(kinds - 1))
+    return F.filter(numbers, lambda kind: F.get("regrets", kind) <= tolerance).alias("accepted")
+
+
+def _longs(numbers: list[int]) -> Column:
+    return F.from_json(F.lit(str(numbers)), "array<long>")
+
+
+def _fullest_flow(room: dict[tuple, int], amounts: list[int]) -> tuple[Counter, set[int]]:
+    """A maximum flow by ``(group, kind)``, and the kinds that together have too few takers.
 
-    Each step takes the most valuable path from a column with supply left to a row with room left.
-    A path may pass through rows that give up one column's goods for another's.
+    A group is named by the kinds that it accepts. Shortest paths go first; a path may pass through
+    groups that give up one kind for another.
     """
-    values = np.round(values / max(values.max(initial=0), np.finfo(float).tiny) * _VALUE_STEPS)
-    flow, capacity, supply = np.zeros(values.shape, np.int64), capacity.copy(), supply.copy()
-    while capacity.any() and supply.any():
-        gain, source, yielder = _best_paths(values, flow, supply)
-        rows = [np.where(capacity > 0, gain, -np.inf).argmax()]
-        while (row := yielder[source[rows[-1]]]) >= 0:
-            rows.append(row)
-        columns = source[rows]
-        amount = min(capacity[rows[0]], supply[columns[-1]], *flow[rows[1:], columns[:-1]])
-        flow[rows, columns] += amount
-        flow[rows[1:], columns[:-1]] -= amount
-        capacity[rows[0]] -= amount
-        supply[columns[-1]] -= amount
-    return flow
-
-
-def _best_paths(values: np.ndarray, flow: np.ndarray, supply: np.ndarray) -> tuple:
-    """Bellman-Ford: each row's best gain, the column it takes from, and who yields each column."""
-    row_gain, source = np.full(len(values), -np.inf), np.zeros(len(values), int)
-    column_gain, yielder = np.where(supply > 0, 0, -np.inf), np.full(len(supply), -1)
+    flow, left, room = Counter(), list(amounts), dict(sorted(room.items()))
+    takers = [[group for group in room if kind in group] for kind in range(len(left))]
     while True:
-        _improve(row_gain, source, column_gain + values)
-        returned = np.where(flow > 0, row_gain[:, None] - values, -np.inf)
-        if not _improve(column_gain, yielder, returned.T):
-            return row_gain, source, yielder
+        reached = [kind for kind, amount in enumerate(left) if amount]
+        paths = {kind: (kind, [], []) for kind in reached}
+        for kind in reached:
+            origin, taken, returned = paths[kind]
+            if last := next((group for group in takers[kind] if room[group]), None):
+                break
+            for group in takers[kind]:
+                for other in group:
+                    if other not in paths and flow[group, other]:
+                        paths[other] = origin, [*taken, (group, kind)], [*returned, (group, other)]
+                        reached.append(other)
+        else:
+            return +flow, set(reached)
+        amount = min(left[origin], room[last], *(flow[cell] for cell in returned))
+        flow.update(dict.fromkeys([*taken, (last, kind)], amount))
+        flow.subtract(dict.fromkeys(returned, amount))
+        left[origin] -= amount
+        room[last] -= amount
 
 
-def _improve(gain: np.ndarray, choice: np.ndarray, offers: np.ndarray) -> bool:
-    better = offers.max(axis=1) > gain
-    gain[better], choice[better] = offers[better].max(axis=1), offers[better].argmax(axis=1)
-    return better.any()
+def _quotas(flow: Counter, kinds: int) -> list[tuple]:
+    """The stretch of each group's capacity that a kind fills, and from where in its queue."""
+    quotas, filled, queued = [], Counter(), Counter()
+    for (group, kind), amount in sorted(flow.items()):
+        if kind < kinds:
+            quotas.append((list(group), kind, filled[group], filled[group] + amount, queued[kind]))
+            filled[group] += amount
+            queued[kind] += amount
+    return quotas

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from dialbook import DEFAULT_CAMPAIGN, models, plans
 from dialbook.models.calls import comment_traits, contact_examples
 from dialbook.models.classifier import Classifier, traits
-from dialbook.models.transport import best_transport
 from dialbook.models.word_weights import WordWeights
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.tables import Tables
 from dialbook.sql import expand, statement
+from tests.exact_transport import best_transport
 from tests.support import assert_same_rows, database, source, sources
 
 FAMILY = "if(regexp_full_match(plan, '(5116|5143)(_F)?'), plan[:4], 'other')"
@@ -244,9 +244,9 @@ GROUP BY agent_id, capacity, segment, rate
 """
 
 
-@pytest.mark.parametrize("days, team_size, share", [(4, 5000, 1), (1, 5000, 1), (4, 20, 0.97)])
-def test_assignment_respects_capacity_and_reaches_the_optimum(spark, large, days, team_size, share):
-    leads = checked(spark, "lead_agent_assignment", large, days=days, team_size=team_size)
+@pytest.mark.parametrize("days", [4, 1])
+def test_assignment_respects_capacity_and_reaches_the_optimum(spark, large, days):
+    leads = checked(spark, "lead_agent_assignment", large, days=days)
     leads = leads.fillna({"segment": "none"})
     seats = database(large).execute(SEAT_VALUES, {"days": days}).df()
     capacity, supply = seats.groupby("agent_id").capacity.max(), leads.segment.value_counts()
@@ -258,7 +258,33 @@ def test_assignment_respects_capacity_and_reaches_the_optimum(spark, large, days
     values = seats.pivot(index="agent_id", columns="segment", values="value")
     values = values[supply.index].to_numpy()
     best = (values * best_transport(values, capacity.to_numpy(), supply.to_numpy())).sum()
-    assert given.value.sum() >= share * best - 1e-6
+    assert given.value.sum() >= best - 1e-6
+
+
+def test_a_strong_agent_among_thousands_gets_a_whole_segment(spark):
+    """A made-up roster: agent 0 has a third of the capacity and sells best in segment A."""
+    phones = [str(3_000_000_000 + n) for n in range(7500)]
+    listed = {"period": DEFAULT_CAMPAIGN.period, "campaign": DEFAULT_CAMPAIGN.lead_campaign}
+    leads = [
+        listed | {"lead_id": n, "phone": phone, "segment": "A" if n < 1875 else "B"}
+        for n, phone in enumerate(phones)
+    ]
+    shift = {"starts_at": datetime(2026, 8, 1, 8)}
+    shifts = [
+        shift | {"shift_id": n, "agent_id": n, "lead_capacity": 1 if n else 2500}
+        for n in range(5001)
+    ]
+    # Both segments sell one time in ten. Agent 0 is worth 0.3 in A; agent -1 is not rostered.
+    dials, orders = [], []
+    for agent, first, trials, wins in [(0, 0, 20, 10), (-1, 20, 80, 0), (-1, 2000, 100, 10)]:
+        pairs = {n: {"agent_id": agent, "phone": phones[n]} for n in range(first, first + trials)}
+        dials += [pairs[n] | {"call_id": n, "call_ts": datetime(2025, 1, 1)} for n in pairs]
+        orders += [pairs[n] | {"sale_id": n, "sale_date": date(2025, 1, 1)} for n in pairs][:wins]
+    frames = sources(spark, leads=leads, agent_shifts=shifts, dialer_log=dials, raw_sales=orders)
+    given = models.lead_agent_assignment(spark, frames).toPandas()
+    assert sorted(given.phone) == phones
+    assert given.agent_id.value_counts().sort_index().tolist() == [2500] + [1] * 5000
+    assert given.expected_sales.sum() == pytest.approx(1875 * 0.3 + 5625 * 0.1)
 
 
 def test_agents_who_game_the_figures_stand_out(spark):
