@@ -14,7 +14,7 @@ from dialbook.sources.workspace import stage
 
 # A label's word frequencies are blended with this many texts' worth of the overall ones.
 _PRIOR_TEXTS = 10
-# A word that every text has. It counts the texts, and names the label of one with no known word.
+# A word that every text has. It counts the texts, and gives every label a row in the model.
 _ANY_TEXT = ""
 
 
@@ -37,10 +37,9 @@ class WordWeights:
         overall = seen.groupBy("word").agg((F.sum("count") / total).alias("share"))
         weight = F.log1p(F.col("count") / (_PRIOR_TEXTS * F.col("share"))).alias("weight")
         words = lookup(seen.where(F.col("word") != _ANY_TEXT), overall, "word")
-        commonest = labels.orderBy(F.desc("texts"), "label").limit(1)
         weights = stack(
             words.select("word", "label", weight),
-            commonest.select(F.lit(_ANY_TEXT).alias("word"), "label", F.lit(0.0).alias("weight")),
+            labels.select(F.lit(_ANY_TEXT).alias("word"), "label", F.lit(0.0).alias("weight")),
         )
         per_label = labels.select(
             "label",
@@ -59,29 +58,55 @@ class WordWeights:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``likeliest`` label and its ``confidence`` to rows with ``traits``.
 
-        Each distinct text is scored once, for the labels that share a word with it and for the
-        commonest label.
+        Each distinct text is scored once, against every label. The odds of the labels that share
+        no word with it depend only on its number of known words, so they are summed once per
+        number. Ties go to the least label.
         """
         rows = rows.withColumn("_text", F.md5(F.to_json("traits")))
         words = rows.select("_text", "traits").distinct().select("_text", _words())
         known = stage(lookup(words, self.weights.select("word").distinct(), "word", "semi"))
-        sizes = known.groupBy("_text").agg((F.count("*") - 1).alias("size"))
-        score = F.log("prior") + F.col("size") * F.log("surprise") + F.col("weight")
-        scores = stage(
-            lookup(known, self.weights, "word", "inner")
+        sizes = stage(known.groupBy("_text").agg((F.count("*") - 1).alias("size")))
+        base = F.log("prior") + F.col("size") * F.log("surprise")
+        labels = self.weights.select("label", "prior", "surprise").distinct()
+        by_size = labels.crossJoin(F.broadcast(sizes.select("size").distinct()))
+        by_size = by_size.select("size", _choice(base), base.alias("log_odds"))
+
+        # The sum per size holds every label's base odds, so shared words add only the rest.
+        score = base + F.col("weight")
+        rest = score + F.log(-F.expm1(-F.col("weight")))
+        sharing = (
+            lookup(known.where(F.col("word") != _ANY_TEXT), self.weights, "word", "inner")
             .groupBy("_text", "label", "prior", "surprise")
             .agg(F.sum("weight").alias("weight"))
             .join(sizes, "_text")
-            .select("_text", F.round(score, 9).alias("score"), "label")
+            .select("_text", _choice(score), rest.alias("log_odds"))
         )
-        best = scores.groupBy("_text").agg(F.max(F.struct("score", "label")).alias("best"))
-        answers = (
-            scores.join(best, "_text")
-            .groupBy("_text", F.col("best.label").alias("likeliest"))
-            .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")))).alias("confidence"))
+        bases = lookup(sizes, stage(_pooled(by_size, "size")), "size", "inner").drop("size")
+        chance = F.exp(-F.col("choice.cost") - F.round("log_odds", 9))
+        answers = _pooled(stage(stack(sharing, bases)), "_text").select(
+            "_text",
+            F.col("choice.label").alias("likeliest"),
+            F.least(chance, F.lit(1.0)).alias("confidence"),
         )
         return lookup(rows, answers, "_text").drop("_text")
 
 
+def _choice(score: Column) -> Column:
+    """A label with its score, in a struct that is least for the likeliest."""
+    return F.struct(F.round(-score, 9).alias("cost"), "label").alias("choice")
+
+
+def _pooled(scores: DataFrame, key: str) -> DataFrame:
+    """Each key's best ``choice`` and the log of its total odds, summed without underflow."""
+    best = scores.groupBy(key).agg(F.min("choice").alias("choice"))
+    cost = F.col("choice.cost")
+    return (
+        scores.drop("choice")
+        .join(best, key)
+        .groupBy(key, "choice")
+        .agg((F.log(F.sum(F.exp(F.col("log_odds") + cost))) - cost).alias("log_odds"))
+    )
+
+
 def _words() -> Column:
     return F.explode(F.array_append("traits", _ANY_TEXT)).alias("word")
