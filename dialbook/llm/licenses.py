@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -39,8 +39,9 @@ def scan_licenses(
     Text and templates ``(license, text)`` are reduced to lower-case words in one spelling. Any run
     of words is a passage, wherever it lies in the document, and is compared as a multiset of
     bigrams. Of overlapping passages the closest is kept. Ties go to the longer passage and then to
-    the first licence by name. The best match is the one that shares the most bigrams, so a licence
-    text outweighs the "all rights reserved" above it.
+    the first licence by name. A notice or opening then gives way to a fuller text of its licence
+    around it. The best match is the one that shares the most bigrams, so a licence text outweighs
+    the "all rights reserved" above it.
 
     A text without a match, null and empty ones included, has none and null in the other two. Rows
     are scanned on their own, without a shuffle. Other columns pass through unless so named.
@@ -50,13 +51,14 @@ def scan_licenses(
 
 
 class Passage(NamedTuple):
-    """A run of words that resembles a licence's template and has ``shared`` of its bigrams."""
+    """A run of words that has ``shared`` of the ``size`` bigrams of a licence's template."""
 
     license: str
     dice: float
     first_word: int
     n_words: int
     shared: int
+    size: int
 
 
 class TemplateIndex:
@@ -92,11 +94,12 @@ class TemplateIndex:
         places, bigrams = places[known], np.searchsorted(self._bigrams, bigrams[known])
         bounds = np.searchsorted(places, words.bounds)
 
-        found: list[list[Passage]] = [[] for _ in range(len(texts))]
+        found: list[list[list[Passage]]] = [[] for _ in range(len(texts))]
         for text, template in self._candidates(bigrams, bounds):
             own = slice(bounds[text], bounds[text + 1])
-            found[text] += self._passages(places[own] - words.bounds[text], bigrams[own], template)
-        kept = [_without_overlaps(passages) for passages in found]
+            passages = self._passages(places[own] - words.bounds[text], bigrams[own], template)
+            found[text].append(list(passages))
+        kept = [_matches(by_template) for by_template in found]
         best = [max(some, key=lambda passage: passage.shared, default=None) for some in kept]
         return (
             [passage and passage.license for passage in best],
@@ -128,23 +131,67 @@ class TemplateIndex:
         places, bigrams, wanted = (values[wanted > 0] for values in (places, bigrams, wanted))
         ends = np.searchsorted(places, places + self._longest[template])
         hopeful = ends - np.arange(len(places)) >= self._least_shared[template]
+        if not hopeful.any():
+            return
+        spent, size = _spent_from(bigrams, wanted), self._sizes[template]
         for first in np.flatnonzero(hopeful):
-            reach, used, shared = slice(first, ends[first]), Counter(), []
-            for bigram, limit in zip(bigrams[reach].tolist(), wanted[reach].tolist()):
-                used[bigram] += 1
-                shared.append(used[bigram] <= limit)
-            shared, lengths = np.cumsum(shared), places[reach] - places[first] + 1
-            dice = 2 * shared / (lengths + self._sizes[template])
+            reach = slice(first, ends[first])
+            shared, lengths = np.cumsum(spent[reach] < first), places[reach] - places[first] + 1
+            dice = 2 * shared / (lengths + size)
             end = len(dice) - 1 - dice[::-1].argmax()
             if dice[end] >= self._min_dice:
-                numbers = map(int, (places[first], lengths[end] + 1, shared[end]))
+                numbers = map(int, (places[first], lengths[end] + 1, shared[end], size))
                 yield Passage(self._names[template], float(dice[end]), *numbers)
 
 
+def _spent_from(bigrams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each bigram, the last start from which it is one more than ``wanted``, or -1."""
+    order = np.argsort(bigrams, kind="stable")
+    rank = np.argsort(order) - wanted
+    earlier = order[np.maximum(rank, 0)]
+    return np.where((rank >= 0) & (bigrams[earlier] == bigrams), earlier, -1)
+
+
+def _matches(by_template: list[list[Passage]]) -> list[Passage]:
+    """The closest passages, each widened to the fullest text of its licence around it."""
+    kept = _without_overlaps([passage for passages in by_template for passage in passages])
+    for passages in filter(None, by_template):
+        name, size = passages[0].license, passages[0].size
+        longest = max(passage.n_words for passage in passages)
+        for part in [one for one in kept if one.license == name and one.size < size]:
+            low = bisect_left(passages, _stop(part) - longest, key=_start)
+            near = passages[low : bisect_right(passages, _start(part), key=_start)]
+            for full in sorted((one for one in near if _stop(one) >= _stop(part)), key=_closeness):
+                first = bisect_right(kept, _start(full), key=_stop)
+                covered = slice(first, bisect_left(kept, _stop(full), key=_start))
+                is_fuller = all(_gives_way(one, full) for one in kept[covered])
+                if is_fuller and min(kept[covered], key=_closeness).license == name:
+                    kept[covered] = [full]
+                    break
+    return kept
+
+
+def _gives_way(part: Passage, full: Passage) -> bool:
+    """Whether a passage is of a shorter template, or only a looser match of the full one's tail."""
+    return part.size < full.size or (part.dice < full.dice and _start(part) > _start(full))
+
+
+def _start(passage: Passage) -> int:
+    return passage.first_word
+
+
+def _stop(passage: Passage) -> int:
+    return passage.first_word + passage.n_words
+
+
+def _closeness(passage: Passage) -> tuple:
+    return -passage.dice, -passage.n_words, passage
+
+
 def _without_overlaps(passages: list[Passage]) -> list[Passage]:
     """The closest passages that share no word, in the order of the text."""
     kept, taken = [], set()
-    for passage in sorted(passages, key=lambda one: (-one.dice, -one.n_words, one)):
+    for passage in sorted(passages, key=_closeness):
         words = range(passage.first_word, passage.first_word + passage.n_words)
         if taken.isdisjoint(words):
             kept.append(passage)

@@ -1,5 +1,7 @@
 import random
+import re
 from collections import Counter
+from importlib.resources import files
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -43,6 +45,31 @@ def test_every_template_is_told_from_its_relatives():
     assert names == [name for name, _ in TEMPLATES] and set(scores) == {1.0}
 
 
+def spans(text):
+    [matches] = TemplateIndex(TEMPLATES, 0.8).scan(pa.array([text]))[2]
+    return [(match["license"], match["first_word"], match["n_words"]) for match in matches]
+
+
+def n_words(text):
+    return len(re.findall("[a-z0-9]+", text.lower()))
+
+
+def test_the_apache_text_is_found_whole_with_its_appendix_left_out_or_filled_in():
+    text = (files("dialbook.llm") / "license_texts" / "Apache-2.0.txt").read_text("utf-8")
+    # The owner is made up.
+    filled = text.replace("[yyyy] [name of copyright owner]", "2020 Nobody")
+    for copy in (text.partition("APPENDIX")[0], filled):
+        assert spans(copy) == [("Apache-2.0", 0, n_words(copy))]
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+def test_a_span_runs_to_the_end_of_a_reworded_disclaimer(name):
+    text = max((text for license, text in TEMPLATES if license == name), key=len)
+    reworded = text.replace("BE LIABLE", "BE HELD LIABLE")
+    size = n_words(reworded)
+    assert reworded != text and spans(reworded * 2) == [(name, 0, size), (name, size, size)]
+
+
 def test_reworded_licences_are_found_and_odd_rows_have_none(spark):
     # A made-up file header.
     header = "(c) Nobody. All rights reserved." + MIT_TEXT.replace("\n", "\n * ")
