@@ -13,21 +13,24 @@ from dialbook.sources.workspace import stage, staged
 _LINE_PADDING = " \t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50, boilerplate_count: int = 10
+) -> DataFrame:
     """All the rows, with later copies of repeated runs cut out of ``text``, and ``n_removed``.
 
-    A run counts if it has ``min_lines`` lines or opens with a line of ``long_line_chars``
-    characters, so a lone short line such as a heading may recur. Its first occurrence in order of
-    ``doc_id`` and line stays, also if the copy is in the same document; hence no line is lost from
-    the corpus altogether. Lines are compared without outer white space. Blank lines neither break
-    a run nor count in ``n_removed``; they go only from between two removed lines.
+    A run counts if it has ``min_lines`` lines, or opens with a line that has ``long_line_chars``
+    characters or occurs ``boilerplate_count`` times in the corpus. So a lone short line such as a
+    heading may recur, but not often. A run's first occurrence in order of ``doc_id`` and line
+    stays, also if the copy is in the same document; hence no line is lost from the corpus
+    altogether. Lines are compared without outer white space. Blank lines neither break a run nor
+    count in ``n_removed``; they go only from between two removed lines.
 
     Null and empty texts come back as they are, and a text that loses every line is empty.
     Documents without ``doc_id`` come last, and those that share one are ordered by a digest. Rows
     equal in ``doc_id`` and ``text`` are one document and all get its result. Other columns pass
     through, except one named ``n_removed``. An empty table gives no rows.
     """
-    spans = later_copies(docs, min_lines, long_line_chars).groupBy("key").agg(
+    spans = later_copies(docs, min_lines, long_line_chars, boilerplate_count).groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),
         F.sum("n_lines").alias("n_lines"),
     )
@@ -41,18 +44,20 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50)
     return attach(docs, document_key(), stage(spans), name).withColumns(results).drop(name)
 
 
-def later_copies(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
+def later_copies(
+    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50, boilerplate_count: int = 10
+) -> DataFrame:
     """``(key, doc_id, start, stop, n_lines)``: the line ranges that :func:`dedup_lines` cuts.
 
     Each interval of the suffix array is a repeated run, and all its suffixes but the earliest are
     copies. Intervals nested deeper than ``min_lines`` add nothing: shorter runs cover their lines.
     """
     with staged(_lines(docs)) as lines:
-        index = SuffixArray(_line_sequences(lines, long_line_chars))
+        index = SuffixArray(_line_sequences(lines, long_line_chars, boilerplate_count))
     position, in_document = F.col("position"), Window.partitionBy("key").orderBy("position")
 
     def is_cut(run: Column) -> Column:
-        return (position > run["original"]) & (F.col("is_long") | (run["length"] >= min_lines))
+        return (position > run["original"]) & (F.col("counts_alone") | (run["length"] >= min_lines))
 
     reach = F.max(position + F.array_max(F.filter("intervals", is_cut)["length"]))
     return (
@@ -86,12 +91,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _line_sequences(lines: DataFrame, long_line_chars: int) -> DataFrame:
+def _line_sequences(lines: DataFrame, long_line_chars: int, boilerplate_count: int) -> DataFrame:
     """The input of the suffix array: line IDs, at positions that follow the corpus's order.
 
     A line that occurs once is in no repeated run, so it is left out and ends its sequence.
     """
-    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
+    counts = lines.groupBy("digest").agg(F.count_distinct("key", "ordinal").alias("count"))
+    is_boilerplate = (F.col("count") >= boilerplate_count).alias("is_boilerplate")
+    repeated = stage(counts.where("count > 1").select("digest", is_boilerplate))
     corpus_order = [F.asc_nulls_last("doc_id"), F.asc("key")]
     placed = (
         lookup(lines, ranked(repeated, "symbol"), "digest", "inner")
@@ -106,6 +113,6 @@ def _line_sequences(lines: DataFrame, long_line_chars: int) -> DataFrame:
     described = {
         "start": F.min("position").over(sequence),
         "stop": F.max("position").over(sequence) + 1,
-        "is_long": F.col("chars") >= long_line_chars,
+        "counts_alone": (F.col("chars") >= long_line_chars) | F.col("is_boilerplate"),
     }
-    return placed.withColumns(described).drop("chars", "skipped")
+    return placed.withColumns(described).drop("chars", "is_boilerplate", "skipped")

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -16,14 +16,16 @@ from tests.llm.corpora import (
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
-def by_brute_force(docs, min_lines, long_line_chars):
+def by_brute_force(docs, min_lines, long_line_chars, boilerplate_count):
     """From each line on, cut the longest run that also starts anywhere earlier, if it counts."""
     earlier, cut = [[]], defaultdict(set)
+    counts = Counter(line for _, text in docs for line in text.split("\n"))
     for doc_id, text in sorted(docs):
         lines = text.split("\n")
         for at, line in enumerate(lines):
             run = max(len(commonprefix([lines[at:], suffix])) for suffix in earlier)
-            if run >= min_lines or len(line) >= long_line_chars:
+            is_boilerplate = counts[line] >= boilerplate_count
+            if run >= min_lines or len(line) >= long_line_chars or is_boilerplate:
                 cut[doc_id].update(range(at, at + run))
             earlier.append(lines[at:])
     return [
@@ -74,7 +76,8 @@ def test_intervals_match_those_of_sorted_lists(spark):
 
 
 @pytest.mark.parametrize("min_lines", [2, 3])
-def test_random_corpus_with_a_hot_line_matches_brute_force(spark, min_lines):
+@pytest.mark.parametrize("boilerplate_count", [100, 10_000])
+def test_random_corpus_with_a_hot_line_matches_brute_force(spark, min_lines, boilerplate_count):
     rng = random.Random(min_lines)
     lines = ["hot"] * 6 + list("abcdefgh") + ["a long line", "another long line"]
     docs = [
@@ -83,8 +86,8 @@ def test_random_corpus_with_a_hot_line_matches_brute_force(spark, min_lines):
     docs += [(100 + n, docs[n % 2][1]) for n in range(40)]
     rng.shuffle(docs)
     with settings(spark, AS_IF_LARGE):
-        found = dedup_lines(frame(spark, docs), min_lines, long_line_chars=10).collect()
-    assert_same_rows(found, by_brute_force(docs, min_lines, 10))
+        found = dedup_lines(frame(spark, docs), min_lines, 10, boilerplate_count).collect()
+    assert_same_rows(found, by_brute_force(docs, min_lines, 10, boilerplate_count))
     left = {line for row in found for line in row.text.split("\n")} - {""}
     assert left == {line for _, text in docs for line in text.split("\n")}
 
@@ -108,5 +111,14 @@ def test_worked_and_odd_rows(spark):
     assert_same_rows([(row.doc_id, row.text, row.n_removed) for row in rows], expected)
 
 
+def test_a_lone_short_line_goes_once_it_is_boilerplate(spark):
+    often = [(n, f"own {n}\nShare this page") for n in range(10)]
+    # Rows that repeat one document do not make its heading boilerplate.
+    seldom = [(n, f"Summary\nown {n}") for n in range(10, 19)] * 2
+    expected = [(*often[0], 0)] + [(n, f"own {n}", 1) for n in range(1, 10)]
+    found = dedup_lines(frame(spark, often + seldom)).collect()
+    assert_same_rows(found, expected + [(*row, 0) for row in seldom])
+
+
 def test_no_documents(no_docs):
     assert dedup_lines(no_docs).collect() == []
