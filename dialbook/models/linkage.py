@@ -38,6 +38,8 @@ _MISTYPED = {"mistyped_id": ("national_id", "same_id"), "mistyped_name": ("name"
 DIFFERS, MISSING = "differs", "missing"
 # Where order forms cut a name off, if no exact match shows it.
 _USUAL_NAME_WIDTH = 16
+# A lead has up to 23 combinations of tokens, so a whole file of leads is too much for one task.
+_LEADS_PER_TASK = 100_000
 
 
 def sale_lead_record_linkage(
@@ -234,6 +236,7 @@ def _clues(
 def _best_leads(clues: DataFrame, leads: DataFrame, width: int) -> DataFrame:
     """Each order's heaviest combination of tokens that one lead holds together."""
     tokens, chosen = _lead_tokens(width), [f"{field}_choice" for field in LEVELS]
+    leads = leads.repartition(leads.count() // _LEADS_PER_TASK + 1)
     for (field, levels), choice in zip(LEVELS.items(), chosen):
         held = F.array(*[tokens[level] for level in levels if level in tokens], F.lit(None))
         leads = leads.withColumn(choice, F.explode(F.array_distinct(held)))
@@ -251,7 +254,7 @@ def _best_leads(clues: DataFrame, leads: DataFrame, width: int) -> DataFrame:
         F.concat_ws(",", *[f"{choice}.level" for choice in chosen]).alias("evidence"),
     )
     return (
-        lookup(asked, holders, "combination", "inner")
+        lookup(asked, holders, "combination", "inner", exploded=True)
         .groupBy("sale_id")
         .agg(F.max(F.struct("match_weight", "lead_id", "evidence")).alias("best"))
         .select("sale_id", "best.lead_id", "best.evidence", "best.match_weight")

@@ -15,7 +15,12 @@ Keys = str | Sequence[str] | Mapping[str, str]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    like: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table that has few rows per key. Nulls never match.
 
@@ -28,13 +33,17 @@ def lookup(
     a filler value hardly shows, and it cannot split a join with a freshly grouped table.
 
     If ``rows`` are costly to compute, give as ``like`` the scan that their keys come from.
+
+    Set ``exploded`` if either side makes many rows of each that it reads. Spark sizes such a side
+    by what it reads, and would broadcast many times its threshold, so both are shuffled instead.
     """
     pairs = dict(_key_pairs(on))
-    if not rows.isStreaming and not reads_only_small_inputs(table):
+    if not rows.isStreaming and (exploded or not reads_only_small_inputs(table)):
         rows, table, pairs = _salted(rows, table, pairs, rows if like is None else like)
     borrowed = {theirs: f"_lookup_key_{number}" for number, theirs in enumerate(pairs.values())}
     same_key = [F.col(ours) == F.col(borrowed[theirs]) for ours, theirs in pairs.items()]
-    joined = rows.join(table.withColumnsRenamed(borrowed), same_key, how)
+    table = table.withColumnsRenamed(borrowed)
+    joined = rows.join(table.hint("merge") if exploded else table, same_key, how)
     return joined.drop("_salt", *borrowed.values())
 
 

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.operators.joins import lookup
+
+# A text's places are first tried in this many stretches, each as a whole.
+_STRETCHES = 4
+
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of texts that differ by exactly one inserted, deleted or replaced character.
 
     Each input is a single column of distinct texts, and the two columns have different names.
+    Give the larger one as ``right``.
 
     Such texts are equal before and after the place of the error, where each has one character or
     none. So they are joined on what surrounds each place. Only texts that differ in that one
     character share a key, which bounds every group by the size of the alphabet.
+
+    They are also equal outside any stretch that holds the place. That rules out most stretches of
+    ``right`` before their places are listed, and loses no pair. Places are never broadcast: Spark
+    would take them to be as few as their texts.
     """
     (one,), (other,) = left.columns, right.columns
+    asked = _stretches(left)
+    outlines = asked.select("_outline").distinct()
+    possible = lookup(_stretches(right).drop(other), outlines, "_outline", "semi", exploded=True)
+    possible = possible.join(right.hint("merge"), F.xxhash64(other) == F.col("_text"))
     return (
-        _surroundings(left, "_one")
-        .join(_surroundings(right, "_other"), "surrounding")
+        _surroundings(asked, one, "_one")
+        .join(_surroundings(possible, other, "_other").hint("merge"), "surrounding")
         .select("_one", "_other")
         .distinct()
         .join(left, F.xxhash64(one) == F.col("_one"))
@@ -28,15 +42,36 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _surroundings(texts: DataFrame, name: str) -> DataFrame:
-    """A hash of each text beside a hash for each of its places, so long texts are not copied.
+def _stretches(texts: DataFrame) -> DataFrame:
+    """Each text and its hash, for each stretch of its places, with a hash of what lies outside.
 
-    Even places are the gaps between characters, and odd places the characters themselves.
+    A place is a gap, around which all characters are ``_kept``, or one of the characters.
     """
-    text, place = F.col(texts.columns[0]), F.col("place")
-    before = F.left(text, F.shiftright(place, 1))
-    after = F.substr(text, F.shiftright(place + 1, 1) + 1)
-    places = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
-    return texts.select(text, places.alias("place")).select(
-        F.xxhash64(text).alias(name), F.xxhash64(before, after).alias("surrounding")
+    text = F.col(texts.columns[0])
+    first, last = _stretch_ends()
+    return (
+        texts.withColumn("_text", F.xxhash64(text))
+        .withColumn("_kept", F.explode(F.array(F.length(text), F.length(text) - 1)))
+        .withColumn("_stretch", F.explode(F.lit(list(range(_STRETCHES)))))
+        .where(first <= last)
+        .withColumn("_outline", F.xxhash64("_kept", _outside(text, first, last)))
     )
+
+
+def _surroundings(stretches: DataFrame, text: str, name: str) -> DataFrame:
+    """A hash of each text beside a hash for each of its places, so long texts are not copied."""
+    place = F.col("_place")
+    return stretches.withColumn("_place", F.explode(F.sequence(*_stretch_ends()))).select(
+        F.col("_text").alias(name), _outside(F.col(text), place, place).alias("surrounding")
+    )
+
+
+def _stretch_ends() -> tuple[Column, Column]:
+    """A stretch's first and last place, each as the number of characters before it."""
+    places, stretch = F.col("_kept") + 1, F.col("_stretch")
+    start, end = ((places * cut / _STRETCHES).cast("int") for cut in (stretch, stretch + 1))
+    return start, end - 1
+
+
+def _outside(text: Column, first: Column, last: Column) -> Column:
+    return F.xxhash64(F.left(text, first), F.right(text, F.col("_kept") - last))

@@ -114,6 +114,22 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_broadcast(rows):
+    """Run a query and return the number of rows in its largest broadcast; 0 if it has none."""
+    rows.collect()
+    steps, most = [rows._jdf.queryExecution().executedPlan()], 0
+    for step in steps:
+        name, inputs = step.nodeName(), step.children()
+        steps.extend(inputs.apply(n) for n in range(inputs.size()))
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "BroadcastExchange":
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -6,13 +6,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook import plans
+from dialbook import models, plans
 from dialbook.jobs.history import best_call_versions
 from dialbook.operators import skew
 from dialbook.operators.joins import lookup
 from dialbook.operators.sequences import Running, Sequences
 from dialbook.operators.skew import MIN_SLICE_ROWS
-from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
+from dialbook.operators.typos import one_edit_pairs
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, most_rows_broadcast, settings
 
 FULL_DETAIL = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -56,6 +57,22 @@ def test_nothing_is_broadcast_unless_spark_has_measured_it(spark, messy_folder):
         assert "Broadcast" not in final_plan(plans.campaign_kpis(spark, messy_folder))
 
 
+def test_the_typo_search_broadcasts_no_more_rows_than_it_has_texts(spark):
+    """Made-up texts, each corrupted on purpose: every place gets every kind of error."""
+    text, at, kind = F.md5(F.col("id").cast("string")), F.col("id") % 32, F.col("id") % 3
+    typed, resumed = F.when(kind > 0, "x").otherwise(""), at + F.when(kind < 2, 2).otherwise(1)
+    typo = F.concat(F.left(text, at), typed, F.substr(text, resumed))
+    pairs = spark.range(960).select(typo.alias("one"), text.alias("other"))
+    found = one_edit_pairs(pairs.select("one"), pairs.select("other"))
+    assert most_rows_broadcast(found) <= 960
+    assert_same_rows(found, pairs)
+
+
+def test_linkage_does_not_broadcast_combinations_of_tokens(spark, messy_folder):
+    plan = final_plan(models.sale_lead_record_linkage(spark, messy_folder))
+    assert re.findall(r"(\w+Join) \[combination#", plan) == ["SortMergeJoin"]
+
+
 def test_the_audit_sample_is_cut_before_the_shuffle(spark, messy_folder):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(plans.call_audit_sample(spark, messy_folder))
