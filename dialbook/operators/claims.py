@@ -39,6 +39,7 @@ def confirm_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("phone", "_day")
         .agg(F.min(F.struct("sale_date", "sale_id")).alias("_order"))
     )
-    matched = lookup(claims.withColumn("_day", F.to_date("call_ts")), earliest, ["phone", "_day"])
+    dated = claims.withColumn("_day", F.to_date("call_ts"))
+    matched = lookup(dated, earliest, ["phone", "_day"], exploded=True)
     confirmed = F.col("_order").isNotNull().alias("confirmed")
     return matched.select(*claims.columns, confirmed, "_order.sale_date", "_order.sale_id")
