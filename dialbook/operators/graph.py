@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A node has one root for each share that holds it, however many edges it has.
         seen = stage(
             shares.withColumns(ranks)
-            .mapInPandas(graph_tasks.merge_connected, "node string, root string")
+            .mapInArrow(graph_tasks.merge_connected, "node string, root string")
             .groupBy("node")
             .agg(F.collect_set("root").alias("roots"), first.alias("component"))
         )

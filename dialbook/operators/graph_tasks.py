@@ -4,19 +4,23 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
-# With Spark's 10,000 rows per batch, a task holds at most two million edges at once.
+# A task merges what it has read once it holds this many batches or bytes, whichever comes first.
 _BATCHES_AT_ONCE = 200
+_BYTES_AT_ONCE = 8 * 2**20
 
 
-def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From edges with ranked ends, each node and the lowest-ranked node connected to it here."""
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pd.concat(chunk)
-        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
+def merge_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges with ranked ends, each node and the lowest-ranked node connected to it here.
+
+    The nodes' names stay in Arrow; as Python strings they would take several times the memory.
+    """
+    while part := _next_part(batches):
+        coded = _both_ends(part, "a", "b").dictionary_encode()
+        ends, nodes = coded.indices.to_numpy(), coded.dictionary
         ranks = np.empty(len(nodes), dtype=np.int64)
-        ranks[ends] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+        ranks[ends] = _both_ends(part, "a_rank", "b_rank").to_numpy()
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[ends], 2)
 
@@ -27,4 +31,18 @@ def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 root = root[root]
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
-        yield pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[root]]})
+        yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
+
+
+def _next_part(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    part, size = [], 0
+    for batch in islice(batches, _BATCHES_AT_ONCE):
+        part.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            break
+    return part
+
+
+def _both_ends(part: list[pa.RecordBatch], *columns: str) -> pa.Array:
+    return pa.concat_arrays([batch[name] for name in columns for batch in part])

@@ -5,8 +5,9 @@ from collections import defaultdict
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from dialbook.operators import graph
+from dialbook.operators import graph, graph_tasks
 from dialbook.operators.typos import one_edit_pairs
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
@@ -74,6 +75,29 @@ def test_a_pass_does_not_depend_on_the_order_in_which_edges_arrive(spark, monkey
     assert_same_rows(*first_passes)
 
 
+def test_a_task_merges_a_large_share_in_small_parts(spark, monkeypatch):
+    """One task gets 40,000 edges of 1 kB. They form chains of five nodes that sort far apart."""
+    merge, oversized = graph_tasks.merge_connected, spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        held = []
+        for merged in merge(held.append(len(batch)) or batch for batch in batches):
+            oversized.add(int(sum(held) > 10_000))
+            held.clear()
+            yield merged
+
+    monkeypatch.setattr(graph_tasks, "merge_connected", watched)
+    ends = [F.lpad((F.col("id") + step).cast("string"), 500, "0") for step in (0, 5000)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = graph.connected_components(spark.range(20_000).select(*ends).toDF("a", "b"))
+        found = sorted((int(node), int(component)) for node, component in found.collect())
+
+    assert oversized.value == 0
+    assert [node for node, _ in found] == list(range(25_000))
+    assert all(node % 5000 == component % 5000 for node, component in found)
+    assert len({component for _, component in found}) == 5000
+
+
 @pytest.mark.parametrize("length", [12, 400])
 def test_nearest_origin(spark, length):
     edges = chain("c", length) + tangle()
