@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.bagminhash import Bags
-from dialbook.llm.corpus import attach, document_key, per_text, sieve, unused_name
+from dialbook.llm.corpus import attach, document_key, per_text, sieve, small_batches, unused_name
 from dialbook.llm.words import lists
 from dialbook.operators.graph import connected_components
 from dialbook.operators.joins import lookup
@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     group of its own. Null ``doc_id`` comes last. Rows equal in ``doc_id`` and ``text`` are one
     document of ``n_rows`` rows. Other columns are ignored, and an empty table gives no rows.
     """
-    signed = stage(_signed(docs, similarity))
+    with small_batches(docs.sparkSession):
+        signed = stage(_signed(docs, similarity))
     first = F.min(F.struct("key", "buckets")).alias("first")
     bags = stage(signed.groupBy("bag").agg(first).select("bag", "first.*"))
     members = _bucket_members(bags)

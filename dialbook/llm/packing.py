@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialbook.llm.corpus import chunks
+from dialbook.llm.corpus import chunks, small_batches
 from dialbook.llm.tokens import Vocabulary
 from dialbook.llm.words import bounds_of, owners, ranges
 from dialbook.sources.workspace import stage
@@ -39,6 +39,9 @@ def cut_pieces(
             for texts in chunks(batch["text"]):
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), *encode(texts), capacity)
                 done += len(texts)
+        # The worker lives on, and Arrow would keep the memory of this task's words for itself.
+        del encode
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8("text").alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECE_FIELDS)
@@ -57,7 +60,9 @@ def pack(
     """
     # The row's number parts repeated rows. It is stored, so a retry deals the same groups.
     ticket = F.xxhash64(F.lit(seed), "doc_id", F.monotonically_increasing_id()).alias("ticket")
-    dealt = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), ticket))
+    ticketed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), ticket)
+    with small_batches(pieces.sparkSession):
+        dealt = stage(ticketed)
     groups = max(1, round(dealt.count() / group_pieces))
     places = StructType.fromDDL("sequence_id long, offset long").add(dealt.schema["piece"])
     return (

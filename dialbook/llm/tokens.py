@@ -54,6 +54,9 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's word cache outlives the model, so a reused worker would gain one with each task.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         memo = _WordMemo(tokenizer)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
