@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign, month_bounds
-from dialbook.functions.dates import is_month_code
+from dialbook.functions.dates import UNKNOWN_MONTH, is_month_code
 from dialbook.functions.numbers import holds, sum_or_zero
-from dialbook.jobs.snapshot import stored_source
+from dialbook.jobs.snapshot import DATA_MONTH, stored_source
 from dialbook.operators.joins import mark_present
 from dialbook.operators.outcomes import Outcomes
 from dialbook.operators.rows import stack
@@ -35,9 +37,13 @@ def purge_snapshot(
     """
     log = StoredTable(spark, f"{snapshot_folder(spark, snapshot)}/purges/{before}")
     tables = {name: stored_source(spark, snapshot, name) for name in MONTH_COLUMNS}
-    with staged(_retained_phones(Tables(spark, snapshot), before, campaign)) as retained:
+    outcomes = Outcomes(Tables(spark, snapshot).dispositions(), campaign)
+    with (
+        staged(_retained_phones(tables, before, outcomes)) as retained,
+        staged(_purged_per_month(tables, before, retained)) as per_month,
+    ):
         for name, table in tables.items():
-            _purge(name, table, _is_old(name, before), retained, log)
+            _purge(name, table, _is_old(name, before), retained, per_month, log)
 
     erased = log.read().groupBy("source").agg(
         F.max("purged_rows").alias("purged_rows"), F.sum("erased_values").alias("erased_values")
@@ -57,40 +63,71 @@ def superseded_folders(spark: SparkSession, snapshot: str) -> list[str]:
 
 
 def _is_old(name: str, before: str) -> Column:
-    dated_by, first_kept = F.col(MONTH_COLUMNS[name]), month_bounds(before)[0]
-    if MONTH_COLUMNS[name] == "period":
-        return is_month_code(dated_by) & (dated_by < before)
-    return F.to_date(dated_by) < first_kept
+    """Whether a stored row is old, in a form that lets a scan skip the other months' folders."""
+    dated_by, month, first_kept = MONTH_COLUMNS[name], F.col(DATA_MONTH), month_bounds(before)[0]
+    if dated_by == "period":
+        return is_month_code(month) & (month < before)
+    # A year outside 0 to 9999 is not stored under its own month, so the date still decides.
+    return ((month < before) | (month == UNKNOWN_MONTH)) & (F.to_date(dated_by) < first_kept)
+
 
+def _personal(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column in PERSONAL_COLUMNS]
 
-def _retained_phones(tables: Tables, before: str, campaign: Campaign) -> DataFrame:
-    def recent(name: str, number: str = "phone") -> DataFrame:
-        return tables.read(name).where(~holds(_is_old(name, before))).select(number).toDF("phone")
 
-    opted_out = Outcomes(tables.dispositions(), campaign).only(tables.calls(), "is_opt_out")
-    in_use = *map(recent, MONTH_COLUMNS), recent("leads", "contact_phone")
-    return stack(*in_use, opted_out.select("phone")).distinct()
+def _retained_phones(
+    tables: Mapping[str, StoredTable], before: str, outcomes: Outcomes
+) -> DataFrame:
+    def recent(name: str) -> DataFrame:
+        number = F.explode(F.array("phone", "contact_phone")) if name == "leads" else F.col("phone")
+        return tables[name].read().where(~holds(_is_old(name, before))).select(number).toDF("phone")
+
+    # A recent call retains its phone whatever its outcome.
+    opted_out = outcomes.only(tables["calls"].read().where(_is_old("calls", before)), "is_opt_out")
+    return stack(*map(recent, tables), opted_out.select("phone")).distinct()
+
+
+def _purged_per_month(
+    tables: Mapping[str, StoredTable], before: str, retained: DataFrame
+) -> DataFrame:
+    """The ``rows`` to purge and the ``values`` to erase in each month of each source."""
+
+    def old(name: str) -> DataFrame:
+        rows = tables[name].read().where(_is_old(name, before))
+        values = sum(F.col(column).isNotNull().cast("int") for column in _personal(rows))
+        return rows.select(F.lit(name).alias("source"), DATA_MONTH, "phone", values.alias("values"))
+
+    # Counted per phone first, so that a filler number brings the join only a few rows.
+    return (
+        stack(*map(old, tables))
+        .groupBy("source", DATA_MONTH, "phone")
+        .agg(F.count("*").alias("rows"), F.sum("values").alias("values"))
+        .join(retained, "phone", "anti")
+        .groupBy("source", DATA_MONTH)
+        .agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"))
+    )
 
 
 def _purge(
-    name: str, table: StoredTable, is_old: Column, retained: DataFrame, log: StoredTable
+    name: str,
+    table: StoredTable,
+    is_old: Column,
+    retained: DataFrame,
+    per_month: DataFrame,
+    log: StoredTable,
 ) -> None:
-    def marked(rows: DataFrame) -> DataFrame:
-        return mark_present(rows, retained, "phone", "_retained")
-
-    purged = holds(is_old) & ~F.col("_retained")
-    personal = [column for column in table.read().columns if column in PERSONAL_COLUMNS]
-    per_month = marked(table.read().where(is_old)).where(purged).groupBy(table.split_by)
-    counts = F.count("*").alias("rows"), sum(map(F.count, personal)).alias("values")
-    with staged(per_month.agg(*counts)) as months:
-        changing = table.parts_of(months.where(F.col("values") > 0))
-        totals = months.agg(
-            F.lit(name).alias("source"),
-            sum_or_zero("rows").alias("purged_rows"),
-            sum_or_zero("values").alias("erased_values"),
-        )
-        # Logged first, under the version it describes: a restart neither loses nor doubles it.
-        log.append(totals, Batch(name, table.version))
+    # One row per month, which needs no shuffle to be summed up.
+    months = per_month.where(F.col("source") == name).coalesce(1)
+    changing = table.parts_of(months.where(F.col("values") > 0))
+    totals = months.agg(
+        F.lit(name).alias("source"),
+        sum_or_zero("rows").alias("purged_rows"),
+        sum_or_zero("values").alias("erased_values"),
+    )
+    # Logged first, under the version it describes: a restart neither loses nor doubles it.
+    log.append(totals, Batch(name, table.version))
     if changing:
-        blanked = {column: F.when(~purged, F.col(column)) for column in personal}
-        table.replace(marked(table.read(changing)).withColumns(blanked).drop("_retained"), changing)
+        marked = mark_present(table.read(changing), retained, "phone", "_retained")
+        purged = holds(is_old) & ~F.col("_retained")
+        blanked = {column: F.when(~purged, F.col(column)) for column in _personal(marked)}
+        table.replace(marked.withColumns(blanked).drop("_retained"), changing)

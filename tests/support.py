@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with their plain-SQL statements."""
 
 import atexit
+import uuid
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
@@ -130,6 +131,21 @@ def most_rows_broadcast(rows):
     return most
 
 
+def stages_run(spark, action):
+    """Call a function and return Spark's counters for each stage that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook import jobs, plans
+from dialbook import DEFAULT_CAMPAIGN, jobs, plans
 from dialbook.errors import CheckFailed, SchemaError
 from dialbook.jobs.intake import require_each_call_once
 from dialbook.jobs.purge import purge_snapshot, superseded_folders
@@ -19,7 +19,16 @@ from dialbook.sources.stored import StoredTable
 from dialbook.sources.tables import MONTH_COLUMNS, REPORT_SOURCES, Tables
 from dialbook.sql import statement
 from tests.messy import BAD_LINES, GOOD_LINES
-from tests.support import assert_matches_sql, assert_same_rows, settings, source, stop_at_commit
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+    source,
+    sources,
+    stages_run,
+    stop_at_commit,
+)
 
 THEIR_NAMES = {"phone": "Número de Línea", "sale_date": "FECHA DEL PEDIDO"}
 COLUMN_MAP = {"numero de linea": "phone", "fecha del pedido": "sale_date"}
@@ -178,6 +187,47 @@ def test_a_stopped_purge_is_finished_and_a_repeat_changes_nothing(spark, data_ro
     assert_matches_sql(plans.campaign_kpis(spark, tmp_path), statement("campaign_kpis"), folder)
 
 
+def test_a_purge_reads_recent_rows_only_once(spark, tmp_path):
+    dated = {"period": "202607", "call_ts": datetime(2026, 7, 1), "sale_date": date(2026, 7, 1)}
+    recent = dict.fromkeys(MONTH_COLUMNS, [dated | {"phone": "1", "status": "STOP"}] * 1000)
+    tree = [{"status": "STOP", "disposition": DEFAULT_CAMPAIGN.opt_out_text}]
+    jobs.source_snapshot_load(spark, sources(spark, dispositions=tree, **recent), tmp_path)
+    stages = stages_run(spark, lambda: purge_snapshot(spark, tmp_path, "202606"))
+    assert 4000 <= sum(stage.inputRecords() for stage in stages) < 4100
+
+
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+def test_a_purge_judges_null_repeated_and_oddly_dated_rows(spark, tmp_path, size):
+    """Made-up rows, whose phones are named after what becomes of them."""
+    kept = ["contact", "bad period", "opted out", "opted out lately", "far future", "undated"]
+    old = [*kept, "gone", "gone", "old contact", "far past", "", None]
+    leads = [{"phone": phone, "contact_phone": "old contact", "period": "202605"} for phone in old]
+    leads += [{"contact_phone": "contact", "period": "202606"}]
+    calls = [
+        {"phone": "bad period", "period": "2026"},
+        {"phone": "opted out", "period": "202605", "status": "STOP"},
+        {"phone": "opted out lately", "period": "202606", "status": "STOP"},
+        {"phone": None, "period": "202604"},
+    ]
+    tree = [{"status": "STOP", "disposition": DEFAULT_CAMPAIGN.opt_out_text}]
+    years = {"far future": 12026, "far past": -1, "gone": 2025, "undated": None}
+    dials = [{"phone": phone, "duration_sec": year} for phone, year in years.items()]
+    tables = sources(spark, leads=leads, calls=calls, dialer_log=dials, dispositions=tree)
+    new_year = F.expr("make_timestamp_ntz(duration_sec, 1, 1, 0, 0, 0)")
+    tables["dialer_log"] = tables["dialer_log"].withColumn("call_ts", new_year)
+    jobs.source_snapshot_load(spark, tables, tmp_path)
+
+    with settings(spark, size):
+        report = purge_snapshot(spark, tmp_path, "202606")
+    assert {row.source: row[1:] for row in report.collect()} == {
+        "leads": (13, 6, 11, 6),
+        "calls": (4, 1, 0, 3),
+        "dialer_log": (4, 2, 2, 2),
+        "raw_sales": (0, 0, 0, 0),
+    }
+    assert {row.phone for row in Tables(spark, tmp_path).leads().collect()} == {*kept, None}
+
+
 def test_other_database_errors_are_not_tried_again(spark, derby, tmp_path, monkeypatch):
     monkeypatch.setattr(jdbc, "sleep", pytest.fail)
     with pytest.raises(Exception, match="(?i)nowhere"):
