personal_data_purge: judge all phones in one reading of the sources

Symptom: Before rewriting anything, the purge read old calls, dial attempts and sales twice, and each rewrite joined every retained number, even those that no old row has.
Evidence: On 0.10 GB (5.7 M source rows) it read 25,232,825 rows in 41 file scans; finding the retained numbers read 5.4 M and counting what to erase read 2.2 M of them again.
Fix: Read each month folder once, take opt-outs and counts from that same pass, keep only the retained numbers that old rows have, and fetch the monthly totals once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 823 s, shuffle 5.63 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4193 -> 3570 s, shuffle 34.93 -> 31.12 GB, spill 0.00 -> 0.00 GB, read 25.40 -> 15.92 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 990 -> 792 s, shuffle 5.60 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign, month_bounds
@@ -37,11 +37,12 @@ def purge_snapshot(
     """
     log = StoredTable(spark, f"{snapshot_folder(spark, snapshot)}/purges/{before}")
     tables = {name: stored_source(spark, snapshot, name) for name in MONTH_COLUMNS}
-    outcomes = Outcomes(Tables(spark, snapshot).dispositions(), campaign)
-    with (
-        staged(_retained_phones(tables, before, outcomes)) as retained,
-        staged(_purged_per_month(tables, before, retained)) as per_month,
-    ):
+    tree = Tables(spark, snapshot).dispositions()
+    opt_outs = Outcomes(tree, campaign).only(tree, "is_opt_out")
+    with staged(_verdicts(tables, before, opt_outs)) as verdicts:
+        retained = verdicts.where("retained")
+        # One row per source and month, fetched once for all the small steps that follow.
+        per_month = spark.createDataFrame(verdicts.where("NOT retained").toArrow())
         for name, table in tables.items():
             _purge(name, table, _is_old(name, before), retained, per_month, log)
 
@@ -63,47 +64,89 @@ def superseded_folders(spark: SparkSession, snapshot: str) -> list[str]:
 
 
 def _is_old(name: str, before: str) -> Column:
-    """Whether a stored row is old, in a form that lets a scan skip the other months' folders."""
-    dated_by, month, first_kept = MONTH_COLUMNS[name], F.col(DATA_MONTH), month_bounds(before)[0]
-    if dated_by == "period":
-        return is_month_code(month) & (month < before)
-    # A year outside 0 to 9999 is not stored under its own month, so the date still decides.
-    return ((month < before) | (month == UNKNOWN_MONTH)) & (F.to_date(dated_by) < first_kept)
+    return _in_old_folder(name, before) & _dated_before(name, before)
+
+
+def _in_old_folder(name: str, before: str) -> Column:
+    """Whether a row's month can hold old rows, in a form that lets a scan skip other folders."""
+    month = F.col(DATA_MONTH)
+    if MONTH_COLUMNS[name] == "period":
+        return holds(is_month_code(month) & (month < before))
+    return holds((month < before) | (month == UNKNOWN_MONTH))
+
+
+def _dated_before(name: str, before: str) -> Column:
+    """Whether a row in such a folder is old.
+
+    A year outside 0 to 9999 is not stored under its own month, so the date still decides.
+    """
+    dated_by, first_kept = MONTH_COLUMNS[name], month_bounds(before)[0]
+    return F.lit(True) if dated_by == "period" else holds(F.to_date(dated_by) < first_kept)
 
 
 def _personal(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column in PERSONAL_COLUMNS]
 
 
-def _retained_phones(
-    tables: Mapping[str, StoredTable], before: str, outcomes: Outcomes
-) -> DataFrame:
+def _retained_phones(tables: Mapping[str, StoredTable], before: str) -> DataFrame:
+    """The numbers in the folders that hold only recent rows."""
+
     def recent(name: str) -> DataFrame:
         number = F.explode(F.array("phone", "contact_phone")) if name == "leads" else F.col("phone")
-        return tables[name].read().where(~holds(_is_old(name, before))).select(number).toDF("phone")
+        return tables[name].read().where(~_in_old_folder(name, before)).select(number).toDF("phone")
 
-    # A recent call retains its phone whatever its outcome.
-    opted_out = outcomes.only(tables["calls"].read().where(_is_old("calls", before)), "is_opt_out")
-    return stack(*map(recent, tables), opted_out.select("phone")).distinct()
+    return stack(*map(recent, tables)).distinct()
 
 
-def _purged_per_month(
-    tables: Mapping[str, StoredTable], before: str, retained: DataFrame
-) -> DataFrame:
-    """The ``rows`` to purge and the ``values`` to erase in each month of each source."""
+def _old_phones(tables: Mapping[str, StoredTable], before: str, opt_outs: DataFrame) -> DataFrame:
+    """Each phone's old ``rows`` and personal ``values`` in each of the other folders.
+
+    A folder ``retains`` a phone if it has an opt-out of it, or a row that is recent after all.
+    """
 
     def old(name: str) -> DataFrame:
-        rows = tables[name].read().where(_is_old(name, before))
+        rows = tables[name].read().where(_in_old_folder(name, before))
+        is_old = _dated_before(name, before)
         values = sum(F.col(column).isNotNull().cast("int") for column in _personal(rows))
-        return rows.select(F.lit(name).alias("source"), DATA_MONTH, "phone", values.alias("values"))
+        retains = ~is_old
+        if name == "calls":
+            rows = mark_present(rows, opt_outs, "status", "_opted_out")
+            retains |= F.col("_opted_out")
+        return rows.select(
+            F.lit(name).alias("source"),
+            DATA_MONTH,
+            "phone",
+            F.when(is_old, values).alias("values"),
+            retains.alias("retains"),
+        )
 
-    # Counted per phone first, so that a filler number brings the join only a few rows.
     return (
         stack(*map(old, tables))
         .groupBy("source", DATA_MONTH, "phone")
-        .agg(F.count("*").alias("rows"), F.sum("values").alias("values"))
-        .join(retained, "phone", "anti")
-        .groupBy("source", DATA_MONTH)
+        .agg(
+            F.count("values").alias("rows"),
+            F.sum("values").alias("values"),
+            F.bool_or("retains").alias("retains"),
+        )
+    )
+
+
+def _verdicts(tables: Mapping[str, StoredTable], before: str, opt_outs: DataFrame) -> DataFrame:
+    """What stays and what goes, from one reading of every folder.
+
+    A ``retained`` row names a ``phone`` that old rows keep. Each other row names no phone, and has
+    the ``rows`` to purge and the ``values`` to erase in one month of one source.
+    """
+    recent = _retained_phones(tables, before).withColumn("retains", F.lit(True))
+    # Both are reduced per phone first, so that a filler number brings the window only a few rows.
+    phones = stack(_old_phones(tables, before, opt_outs), recent)
+    phone, retained = F.col("phone"), F.col("retained")
+    anywhere = F.bool_or("retains").over(Window.partitionBy(phone))
+    folder = [F.when(~retained, F.col(key)).alias(key) for key in ("source", DATA_MONTH)]
+    return (
+        phones.withColumn("retained", phone.isNotNull() & anywhere)
+        .where(F.col("rows") > 0)
+        .groupBy(retained, F.when(retained, phone).alias("phone"), *folder)
         .agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"))
     )
 
@@ -128,6 +171,6 @@ def _purge(
     log.append(totals, Batch(name, table.version))
     if changing:
         marked = mark_present(table.read(changing), retained, "phone", "_retained")
-        purged = holds(is_old) & ~F.col("_retained")
+        purged = is_old & ~F.col("_retained")
         blanked = {column: F.when(~purged, F.col(column)) for column in _personal(marked)}
         table.replace(marked.withColumns(blanked).drop("_retained"), changing)

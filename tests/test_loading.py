@@ -196,6 +196,30 @@ def test_a_purge_reads_recent_rows_only_once(spark, tmp_path):
     assert 4000 <= sum(stage.inputRecords() for stage in stages) < 4100
 
 
+def test_a_purge_reads_old_rows_only_once_to_judge_them(spark, tmp_path):
+    dated = {"period": "202605", "call_ts": datetime(2026, 5, 1), "sale_date": date(2026, 5, 1)}
+    old = dict.fromkeys(MONTH_COLUMNS, [dated | {"phone": "1", "status": "STOP"}] * 1000)
+    tree = [{"status": "STOP", "disposition": DEFAULT_CAMPAIGN.opt_out_text}]
+    jobs.source_snapshot_load(spark, sources(spark, dispositions=tree, **old), tmp_path)
+    stages = stages_run(spark, lambda: purge_snapshot(spark, tmp_path, "202606"))
+    assert 4000 <= sum(stage.inputRecords() for stage in stages) < 4100
+
+
+def test_a_purge_spares_recent_rows_that_share_a_folder_with_old_ones(spark, tmp_path):
+    """Made-up rows: the year 12026 is stored under an old month, and -1 with undated rows."""
+    years = [("kept", 12026), ("kept", 1202), (None, 12026), (None, None), (None, -1), ("gone", -1)]
+    dials = [{"phone": phone, "duration_sec": year, "comments": "note"} for phone, year in years]
+    tables = sources(spark, dialer_log=dials)
+    new_year = F.expr("make_timestamp_ntz(duration_sec, 1, 1, 0, 0, 0)")
+    tables["dialer_log"] = tables["dialer_log"].withColumn("call_ts", new_year)
+    jobs.source_snapshot_load(spark, tables, tmp_path)
+
+    report = purge_snapshot(spark, tmp_path, "202606")
+    assert report.where("source = 'dialer_log'").first()[1:] == (6, 2, 3, 1)
+    erased = Tables(spark, tmp_path).dialer_log().where("comments IS NULL")
+    assert erased.select("phone", "duration_sec").collect() == [(None, -1)] * 2
+
+
 @pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "as if large"])
 def test_a_purge_judges_null_repeated_and_oddly_dated_rows(spark, tmp_path, size):
     """Made-up rows, whose phones are named after what becomes of them."""
