@@ -27,9 +27,9 @@ def current_orders(sales: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(sales, ["sale_id"], "loaded_at", columns)
 
 
-def unlisted_sales(sales: DataFrame, listed: DataFrame) -> DataFrame:
+def unlisted_sales(sales: DataFrame, listed: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The sales whose phone is missing or is the phone of no row of ``listed``."""
-    return lookup(sales, listed.select("phone").distinct(), "phone", "anti")
+    return lookup(sales, listed.select("phone").distinct(), "phone", "anti", like=like)
 
 
 def credit_measures(sale_date: str = "sale_date") -> list[Column]:
@@ -84,11 +84,12 @@ def converted_contacts(leads: DataFrame, sales: DataFrame, campaign: Campaign) -
     Unlike the dashboard, it tries every national ID that a phone was assigned under, and any
     lead of the month, of whatever campaign, keeps a sale on its phone from matching by ID.
     """
-    sales = sales.where(day_in_month("sale_date", campaign.period))
+    dated = sales.where(day_in_month("sale_date", campaign.period))
     assigned = cohort_rows(leads, campaign)
-    fallback = unlisted_sales(sales, leads.where(F.col("period") == campaign.period))
+    # Hot phones are looked for in the sales as given, so that both rules share one sample.
+    fallback = unlisted_sales(dated, leads.where(F.col("period") == campaign.period), like=sales)
     rows = having(assigned, "contact_phone").select("phone", "contact_phone", "national_id")
-    targets = mark_present(rows, sales, "phone", "by_phone", like=assigned)
+    targets = mark_present(rows, dated, "phone", "by_phone", like=assigned)
     targets = mark_present(targets, fallback, "national_id", "by_id", like=assigned)
     return (
         targets.where(F.col("by_phone") | F.col("by_id"))

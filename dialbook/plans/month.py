@@ -30,11 +30,15 @@ class CampaignMonth:
 
     @contextmanager
     def read_once(self) -> Iterator[CampaignMonth]:
-        """This month for several core reports at a time: each source is scanned only once."""
+        """This month for several core reports at a time: each source is scanned only once.
+
+        The facts are kept without their outcomes, so that reports which run as one query share one
+        reading of the outcome tree.
+        """
         month = CampaignMonth(self.leads.sparkSession, self.tables, self.campaign)
         month.leads = self.leads.select(*SCHEMAS["leads"].required)
         month.sales = self.sales.select(*SCHEMAS["raw_sales"].required)
-        with cached(month.leads, month.sales, month.best_calls), cached(month.facts):
+        with cached(month.leads, month.sales, month.best_calls), cached(month.credited):
             yield month
 
     @cached_property
@@ -85,9 +89,13 @@ class CampaignMonth:
     def outcomes(self) -> Outcomes:
         return Outcomes(self.tables.dispositions(), self.campaign)
 
+    @cached_property
+    def credited(self) -> DataFrame:
+        """One row per assigned phone with its best call and credited sale."""
+        dialled = with_best_call(self.cohort, self.best_calls)
+        return credit_sales(dialled, self.rows, self.sales).drop("first_sale_date", "by_phone")
+
     @cached_property
     def facts(self) -> DataFrame:
         """One row per assigned phone with its best call, outcome and credited sale."""
-        dialled = with_best_call(self.cohort, self.best_calls)
-        credited = credit_sales(dialled, self.rows, self.sales)
-        return self.outcomes.describe(credited, "disposition").select(*FACT_COLUMNS)
+        return self.outcomes.describe(self.credited, "disposition").select(*FACT_COLUMNS)

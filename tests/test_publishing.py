@@ -14,10 +14,12 @@ from dialbook.errors import CheckFailed, SchemaError
 from dialbook.jobs.dashboard import dashboards, publish_day, published_days, refresh_dashboard
 from dialbook.jobs.export import export_worked_leads, exports, verify_export
 from dialbook.jobs.month_end import report_packs
+from dialbook.operators import skew
 from dialbook.operators.checks import require_unique
+from dialbook.operators.rows import stack
 from dialbook.sources.spreadsheet import read_csv, write_csv
 from dialbook.sources.tables import Tables
-from tests.support import AS_IF_LARGE, failing, settings, sources, stop_at_commit
+from tests.support import AS_IF_LARGE, failing, settings, sources, stages_run, stop_at_commit
 
 PERIOD = DEFAULT_CAMPAIGN.period
 
@@ -76,6 +78,54 @@ def test_a_restart_mends_the_marker_of_a_day_that_was_committed(spark, frames, t
     assert served(tmp_path)["fechaActualizacion"].startswith("10/07")
 
 
+def test_a_daily_run_reads_the_outcome_tree_once(spark, frames, tmp_path):
+    unused = spark.range(50_000).select(F.concat(F.lit("unused "), "id").alias("status"))
+    stack(frames["dispositions"], unused).write.parquet(f"{tmp_path}/tree")
+    tables = frames | {"dispositions": spark.read.parquet(f"{tmp_path}/tree")}
+    run = spark, tables, dashboards(spark, tmp_path, PERIOD), DEFAULT_CAMPAIGN, datetime(2026, 8, 1)
+    stages = stages_run(spark, lambda: publish_day(*run))
+    assert 50_000 <= sum(stage.inputRecords() for stage in stages) < 100_000
+
+
+def test_a_large_daily_run_samples_leads_and_sales_once_each(spark, messy_folder, tmp_path):
+    publication = dashboards(spark, tmp_path, PERIOD)
+    skew._sample.cache_clear()
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        publish_day(spark, messy_folder, publication, DEFAULT_CAMPAIGN, datetime(2026, 8, 1))
+    assert skew._sample.cache_info().misses == 2
+
+
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+def test_a_daily_run_counts_null_repeated_and_unknown_rows(spark, tmp_path, size):
+    """Made-up customers: one is listed twice, and one is sold through a sale without a phone."""
+    one, two, three = "3000000001", "3000000002", "3000000003"
+    listed = {"period": PERIOD, "campaign": "XSELL"}
+    owners = [(one, None), (one, None), (two, "D2"), (three, None), (None, "D2")]
+    leads = [listed | {"phone": n, "contact_phone": n, "national_id": i} for n, i in owners]
+    loaded = {"loaded_at": datetime(2026, 7, 1)}
+    made = loaded | {"period": PERIOD, "campaign": "HOME", "managed": 1, "effective": 1}
+    outcomes = [(one, "NO"), (one, "NO"), (two, None), (three, "unknown"), (None, "NO")]
+    calls = [made | {"phone": phone, "status": status} for phone, status in outcomes]
+    sales = [
+        loaded | {"national_id": "D2", "sale_date": date(2026, 7, 1)},
+        loaded | {"sale_date": date(2026, 7, 1)},
+        loaded | {"phone": three, "sale_date": date(2026, 6, 30)},
+    ]
+    tree = [{"status": status, "disposition": "NO VENTA"} for status in ("NO", "NO", None)]
+    tables = sources(spark, leads=leads, calls=calls, raw_sales=sales, dispositions=tree)
+    publication = dashboards(spark, tmp_path, PERIOD)
+    with settings(spark, size):
+        publish_day(spark, tables, publication, DEFAULT_CAMPAIGN, datetime(2026, 8, 1))
+
+    document = served(tmp_path)
+    assert [document[name] for name in ("baseEntregada", "venta", "noVenta")] == [3, 1, 1]
+    scorecard = [
+        (row["disposition"], row["leads"], row["attempts"], row["sales"])
+        for row in document["detalleTipificacion"]
+    ]
+    assert scorecard == [(DEFAULT_CAMPAIGN.untyped_label, 2, 2, 1), ("NO VENTA", 1, 4, 0)]
+
+
 def test_staged_tables_must_have_one_row_per_phone(spark):
     phones = spark.createDataFrame([("1",), ("2",)], "phone string")
     with pytest.raises(CheckFailed, match="{'doubled': 2}"):
