@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.config import DEFAULT_CAMPAIGN, Campaign
 from dialbook.functions.numbers import holds, is_set
 from dialbook.operators.attribution import sales_per_lead
 from dialbook.operators.calls import each_call_once
+from dialbook.operators.rows import stack
 from dialbook.plans.month import CampaignMonth
 from dialbook.sources.tables import Source, open_tables
 
@@ -18,26 +19,61 @@ _COMPARED = ("phone", "status", "call_ts")
 def calls_dialer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The attempts that only one of the two call tables has, or on which they disagree."""
     tables = open_tables(spark, source)
-
-    def attempts(calls: DataFrame, name: str) -> DataFrame:
-        return each_call_once(calls, *_COMPARED).select("call_id", F.struct(*_COMPARED).alias(name))
-
     classified, logged = F.col("classified"), F.col("logged")
+    in_calls, in_log = classified.isNotNull(), logged.isNotNull()
     differences = [F.when(~classified[name].eqNullSafe(logged[name]), name) for name in _COMPARED]
-    issues = (
-        F.when(classified.isNull(), F.lit(["not_classified"]))
-        .when(logged.isNull(), F.lit(["not_in_log"]))
-        .otherwise(F.array(*differences))
-    )
+    unmatched = F.array(F.when(in_log, "not_classified"), F.when(in_calls, "not_in_log"))
+    matched = F.col("call_id").isNotNull() & in_calls & in_log
+    issues = F.when(matched, F.array(*differences)).otherwise(unmatched)
     call_day = F.coalesce(logged["call_ts"], classified["call_ts"]).cast("date")
     return (
-        attempts(tables.calls(), "classified")
-        .join(attempts(tables.dialer_log(), "logged"), "call_id", "full")
+        _side_by_side(_doubtful_attempts(tables.calls(), tables.dialer_log()))
         .select("call_id", F.explode(issues).alias("issue"), call_day.alias("call_day"))
         .where(F.col("issue").isNotNull())
     )
 
 
+def _doubtful_attempts(calls: DataFrame, dialer_log: DataFrame) -> DataFrame:
+    """The distinct rows, each ``in_calls``, ``in_log`` or both, without the calls that agree.
+
+    The shuffle that removes copies also merges the rows that both tables have, so only one of each
+    such pair moves on. It is dropped once its call is known to have no other row.
+    """
+
+    def attempts(rows: DataFrame, from_log: bool) -> DataFrame:
+        return rows.select("call_id", *_COMPARED, F.lit(from_log).alias("from_log"))
+
+    both, from_log = stack(attempts(calls, False), attempts(dialer_log, True)), F.col("from_log")
+    # Given a text aggregate, Spark groups by sorting, which takes less memory here than hashing.
+    in_log = F.max(F.when(from_log, "")).isNotNull()
+    agrees = F.col("call_id").isNotNull() & F.col("in_calls") & F.col("in_log")
+    return (
+        each_call_once(both, *_COMPARED, from_log)
+        .groupBy("call_id", *_COMPARED)
+        .agg(F.bool_or(~from_log).alias("in_calls"), in_log.alias("in_log"))
+        .withColumn("rows", F.count("*").over(Window.partitionBy("call_id")))
+        .where(~agrees | (F.col("rows") > 1))
+    )
+
+
+def _side_by_side(attempts: DataFrame) -> DataFrame:
+    """Each call's ``classified`` rows beside its ``logged`` rows; null where a table has none.
+
+    Grouping reuses the partitioning by call, which a join of the rows to themselves would read
+    twice. Rows without an ID belong to no call, so each is a group of its own.
+    """
+    values = F.struct(*_COMPARED)
+    return (
+        attempts.groupBy("call_id", F.when(F.col("call_id").isNull(), values).alias("alone"))
+        .agg(
+            F.collect_list(F.when(F.col("in_calls"), values)).alias("classified"),
+            F.collect_list(F.when(F.col("in_log"), values)).alias("logged"),
+        )
+        .withColumn("classified", F.explode_outer("classified"))
+        .withColumn("logged", F.explode_outer("logged"))
+    )
+
+
 def attribution_rule_gaps(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
